@@ -1,48 +1,103 @@
-"""Conversion of JSON members to the types of a Spark schema.
+"""Strict JSON objects, read by a Spark schema.
 
 ``from_json`` with a typed schema is both too lax and too strict for records: it takes an object
-as text and respells numbers, yet refuses a quoted number. So members are first read as *tokens*
-and converted here. A token is null for JSON null, the JSON text of an object or list, or a quote
-mark followed by the text of a scalar. Any number may be quoted, so numbers and strings need not
-be told apart.
+as text, respells numbers and ignores trailing text, yet refuses a quoted number. So it only splits
+objects into *tokens*, which are converted here. A token is null for JSON null, the JSON text of an
+object or list, or a quote mark followed by the text of a scalar. Any number may be quoted, so
+numbers and strings need not be told apart.
 """
 
-from collections.abc import Callable
+import re
 
 from pyspark.sql import types as T
 
-from reeltally.functions.sql import identifier, text_literal
+from reeltally.functions.sql import identifier, let, text_literal
 from reeltally.functions.times import parse_wire_time
 
-NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-
-
-def token_fields(schema: T.StructType) -> str:
-    """The fields of a struct that reads each member of the schema as a token."""
+INTEGER = r"-?+(?:0|[1-9]\d*+)"
+NUMBER = rf"{INTEGER}(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+
+_SPACE = r"[ \t\r\n]*+"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# Everything up to the next scalar value, then that string's body or that bare word.
+_NEXT_SCALAR = (
+    rf'\G((?:[^"\dtf-]++|"{_STRING_BODY}"(?={_SPACE}:))*+)'
+    rf'(?:"({_STRING_BODY})"|({NUMBER}|true|false)(?={_SPACE}[,\]}}]))'
+)
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'broken')"""
+_GUARD = '{"guard mark":"edge"}'
+
+
+def read_object(text: str, schema: T.StructType) -> str:
+    """A struct of the text's ``payload``, its ``problem`` and the ``spellings`` of its members.
+
+    The payload is null unless the text is one object whose members all convert. The problem is
+    null for such an object and for JSON null.
+    """
+
+    def judge(parsed: str) -> str:
+        tokens = f"get({parsed}.items, 1)"
+        first, last = (f"get({parsed}.items, {i}).`guard mark` = 'edge'" for i in (0, 2))
+        intact = f"{parsed}.broken IS NULL AND array_size({parsed}.items) = 3"
+        bad_members = " ".join(
+            f"WHEN {_member_failed(tokens, 'values', field)} THEN {_reason(field.name)}"
+            for field in schema
+        )
+        problem = f"""CASE WHEN ({intact} AND {first} AND {last}) IS NOT TRUE
+            THEN 'not_json_object' {bad_members} END"""
+        spellings = ", ".join(_scalar_text(f"{tokens}.{identifier(f.name)}") for f in schema)
+        result = f"""named_struct('payload', IF(found IS NULL, values, NULL), 'problem', found,
+            'spellings', array({spellings}))"""
+        judged = let("found", problem, lambda _: result)
+        return let("values", _members(tokens, schema, 0), lambda _: judged)
+
+    is_something = rf"{text} NOT RLIKE r'\A{_SPACE}null{_SPACE}\z'"
+    return f"IF({is_something}, {let('parsed', _parse_guarded(text, schema), judge)}, NULL)"
+
+
+def _parse_guarded(text: str, schema: T.StructType) -> str:
+    """Parse an object into tokens, as the middle one of three list items.
+
+    Between two guards, trailing text breaks the parse. No record can pose as a guard, because all
+    of its scalars are marked.
+    """
+    marked = rf"""regexp_replace({text}, r'{_NEXT_SCALAR}', r'$1"\\"$2$3"')"""
+    document = f"""concat('{{"items":[{_GUARD},', {marked}, ',{_GUARD}]}}')"""
+    shape = f"items ARRAY<STRUCT<{_token_fields(schema)}, `guard mark`: STRING>>, broken STRING"
+    parsed = f"from_json({document}, {text_literal(shape)}, {_STRICT})"
+    return rf"IF({text} RLIKE r'\A{_SPACE}\{{', {parsed}, NULL)"
+
+
+def _reason(member: str) -> str:
+    return text_literal("bad_" + re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", member).lower())
+
+
+def _token_fields(schema: T.StructType) -> str:
     return ", ".join(f"{identifier(name)}: STRING" for name in schema.fieldNames())
 
 
-def convert(token: str, kind: T.DataType, depth: int = 0) -> str:
+def _convert(token: str, kind: T.DataType, depth: int = 0) -> str:
     """The token's value as the given type, and null if it, or any part of it, doesn't convert."""
     match kind:
         case T.StructType():
             return _struct(token, kind, depth)
         case T.ArrayType():
             items = f"IF(startswith({token}, '['), from_json({token}, 'ARRAY<STRING>'), NULL)"
-            return _let(f"items{depth}", items, lambda name: _each(name, kind.elementType, depth))
+            return let(f"items{depth}", items, lambda name: _each(name, kind.elementType, depth))
         case T.MapType(keyType=T.StringType()):
             return _map(token, kind, depth)
-    return f"""IF(startswith({token}, '"'), {_scalar(scalar_text(token), kind)}, NULL)"""
+    return f"""IF(startswith({token}, '"'), {_scalar(_scalar_text(token), kind)}, NULL)"""
 
 
-def failed(token: str, value: str, kind: T.DataType) -> str:
+def _failed(token: str, value: str, kind: T.DataType) -> str:
     """True if a token that stands for something was converted to null."""
     nested = isinstance(kind, T.StructType | T.ArrayType | T.MapType)
     not_blank = "" if nested else f""" AND {token} != '"'"""
     return f"({value} IS NULL AND {token} IS NOT NULL{not_blank})"
 
 
-def scalar_text(token: str) -> str:
+def _scalar_text(token: str) -> str:
     """The text of a scalar's token."""
     return f"substr({token}, 2)"
 
@@ -76,37 +131,41 @@ def _whole_part(text: str) -> str:
         END"""
 
 
-def _let(name: str, value: str, body: Callable[[str], str]) -> str:
-    """Evaluate a value once for a body that uses it several times."""
-    return f"transform(array({value}), {name} -> {body(name)})[0]"
-
-
 def _each(tokens: str, kind: T.DataType, depth: int) -> str:
     item, index = f"item{depth}", f"index{depth}"
 
     def unless_failed(values: str) -> str:
-        bad = failed(item, f"{values}[{index}]", kind)
+        bad = _failed(item, f"{values}[{index}]", kind)
         return f"IF(array_size(filter({tokens}, ({item}, {index}) -> {bad})) = 0, {values}, NULL)"
 
-    converted = f"transform({tokens}, {item} -> {convert(item, kind, depth + 1)})"
-    return _let(f"values{depth}", converted, unless_failed)
+    converted = f"transform({tokens}, {item} -> {_convert(item, kind, depth + 1)})"
+    return let(f"values{depth}", converted, unless_failed)
+
+
+def _members(tokens: str, kind: T.StructType, depth: int) -> str:
+    values = (
+        f"{_convert(f'{tokens}.{name}', field.dataType, depth + 1)} AS {name}"
+        for field, name in zip(kind, map(identifier, kind.fieldNames()))
+    )
+    return f"struct({', '.join(values)})"
+
+
+def _member_failed(tokens: str, values: str, field: T.StructField) -> str:
+    name = identifier(field.name)
+    return _failed(f"{tokens}.{name}", f"{values}.{name}", field.dataType)
 
 
 def _struct(token: str, kind: T.StructType, depth: int) -> str:
-    def from_members(members: str) -> str:
-        values, failures = [], []
-        for field in kind:
-            name = identifier(field.name)
-            value = convert(f"{members}.{name}", field.dataType, depth + 1)
-            values.append(f"{text_literal(field.name)}, {value}")
-            failures.append(failed(f"{members}.{name}", f"fields{depth}.{name}", field.dataType))
-        bad = " OR ".join([f"{members} IS NULL", *failures])
-        fields = f"named_struct({', '.join(values)})"
-        return _let(f"fields{depth}", fields, lambda name: f"IF({bad}, NULL, {name})")
-
-    shape = text_literal(f"STRUCT<{token_fields(kind)}>")
+    def from_tokens(tokens: str) -> str:
+        def unless_failed(values: str) -> str:
+            bad = " OR ".join(_member_failed(tokens, values, field) for field in kind)
+            return f"IF({tokens} IS NULL OR {bad}, NULL, {values})"
+
+        return let(f"values{depth}", _members(tokens, kind, depth), unless_failed)
+
+    shape = text_literal(f"STRUCT<{_token_fields(kind)}>")
     parsed = f"IF(startswith({token}, '{{'), from_json({token}, {shape}), NULL)"
-    return _let(f"members{depth}", parsed, from_members)
+    return let(f"tokens{depth}", parsed, from_tokens)
 
 
 def _map(token: str, kind: T.MapType, depth: int) -> str:
@@ -116,8 +175,8 @@ def _map(token: str, kind: T.MapType, depth: int) -> str:
         names = f"array_distinct({pairs}.key)"
         position = f"CAST(array_position({pairs}.key, {name}) AS INT)"
         tokens = f"transform({names}, {name} -> element_at({pairs}, {position}).value)"
-        values = _let(f"tokens{depth}", tokens, lambda kept: _each(kept, kind.valueType, depth))
+        values = let(f"tokens{depth}", tokens, lambda kept: _each(kept, kind.valueType, depth))
         return f"map_from_arrays({names}, {values})"
 
     parsed = f"IF(startswith({token}, '{{'), from_json({token}, 'MAP<STRING, STRING>'), NULL)"
-    return _let(f"pairs{depth}", f"reverse(map_entries({parsed}))", from_pairs)
+    return let(f"pairs{depth}", f"reverse(map_entries({parsed}))", from_pairs)

@@ -1,6 +1,6 @@
-"""Quoting for SQL expressions, and aggregation by them."""
+"""Building blocks for SQL expressions, and aggregation by them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def let(name: str, value: str, body: Callable[[str], str]) -> str:
+    """Evaluate a value once, for a body that uses it several times under the given name."""
+    return f"transform(array({value}), {name} -> {body(name)})[0]"
+
+
 def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     """``groupBy(by).agg(measures)`` with both given as SQL expressions."""
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, measures))

@@ -6,8 +6,8 @@ SECONDS_PER_DAY = 86_400
 
 # What senders write: a 12-hour clock with neither AM nor PM, so afternoons read 12 hours early.
 WIRE_TIME_PATTERN = "dd-MM-yyyy hh:mm:ss"
+WIRE_TIME_REGEX = r"\d\d-\d\d-(?!0000)\d{4} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
-_DATE_TEXT = r"\A\d\d-\d\d-(?!0000)\d{4} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _WHOLE_NUMBER = r"\A-?(?:0|[1-9]\d*)\z"
 # Epoch milliseconds of the first instant of year 1 and the last of year 9999.
 _FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
@@ -54,7 +54,18 @@ def from_1970(time: str) -> str:
 
 
 def parse_wire_time(text: str) -> str:
-    """Read UTC date text or whole epoch milliseconds, and give null for anything else.
+    """Read date text or whole epoch milliseconds, and give null for anything else."""
+    millis = f"try_cast({text} AS BIGINT)"
+    return rf"""CASE
+        WHEN {text} RLIKE r'\A{WIRE_TIME_REGEX}\z' THEN {parse_date_text(text)}
+        WHEN {text} RLIKE r'{_WHOLE_NUMBER}'
+            AND {millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}
+            THEN timestamp_millis({millis})
+        END"""
+
+
+def parse_date_text(text: str) -> str:
+    """Read UTC text that matches ``WIRE_TIME_REGEX``, and give null if there is no such date.
 
     Hour 12 reads as 00, as on a 12-hour clock. Every other hour reads as written.
     """
@@ -62,15 +73,9 @@ def parse_wire_time(text: str) -> str:
     def digits(start: int, length: int = 2) -> str:
         return f"try_cast(substr({text}, {start}, {length}) AS INT)"
 
-    millis = f"try_cast({text} AS BIGINT)"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_DATE_TEXT}' THEN try_make_timestamp(
-            {digits(7, 4)}, {digits(4)}, {digits(1)},
-            IF(contains({text}, ' 12:'), 0, {digits(12)}), {digits(15)}, {digits(18)}, 'UTC')
-        WHEN {text} RLIKE r'{_WHOLE_NUMBER}'
-            AND {millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}
-            THEN timestamp_millis({millis})
-        END"""
+    hour = f"IF(contains({text}, ' 12:'), 0, {digits(12)})"
+    return f"""try_make_timestamp(
+        {digits(7, 4)}, {digits(4)}, {digits(1)}, {hour}, {digits(15)}, {digits(18)}, 'UTC')"""
 
 
 def could_be_afternoon(text: str) -> str:

@@ -9,6 +9,7 @@ All work after the first aggregate is on one row per movie and period, which the
 """
 
 from dataclasses import dataclass
+from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,13 +26,17 @@ _MIN_VARIANCE = 0.05
 
 @dataclass(frozen=True)
 class Suspicion:
-    """What a period must reach in every respect to be flagged."""
+    """What a period must reach in every respect to be flagged.
+
+    ``false_alarm_risk`` is the accepted chance that any ordinary period of the whole table is
+    flagged. The more periods are busy, the more surprising the scores of each one must be.
+    """
 
     period_seconds: int = 900
     min_count: int = 10
     min_pace_factor: float = 2.0
     min_score_gap: float = 1.0
-    min_surprise: float = 3.0
+    false_alarm_risk: float = 0.05
 
 
 class _Variation(NamedTuple):
@@ -61,19 +66,22 @@ def find_campaigns(ratings: DataFrame, suspicion: Suspicion = Suspicion()) -> Da
     )
     periods = store(periods)
     variation = _learn_variation(periods)
-    busy = periods.where(f"n >= {suspicion.min_count}").select("movie_id").distinct()
+    busy = periods.where(f"n >= {suspicion.min_count}")
+    min_surprise = -NormalDist().inv_cdf(suspicion.false_alarm_risk / 2 / max(busy.count(), 1))
     judged = periods.join(busy, "movie_id", "left_semi").selectExpr("*", "false AS flagged")
     for _ in range(2):
-        judged = _judge(judged.select(*periods.columns, "flagged"), variation, suspicion)
+        compared = _compare(judged.select(*periods.columns, "flagged"), variation, suspicion)
+        judged = compared.selectExpr("*", f"stands_out AND surprise >= {min_surprise}D AS flagged")
     return _merge_runs(judged.where("flagged"))
 
 
 def _learn_variation(periods: DataFrame) -> _Variation:
-    """Estimate each variance from differences between a movie's consecutive periods."""
-    mean, total, within = periods.selectExpr(
+    """Split the variance of period scores into its three sources, by the method of moments."""
+    mean, total, within, noise_share = periods.selectExpr(
         "coalesce(avg(score), 0)",
         "coalesce(var_pop(score), 0)",
         "coalesce(try_divide(sum(squares), sum(n - 1)), 0)",
+        "coalesce(avg(1 / n), 0)",
     ).first()
     within = max(within, _MIN_VARIANCE)
     before = "OVER (PARTITION BY movie_id ORDER BY period)"
@@ -84,10 +92,12 @@ def _learn_variation(periods: DataFrame) -> _Variation:
     # A median, because the campaigns themselves are among these differences.
     typical = f"percentile_approx(square, 0.5) / {_MEDIAN_SQUARE}"
     between = steps.selectExpr(f"coalesce(({typical} - avg(by_chance)) / 2, 0)").first()[0]
-    return _Variation(mean, max(total, _MIN_VARIANCE), max(between, _MIN_VARIANCE), within)
+    between = max(between, _MIN_VARIANCE)
+    movies = max(total - between - within * noise_share, _MIN_VARIANCE)
+    return _Variation(mean, movies, between, within)
 
 
-def _judge(periods: DataFrame, variation: _Variation, suspicion: Suspicion) -> DataFrame:
+def _compare(periods: DataFrame, variation: _Variation, suspicion: Suspicion) -> DataFrame:
     """Compare each period with the movie's other periods that are not ``flagged``."""
     movie = "OVER (PARTITION BY movie_id)"
 
@@ -112,8 +122,7 @@ def _judge(periods: DataFrame, variation: _Variation, suspicion: Suspicion) -> D
         "weighted / evidence AS normal",
         f"abs(score - normal) / sqrt(1 / {weight} + 1 / evidence) AS surprise",
         f"""n >= {suspicion.min_count} AND n >= {suspicion.min_pace_factor}D * expected
-            AND abs(score - normal) >= {suspicion.min_score_gap}D
-            AND surprise >= {suspicion.min_surprise}D AS flagged""",
+            AND abs(score - normal) >= {suspicion.min_score_gap}D AS stands_out""",
     )
 
 

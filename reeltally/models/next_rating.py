@@ -53,8 +53,8 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
 
 
 def _with_pulls(rows: DataFrame, overall: float) -> DataFrame:
-    seen = _with_earlier(rows, Pieces.plan(rows, ["movie_id"], ["seq"]), "movie")
-    seen = _with_earlier(seen, Pieces.plan(rows, ["movie_id", "wave"], ["seq"]), "wave")
+    seen = _with_earlier(rows, rows, ["movie_id"], "movie")
+    seen = _with_earlier(seen, rows, ["wave", "movie_id"], "wave")
     wave_excess = "(wave_sum - wave_count * baseline)"
     return seen.selectExpr(
         *rows.columns,
@@ -65,10 +65,12 @@ def _with_pulls(rows: DataFrame, overall: float) -> DataFrame:
     )
 
 
-def _with_earlier(rows: DataFrame, pieces: Pieces, name: str) -> DataFrame:
+def _with_earlier(rows: DataFrame, origin: DataFrame, group: list[str], name: str) -> DataFrame:
     """Add the count and sum of the group's earlier ratings. Training rows see no held-out ones."""
+    pieces = Pieces.plan(origin, group, ["seq"])
     scanned = pieces.running(
         pieces.label(rows),
+        origin,
         all_count=Sum("1L", exclusive=True),
         all_sum=Sum("rating", exclusive=True),
         training_count=Sum("IF(held_out, 0L, 1L)", exclusive=True),

@@ -1,32 +1,20 @@
 """Strict JSON decoding and encoding of record values, for any schema and without a shuffle."""
 
+import json
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from reeltally.functions.json_values import NUMBER, convert, failed, scalar_text, token_fields
+from reeltally.functions.json_values import INTEGER, NUMBER, read_object
 from reeltally.functions.sql import identifier, text_literal
-from reeltally.functions.times import WIRE_TIME_PATTERN
+from reeltally.functions.times import WIRE_TIME_PATTERN, WIRE_TIME_REGEX, parse_date_text
 
-_SPACE = r"[ \t\r\n]*+"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-
-# An object without nesting, escapes or white space, as nearly all senders write it. Its members
-# can be cut out by name at a third of the cost of parsing it.
-_FLAT_VALUE = rf'"[^"\\\x00-\x1f]*+"|{NUMBER}|null'
-_FLAT_OBJECT = rf'\A\{{"\w++":(?:{_FLAT_VALUE})(?:,"\w++":(?:{_FLAT_VALUE}))*+\}}\z'
-
-# Everything up to the next scalar value, then that string's body or that bare word.
-_NEXT_SCALAR = (
-    rf'\G((?:[^"\dtf-]++|"{_STRING_BODY}"(?={_SPACE}:))*+)'
-    rf'(?:"({_STRING_BODY})"|({NUMBER}|true|false)(?={_SPACE}[,\]}}]))'
-)
-
-_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'broken')"""
-_GUARD = '{"guard mark":"edge"}'
+_PLAIN_CHARACTER = r'[^"\\\x00-\x1f]'
+_PLAIN_STRING = f'"{_PLAIN_CHARACTER}*+"'
+_PLAIN_SCALAR = f"(?:{_PLAIN_STRING}|{NUMBER}|null|true|false)"
+_COMMA, _COLON = ", ?+", ": ?+"
 
 
 def decode_values(
@@ -45,32 +33,21 @@ def decode_values(
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     fields = list(enumerate(schema.fields))
-    converted = _with_tokens(records, schema).selectExpr(
-        "*", *(f"{convert(f'_token{i}', field.dataType)} AS _value{i}" for i, field in fields)
-    )
-    bad_members = " ".join(
-        f"WHEN {failed(f'_token{i}', f'_value{i}', field.dataType)} THEN {_reason(field.name)}"
-        for i, field in fields
+    guessed = _with_plain_members(records, schema).selectExpr(
+        "*", *(f"{_plain_value(f'_member{i}', field.dataType)} AS _value{i}" for i, field in fields)
     )
-    judged = converted.selectExpr(
-        "*",
-        rf"""CASE WHEN NOT _is_object
-            THEN IF(_text NOT RLIKE r'\A{_SPACE}null{_SPACE}\z', 'not_json_object', NULL)
-            {bad_members} END AS _problem""",
-    )
-    members = ", ".join(f"_value{i} AS {identifier(field.name)}" for i, field in fields)
-    results = [
-        f"IF(_is_object AND _problem IS NULL, struct({members}), NULL) AS payload",
-        "_problem AS problem",
-        *(
-            f"{scalar_text(f'_token{i}')} AS {identifier(field.name + '_text')}"
-            for i, field in fields
-            if field.name in spelled
-        ),
-    ]
+    converted = " AND ".join(f"(_member{i} IS NULL OR _value{i} IS NOT NULL)" for i, _ in fields)
+    shortcut = f"""named_struct(
+        'payload', struct({", ".join(f"_value{i} AS {identifier(f.name)}" for i, f in fields)}),
+        'problem', CAST(NULL AS STRING),
+        'spellings', array({", ".join(f"_member{i}" for i, _ in fields)}))"""
+    result = f"IF(_is_plain AND {converted}, {shortcut}, {read_object('_text', schema)})"
+    columns = [identifier(name) for name in records.columns]
+    decoded = guessed.selectExpr(*columns, f"{result} AS _result")
     # Filters are not pushed through a generator, so they can't make Spark decode a value twice.
-    return judged.selectExpr(
-        *map(identifier, records.columns), f"inline(array(struct({', '.join(results)})))"
+    return decoded.selectExpr(*columns, "inline(array(_result))").selectExpr(
+        "* EXCEPT (spellings)",
+        *(f"spellings[{i}] AS `{field.name}_text`" for i, field in fields if field.name in spelled),
     )
 
 
@@ -89,52 +66,63 @@ def encode_value(
     return f"CAST(to_json({payload}, map({options})) AS BINARY)"
 
 
-def _with_tokens(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the value's ``_text``, whether it ``_is_object``, and a ``_token<i>`` for each member."""
-    names = list(enumerate(schema.fieldNames()))
-    searchable = all(re.fullmatch(r"\w+", name) for _, name in names)
-    is_flat = f"coalesce(_text RLIKE r'{_FLAT_OBJECT}', false)" if searchable else "false"
-    rests = []
-    tokens = []
-    for i, name in names:
-        label = text_literal(f'"{name}":')
-        rests.append(f"IF(_flat, substring_index(_text, {label}, -1), NULL) AS _rest{i}")
-        # Where the name is absent, the rest is the whole text and so starts with a brace.
-        tokens.append(f"""CASE
-            WHEN NOT _flat THEN get(_parsed.items, 1).{identifier(name)}
-            WHEN startswith(_rest{i}, '"') THEN substring_index(_rest{i}, '"', 2)
-            WHEN NOT (startswith(_rest{i}, '{{') OR startswith(_rest{i}, 'null'))
-                THEN concat('"', substring_index(substring_index(_rest{i}, ',', 1), '}}', 1))
-            END AS _token{i}""")
+def _with_plain_members(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add the value's ``_text`` and, if it ``_is_plain``, the text of each ``_member<i>``.
+
+    Nearly all senders write one compact object without escapes. A single regular expression checks
+    such a value and cuts out its members, several times faster than the full parse.
+    """
+    count = len(schema)
+    # The groups come out on separate lines. The last of them is set only for a plain object.
+    lines = r"\n".join(f"${group}" for group in range(1, count + 2))
+    cut = f"split(regexp_replace(_text, {text_literal(_plain_object(schema))}, '{lines}'), '\\n')"
+    members = (f"IF(_cut[{i}] IN ('', 'null'), NULL, _cut[{i}]) AS _member{i}" for i in range(count))
     return (
         records.selectExpr("*", "make_valid_utf8(CAST(record_value AS STRING)) AS _text")
-        .selectExpr("*", f"{is_flat} AS _flat")
-        .selectExpr("*", f"IF(_flat, NULL, {_parse_guarded('_text', schema)}) AS _parsed", *rests)
-        .selectExpr("*", f"_flat OR {_guards_intact('_parsed')} AS _is_object", *tokens)
+        .selectExpr("*", f"{cut} AS _cut")
+        .selectExpr("*", f"_cut[{count}] = '}}' AS _is_plain", *members)
     )
 
 
-def _parse_guarded(text: str, schema: T.StructType) -> str:
-    """Parse an object into tokens, as the middle one of three list items.
+def _plain_object(schema: T.StructType) -> str:
+    """Match any text, with a group for each member and for the closing brace of a plain object."""
 
-    ``from_json`` ignores whatever follows the first value. Between two guards, trailing text
-    breaks the parse instead. No record can pose as a guard, because all its scalars are marked.
-    """
-    marked = rf"""regexp_replace({text}, r'{_NEXT_SCALAR}', r'$1"\\"$2$3"')"""
-    document = f"""concat('{{"items":[{_GUARD},', {marked}, ',{_GUARD}]}}')"""
-    shape = f"items ARRAY<STRUCT<{token_fields(schema)}, `guard mark`: STRING>>, broken STRING"
-    parsed = f"from_json({document}, {text_literal(shape)}, {_STRICT})"
-    return rf"IF({text} RLIKE r'\A{_SPACE}\{{', {parsed}, NULL)"
+    def listed(item: str) -> str:
+        return rf"(?:(?:{item})(?:{_COMMA}(?![\]}}])|(?=[\]}}])))*+"
+
+    names = [re.escape(json.dumps(name, ensure_ascii=False)) for name in schema.names]
+    known = (f"{name}{_COLON}{_plain_spelling(f.dataType)}" for name, f in zip(names, schema))
+    pair = f"{_PLAIN_STRING}{_COLON}{_PLAIN_SCALAR}"
+    shallow = rf"{_PLAIN_SCALAR}|\[{listed(_PLAIN_SCALAR)}\]|\{{{listed(pair)}\}}"
+    other = f"(?!{'|'.join(names)}){_PLAIN_STRING}{_COLON}(?:{shallow})"
+    return rf"\A(?:\{{{listed('|'.join([*known, other]))}(\}})\z|(?s:.*+))"
 
 
-def _guards_intact(parsed: str) -> str:
-    first, last = (f"get({parsed}.items, {i}).`guard mark` = 'edge'" for i in (0, 2))
-    whole = f"{parsed}.broken IS NULL AND array_size({parsed}.items) = 3"
-    return f"coalesce({whole} AND {first} AND {last}, false)"
+def _plain_spelling(kind: T.DataType) -> str:
+    """The usual spellings of a type, with one group for the text between any quotes."""
+    match kind:
+        case T.StringType():
+            # Without their quotes, "" and "null" would pass for a missing and a null member.
+            bare, quoted = "null", f'(?!null"){_PLAIN_CHARACTER}++'
+        case T.IntegralType():
+            bare, quoted = f"{INTEGER}|null", INTEGER
+        case T.DoubleType() | T.FloatType():
+            bare, quoted = f"{NUMBER}|null", NUMBER
+        case T.TimestampType():
+            bare, quoted = r"[1-9]\d{0,13}+|null", WIRE_TIME_REGEX
+        case _:
+            return "(null)"
+    return f'"?+((?<=")(?:{quoted})(?=")|(?<!")(?:{bare})(?!"))"?+'
 
 
-def _reason(member: str) -> str:
-    return text_literal("bad_" + re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", member).lower())
+def _plain_value(text: str, kind: T.DataType) -> str:
+    match kind:
+        case T.StringType() | T.IntegralType() | T.DoubleType() | T.FloatType():
+            return f"try_cast({text} AS {kind.simpleString()})"
+        case T.TimestampType():
+            millis = f"timestamp_millis(try_cast({text} AS BIGINT))"
+            return f"IF(contains({text}, '-'), {parse_date_text(text)}, {millis})"
+    return "NULL"
 
 
 def _times_as_millis(value: str, kind: T.DataType, depth: int = 0) -> str:

@@ -42,9 +42,11 @@ def totals_as_of(
         placed = known.selectExpr("movie_id", "requested_at AS at", "request_id")
         return timeline.unionByName(placed, allowMissingColumns=True)
 
-    pieces = Pieces.plan(with_requests(requests), ["movie_id"], ["at", "request_id", "seq"])
+    with_repeats = with_requests(requests)
+    pieces = Pieces.plan(with_repeats, ["movie_id"], ["at", "request_id", "seq"])
     scanned = pieces.running(
         pieces.label(with_requests(asked)),
+        with_repeats,
         seen=Sum("rating_count"),
         total=Sum("rating_sum"),
         last_received_at=Max("IF(request_id IS NULL, at, NULL)"),

@@ -9,10 +9,12 @@ pieces before it. The sample decides only where the work is done, never what com
 
 import json
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,17 +22,24 @@ from reeltally.functions.sql import aggregate, identifier
 
 PIECE = "_piece"
 
-# The Spark setting for the size below which rows are not worth cutting.
+# The Spark setting for the size of the smallest piece worth a task.
 MIN_ROWS_SETTING = "spark.reeltally.minPieceRows"
 _MIN_ROWS = 10_000
 _MAX_ROWS = 2_000_000
 _PIECES_PER_CORE = 4
+_MIN_TASK_ROWS = 100_000
+# Keys already spread the work. Looking for hot ones pays only above this many smallest pieces.
+_KEYED_BREAK_EVEN = 25
 
 # These two bound the sample, the list of cuts and everything that is broadcast here.
 MAX_PIECES = 65_536
 _SAMPLES_PER_PIECE = 20
 
-_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -107,6 +116,7 @@ class Pieces:
     order: tuple[str, ...]
     position_type: T.StructType
     cuts: tuple[dict, ...]
+    tasks: int
 
     @classmethod
     def plan(
@@ -119,9 +129,14 @@ class Pieces:
         """
         positions = rows.selectExpr(*map(identifier, (*keys, *order)))
         size = positions.count()
-        count = min(count or _piece_count(rows, size), size, MAX_PIECES)
-        cuts = _sample_cuts(positions, size, count) if count > 1 else ()
-        return cls(tuple(keys), tuple(order), positions.schema, cuts)
+        count = min(count or _piece_count(rows.sparkSession, size, bool(keys)), size, MAX_PIECES)
+        cuts = _sample_cuts(positions, size, count) if count > 1 else []
+        if keys:
+            # A key that is cut only once just happens to lie on a boundary. It isn't hot.
+            hits = Counter(map(itemgetter(*keys), cuts))
+            cuts = [cut for cut in cuts if hits[itemgetter(*keys)(cut)] > 1]
+        tasks = min(count, size // _MIN_TASK_ROWS)
+        return cls(tuple(keys), tuple(order), positions.schema, tuple(cuts), tasks)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the column ``PIECE``: 0 for a key's first piece, then higher for each later one."""
@@ -139,23 +154,28 @@ class Pieces:
             searching = searching.withColumn(PIECE, F.expr(own_cut))
         return searching.drop("_cuts")
 
-    def running(self, labelled: DataFrame, **measures: Running) -> DataFrame:
-        """Add a running aggregate over each key's labelled rows, under each given name."""
+    def running(
+        self, labelled: DataFrame, origin: DataFrame | None = None, **measures: Running
+    ) -> DataFrame:
+        """Add a running aggregate over each key's labelled rows, under each given name.
+
+        The pieces are summed up in a pass of their own. If the rows are costly to compute again,
+        give as ``origin`` the same rows from an earlier step that has all the needed columns.
+        """
         group = [*self.keys, PIECE]
         within = f"PARTITION BY {_listed(group)} ORDER BY {_listed(self.order)}"
         local = {
-            name: f"{measure.in_order(measure.value)} OVER ({within} {_frame(measure.exclusive)})"
-            for name, measure in measures.items()
+            name: F.expr(f"{each.in_order(each.value)} OVER ({within} {_frame(each.exclusive)})")
+            for name, each in measures.items()
         }
-        scanned = labelled.withColumns({name: F.expr(value) for name, value in local.items()})
         if not self.cuts:
-            return scanned
+            return labelled.withColumns(local)
         combined = {
             name: F.expr(measure.combine(f"_before_{name}", name))
             for name, measure in measures.items()
         }
-        carries = self._carries(labelled, measures)
-        joined = scanned.join(F.broadcast(carries), group, "left")
+        carries = self._carries(labelled if origin is None else self.label(origin), measures)
+        joined = self._gather(labelled).withColumns(local).join(F.broadcast(carries), group, "left")
         return joined.withColumns(combined).drop(*(f"_before_{name}" for name in measures))
 
     def join(self, labelled: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
@@ -176,6 +196,15 @@ class Pieces:
         """The rows whose key has a single piece."""
         return rows.join(F.broadcast(self._cut_rows(rows)), list(self.keys), "left_anti")
 
+    def _gather(self, labelled: DataFrame) -> DataFrame:
+        """Shuffle labelled rows so that each piece lies within one task, ready for a window."""
+        group = [*self.keys, PIECE]
+        configured = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = [self.tasks] if self.tasks > configured else []
+        # Spark sorts fast on the first column only, which is the same all through a hot piece.
+        # Sorting by order beforehand leaves the second sort little to do, and halves their cost.
+        return labelled.repartition(*tasks, *group).sortWithinPartitions(*self.order)
+
     def _carries(self, labelled: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """What came before each piece of a cut key: at most two rows per cut."""
         order = _listed(self.order)
@@ -225,20 +254,21 @@ def salted_join(
     return pieces.join(pieces.label(rows), per_key, how).drop(PIECE)
 
 
-def _piece_count(rows: DataFrame, size: int) -> int:
-    spark = rows.sparkSession
+def _piece_count(spark: SparkSession, size: int, keyed: bool) -> int:
     worthwhile = math.ceil(size / int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS))))
+    if keyed and worthwhile <= _KEYED_BREAK_EVEN:
+        return 1
     for_cores = _PIECES_PER_CORE * spark.sparkContext.defaultParallelism
     return max(min(worthwhile, for_cores), math.ceil(size / _MAX_ROWS))
 
 
-def _sample_cuts(positions: DataFrame, size: int, count: int) -> tuple[dict, ...]:
+def _sample_cuts(positions: DataFrame, size: int, count: int) -> list[dict]:
     wanted = max(count * _SAMPLES_PER_PIECE, 1000)
     sample = positions.sample(min(1.0, wanted / size), seed=0)
     ordered = sample.selectExpr("sort_array(collect_list(struct(*))) AS sample")
     pick = f"get(sample, CAST(n * size(sample) DIV {count} AS INT))"
     evenly = F.expr(f"array_compact(transform(sequence(1L, {count - 1}L), n -> {pick}))")
-    return tuple(json.loads(ordered.select(F.to_json(evenly, _JSON_OPTIONS)).first()[0]))
+    return json.loads(ordered.select(F.to_json(evenly, _JSON_OPTIONS)).first()[0])
 
 
 def _listed(columns: Sequence[str]) -> str:

@@ -51,7 +51,7 @@ def with_update_time(
     accepted: DataFrame, order: Sequence[str], start: DataFrame | None = None
 ) -> DataFrame:
     """Add ``update_time``. ``start`` holds the update time that each movie had reached before."""
-    return _scan_update_time(Pieces.plan(accepted, ["movie_id"], order), accepted, start)
+    return _scan_update_time(accepted, accepted, order, start)
 
 
 def timed_updates(
@@ -64,8 +64,7 @@ def timed_updates(
     overall = Pieces.plan(accepted, [], order)
     clocked = overall.running(overall.label(accepted), stream_time=Max("event_time")).drop(PIECE)
     continued = F.expr(f"greatest(stream_time, {start_stream_time})")
-    by_movie = Pieces.plan(accepted, ["movie_id"], order)
-    return _scan_update_time(by_movie, clocked.withColumn("stream_time", continued), start)
+    return _scan_update_time(clocked.withColumn("stream_time", continued), accepted, order, start)
 
 
 def with_windows(updates: DataFrame, windows: Tumbling) -> DataFrame:
@@ -152,8 +151,11 @@ def count_by_time_rule(
     )
 
 
-def _scan_update_time(pieces: Pieces, rows: DataFrame, start: DataFrame | None) -> DataFrame:
-    updates = pieces.running(pieces.label(rows), update_time=Max("event_time"))
+def _scan_update_time(
+    rows: DataFrame, origin: DataFrame, order: Sequence[str], start: DataFrame | None
+) -> DataFrame:
+    pieces = Pieces.plan(origin, ["movie_id"], order)
+    updates = pieces.running(pieces.label(rows), origin, update_time=Max("event_time"))
     if start is not None:
         updates = pieces.join(updates, start.selectExpr("movie_id", "update_time AS _reached"))
         updates = updates.withColumn("update_time", F.expr("greatest(_reached, update_time)"))

@@ -11,6 +11,8 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column makes each micro-batch slower to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch runs several queries, whose generated code should survive until the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -6,6 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.session import fallback_settings
+
+_WRITE_SETTINGS = {
+    # Spark's default type for times has no statistics, so filters on it could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # With a file open for each of a few folders, tasks needn't sort their rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
+
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), short_lived: bool = False
+) -> None:
+    """Write rows to a new folder. For ``short_lived`` files, writing fast beats writing small."""
+    writer = rows.write.option("parquet.enable.dictionary", not short_lived)
+    with fallback_settings(rows.sparkSession, _WRITE_SETTINGS):
+        writer.partitionBy(*partition_by).parquet(path)
+
 
 class Folder:
     """A folder, addressed through Hadoop so that local paths and cluster storage act alike."""
@@ -95,7 +113,7 @@ class Workspace:
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows now and read them back, which cuts their lineage and fixes their values."""
         path = self.path(f"table-{uuid.uuid4().hex}")
-        rows.write.partitionBy(*partition_by).parquet(path)
+        write_parquet(rows, path, partition_by, short_lived=True)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Workspace":

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reeltally.functions.sql import identifier
-from reeltally.session import fallback_settings
-from reeltally.sources.folders import Folder
+from reeltally.sources.folders import Folder, write_parquet
 
 # The batch number for contents loaded before a stream starts. Micro-batches count from 0.
 SEED_BATCH = -1
@@ -42,7 +41,7 @@ class _OutputTable:
 
     def _commit(self, name: str, rows: DataFrame) -> None:
         staged = self.folder.child(f"_staged-{uuid.uuid4().hex}")
-        rows.write.parquet(staged)
+        write_parquet(rows, staged)
         self.folder.publish(staged, name)
 
     def _scan(self, paths: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
@@ -80,9 +79,7 @@ def append_routed(rows: DataFrame, route: str, tables: Sequence[AppendTable]) ->
     spark = rows.sparkSession
     home = tables[0].folder
     name = f"_staged-{uuid.uuid4().hex}"
-    # With a writer open for each table, tasks needn't sort their rows by route.
-    with fallback_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
-        rows.selectExpr("*", f"{route} AS route").write.parquet(home.child(name), None, "route")
+    write_parquet(rows.selectExpr("*", f"{route} AS route"), home.child(name), ["route"])
     staged = Folder(spark, home.child(name))
     for index, table in enumerate(tables):
         if staged.has(f"route={index}"):

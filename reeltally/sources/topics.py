@@ -9,6 +9,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.sources import schemas
+from reeltally.sources.folders import Folder
 from reeltally.sources.outputs import AppendTable
 
 
@@ -26,6 +27,12 @@ def stream_topic(spark: SparkSession, location: str, **options: str) -> DataFram
     return _load(spark.readStream.options(**options), location, schemas.RECORDS)
 
 
+def create_topic(spark: SparkSession, location: str) -> None:
+    """Let readers open a topic folder before its first record. A broker manages its own topics."""
+    if kafka_address(location) is None:
+        Folder(spark, location).create()
+
+
 def write_topic(records: DataFrame, location: str, batch_id: int = 0) -> None:
     """Append records in the order of their offsets.
 

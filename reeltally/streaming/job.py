@@ -12,6 +12,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state, only to report them, would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle too, which absorbs a hot key.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

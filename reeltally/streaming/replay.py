@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from reeltally.functions.sql import aggregate
 from reeltally.operators.pieces import PIECE, Pieces
-from reeltally.sources.folders import Folder, Workspace
+from reeltally.sources.folders import Folder, Workspace, write_parquet
 from reeltally.streaming.job import StreamJob
 
 # The Spark setting for the number of deliveries, where the size of the table shouldn't decide it.
@@ -36,7 +36,7 @@ class Replay:
         self._inbox = Folder(spark, workspace.path("inbox"))
         self._count = len(stretches.cuts) + 1
         self._overtaken = _overtaken_stretches(numbered) if "record_offset" in order else set()
-        numbered.write.partitionBy("stretch").parquet(self._waiting.path)
+        write_parquet(numbered, self._waiting.path, ["stretch"], short_lived=True)
         self._inbox.create()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._inbox.path)

@@ -21,6 +21,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return arrow_rows(frame.toArrow())
 
 
+def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples."""
+    return sorted(tuple(row.values()) for row in rows_of(frame.select(*columns or ["*"])))
+
+
 def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table in a folder."""
     connection = duckdb.connect()
