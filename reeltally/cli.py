@@ -19,7 +19,7 @@ from reeltally.sources.topics import read_topic, stream_topic
 from reeltally.streaming import topic_jobs
 from reeltally.streaming.backfill import BackfilledTotalsJob
 
-_PLAN_MODULES = ("streams", "totals", "stores", "records", "times", "audits", "reports", "estimates")
+_PLANS = ("streams", "totals", "stores", "records", "times", "audits", "reports", "estimates")
 
 _OPTIONS = {
     "--topic": dict(required=True, help="a folder of record files, or kafka://host:port/topic"),
@@ -45,7 +45,7 @@ _JOB = ("--topic", "--catalogue", "--output", "--state", "--view", "--strict", "
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``reeltally.plans``, by name."""
-    modules = [importlib.import_module(f"reeltally.plans.{name}") for name in _PLAN_MODULES]
+    modules = [importlib.import_module(f"reeltally.plans.{name}") for name in _PLANS]
     return {
         name: function
         for module in modules

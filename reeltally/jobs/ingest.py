@@ -52,7 +52,7 @@ def screen_records(records: DataFrame, output_dir: str) -> Ingested:
 def ingest_typed(
     records: DataFrame, schema: T.StructType | str, output_dir: str, strict: bool = False
 ) -> Ingested:
-    """Store each value that fits the caller's ``schema`` as the struct ``payload``, in ``typed``."""
+    """Store each value that fits the caller's ``schema`` as a struct ``payload`` in ``typed``."""
 
     def decode(fresh: DataFrame) -> DataFrame:
         columns = (f"{key_id('record_key')} AS key_id", "payload IS NOT NULL AS well_formed")

@@ -41,7 +41,7 @@ def apply_change_records(
 def restore_view(
     view: KeyedTable, snapshot: DataFrame, records: DataFrame, rejects_dir: str
 ) -> None:
-    """Seed a new view from a snapshot and the change records since. An existing one is left alone."""
+    """Seed a new view from a snapshot and the change records since. An existing view stays."""
     if view.last_batch() is not None:
         return
     with Workspace(view.spark) as workspace:
@@ -59,7 +59,7 @@ def compact_change_records(view: KeyedTable, records: DataFrame, rejects_dir: st
 
 
 def add_daily_sketches(ratings: DataFrame, path: str, batch_id: int = 0) -> DataFrame:
-    """Add a numbered batch of ratings to the stored sketches, and return those, one for each day."""
+    """Add a numbered batch of ratings to the stored sketches, and return them: one per day."""
     table = KeyedTable(ratings.sparkSession, path, DAILY_SKETCHES, ["arrival_day"])
     sketches = daily_sketches(ratings).unionByName(table.read(before=batch_id))
     table.replace(batch_id, merge_daily_sketches(sketches))

@@ -10,6 +10,7 @@ from reeltally.functions.keys import key_bytes
 from reeltally.functions.times import WIRE_TIME_PATTERN
 from reeltally.operators import records as wire
 from reeltally.operators.codec import encode_value
+from reeltally.operators.salvage import salvage
 from reeltally.operators.selection import counted
 from reeltally.sources.folders import Workspace
 from reeltally.sources.schemas import ARRIVAL_ORDER, POSITION, RECORD_COLUMNS, RECORDS
@@ -17,9 +18,8 @@ from reeltally.sources.topics import write_topic
 
 # A topic folder keeps, beside each record, where that record came from.
 PUBLISHED_RATINGS = f"{RECORDS}, seq BIGINT"
-REKEYED_RECORDS = (
-    f"{RECORDS}, source_partition_id BIGINT, source_offset BIGINT, source_key BINARY"
-)
+REKEYED_RECORDS = f"{RECORDS}, source_partition_id BIGINT, source_offset BIGINT, source_key BINARY"
+SALVAGED_RECORDS = f"{RECORDS}, repair STRING"
 
 
 def send_ratings(
@@ -77,6 +77,11 @@ def send_rekeyed(
         write_topic(wire.rekey(workspace.store(kept), partitions), destination)
 
 
+def send_salvaged(rejects: DataFrame, destination: str) -> None:
+    """Publish the rejects that can be repaired, at their old positions, for a job to replay."""
+    write_topic(salvage(rejects), destination)
+
+
 def _placed(rows: DataFrame, offset: str, partitions: int) -> DataFrame:
     return rows.selectExpr(
         "*",

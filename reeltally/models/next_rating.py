@@ -19,7 +19,7 @@ _PULLS = ("overall_pull", "wave_pull", "long_wave_pull")
 
 
 def predict_last_week(ratings: DataFrame) -> DataFrame:
-    """Train on all but the last seven days, and give their ratings a ``baseline`` and ``predicted``.
+    """Train on all but the last seven days, and add ``baseline`` and ``predicted`` to those.
 
     The baseline is the movie's average so far. Without training rows there are no predictions.
     """

@@ -4,7 +4,7 @@ from reeltally.operators.fold import Fold
 
 
 def damped_score(gain: float = 0.1, max_change: float = 0.25) -> Fold:
-    """A score that follows the ratings, but that no single one moves by more than ``max_change``."""
+    """A score that follows the ratings, though none moves it by more than ``max_change``."""
 
     def step(state, rating):
         (score,) = state

@@ -76,7 +76,9 @@ def _with_plain_members(records: DataFrame, schema: T.StructType) -> DataFrame:
     # The groups come out on separate lines. The last of them is set only for a plain object.
     lines = r"\n".join(f"${group}" for group in range(1, count + 2))
     cut = f"split(regexp_replace(_text, {text_literal(_plain_object(schema))}, '{lines}'), '\\n')"
-    members = (f"IF(_cut[{i}] IN ('', 'null'), NULL, _cut[{i}]) AS _member{i}" for i in range(count))
+    members = (
+        f"IF(_cut[{i}] IN ('', 'null'), NULL, _cut[{i}]) AS _member{i}" for i in range(count)
+    )
     return (
         records.selectExpr("*", "make_valid_utf8(CAST(record_value AS STRING)) AS _text")
         .selectExpr("*", f"{cut} AS _cut")

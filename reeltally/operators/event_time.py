@@ -36,7 +36,7 @@ def with_event_time(
 
     ``time`` is a SQL expression for a row's own time. ``clocks`` holds the ``source_time`` that
     each source had reached before these rows. Only the few rows that borrow a time come out of the
-    ordered scan. They are passed to ``keep``, which makes the result as cheap to reread as ``rows``.
+    ordered scan. They go to ``keep``, which makes the result as cheap to reread as ``rows``.
     """
     stamped = rows.withColumn("event_time", F.expr(time))
     pieces = Pieces.plan(stamped, source, order)
@@ -51,7 +51,7 @@ def with_event_time(
 
 
 def accepted_ratings(ratings: DataFrame) -> DataFrame:
-    """The counted rows of a ratings table that have an event time. Skipped rows still lend theirs."""
+    """The counted typed ratings that have an event time. Skipped rows still lend theirs."""
     rows = ratings.select("seq", "movie_id", "rating", "rated_at")
     return counted(with_event_time(rows, [], ["seq"])).drop("rated_at")
 

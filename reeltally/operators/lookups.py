@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.sql import aggregate
+from reeltally.functions.times import utc_day
 from reeltally.operators.pieces import Max, Pieces, Sum
 from reeltally.operators.selection import counted
 
@@ -20,6 +22,27 @@ def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     return answers.select("request_id", *view.columns)
 
 
+def count_misses(requests: DataFrame, ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Distinct requests per day and ``outcome``: a hit, or why the movie had no totals then."""
+    firsts = aggregate(counted(ratings), ["movie_id"], "min(received_at) AS first_rated_at")
+    movies = firsts.join(catalogue.selectExpr("movie_id", "true AS listed"), "movie_id", "full")
+    asked = requests.select("request_id", "movie_id", "requested_at")
+    named, unnamed = asked.where("movie_id IS NOT NULL"), asked.where("movie_id IS NULL")
+    pieces = Pieces.plan(named, ["movie_id"], ["request_id"])
+    matched = pieces.join(pieces.label(named.distinct()), movies)
+    outcome = """CASE
+        WHEN movie_id IS NULL THEN 'no_movie_id'
+        WHEN first_rated_at <= requested_at THEN 'hit'
+        WHEN first_rated_at IS NOT NULL THEN 'not_rated_yet'
+        WHEN listed THEN 'never_rated'
+        ELSE 'unknown_movie' END AS outcome"""
+    return aggregate(
+        matched.unionByName(unnamed.distinct(), allowMissingColumns=True),
+        [f"{utc_day('requested_at')} AS request_day", outcome],
+        "count(*) AS request_count",
+    )
+
+
 def totals_as_of(
     requests: DataFrame, ratings: DataFrame, start: DataFrame | None = None
 ) -> DataFrame:

@@ -120,15 +120,20 @@ class Pieces:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        count: int | None = None,
+        size: int | None = None,
     ) -> "Pieces":
         """Choose cuts that give ``count`` pieces, by default as many as the data and cores suit.
 
-        This reads the key and order columns of ``rows`` right away. The cuts also serve any other
-        rows that are spread in about the same way.
+        This counts ``rows``, unless their ``size`` is given, and samples them right away. The cuts
+        also serve any other rows that are spread in about the same way.
         """
         positions = rows.selectExpr(*map(identifier, (*keys, *order)))
-        size = positions.count()
+        size = positions.count() if size is None else size
         count = min(count or _piece_count(rows.sparkSession, size, bool(keys)), size, MAX_PIECES)
         cuts = _sample_cuts(positions, size, count) if count > 1 else []
         if keys:

@@ -33,5 +33,5 @@ def last_day_number(rows: DataFrame, time: str = "received_at") -> int:
 
 
 def weeks_before(day_number: int, time: str = "received_at") -> str:
-    """The expression that is 0 for the seven days ending on a day, 1 for those before, and so on."""
+    """The expression that is 0 for the seven days up to a day, 1 for those before, and so on."""
     return f"(({day_number} - {window_number(time, SECONDS_PER_DAY)}) DIV 7)"

@@ -40,7 +40,8 @@ def recover_ids(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
         "count(*) AS candidates",
         "min(movie_id) AS movie_id",
     )
-    titles = store(orphans.select("text").where("text != ''").distinct().join(names, "text", "left"))
+    titles = orphans.select("text").where("text != ''").distinct()
+    titles = store(titles.join(names, "text", "left"))
     exact = titles.where("candidates IS NOT NULL").selectExpr("*", "0 AS edit_distance")
     near = _one_edit_away(titles.where("candidates IS NULL").select("text"), names)
     matches = store(exact.unionByName(near.selectExpr("*", "1 AS edit_distance")))

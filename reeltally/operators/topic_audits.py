@@ -1,12 +1,14 @@
 """Checks on a raw topic: what gets lost, where a strict run stops, gaps, skew and resends."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from reeltally.functions.sql import aggregate
 from reeltally.functions.times import millis_between, utc_day
 from reeltally.operators.event_time import partition_clocks, with_outcome
 from reeltally.operators.pieces import Min, running, salted_join
-from reeltally.operators.records import decode_ratings
+from reeltally.operators.records import decode_ratings, partition_for
 from reeltally.operators.selection import counted
 from reeltally.sources.folders import store
 from reeltally.sources.schemas import ARRIVAL_ORDER, POSITION
@@ -88,6 +90,29 @@ def partition_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def partition_balance(decoded: DataFrame, partition_counts: Sequence[int]) -> DataFrame:
+    """For each partition count, the fullest partition that keying by movie id would give.
+
+    ``hottest_movie_share`` is the floor for its share, however many partitions there are.
+    """
+    per_movie = aggregate(counted(decoded), ["movie_id"], "count(*) AS records")
+    homes = ", ".join(f"{n}L, {partition_for('movie_id', n)}" for n in partition_counts)
+    placed = per_movie.selectExpr(
+        "records", f"stack({len(partition_counts)}, {homes}) AS (partition_count, home)"
+    )
+    loads = aggregate(
+        placed, ["partition_count", "home"], "sum(records) AS load", "max(records) AS hottest"
+    )
+    return aggregate(
+        loads,
+        ["partition_count"],
+        "count(*) AS used_partitions",
+        "max(load) AS fullest_count",
+        "max(load) / sum(load) AS fullest_share",
+        "max(hottest) / sum(load) AS hottest_movie_share",
+    )
+
+
 def later_copies(records: DataFrame) -> DataFrame:
     """Each complete, timed rating whose value bytes came before, with the position of the first.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.sql import aggregate
-from reeltally.functions.times import SECONDS_PER_DAY, plus_seconds, window_start
+from reeltally.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, plus_seconds, window_start
 from reeltally.operators.pieces import PIECE, Max, Pieces
 from reeltally.operators.selection import counted
 
@@ -38,13 +38,16 @@ class Tumbling:
         """The expression for the end of the window that begins at ``window_start``."""
         return plus_seconds("window_start", self.size_seconds)
 
+    @property
+    def open_seconds(self) -> int:
+        """How long after its start a window closes."""
+        if self.grace_seconds is None:
+            return max(SECONDS_PER_DAY, self.size_seconds)
+        return self.size_seconds + self.grace_seconds
+
     def closed_by(self, stream_time: str) -> str:
         """The condition that a stream time has closed the window at ``window_start``."""
-        if self.grace_seconds is None:
-            open_seconds = max(SECONDS_PER_DAY, self.size_seconds)
-        else:
-            open_seconds = self.size_seconds + self.grace_seconds
-        return f"(window_start <= {plus_seconds(stream_time, -open_seconds)})"
+        return f"(window_start <= {plus_seconds(stream_time, -self.open_seconds)})"
 
 
 def with_update_time(
@@ -74,7 +77,7 @@ def with_windows(updates: DataFrame, windows: Tumbling) -> DataFrame:
 
 
 def highest_time(rows: DataFrame, column: str) -> str:
-    """The highest time in a column, read now, as a SQL constant. It is null if there are no rows."""
+    """The highest time in a column, read now, as a SQL constant. Without rows, it is null."""
     micros = rows.selectExpr(f"unix_micros(max({column}))").first()[0]
     return "CAST(NULL AS TIMESTAMP)" if micros is None else f"timestamp_micros({micros}L)"
 
@@ -97,6 +100,24 @@ def count_updates(accepted: DataFrame, order: Sequence[str], windows: Tumbling)
     )
 
 
+def window_load(accepted: DataFrame, order: Sequence[str], windows: Tumbling) -> DataFrame:
+    """Per hour of stream time: the windows opened, those closed, and those open at its end."""
+    kept = with_windows(timed_updates(accepted, order), windows).where("NOT late")
+    opened = aggregate(kept, ["movie_id", "window_start"], "min(stream_time) AS opened_at")
+    has_closed = windows.closed_by(highest_time(accepted, "event_time"))
+    closed_at = f"IF({has_closed}, {plus_seconds('window_start', windows.open_seconds)}, NULL)"
+    changes = opened.selectExpr(f"stack(2, opened_at, true, {closed_at}, false) AS (at, opens)")
+    hourly = aggregate(
+        changes.where("at IS NOT NULL"),
+        [f"{window_start('at', SECONDS_PER_HOUR)} AS stream_hour"],
+        "count_if(opens) AS opened_count",
+        "count_if(NOT opens) AS closed_count",
+    )
+    # This window sees one row per hour, however many ratings there are.
+    still_open = "sum(opened_count - closed_count) OVER (ORDER BY stream_hour) AS open_count"
+    return hourly.selectExpr("*", still_open)
+
+
 def sweep_grace(updates: DataFrame, graces: Sequence[int], size_seconds: int = 20) -> DataFrame:
     """For each grace period, the updates that it would drop and the windows that they'd miss."""
     late = [Tumbling(size_seconds, grace).closed_by("stream_time") for grace in graces]

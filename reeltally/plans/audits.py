@@ -1,20 +1,24 @@
-"""The quality of the raw topic and of the titles that senders give."""
+"""The quality of the raw topic, of the titles that senders give and of the answers to requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators import titles, topic_audits
-from reeltally.sources.tables import read_table
+from reeltally.operators.lookups import count_misses
+from reeltally.operators.records import decode_ratings
+from reeltally.sources.tables import read_raw_topic, read_table
+
+CANDIDATE_PARTITION_COUNTS = (4, 8, 16, 32, 64)
 
 
 def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw records reach the totals, and how many are lost for each reason."""
-    judged = topic_audits.judged_records(read_table(spark, data_dir, "rating_records"))
+    judged = topic_audits.judged_records(read_raw_topic(spark, data_dir))
     return topic_audits.count_outcomes(judged)
 
 
 def strict_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a strict run would halt in each partition, why, and how much would be stuck there."""
-    judged = topic_audits.judged_records(read_table(spark, data_dir, "rating_records"))
+    judged = topic_audits.judged_records(read_raw_topic(spark, data_dir))
     return topic_audits.stop_points(judged, read_table(spark, data_dir, "movies"))
 
 
@@ -38,3 +42,15 @@ def recover_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely movie of each rating that lacks an id, found by its title, typos included."""
     ratings = read_table(spark, data_dir, "ratings")
     return titles.recover_ids(ratings, read_table(spark, data_dir, "movies"))
+
+
+def partition_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each candidate number of partitions would spread the topic once it is rekeyed."""
+    decoded = decode_ratings(read_raw_topic(spark, data_dir))
+    return topic_audits.partition_balance(decoded, CANDIDATE_PARTITION_COUNTS)
+
+
+def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many requests found totals, and why the others didn't."""
+    tables = ("lookup_requests", "ratings", "movies")
+    return count_misses(*(read_table(spark, data_dir, name) for name in tables))

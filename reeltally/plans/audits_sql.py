@@ -1,6 +1,6 @@
 """The results of ``plans.audits`` in DuckDB SQL."""
 
-from reeltally.plans.shared_sql import ARRIVAL, DECODED, IS_ACCEPTED, TIMED_RECORDS
+from reeltally.plans.shared_sql import ARRIVAL, COUNTED, DECODED, IS_ACCEPTED, TIMED_RECORDS
 
 INGEST_ACCOUNTING = f"""
 SELECT partition_id, appended_at::DATE AS arrival_day,
@@ -66,3 +66,16 @@ SELECT movie_id, movie AS sent_title, movie_name, count(*) AS row_count,
         'case_or_spacing', 'other_text') AS mismatch
 FROM ratings JOIN movies USING (movie_id) WHERE movie != movie_name GROUP BY ALL
 """
+
+LOOKUP_MISSES = f"""
+SELECT requested_at::DATE AS request_day, outcome, count(DISTINCT request_id) AS request_count
+FROM (
+    SELECT *, CASE WHEN movie_id IS NULL THEN 'no_movie_id'
+        WHEN movie_id IN (SELECT movie_id FROM {COUNTED} WHERE received_at <= requested_at)
+            THEN 'hit'
+        WHEN movie_id IN (SELECT movie_id FROM {COUNTED}) THEN 'not_rated_yet'
+        WHEN movie_id IN (SELECT movie_id FROM movies) THEN 'never_rated'
+        ELSE 'unknown_movie' END AS outcome
+    FROM lookup_requests)
+GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from reeltally.operators.codec import decode_values
 from reeltally.operators.totals import movie_totals
 from reeltally.sources.folders import scratch_path
 from reeltally.sources.schemas import POSITION, TOTALS_COLUMNS
-from reeltally.sources.tables import read_table
+from reeltally.sources.tables import read_raw_topic, read_table
 from reeltally.sources.topics import read_topic
 
 # The members that some senders add to a rating, about the viewing behind it.
@@ -40,13 +40,13 @@ def publish_ratings_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic, stored as a typed table for backfills and analysis."""
-    raw = read_table(spark, data_dir, "rating_records")
+    raw = read_raw_topic(spark, data_dir)
     return ingest.ingest_ratings(raw, scratch_path(spark)).table.read().drop("appended_at")
 
 
 def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the raw topic, and list the records that went to the rejects table, with reasons."""
-    raw = read_table(spark, data_dir, "rating_records")
+    raw = read_raw_topic(spark, data_dir)
     rejects = ingest.screen_records(raw, scratch_path(spark)).rejects.read()
     return rejects.selectExpr(
         *POSITION,
@@ -56,9 +56,18 @@ def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def salvage_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the rejects that a known sender mistake explains, and show the ratings so regained."""
+    rejects = records.rejects(records.decode_ratings(read_raw_topic(spark, data_dir)))
+    topic = scratch_path(spark)
+    publish.send_salvaged(rejects, topic)
+    regained = records.decode_ratings(read_topic(spark, topic, publish.SALVAGED_RECORDS))
+    return regained.select(*POSITION, "repair", "movie_id", "rating", "rated_at")
+
+
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested viewing details in the raw topic, after an ingest, an export and a second read."""
-    raw = read_table(spark, data_dir, "rating_records")
+    raw = read_raw_topic(spark, data_dir)
     typed = ingest.ingest_typed(raw, VIEWING_PAYLOAD, scratch_path(spark)).table.read()
     topic = scratch_path(spark)
     publish.send_typed(typed, topic)
@@ -85,5 +94,5 @@ def export_totals_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw topic under its payloads' movie ids, and list the keys that this changed."""
     topic = scratch_path(spark)
-    publish.send_rekeyed(read_table(spark, data_dir, "rating_records"), topic)
+    publish.send_rekeyed(read_raw_topic(spark, data_dir), topic)
     return records.changed_keys(read_topic(spark, topic, publish.REKEYED_RECORDS))

@@ -15,7 +15,7 @@ def time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_totals_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored history of each movie's all-time totals at the end of every day that changed them."""
+    """A stored history of each movie's all-time totals after every day that changed them."""
     versions = history.daily_history(read_table(spark, data_dir, "ratings"))
     return save_report(versions, scratch_path(spark))
 

@@ -17,11 +17,9 @@ from reeltally.plans.shared_sql import (
     window_of,
     windowed_updates,
 )
+from reeltally.plans.totals_sql import TOPIC_TOTALS
 
-RATING_TOTALS_JOB = f"""
-SELECT movie_id, {MEASURES}, movie_name
-FROM {ACCEPTED_RECORDS} LEFT JOIN movies USING (movie_id) GROUP BY ALL
-"""
+RATING_TOTALS_JOB = TOPIC_TOTALS
 
 RATING_UPDATES_JOB = f"""
 SELECT partition_id, record_offset, movie_id, {RUNNING_MEASURES}, movie_name,
@@ -127,12 +125,12 @@ WHERE window_end <= (SELECT max(received_at) FROM {FINITE}) GROUP BY ALL
 STREAM_RATING_SESSIONS = f"""
 WITH marked AS (
     SELECT *, received_at - INTERVAL 10 MINUTES
-        > lag(received_at) OVER (PARTITION BY movie_id ORDER BY received_at) AS after_pause
+        > lag(received_at) OVER (PARTITION BY movie_id ORDER BY received_at) AS paused
     FROM {FINITE})
 SELECT movie_id, min(received_at) AS first_at, max(received_at) AS last_at,
     count(*) AS rating_count, avg(rating) AS rating_average
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY movie_id ORDER BY received_at) AS wave
+    SELECT *, count(*) FILTER (paused) OVER (PARTITION BY movie_id ORDER BY received_at) AS wave
     FROM marked)
 GROUP BY movie_id, wave
 HAVING last_at + INTERVAL 10 MINUTES < (SELECT max(received_at) FROM {FINITE})

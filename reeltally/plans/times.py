@@ -8,14 +8,14 @@ from reeltally.operators.records import decode_ratings
 from reeltally.operators.windows import Tumbling
 from reeltally.sources.folders import store
 from reeltally.sources.schemas import POSITION
-from reeltally.sources.tables import read_table
+from reeltally.sources.tables import read_raw_topic, read_table
 
 CANDIDATE_GRACE_SECONDS = (0, 60, 3_600, 43_200, 86_380)
 
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's valid event time, and whether its payload or its partition gave it."""
-    decoded = decode_ratings(read_table(spark, data_dir, "rating_records"))
+    decoded = decode_ratings(read_raw_topic(spark, data_dir))
     times = store(decoded.where("well_formed").select(*POSITION, "rated_at"))
     return timing.with_event_time(times, ["partition_id"], ["record_offset"]).selectExpr(
         *POSITION,
@@ -32,7 +32,7 @@ def custom_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_wire_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's time, with the afternoons restored that the 12-hour format loses."""
-    return timing.repair_afternoons(decode_ratings(read_table(spark, data_dir, "rating_records")))
+    return timing.repair_afternoons(decode_ratings(read_raw_topic(spark, data_dir)))
 
 
 def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that reach the totals but no window, because theirs had already closed."""
     updates = windows.timed_updates(_accepted(spark, data_dir), ["seq"])
     late = windows.with_windows(updates, Tumbling()).where("late")
-    return late.select("seq", "movie_id", "event_time", "update_time", "window_start", "stream_time")
+    times = ("event_time", "update_time", "window_start", "stream_time")
+    return late.select("seq", "movie_id", *times)
 
 
 def grace_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,11 @@ def grace_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.sweep_grace(updates, CANDIDATE_GRACE_SECONDS)
 
 
+def open_window_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many windows the windowed job holds open, hour by hour, to size its state."""
+    return windows.window_load(_accepted(spark, data_dir), ["seq"], Tumbling())
+
+
 def window_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where counting by update time misplaces ratings, compared with their own event time."""
     updates = windows.with_update_time(_accepted(spark, data_dir), ["seq"])

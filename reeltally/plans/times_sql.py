@@ -69,6 +69,19 @@ FROM (
 GROUP BY ALL
 """
 
+OPEN_WINDOW_LOAD = f"""
+WITH lives AS (
+    SELECT date_trunc('hour', min(stream_time)) AS born,
+        if(closed, date_trunc('hour', window_start + INTERVAL 24 HOURS), NULL) AS ended
+    FROM {_UPDATES} WHERE NOT late GROUP BY movie_id, window_start, closed)
+SELECT stream_hour,
+    (SELECT count(*) FROM lives WHERE born = stream_hour) AS opened_count,
+    (SELECT count(*) FROM lives WHERE ended = stream_hour) AS closed_count,
+    (SELECT count(*) FROM lives WHERE born <= stream_hour AND (ended <= stream_hour) IS NOT TRUE)
+        AS open_count
+FROM (SELECT born AS stream_hour FROM lives UNION SELECT ended FROM lives WHERE ended IS NOT NULL)
+"""
+
 WINDOW_SHIFT = f"""
 SELECT movie_id, window_start,
     coalesce(by_event.n, 0) AS event_count, coalesce(by_update.n, 0) AS update_count

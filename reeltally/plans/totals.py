@@ -8,8 +8,9 @@ from reeltally.operators.event_time import accepted_ratings
 from reeltally.operators.lookups import totals_as_of
 from reeltally.operators.pieces import Max
 from reeltally.operators.selection import finite
+from reeltally.operators.topic_audits import judged_records
 from reeltally.sources.schemas import TOTALS_COLUMNS
-from reeltally.sources.tables import read_table
+from reeltally.sources.tables import read_raw_topic, read_table
 
 
 def count_sum_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,12 @@ def count_sum_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.movie_totals(ratings, read_table(spark, data_dir, "movies"))
 
 
+def topic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's totals, from one batch over the raw topic, to check or rebuild them."""
+    accepted = judged_records(read_raw_topic(spark, data_dir)).where("outcome = 'accepted'")
+    return totals.movie_totals(accepted, read_table(spark, data_dir, "movies"))
+
+
 def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same totals for other measurements: event values per user, with customer names."""
     per_user = totals.totals_by_key(read_table(spark, data_dir, "events"), "user_id", "value")

@@ -2,14 +2,21 @@
 
 from reeltally.plans.shared_sql import (
     ACCEPTED_RATINGS,
+    ACCEPTED_RECORDS,
     COUNTED,
     FINITE,
+    MEASURES,
     MOVIE_TOTALS,
     RUNNING_MEASURES,
 )
 
 COUNT_SUM_AVERAGE = f"SELECT * FROM {MOVIE_TOTALS}"
 
+TOPIC_TOTALS = f"""
+SELECT movie_id, {MEASURES}, movie_name
+FROM {ACCEPTED_RECORDS} LEFT JOIN movies USING (movie_id) GROUP BY ALL
+"""
+
 EVENT_TOTALS = """
 SELECT user_id, count(*) AS value_count, sum(value) AS value_sum, avg(value) AS value_average,
     c_name AS user_name

@@ -15,24 +15,28 @@ _WRITE_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+# Writer options for files that are soon gone, where writing fast beats writing small.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
-def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), short_lived: bool = False
-) -> None:
-    """Write rows to a new folder. For ``short_lived`` files, writing fast beats writing small."""
-    writer = rows.write.option("parquet.enable.dictionary", not short_lived)
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> None:
+    """Write rows to a folder that doesn't exist yet. ``options`` go to Spark's writer."""
     with fallback_settings(rows.sparkSession, _WRITE_SETTINGS):
-        writer.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
 class Folder:
-    """A folder, addressed through Hadoop so that local paths and cluster storage act alike."""
+    """A folder, addressed through Hadoop so that local paths and cluster storage act alike.
+
+    It can remove only the entries that it has made itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def child(self, name: str) -> str:
         """The path of an entry."""
@@ -56,20 +60,31 @@ class Folder:
         """Make the folder and its parents."""
         self._files.mkdirs(self._root)
 
+    def make_temporary(self, prefix: str) -> str:
+        """Make a subfolder with a new name, which lasts no longer than the Spark application."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        path = self._to_path(self.child(name))
+        self._files.mkdirs(path)
+        self._files.deleteOnExit(path)
+        self._made.add(name)
+        return name
+
     def publish(self, staged: str, name: str) -> None:
         """Make a fully written folder appear here in one step, by renaming it."""
         self.create()
         target = self._to_path(self.child(name))
         if self._files.exists(target) or not self._files.rename(self._to_path(staged), target):
             raise OSError(f"cannot publish {self.child(name)}; is another writer running?")
+        self._made.add(name)
 
     def remove(self, name: str) -> None:
-        """Remove an entry. Callers pass only entries that they wrote themselves in this run."""
-        self._files.delete(self._to_path(self.child(name)), True)
-
-    def remove_at_exit(self, name: str) -> None:
-        """Like ``remove``, but when the Spark application ends."""
-        self._files.deleteOnExit(self._to_path(self.child(name)))
+        """Remove an entry that this object has made or published."""
+        if name not in self._made:
+            raise PermissionError(f"{self.child(name)} was not made in this run")
+        path = self._to_path(self.child(name))
+        self._files.delete(path, True)
+        self._files.cancelDeleteOnExit(path)
+        self._made.remove(name)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -93,16 +108,15 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._name = f"reeltally-{uuid.uuid4().hex}"
         self._parent: Folder | None = None
+        self._name = ""
         self._cached: list[DataFrame] = []
 
     def path(self, name: str) -> str:
         """A place in the workspace."""
         if self._parent is None:
             self._parent = shared_folder(self.spark)
-            Folder(self.spark, self._parent.child(self._name)).create()
-            self._parent.remove_at_exit(self._name)
+            self._name = self._parent.make_temporary("reeltally")
         return f"{self._parent.child(self._name)}/{name}"
 
     def cache(self, rows: DataFrame) -> DataFrame:
@@ -113,7 +127,7 @@ class Workspace:
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows now and read them back, which cuts their lineage and fixes their values."""
         path = self.path(f"table-{uuid.uuid4().hex}")
-        write_parquet(rows, path, partition_by, short_lived=True)
+        write_parquet(rows, path, partition_by, **SHORT_LIVED)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Workspace":

@@ -76,11 +76,10 @@ def append_routed(rows: DataFrame, route: str, tables: Sequence[AppendTable]) ->
 
     The batches appear in the order of ``tables``. A table that gets no rows gets no batch.
     """
-    spark = rows.sparkSession
     home = tables[0].folder
-    name = f"_staged-{uuid.uuid4().hex}"
-    write_parquet(rows.selectExpr("*", f"{route} AS route"), home.child(name), ["route"])
-    staged = Folder(spark, home.child(name))
+    name = home.make_temporary("_staged")
+    staged = Folder(rows.sparkSession, home.child(f"{name}/rows"))
+    write_parquet(rows.selectExpr("*", f"{route} AS route"), staged.path, ["route"])
     for index, table in enumerate(tables):
         if staged.has(f"route={index}"):
             table.folder.publish(staged.child(f"route={index}"), f"batch={table.next_batch()}")

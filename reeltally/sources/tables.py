@@ -23,6 +23,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan ``rating_records`` for decoding, which costs far more than reading.
+
+    A table so small that its splits would leave most cores idle is spread over all of them.
+    """
+    records = read_table(spark, data_dir, "rating_records")
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores, *schemas.POSITION)
+    return records
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files where they lie, in no particular order.
 

@@ -43,7 +43,7 @@ class LookupJob(BatchwiseJob):
 
     def process(self, batch, batch_id, workspace):
         events = batch.unionByName(self.waiting.read(before=batch_id))
-        # The newest event of each stream is always still waiting, so it tells how far that has come.
+        # Each stream's newest event is always still waiting, and tells how far it has come.
         reached = events.selectExpr(
             "unix_micros(max(at) FILTER (WHERE request_id IS NULL))",
             "unix_micros(max(at) FILTER (WHERE request_id IS NOT NULL))",

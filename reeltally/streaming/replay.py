@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 from reeltally.functions.sql import aggregate
 from reeltally.operators.pieces import PIECE, Pieces
-from reeltally.sources.folders import Folder, Workspace, write_parquet
+from reeltally.sources.folders import SHORT_LIVED, Folder, Workspace, write_parquet
 from reeltally.streaming.job import StreamJob
 
 # The Spark setting for the number of deliveries, where the size of the table shouldn't decide it.
 DELIVERIES_SETTING = "spark.reeltally.replayDeliveries"
-_ROWS_PER_CORE = 4_000_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 4_000_000
 
 
 class Replay:
@@ -26,17 +26,18 @@ class Replay:
         self, rows: DataFrame, order: Sequence[str], workspace: Workspace, min_deliveries: int = 2
     ):
         spark = rows.sparkSession
-        count = int(spark.conf.get(DELIVERIES_SETTING, "0"))
-        if not count:
-            capacity = _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-            count = max(min_deliveries, math.ceil(rows.count() / capacity))
-        stretches = Pieces.plan(rows, [], order, count)
+        size = rows.count()
+        rows_per_core = size / spark.sparkContext.defaultParallelism
+        by_size = max(min_deliveries, math.ceil(rows_per_core / _MAX_TASK_ROWS))
+        count = int(spark.conf.get(DELIVERIES_SETTING, str(by_size)))
+        stretches = Pieces.plan(rows, [], order, count, size)
         numbered = stretches.label(rows).withColumnRenamed(PIECE, "stretch")
         self._waiting = Folder(spark, workspace.path("waiting"))
         self._inbox = Folder(spark, workspace.path("inbox"))
         self._count = len(stretches.cuts) + 1
         self._overtaken = _overtaken_stretches(numbered) if "record_offset" in order else set()
-        write_parquet(numbered, self._waiting.path, ["stretch"], short_lived=True)
+        options = {"maxRecordsPerFile": max(_MIN_TASK_ROWS, math.ceil(rows_per_core / count))}
+        write_parquet(numbered, self._waiting.path, ["stretch"], **options, **SHORT_LIVED)
         self._inbox.create()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._inbox.path)

@@ -75,7 +75,7 @@ class HoppingAveragesJob(FileSinkJob):
 
 
 class SessionsJob(FileSinkJob):
-    """Append each wave of a movie's ratings, once more than ``gap_seconds`` have passed after it."""
+    """Append each wave of a movie's ratings, once it is over ``gap_seconds`` in the past."""
 
     table_name = "sessions"
     schema = (
@@ -92,9 +92,8 @@ class SessionsJob(FileSinkJob):
     def prepare(self, stream):
         # A rating exactly one gap later still joins its session, so the watermark must trail by the
         # smallest step of time. Watermarks count milliseconds, hence a clock that is 1000x faster.
-        used = finite(stream).selectExpr(
-            "movie_id", "rating", "received_at", "timestamp_millis(unix_micros(received_at)) AS tick"
-        )
+        tick = "timestamp_millis(unix_micros(received_at)) AS tick"
+        used = finite(stream).selectExpr("movie_id", "rating", "received_at", tick)
         return aggregate(
             used.withWatermark("tick", "1 millisecond"),
             ["movie_id", f"session_window(tick, '{self.gap_seconds * 1000} seconds')"],

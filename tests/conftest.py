@@ -7,6 +7,9 @@ from reeltally.operators.pieces import MIN_ROWS_SETTING
 from reeltally.session import build_session
 from tests import samples
 
+# Tiny inputs never earn back the time that the optimising compiler takes.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +18,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tiny inputs never earn back the time that the optimising compiler takes.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.execution.arrow.localRelationThreshold": "256k",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests use an awkward one.

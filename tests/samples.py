@@ -25,7 +25,8 @@ _ARROW_TYPES = {
     "BINARY": pa.binary(),
     "TIMESTAMP": pa.timestamp("us", "UTC"),
 }
-_NAMES = ["Alpha", "Beta  Ray", None, "Hot Stuff", "", 'Say "Hi" \\ 100% {}\nTwo', "Élan 🎞", "Alpha"]
+_NEEDS_ESCAPES = 'Say "Hi" \\ 100% {}\nTwo'
+_NAMES = ["Alpha", "Beta  Ray", None, "Hot Stuff", "", _NEEDS_ESCAPES, "Élan 🎞", "Alpha"]
 _UNLISTED = [-1, 2**63 - 1, -(2**63), 3_000_000_000]
 
 

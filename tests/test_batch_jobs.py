@@ -1,5 +1,6 @@
 import json
 import math
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from reeltally.operators.records import decode_ratings
 from reeltally.operators.selection import counted
 from reeltally.operators.sketches import active_movies
 from reeltally.plans import records as plans
+from reeltally.plans.audits import partition_plan
 from reeltally.plans.totals import count_sum_average
 from reeltally.sources import schemas
 from reeltally.sources.tables import read_table
@@ -104,12 +106,22 @@ def test_rekeyed_records_keep_their_arrival_order(spark, table, tmp_path, tiny_p
         assert [row[-1] for row in arrived] == list(range(len(arrived)))
 
 
+def test_the_partition_plan_foretells_what_rekeying_writes(spark, table, awkward_dir, tmp_path):
+    publish.send_rekeyed(table("rating_records"), tmp_path, partitions=4)
+    written = rows_of(read_topic(spark, tmp_path))
+    loads = Counter(row["partition_id"] for row in written).values()
+    hottest = max(Counter(row["record_key"] for row in written).values())
+    expected = (4, len(loads), max(loads), max(loads) / len(written), hottest / len(written))
+    assert tuples_of(partition_plan(spark, awkward_dir))[0] == expected
+
+
 def test_an_ingest_stores_only_what_is_new(spark, tmp_path):
     # Made up for the test: records that are no JSON.
     broken = [(partition, 1, at(1), None, b"oops") for partition in (0, 1)]
     topic = [record(0, 1, 2.0, 0), *broken, record(2, 1, 3.0, 0), record(0, 1, 4.0, 0, partition=2)]
     for size in (3, 3, 5):
-        stored = ingest.ingest_ratings(samples.frame(spark, schemas.RECORDS, topic[:size]), tmp_path)
+        so_far = samples.frame(spark, schemas.RECORDS, topic[:size])
+        stored = ingest.ingest_ratings(so_far, tmp_path)
     assert tuples_of(stored.table.read(), "rating") == [(2.0,), (3.0,), (4.0,)]
     assert tuples_of(stored.rejects.read()) == [(*row, "not_json_object") for row in broken]
 
@@ -118,7 +130,8 @@ def test_screening_loses_no_record_but_empty_ones(spark, awkward, table, tmp_pat
     screened = ingest.screen_records(table("rating_records"), tmp_path)
     passed = rows_of(read_topic(spark, tmp_path / "records"))
     rejected = rows_of(screened.rejects.read().drop("problem"))
-    filled = [row for row in awkward["rating_records"] if row["record_value"] not in (None, b"null")]
+    empty = (None, b"null")
+    filled = [row for row in awkward["rating_records"] if row["record_value"] not in empty]
     assert_same_rows(passed + rejected, filled)
 
 
@@ -169,7 +182,6 @@ def test_daily_sketches_can_be_added_in_portions(table, tmp_path):
 
 def test_a_time_rule_may_be_any_column(spark):
     ratings = [(0, 1, 5.0, None, at(61), at(0)), (1, 1, 5.0, None, None, at(119))]
-    counts = windows.count_by_time_rule(
-        samples.frame(spark, schemas.RATINGS, ratings), F.col("rated_at"), windows=windows.Tumbling(60)
-    )
+    ratings = samples.frame(spark, schemas.RATINGS, ratings)
+    counts = windows.count_by_time_rule(ratings, F.col("rated_at"), windows=windows.Tumbling(60))
     assert tuples_of(counts) == [(1, at(60), 2, 1)]

@@ -236,5 +236,6 @@ def test_planted_campaigns_are_found_and_ordinary_rushes_are_not(spark):
     found = sorted(rows_of(find_campaigns(_made_up(spark, rows))), key=lambda row: row["movie_id"])
     assert [(row["movie_id"], row["direction"]) for row in found] == [(1, "down"), (2, "up")]
     assert [row["rating_count"] for row in found] == pytest.approx([90, 80], abs=3)
-    assert [row["normal_average"] for row in found] == pytest.approx([quality[1], quality[2]], abs=1)
+    for row in found:
+        assert row["normal_average"] == pytest.approx(quality[row["movie_id"]], abs=1)
     assert found[0]["average_shift"] < -0.5 < 0.5 < found[1]["average_shift"]

@@ -52,7 +52,8 @@ def test_non_finite_sums_carry_across_pieces(spark, tiny_pieces):
     values = [1.0] * 20 + [math.inf] + [1.0] * 20 + [-math.inf] + [1.0] * 20
     rows = samples.frame(spark, "seq BIGINT, value DOUBLE", list(enumerate(values)))
     expected = [dict(seq=i, total=sum(values[: i + 1])) for i in range(len(values))]
-    assert_same_rows(rows_of(running(rows, [], ["seq"], total=Sum("value")).drop("value")), expected)
+    result = running(rows, [], ["seq"], total=Sum("value"))
+    assert_same_rows(rows_of(result.drop("value")), expected)
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_out(spark):

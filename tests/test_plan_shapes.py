@@ -30,7 +30,7 @@ def explain(capsys):
 def test_empty_tables_give_no_rows_and_leave_nothing_behind(spark, empty_dir, explain, name):
     settings = spark.conf.getAll
     result = ready_made_queries()[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", explain(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", explain(result))
     assert result.count() == (len(times.CANDIDATE_GRACE_SECONDS) if name == "grace_sweep" else 0)
     assert not spark.streams.active
     assert spark.conf.getAll == settings
@@ -43,7 +43,7 @@ def test_totals_read_two_columns_and_shuffle_once(spark, awkward_dir, explain):
     assert "partial_sum" in plan and plan.count("hashpartitioning") == 1
 
 
-def test_decoding_runs_once_per_record_in_methods_that_the_jvm_compiles(spark, awkward_dir, explain):
+def test_decoding_runs_once_in_methods_that_the_jvm_compiles(spark, awkward_dir, explain):
     result = times.repair_wire_time(spark, awkward_dir).where("shifted")
     plan = explain(result)
     assert plan.count("split(regexp_replace(") == 1 and "Exchange" not in plan

@@ -42,7 +42,8 @@ def feed(spark, tmp_path):
 def test_restored_totals_are_added_once_however_often_the_job_starts(
     spark, catalogue, feed, locations
 ):
-    snapshot = samples.frame(spark, schemas.TOTALS, [(1, 2, 9.0, 4.4, "Old"), (5, 1, 3.0, 0.0, "Five")])
+    saved = [(1, 2, 9.0, 4.4, "Old"), (5, 1, 3.0, 0.0, "Five")]
+    snapshot = samples.frame(spark, schemas.TOTALS, saved)
     changes = samples.frame(spark, schemas.RECORDS, [(0, 0, at(0), b"short", b"{}")])
     for rating in (6.0, 5.0):
         job = view_jobs.ViewJob(catalogue, *locations)
@@ -70,7 +71,8 @@ def test_a_movie_enters_the_board_with_all_its_ratings(catalogue, feed, location
     feed(job, *[(1, 1.0, 0)] * 3, *[(2, 1.0, 0)] * 2, *[(9, 1.0, 0)] * 2)
     assert tuples_of(job.board.read(), "place", "movie_id") == [(1, 1), (2, 2)]
     feed(job, *[(9, 1.0, 0)] * 2)
-    assert tuples_of(job.board.read(), "place", "movie_id", "rating_count") == [(1, 9, 4), (2, 1, 3)]
+    board = tuples_of(job.board.read(), "place", "movie_id", "rating_count")
+    assert board == [(1, 9, 4), (2, 1, 3)]
 
 
 def test_published_versions_are_in_update_order(spark, catalogue, feed, locations, tmp_path):

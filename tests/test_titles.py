@@ -57,5 +57,6 @@ def test_recovered_ids_equal_those_from_comparing_all(spark, test_data, tiny_pie
     else:
         paths = (test_data / "sf0.01" / f"{name}.parquet" for name in ("ratings", "movies"))
         ratings, movies = (pq.read_table(path).to_pylist() for path in paths)
-    found = recover_ids(samples.frame(spark, RATINGS, ratings), samples.frame(spark, CATALOGUE, movies))
+    catalogue = samples.frame(spark, CATALOGUE, movies)
+    found = recover_ids(samples.frame(spark, RATINGS, ratings), catalogue)
     assert_same_rows(rows_of(found), _by_comparing_all(ratings, movies))
