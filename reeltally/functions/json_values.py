@@ -36,7 +36,7 @@ def read_object(text: str, schema: T.StructType) -> str:
     null for such an object and for JSON null.
     """
 
-    def judge(parsed: str) -> str:
+    def classify(parsed: str) -> str:
         tokens = f"get({parsed}.items, 1)"
         first, last = (f"get({parsed}.items, {i}).`guard mark` = 'edge'" for i in (0, 2))
         intact = f"{parsed}.broken IS NULL AND array_size({parsed}.items) = 3"
@@ -49,11 +49,11 @@ def read_object(text: str, schema: T.StructType) -> str:
         spellings = ", ".join(_scalar_text(f"{tokens}.{identifier(f.name)}") for f in schema)
         result = f"""named_struct('payload', IF(found IS NULL, values, NULL), 'problem', found,
             'spellings', array({spellings}))"""
-        judged = let("found", problem, lambda _: result)
-        return let("values", _members(tokens, schema, 0), lambda _: judged)
+        classified = let("found", problem, lambda _: result)
+        return let("values", _members(tokens, schema, 0), lambda _: classified)
 
     is_something = rf"{text} NOT RLIKE r'\A{_SPACE}null{_SPACE}\z'"
-    return f"IF({is_something}, {let('parsed', _parse_guarded(text, schema), judge)}, NULL)"
+    return f"IF({is_something}, {let('parsed', _parse_guarded(text, schema), classify)}, NULL)"
 
 
 def _parse_guarded(text: str, schema: T.StructType) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from reeltally.functions.keys import key_id
 from reeltally.functions.sql import aggregate
 from reeltally.operators.codec import decode_values
+from reeltally.operators.joins import with_partition_facts
 from reeltally.operators.records import (
     REJECTS,
     decode_ratings,
@@ -82,7 +83,7 @@ def _ingest(
     with Workspace(spark) as workspace:
         if table.next_batch() or rejects.next_batch():
             reached = aggregate(table.read(), ["partition_id"], "max(record_offset) AS reached")
-            marked = records.join(workspace.store(reached), "partition_id", "left")
+            marked = with_partition_facts(records, workspace.store(reached))
             fresh = marked.where("reached IS NULL OR record_offset > reached").drop("reached")
             decoded = decode(fresh.join(rejects.read(), list(POSITION), "left_anti"))
         kept = decoded.where("well_formed OR problem IS NOT NULL").drop("well_formed")

@@ -68,11 +68,11 @@ def find_campaigns(ratings: DataFrame, suspicion: Suspicion = Suspicion()) -> Da
     variation = _learn_variation(periods)
     busy = periods.where(f"n >= {suspicion.min_count}")
     min_surprise = -NormalDist().inv_cdf(suspicion.false_alarm_risk / 2 / max(busy.count(), 1))
-    judged = periods.join(busy, "movie_id", "left_semi").selectExpr("*", "false AS flagged")
+    marked = periods.join(busy, "movie_id", "left_semi").selectExpr("*", "false AS flagged")
     for _ in range(2):
-        compared = _compare(judged.select(*periods.columns, "flagged"), variation, suspicion)
-        judged = compared.selectExpr("*", f"stands_out AND surprise >= {min_surprise}D AS flagged")
-    return _merge_runs(judged.where("flagged"))
+        compared = _compare(marked.select(*periods.columns, "flagged"), variation, suspicion)
+        marked = compared.selectExpr("*", f"stands_out AND surprise >= {min_surprise}D AS flagged")
+    return _merge_runs(marked.where("flagged"))
 
 
 def _learn_variation(periods: DataFrame) -> _Variation:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.sql import aggregate
 from reeltally.operators.distributions import score_counts
+from reeltally.operators.joins import join_narrow
 from reeltally.operators.pieces import Pieces
 from reeltally.operators.selection import finite
 from reeltally.operators.totals import totals_by_key
@@ -24,13 +25,14 @@ def robust_averages(
     Movies with up to ``max_gathered`` ratings, which is nearly all, take every step within one
     task after a single shuffle. The others stay spread out and take one Spark pass per step.
     """
-    used = finite(ratings).select("movie_id", "rating")
+    used = finite(ratings).select("movie_id", "seq", "rating")
     large = store(totals_by_key(used).where(f"rating_count > {max_gathered}").select(*_SUMMARY))
     if large.isEmpty():
         return _within_tasks(used, reach, iterations)
-    small = _within_tasks(used.join(large, "movie_id", "left_anti"), reach, iterations)
-    scores = score_counts(used.join(large, "movie_id", "left_semi"))
-    return small.unionByName(_across_tasks(scores, large, reach, iterations))
+    of_small = join_narrow(used, large, ["movie_id"], ["seq"], "left_anti")
+    of_large = join_narrow(used, large, ["movie_id"], ["seq"], "left_semi")
+    spread_out = _across_tasks(score_counts(of_large), large, reach, iterations)
+    return _within_tasks(of_small, reach, iterations).unionByName(spread_out)
 
 
 def _within_tasks(ratings: DataFrame, reach: float, iterations: int) -> DataFrame:

@@ -14,6 +14,7 @@ from reeltally.functions.times import (
     plus_seconds,
     utc_day,
 )
+from reeltally.operators.joins import with_partition_facts
 from reeltally.operators.pieces import Max, Pieces, running
 from reeltally.operators.selection import counted
 from reeltally.sources.folders import store
@@ -39,14 +40,19 @@ def with_event_time(
     ordered scan. They go to ``keep``, which makes the result as cheap to reread as ``rows``.
     """
     stamped = rows.withColumn("event_time", F.expr(time))
-    pieces = Pieces.plan(stamped, source, order)
-    scanned = pieces.running(pieces.label(stamped), _highest=Max("event_time"))
-    untimed = scanned.where("event_time IS NULL")
-    highest = "_highest"
+    # A row with a time of its own only lends that time, so its other columns skip the shuffle.
+    narrow = stamped.selectExpr(
+        *source, *order, "event_time", "IF(event_time IS NULL, struct(*), NULL) AS untimed"
+    )
+    pieces = Pieces.plan(narrow, source, order)
+    scanned = pieces.running(pieces.label(narrow), highest=Max("event_time"))
+    borrowers = scanned.where("untimed IS NOT NULL")
+    highest = F.col("highest")
     if clocks is not None:
-        untimed = pieces.join(untimed, clocks.select(*source, "source_time"))
-        highest = "greatest(source_time, _highest)"
-    borrowed = keep(untimed.withColumn("event_time", F.expr(highest)).select(stamped.columns))
+        borrowers = pieces.join(borrowers, clocks.select(*source, "source_time"))
+        highest = F.greatest("source_time", "highest")
+    filled = borrowers.select(F.col("untimed").withField("event_time", highest).alias("filled"))
+    borrowed = keep(filled.select("filled.*"))
     return stamped.unionByName(borrowed).where(from_1970("event_time"))
 
 
@@ -77,7 +83,7 @@ def with_outcome(decoded: DataFrame, clocks: DataFrame) -> DataFrame:
     """Add each record's ``outcome``: ``accepted``, or the first reason why it is not.
 
     A borrowed time is valid exactly if some valid time stands at a lower offset. So with stored
-    ``clocks`` that cover these records, they can be judged without being sorted.
+    ``clocks`` that cover these records, they can be classified without being sorted.
     """
     outcome = f"""CASE
         WHEN problem IS NOT NULL THEN 'malformed'
@@ -88,7 +94,7 @@ def with_outcome(decoded: DataFrame, clocks: DataFrame) -> DataFrame:
         WHEN movie_id IS NULL THEN 'no_movie_id'
         WHEN rating IS NULL THEN 'no_rating'
         ELSE 'accepted' END AS outcome"""
-    return decoded.join(clocks, "partition_id", "left").selectExpr(*decoded.columns, outcome)
+    return with_partition_facts(decoded, clocks).selectExpr(*decoded.columns, outcome)
 
 
 def plausible_sender_time(max_delay_seconds: int = SECONDS_PER_DAY) -> str:

@@ -9,9 +9,11 @@ pieces before it. The sample decides only where the work is done, never what com
 
 import json
 import math
+from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reeltally.functions.sql import aggregate, identifier
+from reeltally.sources.folders import store
 
 PIECE = "_piece"
 
@@ -34,6 +37,8 @@ _KEYED_BREAK_EVEN = 25
 # These two bound the sample, the list of cuts and everything that is broadcast here.
 MAX_PIECES = 65_536
 _SAMPLES_PER_PIECE = 20
+# Longer lists of cuts are read by a subquery, because as constants they would slow down planning.
+_MAX_INLINE_CUTS = 256
 
 _JSON_OPTIONS = {
     "timeZone": "UTC",
@@ -43,23 +48,23 @@ _JSON_OPTIONS = {
 
 
 @dataclass(frozen=True)
-class Running:
+class Running(ABC):
     """A SQL expression aggregated up to each row, or only up to the row before it."""
 
     value: str
     exclusive: bool = False
 
+    @abstractmethod
     def in_order(self, value: str) -> str:
         """The window function."""
-        raise NotImplementedError
 
     def of_piece(self, order: str) -> str:
         """The aggregate of a whole piece, whose rows come in any order."""
         return self.in_order(self.value)
 
+    @abstractmethod
     def combine(self, earlier: str, later: str) -> str:
         """The result for two consecutive stretches, either of which may be null for no rows."""
-        raise NotImplementedError
 
 
 class Sum(Running):
@@ -112,6 +117,7 @@ class Pieces:
     ``order`` should be unique within a key, because rows that tie cannot be parted.
     """
 
+    spark: SparkSession
     keys: tuple[str, ...]
     order: tuple[str, ...]
     position_type: T.StructType
@@ -133,31 +139,35 @@ class Pieces:
         also serve any other rows that are spread in about the same way.
         """
         positions = rows.selectExpr(*map(identifier, (*keys, *order)))
+        spark = rows.sparkSession
         size = positions.count() if size is None else size
-        count = min(count or _piece_count(rows.sparkSession, size, bool(keys)), size, MAX_PIECES)
+        count = min(count or _piece_count(spark, size, bool(keys)), size, MAX_PIECES)
         cuts = _sample_cuts(positions, size, count) if count > 1 else []
         if keys:
             # A key that is cut only once just happens to lie on a boundary. It isn't hot.
             hits = Counter(map(itemgetter(*keys), cuts))
             cuts = [cut for cut in cuts if hits[itemgetter(*keys)(cut)] > 1]
         tasks = min(count, size // _MIN_TASK_ROWS)
-        return cls(tuple(keys), tuple(order), positions.schema, tuple(cuts), tasks)
+        return cls(spark, tuple(keys), tuple(order), positions.schema, tuple(cuts), tasks)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the column ``PIECE``: 0 for a key's first piece, then higher for each later one."""
         if not self.cuts:
             return rows.withColumn(PIECE, F.lit(0))
-        position = f"struct({_listed(self.keys + self.order)})"
-        searching = rows.withColumns({"_cuts": self._cut_array(), PIECE: F.lit(0)})
+        position = F.struct(*map(identifier, self.keys + self.order))
+        searching = rows.withColumns({"_position": position, PIECE: F.lit(0)})
         # A binary search for the last cut at or before the row, unrolled to stay in generated code.
         for bit in reversed(range(len(self.cuts).bit_length())):
-            ahead = f"{PIECE} + {1 << bit}"
-            step = f"IF(get(_cuts, {ahead} - 1) <= {position}, {ahead}, {PIECE})"
-            searching = searching.withColumn(PIECE, F.expr(step))
-        for key in map(identifier, self.keys):
-            own_cut = f"IF(get(_cuts, {PIECE} - 1).{key} = {key}, {PIECE}, 0)"
-            searching = searching.withColumn(PIECE, F.expr(own_cut))
-        return searching.drop("_cuts")
+            cut = F.get(self._cut_array, F.expr(f"{PIECE} + {(1 << bit) - 1}"))
+            step = F.when(cut <= F.expr("_position"), 1 << bit).otherwise(0) + F.expr(PIECE)
+            if bit and bit % 5 == 0:
+                # The optimizer expands a chain of such steps exponentially. A generator ends one.
+                step = F.explode(F.array(step))
+            searching = searching.withColumn(PIECE, step)
+        for key in self.keys:
+            own_cut = F.get(self._cut_array, F.expr(f"{PIECE} - 1"))[key] == F.expr(identifier(key))
+            searching = searching.withColumn(PIECE, F.when(own_cut, F.expr(PIECE)).otherwise(0))
+        return searching.drop("_position")
 
     def running(
         self, labelled: DataFrame, origin: DataFrame | None = None, **measures: Running
@@ -187,7 +197,7 @@ class Pieces:
         """Join labelled rows to a table with one row per key, with the piece as the salt."""
         first_pieces = per_key.withColumn(PIECE, F.lit(0))
         if self.cuts:
-            later_pieces = per_key.join(F.broadcast(self._cut_rows(per_key)), list(self.keys))
+            later_pieces = per_key.join(F.broadcast(self._cut_rows()), list(self.keys))
             first_pieces = first_pieces.unionByName(later_pieces)
         return labelled.join(first_pieces, [*self.keys, PIECE], how)
 
@@ -195,11 +205,11 @@ class Pieces:
         """The rows whose key has more than one piece."""
         if not self.keys:
             return rows
-        return rows.join(F.broadcast(self._cut_rows(rows)), list(self.keys), "left_semi")
+        return rows.join(F.broadcast(self._cut_rows()), list(self.keys), "left_semi")
 
     def of_whole_keys(self, rows: DataFrame) -> DataFrame:
         """The rows whose key has a single piece."""
-        return rows.join(F.broadcast(self._cut_rows(rows)), list(self.keys), "left_anti")
+        return rows.join(F.broadcast(self._cut_rows()), list(self.keys), "left_anti")
 
     def _gather(self, labelled: DataFrame) -> DataFrame:
         """Shuffle labelled rows so that each piece lies within one task, ready for a window."""
@@ -229,13 +239,17 @@ class Pieces:
             ),
         )
 
+    @cached_property
     def _cut_array(self) -> Column:
         kind = T.ArrayType(self.position_type)
-        return F.from_json(F.lit(json.dumps(self.cuts)), kind, _JSON_OPTIONS)
+        constant = F.from_json(F.lit(json.dumps(self.cuts)), kind, _JSON_OPTIONS)
+        if len(self.cuts) <= _MAX_INLINE_CUTS:
+            return constant
+        return store(self.spark.sql("SELECT 1").select(constant.alias("cuts"))).scalar()
 
-    def _cut_rows(self, like: DataFrame) -> DataFrame:
+    def _cut_rows(self) -> DataFrame:
         """The key of each cut, with the piece that starts there."""
-        cuts = like.sparkSession.sql("SELECT 1").select(F.posexplode(self._cut_array()))
+        cuts = self.spark.sql("SELECT 1").select(F.posexplode(self._cut_array))
         keys = (f"col.{identifier(key)}" for key in self.keys)
         return cuts.selectExpr(*keys, f"pos + 1 AS {PIECE}")
 
@@ -251,14 +265,6 @@ def running(
     return pieces.running(pieces.label(rows), **measures).drop(PIECE)
 
 
-def salted_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
-) -> DataFrame:
-    """Join rows to a table with one row per key, splitting hot keys by ``spread_by``."""
-    pieces = Pieces.plan(rows, keys, spread_by)
-    return pieces.join(pieces.label(rows), per_key, how).drop(PIECE)
-
-
 def _piece_count(spark: SparkSession, size: int, keyed: bool) -> int:
     worthwhile = math.ceil(size / int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS))))
     if keyed and worthwhile <= _KEYED_BREAK_EVEN:

@@ -24,7 +24,7 @@ _REPAIRS = {
 def salvage(rejects: DataFrame) -> DataFrame:
     """The rejects that one ``repair`` turns into a rating with a movie id, with their new values.
 
-    Every repair is tried, and the strict decoder judges the outcome. The mistakes are such that no
+    Every repair is tried, and the strict decoder checks the outcome. The mistakes are such that no
     two repairs can both succeed on one value.
     """
     attempts = ", ".join(f"'{name}', {repair}" for name, repair in _REPAIRS.items())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reeltally.functions.sql import aggregate
 from reeltally.functions.text import tidy_title
-from reeltally.operators.pieces import salted_join
+from reeltally.operators.joins import salted_join
 from reeltally.sources.folders import store
 
 # Kinds of edit in a signature. A positive kind is the position of a replaced code point.

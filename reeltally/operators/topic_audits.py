@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from reeltally.functions.sql import aggregate
 from reeltally.functions.times import millis_between, utc_day
 from reeltally.operators.event_time import partition_clocks, with_outcome
-from reeltally.operators.pieces import Min, running, salted_join
+from reeltally.operators.joins import join_narrow, with_partition_facts
+from reeltally.operators.pieces import Min, running
 from reeltally.operators.records import decode_ratings, partition_for
 from reeltally.operators.selection import counted
 from reeltally.sources.folders import store
@@ -16,23 +17,23 @@ from reeltally.sources.schemas import ARRIVAL_ORDER, POSITION
 VALUE_DIGEST = "unhex(sha2(record_value, 256))"
 
 
-def judged_records(records: DataFrame) -> DataFrame:
+def records_with_outcomes(records: DataFrame) -> DataFrame:
     """Every record's position, rating and ``outcome``. The values are decoded once, right away."""
     columns = (*ARRIVAL_ORDER, "well_formed", "problem", "movie_id", "rating", "rated_at")
     decoded = store(decode_ratings(records).select(*columns))
     return with_outcome(decoded, store(partition_clocks(decoded)))
 
 
-def count_outcomes(judged: DataFrame) -> DataFrame:
+def count_outcomes(classified: DataFrame) -> DataFrame:
     """The number of records per partition, arrival day and outcome."""
     day = f"{utc_day('appended_at')} AS arrival_day"
-    return aggregate(judged, ["partition_id", day, "outcome"], "count(*) AS record_count")
+    return aggregate(classified, ["partition_id", day, "outcome"], "count(*) AS record_count")
 
 
-def stop_points(judged: DataFrame, catalogue: DataFrame) -> DataFrame:
+def stop_points(classified: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per partition, the first record that would fail a strict run, and the records behind it."""
     suspects = aggregate(
-        judged.where("outcome IN ('malformed', 'accepted')"),
+        classified.where("outcome IN ('malformed', 'accepted')"),
         ["partition_id", "outcome", "movie_id"],
         "count(*) AS records",
         "min(record_offset) AS first_offset",
@@ -46,7 +47,7 @@ def stop_points(judged: DataFrame, catalogue: DataFrame) -> DataFrame:
         "min_by(outcome = 'malformed', first_offset) AS stops_at_malformed",
     )
     return aggregate(
-        judged.join(store(stops), "partition_id", "left"),
+        with_partition_facts(classified, store(stops)),
         ["partition_id"],
         "count(*) AS record_count",
         "coalesce(max(fatal_count), 0) AS fatal_count",
@@ -122,7 +123,7 @@ def later_copies(records: DataFrame) -> DataFrame:
         "*", "xxhash64(record_value) AS value_hash"
     )
     repeated = store(hashed.groupBy("value_hash").count().where("count > 1").drop("count"))
-    candidates = salted_join(hashed, repeated, ["value_hash"], POSITION, "left_semi")
+    candidates = join_narrow(hashed, repeated, ["value_hash"], POSITION, "left_semi")
     complete = counted(decode_ratings(candidates)).where("rated_at IS NOT NULL")
     sent = store(complete.selectExpr(*ARRIVAL_ORDER, "movie_id", f"{VALUE_DIGEST} AS digest"))
     first = Min(f"struct({', '.join(ARRIVAL_ORDER)})", exclusive=True)

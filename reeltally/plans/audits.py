@@ -12,14 +12,14 @@ CANDIDATE_PARTITION_COUNTS = (4, 8, 16, 32, 64)
 
 def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw records reach the totals, and how many are lost for each reason."""
-    judged = topic_audits.judged_records(read_raw_topic(spark, data_dir))
-    return topic_audits.count_outcomes(judged)
+    classified = topic_audits.records_with_outcomes(read_raw_topic(spark, data_dir))
+    return topic_audits.count_outcomes(classified)
 
 
 def strict_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a strict run would halt in each partition, why, and how much would be stuck there."""
-    judged = topic_audits.judged_records(read_raw_topic(spark, data_dir))
-    return topic_audits.stop_points(judged, read_table(spark, data_dir, "movies"))
+    classified = topic_audits.records_with_outcomes(read_raw_topic(spark, data_dir))
+    return topic_audits.stop_points(classified, read_table(spark, data_dir, "movies"))
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ FROM {TIMED_RECORDS} GROUP BY ALL
 """
 
 STRICT_STOP_POINTS = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT partition_id, record_offset,
         CASE WHEN problem IS NOT NULL THEN 'malformed'
             WHEN {IS_ACCEPTED} AND movie_id NOT IN (SELECT movie_id FROM movies)
@@ -25,7 +25,7 @@ SELECT partition_id, count(*) AS record_count, count(reason) AS fatal_count, sto
 FROM (
     SELECT *,
         min(record_offset) FILTER (reason IS NOT NULL) OVER (PARTITION BY partition_id) AS stop_at
-    FROM judged)
+    FROM classified)
 GROUP BY ALL
 """
 

@@ -6,7 +6,6 @@ They state each rule in the plainest way, with whole-table windows and joins tha
 COUNTED = "(SELECT * FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL)"
 FINITE = f"(SELECT * FROM {COUNTED} WHERE isfinite(rating))"
 DATED = f"(SELECT * FROM {FINITE} WHERE epoch_us(rated_at) >= 0)"
-ON_SCALE = f"(SELECT * FROM {COUNTED} WHERE rating BETWEEN 0 AND 10)"
 
 MEASURES = "count(*) AS rating_count, sum(rating) AS rating_sum, avg(rating) AS rating_average"
 RUNNING_MEASURES = """count(*) OVER so_far AS rating_count, sum(rating) OVER so_far AS rating_sum,

@@ -17,7 +17,7 @@ from reeltally.sources.topics import read_topic
 from reeltally.streaming import topic_jobs, update_jobs, view_jobs, window_jobs
 from reeltally.streaming.backfill import BackfilledTotalsJob
 from reeltally.streaming.drill import run_recovery_drill
-from reeltally.streaming.lookup_job import LookupJob, interleave
+from reeltally.streaming.lookup_job import LookupJob, replay_lookups
 from reeltally.streaming.replay import replay_into
 
 
@@ -144,8 +144,7 @@ def stream_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to a stream of requests, from totals that change as ratings arrive."""
     ratings = _ratings(spark, data_dir, "received_at")
     job = LookupJob(read_table(spark, data_dir, "movies"), *_locations(spark))
-    replay_into(job, interleave(ratings, read_table(spark, data_dir, "lookup_requests")), ["at"])
-    job.finish()
+    replay_lookups(job, ratings, read_table(spark, data_dir, "lookup_requests"))
     return job.answers.read()
 
 

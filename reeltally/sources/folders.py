@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and scratch space in the shared one."""
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -110,14 +111,15 @@ class Workspace:
         self.spark = spark
         self._parent: Folder | None = None
         self._name = ""
+        self._numbers = itertools.count()
         self._cached: list[DataFrame] = []
 
-    def path(self, name: str) -> str:
-        """A place in the workspace."""
+    def new_path(self, label: str) -> str:
+        """An unused place in the workspace."""
         if self._parent is None:
             self._parent = shared_folder(self.spark)
             self._name = self._parent.make_temporary("reeltally")
-        return f"{self._parent.child(self._name)}/{name}"
+        return f"{self._parent.child(self._name)}/{label}-{next(self._numbers)}"
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows for repeated use. Blocks lost with an executor are computed again."""
@@ -126,7 +128,7 @@ class Workspace:
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows now and read them back, which cuts their lineage and fixes their values."""
-        path = self.path(f"table-{uuid.uuid4().hex}")
+        path = self.new_path("table")
         write_parquet(rows, path, partition_by, **SHORT_LIVED)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -147,4 +149,4 @@ def store(rows: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession) -> str:
     """A new place in the shared folder, for output that is needed until the application ends."""
-    return Workspace(spark).path("scratch")
+    return Workspace(spark).new_path("scratch")

@@ -7,6 +7,7 @@ checkpoint, this needs a file system with atomic renames and one writer at a tim
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,16 +24,16 @@ _CHANGE_SETS_PER_SNAPSHOT = 8
 _VERSIONS_KEPT_FOR_READERS = 20
 
 
-class _OutputTable:
+class _OutputTable(ABC):
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._columns = [identifier(name) for name in self.schema.fieldNames()]
 
+    @abstractmethod
     def last_batch(self) -> int | None:
         """The highest batch number written."""
-        raise NotImplementedError
 
     def next_batch(self) -> int:
         """The number after the last batch, starting from 0."""

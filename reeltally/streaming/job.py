@@ -1,5 +1,7 @@
 """What all streaming jobs share: locations, triggers, saved progress and restarts."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,7 +21,7 @@ _STATE_SETTINGS = {
 }
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A job that writes tables under ``output_dir`` and saves its progress under ``state_dir``.
 
     Started again with the same two locations, it continues where it stopped.
@@ -30,9 +32,9 @@ class StreamJob:
         self.output_dir = str(output_dir)
         self.state_dir = str(state_dir)
 
+    @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The streaming plan and its sink."""
-        raise NotImplementedError
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input ``every`` interval, such as "10 seconds", or just what is there now."""
@@ -59,9 +61,9 @@ class BatchwiseJob(StreamJob):
         """The part of the work that runs in the streaming plan."""
         return stream
 
+    @abstractmethod
     def process(self, batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
         """Write the outputs for one cached micro-batch of the prepared stream."""
-        raise NotImplementedError
 
     def writer(self, stream):
         self._check_progress_is_kept()
@@ -92,9 +94,9 @@ class FileSinkJob(StreamJob):
     table_name: str
     schema: str
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The rows to append."""
-        raise NotImplementedError
 
     def writer(self, stream):
         return self.prepare(stream).writeStream.format("parquet").option("path", self._path)

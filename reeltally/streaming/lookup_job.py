@@ -1,20 +1,23 @@
 """Answer a stream of requests from totals that a stream of ratings keeps changing."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 
 from reeltally.operators.lookups import totals_as_of
 from reeltally.operators.pieces import Pieces
-from reeltally.sources.folders import Folder
+from reeltally.sources.folders import Folder, Workspace
 from reeltally.sources.outputs import AppendTable, KeyedTable
 from reeltally.sources.schemas import TOTALS
 from reeltally.streaming.job import BatchwiseJob
+from reeltally.streaming.replay import Replay
 from reeltally.streaming.state import LiveTotals
 
 _EVENTS = "at TIMESTAMP, movie_id BIGINT, seq BIGINT, rating DOUBLE, request_id BIGINT"
 
 
 def interleave(ratings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Ratings and requests, as streams or as tables, in the one layout that ``LookupJob`` reads."""
+    """A stream of ratings and one of requests, united in the layout that ``LookupJob`` reads."""
     rated = ratings.selectExpr("received_at AS at", "movie_id", "seq", "rating")
     asked = requests.selectExpr("requested_at AS at", "movie_id", "request_id")
     return rated.unionByName(asked, allowMissingColumns=True)
@@ -66,3 +69,13 @@ class LookupJob(BatchwiseJob):
         pieces = Pieces.plan(requests, ["movie_id"], ["request_id"])
         hits = pieces.label(seen.where("rating_count > 0"))
         self.answers.append(batch_id, pieces.join(hits, self.totals.catalogue))
+
+
+def replay_lookups(job: LookupJob, ratings: DataFrame, requests: DataFrame) -> None:
+    """Run the job to its end over two stored tables, replayed as two streams side by side."""
+    with Workspace(job.spark) as workspace:
+        rated = Replay(ratings, ["received_at", "seq"], workspace)
+        asked = Replay(requests, ["requested_at", "request_id"], workspace, rated.count)
+        for _ in itertools.zip_longest(rated.deliveries(), asked.deliveries()):
+            job.catch_up(interleave(rated.stream, asked.stream))
+    job.finish()

@@ -32,9 +32,9 @@ class Replay:
         count = int(spark.conf.get(DELIVERIES_SETTING, str(by_size)))
         stretches = Pieces.plan(rows, [], order, count, size)
         numbered = stretches.label(rows).withColumnRenamed(PIECE, "stretch")
-        self._waiting = Folder(spark, workspace.path("waiting"))
-        self._inbox = Folder(spark, workspace.path("inbox"))
-        self._count = len(stretches.cuts) + 1
+        self._waiting = Folder(spark, workspace.new_path("waiting"))
+        self._inbox = Folder(spark, workspace.new_path("inbox"))
+        self.count = len(stretches.cuts) + 1
         self._overtaken = _overtaken_stretches(numbered) if "record_offset" in order else set()
         options = {"maxRecordsPerFile": max(_MIN_TASK_ROWS, math.ceil(rows_per_core / count))}
         write_parquet(numbered, self._waiting.path, ["stretch"], **options, **SHORT_LIVED)
@@ -44,7 +44,7 @@ class Replay:
 
     def deliveries(self) -> Iterator[int]:
         """Add the next stretch to ``stream`` at each step. Let the job catch up in between."""
-        for number in range(self._count):
+        for number in range(self.count):
             name = f"stretch={number}"
             if self._waiting.has(name):
                 self._inbox.publish(self._waiting.child(name), name)

@@ -65,7 +65,7 @@ def test_a_workspace_lies_in_the_shared_folder_and_cleans_up_after_itself(spark,
     shared = shared_folder(spark)
     with Workspace(spark) as workspace:
         cached = workspace.cache(workspace.store(rows((1, 2))))
-        own = Folder(spark, str(Path(workspace.path("any")).parent))
+        own = Folder(spark, str(Path(workspace.new_path("any")).parent))
         assert _pairs(cached) == [(1, 2)]
         assert own.path.startswith(shared.path) and own.exists()
     assert shared.exists() and not own.exists() and not cached.storageLevel.useMemory

@@ -3,7 +3,8 @@ import random
 
 import pytest
 
-from reeltally.operators.pieces import PIECE, Last, Max, Min, Pieces, Sum, running, salted_join
+from reeltally.operators import joins
+from reeltally.operators.pieces import MAX_PIECES, PIECE, Last, Max, Min, Pieces, Sum, running
 from tests import samples
 from tests.support import assert_same_rows, rows_of
 
@@ -65,16 +66,26 @@ def test_a_key_with_a_third_of_the_rows_is_spread_out(spark):
     assert {cut["key"] for cut in pieces.cuts} == {-1}
 
 
+def test_the_most_pieces_that_a_huge_table_can_get_still_plan_and_run(spark):
+    rows = spark.range(200_000).selectExpr("7 AS key", "id AS seq")
+    pieces = Pieces.plan(rows, ["key"], ["seq"], count=10 * MAX_PIECES)
+    assert len(pieces.cuts) == MAX_PIECES - 1
+    numbered = pieces.running(pieces.label(rows), place=Sum("1L"))
+    named = pieces.join(numbered, spark.sql("SELECT 7 AS key, 'seven' AS name"))
+    assert named.where("place = seq + 1 AND name = 'seven'").count() == 200_000
+
+
 def test_evenly_spread_keys_are_not_cut(spark):
     rows = spark.range(400_000).selectExpr("id % 5000 AS key", "id AS seq")
     assert Pieces.plan(rows, ["key"], ["seq"]).cuts == ()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, skewed, tiny_pieces, how):
+def test_a_table_too_long_to_broadcast_is_salted(spark, skewed, tiny_pieces, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
     rows = samples.frame(spark, SCHEMA, skewed)
     names = samples.frame(spark, "key STRING, name STRING", [("hot", "a"), ("1", "b"), ("x", "c")])
-    salted = salted_join(rows, names, ["key"], ["seq"], how)
+    salted = joins.join_narrow(rows, names, ["key"], ["seq"], how)
     assert_same_rows(rows_of(salted), rows_of(rows.join(names, "key", how)))
 
 
