@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from reeltally.streaming import topic_jobs
 from reeltally.streaming.backfill import BackfilledTotalsJob
 
 _PLANS = ("streams", "totals", "stores", "records", "times", "audits", "reports", "estimates")
+_PRINTED_ROWS = 1_000
 
 _OPTIONS = {
     "--topic": dict(required=True, help="a folder of record files, or kafka://host:port/topic"),
@@ -36,7 +38,7 @@ _OPTIONS = {
     "--partitions": dict(type=int, default=DEFAULT_PARTITIONS, help="the topic's partition count"),
     "--batch": dict(type=int, required=True, help="the batch's number; a repeated one is skipped"),
     "--movie-id": dict(type=int, required=True, help="the movie to look up"),
-    "--save": dict(help="write the result to this new Parquet folder instead of printing it"),
+    "--save": dict(help="write the whole result to this new Parquet folder"),
     "--data": dict(required=True, help="the folder of the input tables"),
     "--name": dict(required=True, help="the query, as the 'list' command names it"),
 }
@@ -145,7 +147,7 @@ _COMMANDS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A result is printed as JSON lines unless it is saved."""
+    """Run one command. A result is saved whole, or its first rows are printed as JSON lines."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in ready_made_queries().items():
@@ -161,8 +163,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.save)
         return
     lines = result.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
-    for (line,) in lines.toLocalIterator():
+    first = lines.take(_PRINTED_ROWS + 1)
+    for (line,) in first[:_PRINTED_ROWS]:
         print(line)
+    if len(first) > _PRINTED_ROWS:
+        print(f"only the first {_PRINTED_ROWS} rows are shown; --save writes all", file=sys.stderr)
 
 
 def _parser() -> argparse.ArgumentParser:

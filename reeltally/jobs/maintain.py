@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators import changes
+from reeltally.operators.joins import Touched
 from reeltally.operators.records import REJECTS, decode_totals, rejects, without_good_bytes
 from reeltally.operators.sketches import DAILY_SKETCHES, daily_sketches, merge_daily_sketches
 from reeltally.operators.totals import merge_totals, movie_totals
@@ -25,8 +26,11 @@ def merge_ratings(
     view: KeyedTable, batch_id: int, ratings: DataFrame, catalogue: DataFrame, strict: bool = False
 ) -> None:
     """Add a numbered batch of ratings to a view, writing only the movies that it changes."""
-    added = movie_totals(ratings, catalogue, strict)
-    view.upsert(batch_id, merge_totals(view.read(before=batch_id), added, changed_only=True))
+    with Workspace(view.spark) as workspace:
+        touched = Touched(ratings, workspace)
+        added = movie_totals(ratings, touched(catalogue), strict)
+        earlier = view.read(before=batch_id, narrow=touched)
+        view.upsert(batch_id, merge_totals(earlier, added, changed_only=True))
 
 
 def apply_change_records(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.sql import aggregate
 from reeltally.operators.distributions import score_counts
-from reeltally.operators.joins import join_narrow
+from reeltally.operators.joins import sized_join
 from reeltally.operators.pieces import Pieces
 from reeltally.operators.selection import finite
 from reeltally.operators.totals import totals_by_key
@@ -29,8 +29,8 @@ def robust_averages(
     large = store(totals_by_key(used).where(f"rating_count > {max_gathered}").select(*_SUMMARY))
     if large.isEmpty():
         return _within_tasks(used, reach, iterations)
-    of_small = join_narrow(used, large, ["movie_id"], ["seq"], "left_anti")
-    of_large = join_narrow(used, large, ["movie_id"], ["seq"], "left_semi")
+    of_small = sized_join(used, large, ["movie_id"], ["seq"], "left_anti")
+    of_large = sized_join(used, large, ["movie_id"], ["seq"], "left_semi")
     spread_out = _across_tasks(score_counts(of_large), large, reach, iterations)
     return _within_tasks(of_small, reach, iterations).unionByName(spread_out)
 

@@ -1,15 +1,21 @@
-"""Joins of many rows to a table with one row per key, where one key may hold most of the rows."""
+"""Joins of rows to a table with one row per key, whichever of the two is large or skewed."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.pieces import PIECE, Pieces
+from reeltally.sources.folders import Workspace
 
 # For rows of a few numbers, this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# The Spark setting for the size from which a stored table is worth narrowing before a join.
+MIN_BYTES_SETTING = "spark.reeltally.minNarrowedBytes"
+_MIN_BYTES = 64 * 1024 * 1024
+
 
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
@@ -19,7 +25,7 @@ def salted_join(
     return pieces.join(pieces.label(rows), per_key, how).drop(PIECE)
 
 
-def join_narrow(
+def sized_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
     """Join to a stored table of fixed-width columns: broadcast if it has few rows, else salted."""
@@ -30,4 +36,30 @@ def join_narrow(
 
 def with_partition_facts(records: DataFrame, per_partition: DataFrame) -> DataFrame:
     """Add to each record the offsets and times that a stored table holds for its partition."""
-    return join_narrow(records, per_partition, ["partition_id"], ["record_offset"], "left")
+    return sized_join(records, per_partition, ["partition_id"], ["record_offset"], "left")
+
+
+class Touched:
+    """A filter that narrows stored tables to the keys that one batch of rows has.
+
+    A batch often touches few of a large table's keys, and yet a left join would shuffle the whole
+    table. Narrowed first, the table is only scanned. The filter does nothing if the table is small
+    or the keys are too many to broadcast, so the join that follows must not rely on it.
+    """
+
+    def __init__(self, rows: DataFrame, workspace: Workspace, keys: Sequence[str] = ("movie_id",)):
+        self._rows = rows
+        self._workspace = workspace
+        self._keys = list(keys)
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        worthwhile = size >= int(self._workspace.spark.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))
+        if not worthwhile or self._few_keys is None:
+            return table
+        return table.join(F.broadcast(self._few_keys), self._keys, "left_semi")
+
+    @cached_property
+    def _few_keys(self) -> DataFrame | None:
+        keys = self._workspace.store(self._rows.select(*self._keys).distinct())
+        return keys if keys.count() <= MAX_BROADCAST_ROWS else None

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from reeltally.functions.sql import aggregate
 from reeltally.functions.times import millis_between, utc_day
 from reeltally.operators.event_time import partition_clocks, with_outcome
-from reeltally.operators.joins import join_narrow, with_partition_facts
+from reeltally.operators.joins import sized_join, with_partition_facts
 from reeltally.operators.pieces import Min, running
 from reeltally.operators.records import decode_ratings, partition_for
 from reeltally.operators.selection import counted
@@ -123,7 +123,7 @@ def later_copies(records: DataFrame) -> DataFrame:
         "*", "xxhash64(record_value) AS value_hash"
     )
     repeated = store(hashed.groupBy("value_hash").count().where("count > 1").drop("count"))
-    candidates = join_narrow(hashed, repeated, ["value_hash"], POSITION, "left_semi")
+    candidates = sized_join(hashed, repeated, ["value_hash"], POSITION, "left_semi")
     complete = counted(decode_ratings(candidates)).where("rated_at IS NOT NULL")
     sent = store(complete.selectExpr(*ARRIVAL_ORDER, "movie_id", f"{VALUE_DIGEST} AS digest"))
     first = Min(f"struct({', '.join(ARRIVAL_ORDER)})", exclusive=True)

@@ -8,7 +8,7 @@ checkpoint, this needs a file system with atomic renames and one writer at a tim
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,12 @@ SEED_BATCH = -1
 _CHANGE_SETS_PER_SNAPSHOT = 8
 _VERSIONS_KEPT_FOR_READERS = 20
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_keys(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class _OutputTable(ABC):
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
@@ -114,10 +120,13 @@ class KeyedTable(_OutputTable):
     def last_batch(self) -> int | None:
         return max((version.batch_id for version in self._versions()), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest finished state, or the state that batch number ``before`` starts from."""
+    def read(self, before: int | None = None, narrow: KeyFilter = _all_keys) -> DataFrame:
+        """The latest finished state, or the state that batch number ``before`` starts from.
+
+        ``narrow`` may drop the rows of unwanted keys before their versions are merged.
+        """
         versions = [v for v in self._versions() if before is None or v.batch_id < before]
-        return self._merge(_since_snapshot(versions))
+        return self._merge(_since_snapshot(versions), narrow)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote, which include all that it changed."""
@@ -149,13 +158,13 @@ class KeyedTable(_OutputTable):
         found = (re.fullmatch(r"(snapshot|changes)=(-?\d+)", name) for name in self.folder.names())
         return sorted(_Version(int(match[2]), match[1] == "snapshot") for match in found if match)
 
-    def _merge(self, versions: Sequence[_Version]) -> DataFrame:
+    def _merge(self, versions: Sequence[_Version], narrow: KeyFilter = _all_keys) -> DataFrame:
         paths = [self.folder.child(version.name) for version in versions]
-        snapshot = self._scan(paths[:1])
+        snapshot = narrow(self._scan(paths[:1]))
         if len(paths) < 2:
             return snapshot
         numbered = T.StructType([*self.schema, T.StructField("_batch", T.LongType())])
-        changes = self._scan(paths[1:], numbered)
+        changes = narrow(self._scan(paths[1:], numbered))
         if len(paths) > 2:
             latest = f"max(_batch) OVER (PARTITION BY {', '.join(map(identifier, self.keys))})"
             changes = changes.selectExpr("*", f"{latest} AS _latest").where("_batch = _latest")

@@ -4,6 +4,7 @@ import itertools
 
 from pyspark.sql import DataFrame
 
+from reeltally.operators.joins import Touched
 from reeltally.operators.lookups import totals_as_of
 from reeltally.operators.pieces import Pieces
 from reeltally.sources.folders import Folder, Workspace
@@ -52,23 +53,26 @@ class LookupJob(BatchwiseJob):
             "unix_micros(max(at) FILTER (WHERE request_id IS NOT NULL))",
         ).first()
         passed = "false" if None in tuple(reached) else f"at < timestamp_micros({min(reached)}L)"
-        self._settle(events.where(passed), batch_id)
+        self._settle(events.where(passed), batch_id, workspace)
         self.waiting.replace(batch_id, events.where(f"NOT {passed}"))
 
     def finish(self) -> None:
         """Declare both streams ended, once the job has caught up, and settle all that waits."""
         self._finished.create()
-        self._settle(self.waiting.read(), self.waiting.next_batch())
+        with Workspace(self.spark) as workspace:
+            self._settle(self.waiting.read(), self.waiting.next_batch(), workspace)
 
-    def _settle(self, events: DataFrame, batch_id: int) -> None:
+    def _settle(self, events: DataFrame, batch_id: int, workspace: Workspace) -> None:
         ratings = events.where("request_id IS NULL").withColumnRenamed("at", "received_at")
         requests = events.where("request_id IS NOT NULL AND movie_id IS NOT NULL")
         requests = requests.withColumnRenamed("at", "requested_at")
-        self.totals.add(ratings, batch_id)
-        seen = totals_as_of(requests, ratings, start=self.totals.view.read(before=batch_id))
+        self.totals.add(ratings, batch_id, workspace)
+        asked_for = Touched(requests, workspace)
+        earlier = self.totals.view.read(before=batch_id, narrow=asked_for)
+        seen = totals_as_of(requests, ratings, start=earlier)
         pieces = Pieces.plan(requests, ["movie_id"], ["request_id"])
         hits = pieces.label(seen.where("rating_count > 0"))
-        self.answers.append(batch_id, pieces.join(hits, self.totals.catalogue))
+        self.answers.append(batch_id, pieces.join(hits, asked_for(self.totals.catalogue)))
 
 
 def replay_lookups(job: LookupJob, ratings: DataFrame, requests: DataFrame) -> None:

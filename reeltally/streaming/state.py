@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.jobs.maintain import DEFAULT_VIEW, totals_view
 from reeltally.operators.event_time import CLOCKS, partition_clocks, with_event_time, with_outcome
+from reeltally.operators.joins import Touched
 from reeltally.operators.pieces import Max
 from reeltally.operators.selection import counted
 from reeltally.operators.totals import attach_names, merge_totals, running_totals, totals_by_key
@@ -60,19 +61,22 @@ class LiveTotals:
         self.strict = strict
         self.timed = timed
 
-    def add(self, ratings: DataFrame, batch_id: int) -> None:
-        """Upsert the movies that a batch rates."""
+    def add(self, ratings: DataFrame, batch_id: int, workspace: Workspace) -> DataFrame:
+        """Upsert the movies that a batch rates, and return the totals that they had before it."""
+        touched = Touched(ratings, workspace)
         in_batch = ["max(event_time) AS update_time"] if self.timed else []
         so_far = ["greatest(old.update_time, new.update_time) AS update_time"] if self.timed else []
         added = totals_by_key(ratings, extra=in_batch)
-        named = attach_names(added, self.catalogue, strict=self.strict)
-        earlier = self.view.read(before=batch_id)
+        named = attach_names(added, touched(self.catalogue), strict=self.strict)
+        earlier = self.view.read(before=batch_id, narrow=touched)
         self.view.upsert(batch_id, merge_totals(earlier, named, changed_only=True, extra=so_far))
+        return earlier
 
-    def add_one_by_one(self, ratings: DataFrame, batch_id: int, order: Sequence[str]) -> DataFrame:
+    def add_one_by_one(
+        self, ratings: DataFrame, order: Sequence[str], batch_id: int, workspace: Workspace
+    ) -> DataFrame:
         """Upsert as ``add`` does, and return each rating with its movie's totals just after it."""
-        self.add(ratings, batch_id)
+        earlier = self.add(ratings, batch_id, workspace).drop("rating_average", "movie_name")
         names = self.view.read_batch(batch_id).select("movie_id", "movie_name")
-        earlier = self.view.read(before=batch_id).drop("rating_average", "movie_name")
         extra = {"update_time": Max("event_time")} if self.timed else {}
         return running_totals(ratings, order, names.join(earlier, "movie_id", "left"), **extra)

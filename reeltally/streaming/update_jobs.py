@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.text import update_message
 from reeltally.jobs.publish import send_totals
+from reeltally.operators.joins import Touched
 from reeltally.operators.pieces import Sum
 from reeltally.operators.selection import counted, finite
 from reeltally.operators.totals import add_ratings, running_totals
@@ -27,7 +28,7 @@ class ChangelogJob(BatchwiseJob):
         return counted(stream).select("seq", "movie_id", "rating")
 
     def process(self, batch, batch_id, workspace):
-        self.deliver(self.totals.add_one_by_one(batch, batch_id, ["seq"]), batch_id)
+        self.deliver(self.totals.add_one_by_one(batch, ["seq"], batch_id, workspace), batch_id)
 
     def deliver(self, updates: DataFrame, batch_id: int) -> None:
         """Write one batch of updates."""
@@ -89,7 +90,7 @@ class AlertsJob(BatchwiseJob):
         return finite(stream).select("seq", "movie_id", "rating")
 
     def process(self, batch, batch_id, workspace):
-        earlier = self.sums.read(before=batch_id)
+        earlier = self.sums.read(before=batch_id, narrow=Touched(batch, workspace))
         self.sums.upsert(batch_id, add_ratings(earlier, batch, ["movie_id"]))
         start = earlier.selectExpr("*", "rating_sum AS sum_before")
         updates = running_totals(batch, ["seq"], start, sum_before=Sum("rating", exclusive=True))

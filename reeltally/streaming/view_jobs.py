@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.jobs.maintain import DEFAULT_VIEW, restore_view, totals_view
 from reeltally.operators.fold import Fold, fold_by_key
+from reeltally.operators.joins import Touched
 from reeltally.operators.rankings import most_rated
 from reeltally.operators.selection import finite
 from reeltally.operators.totals import attach_names, merge_totals, totals_by_key
@@ -42,8 +43,9 @@ class ViewJob(BatchwiseJob):
         return totals_by_key(stream)
 
     def process(self, batch, batch_id, workspace):
-        named = attach_names(batch, self.catalogue, strict=self.strict)
-        restored = self.view.read_batch(SEED_BATCH)
+        touched = Touched(batch, workspace)
+        named = attach_names(batch, touched(self.catalogue), strict=self.strict)
+        restored = touched(self.view.read_batch(SEED_BATCH))
         self.view.upsert(batch_id, merge_totals(restored, named, changed_only=True))
 
 
@@ -67,7 +69,8 @@ class LeaderboardJob(BatchwiseJob):
     def process(self, batch, batch_id, workspace):
         standing = self.board.read(before=batch_id).join(batch, "movie_id", "left_anti")
         board = most_rated(batch.unionByName(standing.select(batch.columns)), self.size)
-        self.board.replace(batch_id, attach_names(board, self.catalogue))
+        on_board = Touched(board, workspace)
+        self.board.replace(batch_id, attach_names(board, on_board(self.catalogue)))
 
 
 class FoldJob(BatchwiseJob):
@@ -83,6 +86,6 @@ class FoldJob(BatchwiseJob):
         return finite(stream).select("seq", "movie_id", "rating")
 
     def process(self, batch, batch_id, workspace):
-        earlier = self.states.read(before=batch_id)
+        earlier = self.states.read(before=batch_id, narrow=Touched(batch, workspace))
         folded = fold_by_key(batch, "movie_id", ["seq"], "rating", self.fold, earlier, workspace)
         self.states.upsert(batch_id, folded)

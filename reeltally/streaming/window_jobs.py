@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from reeltally.functions.sql import aggregate
 from reeltally.operators.event_time import with_processing_time
+from reeltally.operators.joins import Touched
 from reeltally.operators.selection import finite
 from reeltally.operators.totals import add_ratings
 from reeltally.operators.windows import Tumbling
@@ -41,7 +42,9 @@ class WindowAveragesJob(BatchwiseJob):
     def process(self, batch, batch_id, workspace):
         accepted = self.clocks.accept_timed(batch, batch_id, workspace)
         placed = accepted.selectExpr("*", f"{self.windows.start('event_time')} AS window_start")
-        revised = add_ratings(self.averages.read(before=batch_id), placed, self.averages.keys)
+        keys = self.averages.keys
+        earlier = self.averages.read(before=batch_id, narrow=Touched(placed, workspace, keys))
+        revised = add_ratings(earlier, placed, keys)
         self.averages.upsert(batch_id, revised.selectExpr("*", f"{self.windows.end} AS window_end"))
 
 

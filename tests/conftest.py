@@ -20,6 +20,8 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.execution.arrow.localRelationThreshold": "256k",
+            # Restarted streams then reuse the code that was generated before.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",

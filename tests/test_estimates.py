@@ -1,6 +1,7 @@
 """Sketches and models, against exact computations in pandas and on held-out or planted rows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -13,9 +14,10 @@ from reeltally.models.profiles import cluster_profiles, rating_profiles
 from reeltally.models.robust import robust_averages
 from reeltally.models.volume import forecast_last_week
 from reeltally.plans import estimates
+from reeltally.plans.streams import approx_hot_movies
 from reeltally.sources.schemas import RATINGS
 from reeltally.sources.tables import read_table
-from tests import samples
+from tests import samples, wire_model
 from tests.samples import DAY, at
 from tests.support import assert_same_rows, rows_of, tuples_of
 
@@ -91,6 +93,18 @@ def test_active_movies_are_within_five_percent(spark, data_dir):
             assert row[column] == pytest.approx(exact, rel=0.05)
 
 
+def test_hot_movies_are_within_their_bounds(spark, data_dir):
+    values = pd.read_parquet(f"{data_dir}/rating_records.parquet").record_value
+    payloads = (wire_model.decode(value, wire_model.RATING)[0] for value in values)
+    exact = Counter(each["movieId"] for each in payloads if each and each["movieId"] is not None)
+    listed = tuples_of(approx_hot_movies(spark, data_dir))
+    hot = {movie_id for movie_id, count in exact.items() if count >= 0.01 * exact.total()}
+    assert hot <= {movie_id for movie_id, _, _ in listed}
+    for movie_id, estimate, total in listed:
+        assert total == exact.total() and exact[movie_id] >= 0.005 * total
+        assert abs(estimate - exact[movie_id]) <= 0.005 * total
+
+
 def test_robust_averages_of_small_and_of_large_movies(spark, data_dir):
     expected = []
     for movie_id, values in _finite(data_dir).groupby("movie_id").rating:

@@ -85,7 +85,7 @@ def test_a_table_too_long_to_broadcast_is_salted(spark, skewed, tiny_pieces, mon
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
     rows = samples.frame(spark, SCHEMA, skewed)
     names = samples.frame(spark, "key STRING, name STRING", [("hot", "a"), ("1", "b"), ("x", "c")])
-    salted = joins.join_narrow(rows, names, ["key"], ["seq"], how)
+    salted = joins.sized_join(rows, names, ["key"], ["seq"], how)
     assert_same_rows(rows_of(salted), rows_of(rows.join(names, "key", how)))
 
 

@@ -6,8 +6,10 @@ import pytest
 
 from reeltally.cli import ready_made_queries
 from reeltally.jobs.maintain import merge_ratings, totals_view
+from reeltally.operators import joins
 from reeltally.operators.lookups import look_up
 from reeltally.plans import reports, times, totals
+from reeltally.sources.folders import Workspace
 from reeltally.sources.tables import read_table
 from tests import samples
 
@@ -63,3 +65,12 @@ def test_a_lookup_is_pushed_into_every_file_of_the_view(spark, awkward_dir, expl
         merge_ratings(view, batch_id, ratings, movies)
     filters = re.findall("PushedFilters: .*", explain(look_up(view.read(), 3)))
     assert filters and all("EqualTo(movie_id,3)" in pushed for pushed in filters)
+
+
+def test_a_large_table_is_narrowed_only_by_few_keys(spark, explain, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    small, large = (spark.range(size).toDF("movie_id") for size in (100, 10_000_000))
+    with Workspace(spark) as workspace:
+        few, many = (joins.Touched(small.limit(size), workspace) for size in (10, 11))
+        assert few(small) is small and many(large) is large
+        assert few(large).count() == 10 and "hashpartitioning" not in explain(few(large))

@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from reeltally.cli import ready_made_queries
+from reeltally.operators.joins import MIN_BYTES_SETTING
 from reeltally.streaming.replay import DELIVERIES_SETTING
 from tests.support import arrow_rows, assert_same_rows, duckdb_tables, rows_of
 
@@ -29,6 +30,7 @@ def _assert_matches(spark, query, sql, data_dir):
 @pytest.mark.parametrize(("query", "sql"), list(_with_sql()))
 def test_on_awkward_rows_cut_finely(spark, query, sql, awkward_dir, tiny_pieces, setting):
     setting(DELIVERIES_SETTING, 3)
+    setting(MIN_BYTES_SETTING, 0)
     _assert_matches(spark, query, sql, awkward_dir)
 
 

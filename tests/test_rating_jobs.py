@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltally.operators.records import parse_totals
-from reeltally.plans.streams import tap_updates
+from reeltally.plans.streams import processing_time, tap_updates
 from reeltally.sources import schemas
 from reeltally.sources.folders import Workspace
 from reeltally.sources.topics import read_topic
 from reeltally.streaming import update_jobs, view_jobs, window_jobs
+from reeltally.streaming.drill import run_recovery_drill
 from reeltally.streaming.lookup_job import LookupJob, interleave
 from reeltally.streaming.replay import DELIVERIES_SETTING, Replay
 from tests import samples
@@ -106,6 +107,27 @@ def test_stamps_come_from_the_wall_clock_and_stay(spark, feed, locations):
     assert started <= both[0][3] < both[1][3] <= datetime.now(UTC)
 
 
+def test_every_stored_rating_gets_a_stamp(spark, awkward, awkward_dir):
+    stamped = processing_time(spark, awkward_dir).where("processed_at IS NOT NULL")
+    columns = ("seq", "movie_id", "rating")
+    expected = [{name: row[name] for name in columns} for row in awkward["ratings"]]
+    assert_same_rows(rows_of(stamped.select(*columns)), expected)
+
+
+def test_the_drill_crashes_once_with_input_still_to_come(spark, catalogue, locations, monkeypatch):
+    batches, deliver_updates = [], update_jobs.ChangelogJob.deliver
+
+    def noting(job, updates, batch_id):
+        batches.append(batch_id)
+        deliver_updates(job, updates, batch_id)
+
+    monkeypatch.setattr(update_jobs.ChangelogJob, "deliver", noting)
+    ratings = samples.frame(spark, schemas.RATINGS, [(seq, 1, 2.0) for seq in range(9)])
+    job = run_recovery_drill(ratings, catalogue, *locations)
+    assert batches == [0, 1, 1, 2]
+    assert tuples_of(job.updates.read(), "seq", "rating_count") == [(i, i + 1) for i in range(9)]
+
+
 def test_lookups_are_exact_whichever_stream_runs_ahead(spark, catalogue, locations, tmp_path):
     def feed_both(ratings, requests):
         rated = [dict(seq=seq, movie_id=1, rating=r, received_at=at(t)) for seq, r, t in ratings]
