@@ -35,25 +35,19 @@ def read_object(text: str, schema: T.StructType) -> str:
     The payload is null unless the text is one object whose members all convert. The problem is
     null for such an object and for JSON null.
     """
-
-    def classify(parsed: str) -> str:
-        tokens = f"get({parsed}.items, 1)"
-        first, last = (f"get({parsed}.items, {i}).`guard mark` = 'edge'" for i in (0, 2))
-        intact = f"{parsed}.broken IS NULL AND array_size({parsed}.items) = 3"
-        bad_members = " ".join(
-            f"WHEN {_member_failed(tokens, 'values', field)} THEN {_reason(field.name)}"
-            for field in schema
-        )
-        problem = f"""CASE WHEN ({intact} AND {first} AND {last}) IS NOT TRUE
-            THEN 'not_json_object' {bad_members} END"""
-        spellings = ", ".join(_scalar_text(f"{tokens}.{identifier(f.name)}") for f in schema)
-        result = f"""named_struct('payload', IF(found IS NULL, values, NULL), 'problem', found,
-            'spellings', array({spellings}))"""
-        classified = let("found", problem, lambda _: result)
-        return let("values", _members(tokens, schema, 0), lambda _: classified)
-
-    is_something = rf"{text} NOT RLIKE r'\A{_SPACE}null{_SPACE}\z'"
-    return f"IF({is_something}, {let('parsed', _parse_guarded(text, schema), classify)}, NULL)"
+    first, last = (f"get(parsed.items, {i}).`guard mark` = 'edge'" for i in (0, 2))
+    is_object = f"parsed.broken IS NULL AND array_size(parsed.items) = 3 AND {first} AND {last}"
+    bad_members = " ".join(f"WHEN {_member_failed(f)} THEN {_reason(f.name)}" for f in schema)
+    spellings = ", ".join(_scalar_text(f"tokens.{identifier(f.name)}") for f in schema)
+    reading = let(
+        parsed=_parse_guarded(text, schema),
+        tokens="get(parsed.items, 1)",
+        members=_members(schema),
+        problem=f"CASE WHEN ({is_object}) IS NOT TRUE THEN 'not_json_object' {bad_members} END",
+        result=f"""named_struct('payload', IF(problem IS NULL, members, NULL), 'problem', problem,
+            'spellings', array({spellings}))""",
+    )
+    return rf"IF({text} NOT RLIKE r'\A{_SPACE}null{_SPACE}\z', {reading}, NULL)"
 
 
 def _parse_guarded(text: str, schema: T.StructType) -> str:
@@ -77,16 +71,15 @@ def _token_fields(schema: T.StructType) -> str:
     return ", ".join(f"{identifier(name)}: STRING" for name in schema.fieldNames())
 
 
-def _convert(token: str, kind: T.DataType, depth: int = 0) -> str:
+def _convert(token: str, kind: T.DataType) -> str:
     """The token's value as the given type, and null if it, or any part of it, doesn't convert."""
     match kind:
         case T.StructType():
-            return _struct(token, kind, depth)
+            return _struct(token, kind)
         case T.ArrayType():
-            items = f"IF(startswith({token}, '['), from_json({token}, 'ARRAY<STRING>'), NULL)"
-            return let(f"items{depth}", items, lambda name: _each(name, kind.elementType, depth))
+            return _each(_split(token, "[", "ARRAY<STRING>"), kind.elementType)
         case T.MapType(keyType=T.StringType()):
-            return _map(token, kind, depth)
+            return _map(token, kind.valueType)
     return f"""IF(startswith({token}, '"'), {_scalar(_scalar_text(token), kind)}, NULL)"""
 
 
@@ -131,52 +124,47 @@ def _whole_part(text: str) -> str:
         END"""
 
 
-def _each(tokens: str, kind: T.DataType, depth: int) -> str:
-    item, index = f"item{depth}", f"index{depth}"
+def _split(token: str, opener: str, shape: str) -> str:
+    """The tokens within an object or a list, and null if the token is not of that kind."""
+    return f"IF(startswith({token}, '{opener}'), from_json({token}, {text_literal(shape)}), NULL)"
+
+
+def _each(tokens: str, kind: T.DataType) -> str:
+    failures = f"filter(items, (item, i) -> {_failed('item', 'converted[i]', kind)})"
+    return let(
+        items=tokens,
+        converted=f"transform(items, item -> {_convert('item', kind)})",
+        result=f"IF(array_size({failures}) = 0, converted, NULL)",
+    )
 
-    def unless_failed(values: str) -> str:
-        bad = _failed(item, f"{values}[{index}]", kind)
-        return f"IF(array_size(filter({tokens}, ({item}, {index}) -> {bad})) = 0, {values}, NULL)"
 
-    converted = f"transform({tokens}, {item} -> {_convert(item, kind, depth + 1)})"
-    return let(f"values{depth}", converted, unless_failed)
+def _struct(token: str, kind: T.StructType) -> str:
+    return let(
+        tokens=_split(token, "{", f"STRUCT<{_token_fields(kind)}>"),
+        members=_members(kind),
+        result=f"IF(tokens IS NULL OR {' OR '.join(map(_member_failed, kind))}, NULL, members)",
+    )
 
 
-def _members(tokens: str, kind: T.StructType, depth: int) -> str:
+def _members(kind: T.StructType) -> str:
+    """The fields of the struct ``tokens``, converted."""
     values = (
-        f"{_convert(f'{tokens}.{name}', field.dataType, depth + 1)} AS {name}"
+        f"{_convert(f'tokens.{name}', field.dataType)} AS {name}"
         for field, name in zip(kind, map(identifier, kind.fieldNames()))
     )
     return f"struct({', '.join(values)})"
 
 
-def _member_failed(tokens: str, values: str, field: T.StructField) -> str:
+def _member_failed(field: T.StructField) -> str:
     name = identifier(field.name)
-    return _failed(f"{tokens}.{name}", f"{values}.{name}", field.dataType)
+    return _failed(f"tokens.{name}", f"members.{name}", field.dataType)
 
 
-def _struct(token: str, kind: T.StructType, depth: int) -> str:
-    def from_tokens(tokens: str) -> str:
-        def unless_failed(values: str) -> str:
-            bad = " OR ".join(_member_failed(tokens, values, field) for field in kind)
-            return f"IF({tokens} IS NULL OR {bad}, NULL, {values})"
-
-        return let(f"values{depth}", _members(tokens, kind, depth), unless_failed)
-
-    shape = text_literal(f"STRUCT<{_token_fields(kind)}>")
-    parsed = f"IF(startswith({token}, '{{'), from_json({token}, {shape}), NULL)"
-    return let(f"tokens{depth}", parsed, from_tokens)
-
-
-def _map(token: str, kind: T.MapType, depth: int) -> str:
-    def from_pairs(pairs: str) -> str:
-        # The pairs are reversed, so the first match of a repeated name is the last one sent.
-        name = f"name{depth}"
-        names = f"array_distinct({pairs}.key)"
-        position = f"CAST(array_position({pairs}.key, {name}) AS INT)"
-        tokens = f"transform({names}, {name} -> element_at({pairs}, {position}).value)"
-        values = let(f"tokens{depth}", tokens, lambda kept: _each(kept, kind.valueType, depth))
-        return f"map_from_arrays({names}, {values})"
-
-    parsed = f"IF(startswith({token}, '{{'), from_json({token}, 'MAP<STRING, STRING>'), NULL)"
-    return let(f"pairs{depth}", f"reverse(map_entries({parsed}))", from_pairs)
+def _map(token: str, kind: T.DataType) -> str:
+    # The pairs are reversed, so the first match of a repeated name is the last one sent.
+    latest = "element_at(pairs, CAST(array_position(pairs.key, name) AS INT)).value"
+    return let(
+        pairs=f"reverse(map_entries({_split(token, '{', 'MAP<STRING, STRING>')}))",
+        names="array_distinct(pairs.key)",
+        result=f"map_from_arrays(names, {_each(f'transform(names, name -> {latest})', kind)})",
+    )

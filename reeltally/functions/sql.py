@@ -1,6 +1,6 @@
 """Building blocks for SQL expressions, and aggregation by them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def let(name: str, value: str, body: Callable[[str], str]) -> str:
-    """Evaluate a value once, for a body that uses it several times under the given name."""
-    return f"transform(array({value}), {name} -> {body(name)})[0]"
+def let(result: str, **bindings: str) -> str:
+    """Evaluate each binding once, in order. Later ones and the ``result`` use it by its name."""
+    for name, value in reversed(bindings.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:

@@ -127,20 +127,17 @@ def _plain_value(text: str, kind: T.DataType) -> str:
     return "NULL"
 
 
-def _times_as_millis(value: str, kind: T.DataType, depth: int = 0) -> str:
-    item = f"item{depth}"
+def _times_as_millis(value: str, kind: T.DataType) -> str:
     match kind:
         case T.TimestampType():
             return f"unix_millis({value})"
-        case T.ArrayType():
-            converted = _times_as_millis(item, kind.elementType, depth + 1)
-            return f"transform({value}, {item} -> {converted})"
-        case T.MapType():
-            converted = _times_as_millis(item, kind.valueType, depth + 1)
-            return f"transform_values({value}, (name{depth}, {item}) -> {converted})"
+        case T.ArrayType(elementType=inner):
+            return f"transform({value}, item -> {_times_as_millis('item', inner)})"
+        case T.MapType(valueType=inner):
+            return f"transform_values({value}, (name, item) -> {_times_as_millis('item', inner)})"
         case T.StructType():
             fields = ", ".join(
-                f"{_times_as_millis(f'{value}.{name}', field.dataType, depth + 1)} AS {name}"
+                f"{_times_as_millis(f'{value}.{name}', field.dataType)} AS {name}"
                 for field, name in zip(kind, map(identifier, kind.fieldNames()))
             )
             return f"IF({value} IS NULL, NULL, struct({fields}))"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.pieces import PIECE, Pieces
 from reeltally.sources.folders import Workspace
+from reeltally.sources.tables import estimated_bytes
 
 # For rows of a few numbers, this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -53,9 +54,8 @@ class Touched:
         self._keys = list(keys)
 
     def __call__(self, table: DataFrame) -> DataFrame:
-        size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        worthwhile = size >= int(self._workspace.spark.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))
-        if not worthwhile or self._few_keys is None:
+        smallest = int(self._workspace.spark.conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES)))
+        if estimated_bytes(table) < smallest or self._few_keys is None:
             return table
         return table.join(F.broadcast(self._few_keys), self._keys, "left_semi")
 

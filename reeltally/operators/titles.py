@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reeltally.functions.sql import aggregate
 from reeltally.functions.text import tidy_title
-from reeltally.operators.joins import salted_join
+from reeltally.operators.joins import salted_join, sized_join
 from reeltally.sources.folders import store
 
 # Kinds of edit in a signature. A positive kind is the position of a replaced code point.
@@ -82,7 +82,7 @@ def _sharing_a_half(names: DataFrame, titles: DataFrame) -> DataFrame:
     sizes = "explode(sequence(length(text) - 1, length(text) + 1)) AS size"
     wanted = store(titles.selectExpr("text", sizes).selectExpr(halves).distinct())
     offered = names.selectExpr("*", "length(text) AS size").selectExpr(*names.columns, halves)
-    return offered.join(wanted, "half", "left_semi").drop("half").distinct()
+    return sized_join(offered, wanted, ["half"], ["movie_id"], "left_semi").drop("half").distinct()
 
 
 def _signatures(texts: DataFrame, as_longer: int, as_shorter: int) -> DataFrame:

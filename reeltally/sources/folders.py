@@ -3,7 +3,8 @@
 import itertools
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +71,15 @@ class Folder:
         self._made.add(name)
         return name
 
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A path to write to before publishing. Readers skip it, and it is gone after the block."""
+        name = self.make_temporary("_staged")
+        try:
+            yield self.child(f"{name}/rows")
+        finally:
+            self.remove(name)
+
     def publish(self, staged: str, name: str) -> None:
         """Make a fully written folder appear here in one step, by renaming it."""
         self.create()

@@ -5,8 +5,8 @@ none. A batch that is already in place is skipped, which makes a retry harmless.
 checkpoint, this needs a file system with atomic renames and one writer at a time.
 """
 
+import logging
 import re
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from reeltally.functions.sql import identifier
 from reeltally.sources.folders import Folder, write_parquet
 
+_log = logging.getLogger(__name__)
+
 # The batch number for contents loaded before a stream starts. Micro-batches count from 0.
 SEED_BATCH = -1
 
@@ -47,9 +49,12 @@ class _OutputTable(ABC):
         return 0 if last is None else last + 1
 
     def _commit(self, name: str, rows: DataFrame) -> None:
-        staged = self.folder.child(f"_staged-{uuid.uuid4().hex}")
-        write_parquet(rows, staged)
-        self.folder.publish(staged, name)
+        with self.folder.staging() as staged:
+            write_parquet(rows, staged)
+            self.folder.publish(staged, name)
+
+    def _note_retry(self, batch_id: int) -> None:
+        _log.warning("%s already has batch %d, which is skipped", self.folder.path, batch_id)
 
     def _scan(self, paths: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema or self.schema).option("recursiveFileLookup", True)
@@ -62,7 +67,9 @@ class AppendTable(_OutputTable):
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch, unless it is there already."""
-        if not self.folder.has(f"batch={batch_id}"):
+        if self.folder.has(f"batch={batch_id}"):
+            self._note_retry(batch_id)
+        else:
             self._commit(f"batch={batch_id}", rows.selectExpr(*self._columns))
 
     def last_batch(self) -> int | None:
@@ -83,14 +90,12 @@ def append_routed(rows: DataFrame, route: str, tables: Sequence[AppendTable]) ->
 
     The batches appear in the order of ``tables``. A table that gets no rows gets no batch.
     """
-    home = tables[0].folder
-    name = home.make_temporary("_staged")
-    staged = Folder(rows.sparkSession, home.child(f"{name}/rows"))
-    write_parquet(rows.selectExpr("*", f"{route} AS route"), staged.path, ["route"])
-    for index, table in enumerate(tables):
-        if staged.has(f"route={index}"):
-            table.folder.publish(staged.child(f"route={index}"), f"batch={table.next_batch()}")
-    home.remove(name)
+    with tables[0].folder.staging() as path:
+        write_parquet(rows.selectExpr("*", f"{route} AS route"), path, ["route"])
+        staged = Folder(rows.sparkSession, path)
+        for index, table in enumerate(tables):
+            if staged.has(f"route={index}"):
+                table.folder.publish(staged.child(f"route={index}"), f"batch={table.next_batch()}")
 
 
 class _Version(NamedTuple):
@@ -136,7 +141,9 @@ class KeyedTable(_OutputTable):
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make the rows the whole table."""
         versions = self._versions()
-        if not versions or versions[-1].batch_id < batch_id:
+        if versions and versions[-1].batch_id >= batch_id:
+            self._note_retry(batch_id)
+        else:
             self._add_version(versions, _Version(batch_id, True), rows)
 
     def upsert(self, batch_id: int, rows: DataFrame, keep: str = "true") -> None:
@@ -147,6 +154,7 @@ class KeyedTable(_OutputTable):
         """
         versions = self._versions()
         if versions and versions[-1].batch_id >= batch_id:
+            self._note_retry(batch_id)
             return
         current = _since_snapshot(versions)
         compact = len(current) > _CHANGE_SETS_PER_SNAPSHOT

@@ -15,7 +15,8 @@ TABLE_SCHEMAS = {
     "customer": "c_custkey BIGINT, c_name STRING",
 }
 
-_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_MEGABYTE = 1024 * 1024
+_BATCH_BYTES_PER_CORE = 256 * _MEGABYTE
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,15 +27,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan ``rating_records`` for decoding, which costs far more than reading.
 
-    A table so small that its splits would leave most cores idle is spread over all of them.
+    Spark reads a table of a few megabytes in so few tasks that most cores would sit idle. Such a
+    table is spread over all of them. For smaller and larger ones that isn't worth a shuffle.
     """
     records = read_table(spark, data_dir, "rating_records")
     cores = spark.sparkContext.defaultParallelism
-    if 2 * records.rdd.getNumPartitions() < cores:
+    if _MEGABYTE <= estimated_bytes(records) < 2 * _MEGABYTE * cores:
         return records.repartition(cores, *schemas.POSITION)
     return records
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a plain scan is the size of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files where they lie, in no particular order.
 

@@ -21,6 +21,14 @@ _STATE_SETTINGS = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, also a state store per core in place of Spark's default of 200."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _STATE_SETTINGS
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 class StreamJob(ABC):
     """A job that writes tables under ``output_dir`` and saves its progress under ``state_dir``.
 
@@ -40,7 +48,7 @@ class StreamJob(ABC):
         """Process new input ``every`` interval, such as "10 seconds", or just what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).trigger(**trigger)
-        with fallback_settings(self.spark, _STATE_SETTINGS):
+        with fallback_settings(self.spark, _state_settings(self.spark)):
             return writer.option("checkpointLocation", f"{self.state_dir}/progress").start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -66,7 +74,7 @@ class BatchwiseJob(StreamJob):
         """Write the outputs for one cached micro-batch of the prepared stream."""
 
     def writer(self, stream):
-        self._check_progress_is_kept()
+        self._check_locations_match()
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return writer.foreachBatch(self._on_batch)
 
@@ -78,12 +86,14 @@ class BatchwiseJob(StreamJob):
                 batch.count()
             self.process(batch, batch_id, workspace)
 
-    def _check_progress_is_kept(self) -> None:
-        """Batch numbers would start over, and the tables would skip the new batches as retries."""
+    def _check_locations_match(self) -> None:
+        """Refuse old output with new progress, or the reverse. Either would lose batches."""
         marker = Folder(self.spark, f"{self.output_dir}/_started")
         progress = Folder(self.spark, f"{self.state_dir}/progress")
         if marker.exists() and not progress.exists():
             raise ValueError(f"{self.output_dir} belongs to a job with another state location")
+        if progress.names() and not marker.exists():
+            raise ValueError(f"{self.state_dir} belongs to a job with another output location")
         progress.create()
         marker.create()
 

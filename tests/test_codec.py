@@ -21,8 +21,8 @@ SCALARS = r"""
     9223372036854775807 9223372036854775808 -9223372036854775808.9
     1704067200000 -85372682 1704067200000.0 253402300799999 253402300800000 -62135596800001
     "" "7" "-1.9" "1e2" "+1" "07" "7,5" "7d" "0x10" "NaN" "nan" "Infinity" "-Infinity" "Inf"
-    "null" "true" "1704067200000" "{}" "[1]" "{}" "a\"b\\" "\"7" "7\n" "\q" 'x'
-    "é🎞" "🎞"
+    "null" "true" "1704067200000" "{}" "[1]" "\u007b}" "a\"b\\" "\"7" "7\n" "\q" 'x'
+    "é🎞" "\ud83c\udf9e"
     [] [1] ["a",null,2] [[]] {} {"id":7} {"app":"tv","build":4} {"build":"beta"} {"a":1,"a":"2"}
     {"b":1.5,"a":null,"é":""} {"a":"x","a":3} {"app":{}} [1,] {"a":1,} {1:2}
 """.split() + [

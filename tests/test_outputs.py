@@ -71,6 +71,13 @@ def test_a_workspace_lies_in_the_shared_folder_and_cleans_up_after_itself(spark,
     assert shared.exists() and not own.exists() and not cached.storageLevel.useMemory
 
 
+def test_a_folder_refuses_to_remove_what_it_did_not_make(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).remove("theirs")
+    assert (tmp_path / "theirs").exists()
+
+
 def test_fallback_settings_yield_to_the_session_and_leave_no_trace(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with fallback_settings(spark, {chosen: "3", unset: "5"}):
