@@ -8,6 +8,7 @@ numbers and strings need not be told apart.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import types as T
 
@@ -29,8 +30,14 @@ _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'
 _GUARD = '{"guard mark":"edge"}'
 
 
-def read_object(text: str, schema: T.StructType) -> str:
-    """A struct of the text's ``payload``, its ``problem`` and the ``spellings`` of its members.
+def reading(payload: str, problem: str, texts: dict[str, str]) -> str:
+    """A struct of a value's ``payload``, its ``problem`` and a ``<member>_text`` for each text."""
+    spellings = (f"{text} AS {identifier(member + '_text')}" for member, text in texts.items())
+    return f"struct({', '.join([f'{payload} AS payload', f'{problem} AS problem', *spellings])})"
+
+
+def read_object(text: str, schema: T.StructType, spelled: Sequence[str] = ()) -> str:
+    """The ``reading`` of any text, with the members in ``spelled`` also as they were sent.
 
     The payload is null unless the text is one object whose members all convert. The problem is
     null for such an object and for JSON null.
@@ -38,16 +45,15 @@ def read_object(text: str, schema: T.StructType) -> str:
     first, last = (f"get(parsed.items, {i}).`guard mark` = 'edge'" for i in (0, 2))
     is_object = f"parsed.broken IS NULL AND array_size(parsed.items) = 3 AND {first} AND {last}"
     bad_members = " ".join(f"WHEN {_member_failed(f)} THEN {_reason(f.name)}" for f in schema)
-    spellings = ", ".join(_scalar_text(f"tokens.{identifier(f.name)}") for f in schema)
-    reading = let(
+    texts = {name: _scalar_text(f"tokens.{identifier(name)}") for name in spelled}
+    unless_null = let(
         parsed=_parse_guarded(text, schema),
         tokens="get(parsed.items, 1)",
         members=_members(schema),
         problem=f"CASE WHEN ({is_object}) IS NOT TRUE THEN 'not_json_object' {bad_members} END",
-        result=f"""named_struct('payload', IF(problem IS NULL, members, NULL), 'problem', problem,
-            'spellings', array({spellings}))""",
+        result=reading("IF(problem IS NULL, members, NULL)", "problem", texts),
     )
-    return rf"IF({text} NOT RLIKE r'\A{_SPACE}null{_SPACE}\z', {reading}, NULL)"
+    return rf"IF({text} NOT RLIKE r'\A{_SPACE}null{_SPACE}\z', {unless_null}, NULL)"
 
 
 def _parse_guarded(text: str, schema: T.StructType) -> str:

@@ -69,13 +69,10 @@ def parse_date_text(text: str) -> str:
 
     Hour 12 reads as 00, as on a 12-hour clock. Every other hour reads as written.
     """
-
-    def digits(start: int, length: int = 2) -> str:
-        return f"try_cast(substr({text}, {start}, {length}) AS INT)"
-
-    hour = f"IF(contains({text}, ' 12:'), 0, {digits(12)})"
-    return f"""try_make_timestamp(
-        {digits(7, 4)}, {digits(4)}, {digits(1)}, {hour}, {digits(15)}, {digits(18)}, 'UTC')"""
+    date = f"concat(substr({text}, 7, 4), substr({text}, 3, 4), substr({text}, 1, 2))"
+    hour, minute, second = (f"try_cast(substr({text}, {at}, 2) AS INT)" for at in (12, 15, 18))
+    clock = f"IF(contains({text}, ' 12:'), 0, {hour}) * 3600 + {minute} * 60 + {second}"
+    return f"timestamp_seconds(unix_date(try_cast({date} AS DATE)) * {SECONDS_PER_DAY}L + {clock})"
 
 
 def could_be_afternoon(text: str) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from reeltally.functions.json_values import INTEGER, NUMBER, read_object
+from reeltally.functions.json_values import INTEGER, NUMBER, read_object, reading
 from reeltally.functions.sql import identifier, text_literal
 from reeltally.functions.times import WIRE_TIME_PATTERN, WIRE_TIME_REGEX, parse_date_text
 
@@ -32,23 +32,13 @@ def decode_values(
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    fields = list(enumerate(schema.fields))
-    guessed = _with_plain_members(records, schema).selectExpr(
-        "*", *(f"{_plain_value(f'_member{i}', field.dataType)} AS _value{i}" for i, field in fields)
-    )
-    converted = " AND ".join(f"(_member{i} IS NULL OR _value{i} IS NOT NULL)" for i, _ in fields)
-    shortcut = f"""named_struct(
-        'payload', struct({", ".join(f"_value{i} AS {identifier(f.name)}" for i, f in fields)}),
-        'problem', CAST(NULL AS STRING),
-        'spellings', array({", ".join(f"_member{i}" for i, _ in fields)}))"""
-    result = f"IF(_is_plain AND {converted}, {shortcut}, {read_object('_text', schema)})"
+    full = read_object("_text", schema, spelled)
     columns = [identifier(name) for name in records.columns]
-    decoded = guessed.selectExpr(*columns, f"{result} AS _result")
-    # Filters are not pushed through a generator, so they can't make Spark decode a value twice.
-    return decoded.selectExpr(*columns, "inline(array(_result))").selectExpr(
-        "* EXCEPT (spellings)",
-        *(f"spellings[{i}] AS `{field.name}_text`" for i, field in fields if field.name in spelled),
+    decoded = _with_plain_reading(records, schema, spelled).selectExpr(
+        *columns, f"IF(_plain IS NULL, {full}, _plain) AS _reading"
     )
+    # Filters are not pushed through a generator, so they can't make Spark decode a value twice.
+    return decoded.selectExpr(*columns, "inline(array(_reading))")
 
 
 def encode_value(
@@ -66,6 +56,23 @@ def encode_value(
     return f"CAST(to_json({payload}, map({options})) AS BINARY)"
 
 
+def _with_plain_reading(
+    records: DataFrame, schema: T.StructType, spelled: Sequence[str]
+) -> DataFrame:
+    """Add ``_plain``: what ``read_object`` gives for a plain, well-formed value, and else null."""
+    fields = list(enumerate(schema.fields))
+    values = (f"{_plain_value(f'_member{i}', field.dataType)} AS _value{i}" for i, field in fields)
+    converted = " AND ".join(f"(_member{i} IS NULL OR _value{i} IS NOT NULL)" for i, _ in fields)
+    payload = ", ".join(f"_value{i} AS {identifier(field.name)}" for i, field in fields)
+    texts = {name: f"_member{schema.names.index(name)}" for name in spelled}
+    result = reading(f"struct({payload})", "CAST(NULL AS STRING)", texts)
+    return (
+        _with_plain_members(records, schema)
+        .selectExpr("*", *values)
+        .selectExpr("*", f"IF(_is_plain AND {converted}, {result}, NULL) AS _plain")
+    )
+
+
 def _with_plain_members(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Add the value's ``_text`` and, if it ``_is_plain``, the text of each ``_member<i>``.
 

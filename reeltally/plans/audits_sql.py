@@ -68,14 +68,13 @@ FROM ratings JOIN movies USING (movie_id) WHERE movie != movie_name GROUP BY ALL
 """
 
 LOOKUP_MISSES = f"""
+WITH rated AS (SELECT movie_id, min(received_at) AS since FROM {COUNTED} GROUP BY ALL)
 SELECT requested_at::DATE AS request_day, outcome, count(DISTINCT request_id) AS request_count
 FROM (
     SELECT *, CASE WHEN movie_id IS NULL THEN 'no_movie_id'
-        WHEN movie_id IN (SELECT movie_id FROM {COUNTED} WHERE received_at <= requested_at)
-            THEN 'hit'
-        WHEN movie_id IN (SELECT movie_id FROM {COUNTED}) THEN 'not_rated_yet'
+        WHEN since <= requested_at THEN 'hit' WHEN since > requested_at THEN 'not_rated_yet'
         WHEN movie_id IN (SELECT movie_id FROM movies) THEN 'never_rated'
         ELSE 'unknown_movie' END AS outcome
-    FROM lookup_requests)
+    FROM lookup_requests LEFT JOIN rated USING (movie_id))
 GROUP BY ALL
 """
