@@ -1,68 +1,28 @@
 """An average that resists outliers: Huber's estimate, by iterated reweighting."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reeltally.functions.sql import aggregate
 from reeltally.operators.distributions import score_counts
-from reeltally.operators.joins import sized_join
 from reeltally.operators.pieces import Pieces
 from reeltally.operators.selection import finite
 from reeltally.operators.totals import totals_by_key
 from reeltally.sources.folders import Workspace, store
 
-_SUMMARY = ("movie_id", "rating_count", "rating_average")
 
-
-def robust_averages(
-    ratings: DataFrame, reach: float = 1.5, iterations: int = 10, max_gathered: int = 100_000
-) -> DataFrame:
+def robust_averages(ratings: DataFrame, reach: float = 1.5, iterations: int = 10) -> DataFrame:
     """Each movie's plain average, and the centre found by moving away from it step by step.
 
     In each step, a rating further than ``reach`` from the centre has the weight reach / distance.
-    Movies with up to ``max_gathered`` ratings, which is nearly all, take every step within one
-    task after a single shuffle. The others stay spread out and take one Spark pass per step.
+    A step is one pass over each movie's distinct scores, which stay spread over the tasks.
     """
-    used = finite(ratings).select("movie_id", "seq", "rating")
-    large = store(totals_by_key(used).where(f"rating_count > {max_gathered}").select(*_SUMMARY))
-    if large.isEmpty():
-        return _within_tasks(used, reach, iterations)
-    of_small = sized_join(used, large, ["movie_id"], ["seq"], "left_anti")
-    of_large = sized_join(used, large, ["movie_id"], ["seq"], "left_semi")
-    spread_out = _across_tasks(score_counts(of_large), large, reach, iterations)
-    return _within_tasks(of_small, reach, iterations).unionByName(spread_out)
-
-
-def _within_tasks(ratings: DataFrame, reach: float, iterations: int) -> DataFrame:
-    @F.arrow_udf("double")
-    def centre_of(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy()
-        movie = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        centres = np.bincount(movie, values) / np.bincount(movie)
-        for _ in range(iterations):
-            weights = reach / np.maximum(np.abs(values - centres[movie]), reach)
-            centres = np.bincount(movie, weights * values) / np.bincount(movie, weights)
-        return pa.array(centres)
-
-    gathered = aggregate(
-        ratings.repartition("movie_id"),
-        ["movie_id"],
-        "count(*) AS rating_count",
-        "avg(rating) AS rating_average",
-        "collect_list(rating) AS ratings",
-    )
-    return gathered.select(*_SUMMARY, centre_of("ratings").alias("robust_average"))
-
-
-def _across_tasks(scores: DataFrame, movies: DataFrame, reach: float, iterations: int) -> DataFrame:
     weight = f"times * {reach}D / greatest(abs(rating - robust_average), {reach}D)"
-    centres = movies.selectExpr("movie_id", "rating_average AS robust_average")
-    with Workspace(scores.sparkSession) as workspace:
-        scores = workspace.cache(scores)
+    with Workspace(ratings.sparkSession) as workspace:
+        movies = workspace.store(totals_by_key(finite(ratings)).drop("rating_sum"))
+        scores = workspace.store(score_counts(ratings))
         pieces = Pieces.plan(scores, ["movie_id"], ["rating"])
         labelled = pieces.label(scores)
+        centres = movies.selectExpr("movie_id", "rating_average AS robust_average")
         for _ in range(iterations):
             moved = aggregate(
                 pieces.join(labelled, centres, "inner"),

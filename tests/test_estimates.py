@@ -11,7 +11,6 @@ from reeltally.models.campaigns import find_campaigns
 from reeltally.models.next_rating import predict_last_week, prediction_errors
 from reeltally.models.prior import shrunk_averages
 from reeltally.models.profiles import cluster_profiles, rating_profiles
-from reeltally.models.robust import robust_averages
 from reeltally.models.volume import forecast_last_week
 from reeltally.plans import estimates
 from reeltally.plans.streams import approx_hot_movies
@@ -105,7 +104,7 @@ def test_hot_movies_are_within_their_bounds(spark, data_dir):
         assert abs(estimate - exact[movie_id]) <= 0.005 * total
 
 
-def test_robust_averages_of_small_and_of_large_movies(spark, data_dir):
+def test_robust_averages_of_small_and_of_large_movies(spark, data_dir, tiny_pieces):
     expected = []
     for movie_id, values in _finite(data_dir).groupby("movie_id").rating:
         centre = mean = values.mean()
@@ -114,8 +113,6 @@ def test_robust_averages_of_small_and_of_large_movies(spark, data_dir):
             centre = np.average(values, weights=weights)
         totals = dict(movie_id=movie_id, rating_count=len(values), rating_average=mean)
         expected.append(totals | dict(robust_average=centre))
-    split = robust_averages(read_table(spark, data_dir, "ratings"), max_gathered=60)
-    assert_same_rows(rows_of(split), expected)
     assert_same_rows(rows_of(estimates.robust_average(spark, data_dir)), expected)
 
 
