@@ -65,13 +65,16 @@ def _one_edit_away(titles: DataFrame, names: DataFrame) -> DataFrame:
         "sum(candidates) AS candidates",
         "min(movie_id) AS movie_id",
     )
-    wanted = _signatures(titles, _TITLE_IS_LONGER, _NAME_IS_LONGER)
-    return aggregate(
+    # A title has up to two signatures per character, so they carry its digest and not its text.
+    digested = titles.selectExpr("text", "unhex(sha2(text, 256)) AS digest")
+    wanted = _signatures(digested, _TITLE_IS_LONGER, _NAME_IS_LONGER).drop("text")
+    found = aggregate(
         wanted.join(per_signature, ["edit", "rest"]),
-        ["text"],
+        ["digest"],
         "sum(candidates) AS candidates",
         "min(movie_id) AS movie_id",
     )
+    return digested.join(found, "digest").drop("digest")
 
 
 def _sharing_a_half(names: DataFrame, titles: DataFrame) -> DataFrame:
