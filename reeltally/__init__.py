@@ -1,3 +1,10 @@
 """Live and historical totals of keyed ratings, on Spark DataFrames and Structured Streaming."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

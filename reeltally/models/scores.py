@@ -3,6 +3,18 @@
 from reeltally.operators.fold import Fold
 
 
+def count_and_sum() -> Fold:
+    """The plain totals, as a model for a fold whose pieces simply add up."""
+
+    def combine(earlier, later):
+        return earlier[0] + later[0], earlier[1] + later[1]
+
+    def step(state, rating):
+        return combine(state, (1, rating))
+
+    return Fold("rating_count BIGINT, rating_sum DOUBLE", (0, 0.0), step, combine=combine)
+
+
 def damped_score(gain: float = 0.1, max_change: float = 0.25) -> Fold:
     """A score that follows the ratings, though none moves it by more than ``max_change``."""
 
@@ -35,3 +47,28 @@ def smoothed_with_streaks(gain: float = 0.1, high: float = 8.0) -> Fold:
         "rating_count BIGINT, smoothed_rating DOUBLE, current_streak BIGINT, longest_streak BIGINT"
     )
     return Fold(schema, (0, None, 0, 0), step, splice)
+
+
+def latest_ratings(kept: int = 5) -> Fold:
+    """The last few ratings, the highest time, and how many ratings were behind the highest so far.
+
+    Each value is a struct of a ``rating`` and its ``event_time``.
+    """
+
+    def step(state, value):
+        count, recent, highest, behind = state
+        highest = max(highest or value["event_time"], value["event_time"])
+        recent = [*recent, value["rating"]][-kept:]
+        return count + 1, recent, highest, behind + (value["event_time"] < highest)
+
+    def splice(true, guessed, guessed_end):
+        if true[1:3] != guessed[1:3]:
+            return None
+        count, recent, highest, behind = guessed_end
+        return count - guessed[0] + true[0], recent, highest, behind - guessed[3] + true[3]
+
+    schema = (
+        "rating_count BIGINT, recent_ratings ARRAY<DOUBLE>,"
+        " update_time TIMESTAMP, behind_count BIGINT"
+    )
+    return Fold(schema, (0, [], None, 0), step, splice)

@@ -4,8 +4,9 @@ A fold is sequential by nature, yet a hot key must not end up in one task. So al
 are folded at once, each from a guessed state, and then stitched together: the true state is run
 through a piece's opening rows, and if it has met the guessed run by then, that run's end is the
 true end. Folds that forget their distant past, as damped and smoothed scores do, meet almost
-always. A piece that doesn't is folded again from its true state, so the result is exact for any
-step, and no task ever holds more than a piece of a key.
+always. A piece that doesn't is folded again from its true state, which also serves as a better
+guess for the pieces after it. So the result is exact for any step, and no task ever holds more than
+a piece of a key.
 """
 
 import itertools
@@ -16,20 +17,15 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-import reeltally
 from reeltally.functions.sql import identifier
 from reeltally.operators.pieces import PIECE, Pieces
 from reeltally.sources.folders import Workspace
 
-# Task code travels with the job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(reeltally)
-
 State = tuple
 _ROWS_PER_BATCH = 1_000
 
@@ -48,6 +44,9 @@ class Fold:
     of two runs at the same row, and the state in which the second one ends. It returns the state in
     which the first one ends, or None if it can't tell. Supplying one speeds up a state that keeps
     a count or a record high, since such runs never become equal.
+
+    A state that adds up, as a count and a sum do, is better given ``combine(earlier, later)``: the
+    state after two stretches of rows, each of which was folded from ``initial``.
     """
 
     schema: str
@@ -55,6 +54,7 @@ class Fold:
     step: Callable[[State, Any], State]
     splice: Callable[[State, State, State], State | None] = splice_if_equal
     opening_rows: int = 2_000
+    combine: Callable[[State, State], State] | None = None
 
 
 def fold_by_key(
@@ -96,20 +96,28 @@ def _settle(
     """Stitch the runs of the cut keys, folding again each piece at which a key gets stuck."""
     stitched = workspace.store(_stitch(runs, fold))
     by_piece = None
-    while True:
+    for attempt in itertools.count(1):
         # There is at most one stuck row per cut, so these are small enough to list and broadcast.
-        stuck = F.broadcast(stitched.where(f"{PIECE} IS NOT NULL"))
-        stuck_pieces = [row[0] for row in stuck.select(PIECE).collect()]
+        stuck = stitched.where(f"{PIECE} IS NOT NULL").withColumnRenamed(PIECE, "stuck_at")
+        stuck_pieces = [row[0] for row in stuck.select("stuck_at").collect()]
         if not stuck_pieces:
-            return stitched
+            break
+        stuck = F.broadcast(stuck)
         if by_piece is None:
             by_piece = workspace.store(labelled.join(stuck, "key", "left_semi"), [PIECE])
-            runs = workspace.store(runs.join(stuck, "key", "left_semi"))
-        again = by_piece.where(F.col(PIECE).isin(stuck_pieces)).join(stuck, ["key", PIECE])
-        later = runs.join(stuck.selectExpr("key", f"{PIECE} AS stuck_at"), "key")
-        later = later.where(f"{PIECE} > stuck_at").drop("stuck_at")
-        advanced = _stitch(_run_pieces(again, order, fold).unionByName(later), fold)
-        stitched = workspace.store(advanced.unionByName(stitched.where(f"{PIECE} IS NULL")))
+        # New guesses are made ever more rarely, since they can't help a fold that never forgets.
+        if attempt.bit_count() == 1:
+            again = by_piece.where(F.col(PIECE) >= min(stuck_pieces)).join(stuck, "key")
+            runs = workspace.store(_run_pieces(again.where(f"{PIECE} >= stuck_at"), order, fold))
+            ahead = runs
+        else:
+            again = by_piece.where(F.col(PIECE).isin(stuck_pieces)).join(stuck, "key")
+            later = runs.join(stuck.drop("state"), "key").where(f"{PIECE} > stuck_at")
+            ahead = _run_pieces(again.where(f"{PIECE} = stuck_at"), order, fold)
+            ahead = ahead.unionByName(later.drop("stuck_at"))
+        finished = stitched.where(f"{PIECE} IS NULL")
+        stitched = workspace.store(_stitch(ahead, fold).unionByName(finished))
+    return stitched
 
 
 def _run_pieces(rows: DataFrame, order: Sequence[str], fold: Fold) -> DataFrame:
@@ -126,6 +134,8 @@ def _run_pieces(rows: DataFrame, order: Sequence[str], fold: Fold) -> DataFrame:
 
     def run(head: dict, values: Iterator) -> dict:
         state = fold.initial if head["state"] is None else _as_state(head["state"])
+        if fold.combine and head[PIECE]:
+            return head | {"state": reduce(fold.step, values, fold.initial)}
         opening = list(itertools.islice(values, fold.opening_rows if head[PIECE] else 0))
         opened = reduce(fold.step, opening, state)
         return head | {
@@ -135,7 +145,8 @@ def _run_pieces(rows: DataFrame, order: Sequence[str], fold: Fold) -> DataFrame:
         }
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _to_batches(itertools.starmap(run, _pieces_in(batches)), arrow_schema)
+        pieces = _pieces_in(map(_in_utc, batches))
+        return _to_batches(itertools.starmap(run, pieces), arrow_schema)
 
     ordered = rows.repartition("key", PIECE).sortWithinPartitions("key", PIECE, *order)
     return ordered.select("key", PIECE, "state", "value").mapInArrow(task, schema)
@@ -153,6 +164,9 @@ def _stitch(runs: DataFrame, fold: Fold) -> DataFrame:
     def stitch(key: Any, key_runs: Iterator[dict]) -> dict:
         state = _as_state(next(key_runs)["state"])
         for run in key_runs:
+            if fold.combine:
+                state = fold.combine(state, _as_state(run["state"]))
+                continue
             reached = reduce(fold.step, run["opening"], state)
             if run["opened"] is not None:
                 reached = fold.splice(reached, _as_state(run["opened"]), _as_state(run["state"]))
@@ -162,6 +176,7 @@ def _stitch(runs: DataFrame, fold: Fold) -> DataFrame:
         return {"key": key, PIECE: None, "state": state}
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = map(_in_utc, batches)
         each = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch)))
         by_key = itertools.groupby(each, lambda run: run["key"])
         return _to_batches(itertools.starmap(stitch, by_key), arrow_schema)
@@ -169,6 +184,11 @@ def _stitch(runs: DataFrame, fold: Fold) -> DataFrame:
     return runs.repartition("key").sortWithinPartitions("key", PIECE).mapInArrow(task, schema)
 
 
+def _in_utc(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Python compares two times of one zone by their wall clocks, which is right only in UTC."""
+    return batch.cast(to_arrow_schema(from_arrow_schema(batch.schema)))
+
+
 def _pieces_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator]]:
     """Each piece's first row and its values, which are read lazily across Arrow batches."""
     stretches = itertools.chain.from_iterable(map(_stretches, batches))

@@ -4,7 +4,7 @@ from functools import reduce
 
 import pytest
 
-from reeltally.models.scores import damped_score, smoothed_with_streaks
+from reeltally.models.scores import count_and_sum, damped_score, smoothed_with_streaks
 from reeltally.operators import fold as fold_module
 from reeltally.operators.fold import Fold, fold_by_key
 from reeltally.operators.pieces import MIN_ROWS_SETTING
@@ -35,16 +35,29 @@ def _states(result) -> dict:
     return {row[0]: tuple(row[1:]) for row in result.collect()}
 
 
-@pytest.mark.parametrize("fold", [damped_score(), smoothed_with_streaks()])
-def test_a_hot_key_is_stitched_in_one_pass_and_to_the_last_bit(spark, setting, monkeypatch, fold):
-    passes, run_pieces = [], fold_module._run_pieces
-    monkeypatch.setattr(fold_module, "_run_pieces", lambda *a: passes.append(1) or run_pieces(*a))
+@pytest.fixture
+def passes(setting, monkeypatch):
+    """An entry for each pass over rows that are cut into pieces of a few thousand."""
+    made, run_pieces = [], fold_module._run_pieces
+    monkeypatch.setattr(fold_module, "_run_pieces", lambda *a: made.append(1) or run_pieces(*a))
     setting(MIN_ROWS_SETTING, 1_000)
+    return made
+
+
+@pytest.mark.parametrize("fold", [damped_score(), smoothed_with_streaks()])
+def test_a_hot_key_is_stitched_in_one_pass_and_to_the_last_bit(spark, passes, fold):
     rows = _ratings(120_000, hot_share=0.8)
     assert _states(_folded(spark, rows, fold)) == _in_sequence(rows, fold)
     assert len(passes) == 1
 
 
+@pytest.mark.parametrize(("fold", "needed"), [(count_and_sum(), 1), (damped_score(), 2)])
+def test_a_long_constant_run_is_not_folded_piece_by_piece(spark, passes, fold, needed):
+    rows = [(seq, 0, 10.0 if seq else 3.0) for seq in range(160_000)]
+    assert _states(_folded(spark, rows, fold)) == _in_sequence(rows, fold)
+    assert len(passes) == needed
+
+
 def test_a_fold_that_never_forgets_is_exact_too(spark, tiny_pieces):
     def step(state, rating):
         return ((state[0] * 31 + int(rating * 1000)) % 1_000_003,)
