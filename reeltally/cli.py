@@ -4,24 +4,23 @@ import argparse
 import importlib
 import inspect
 import logging
-import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.times import WIRE_TIME_PATTERN
-from reeltally.jobs import ingest, maintain, publish
+from reeltally.jobs import ingest, maintain, publish, repair
 from reeltally.operators.lookups import look_up
-from reeltally.operators.records import DEFAULT_PARTITIONS
+from reeltally.operators.records import decode_ratings
 from reeltally.operators.windows import Tumbling
 from reeltally.session import build_session
 from reeltally.sources import schemas
+from reeltally.sources.outputs import KeyedTable
 from reeltally.sources.topics import read_topic, stream_topic
 from reeltally.streaming import topic_jobs
 from reeltally.streaming.backfill import BackfilledTotalsJob
 
 _PLANS = ("streams", "totals", "stores", "records", "times", "audits", "reports", "estimates")
-_PRINTED_ROWS = 1_000
 
 _OPTIONS = {
     "--topic": dict(required=True, help="a folder of record files, or kafka://host:port/topic"),
@@ -34,15 +33,25 @@ _OPTIONS = {
     "--every": dict(help="keep running at this interval, such as '10 seconds', instead of once"),
     "--window-seconds": dict(type=int, default=20, help="the size of a window"),
     "--grace-seconds": dict(type=int, help="the wait for late updates; 24 hours less the size"),
-    "--time-pattern": dict(default=WIRE_TIME_PATTERN, help="a Spark pattern, or '' for millis"),
-    "--partitions": dict(type=int, default=DEFAULT_PARTITIONS, help="the topic's partition count"),
-    "--batch": dict(type=int, required=True, help="the batch's number; a repeated one is skipped"),
+    "--time-pattern": dict(
+        type=lambda pattern: pattern or None,
+        default=WIRE_TIME_PATTERN,
+        help="the Spark pattern in which times are written and read, or '' for epoch milliseconds",
+    ),
+    "--time-rule": dict(help="SQL for a record's event time, which may use partition_time"),
+    "--log": dict(action="store_true", help="also write a line for each update and closed window"),
+    "--batch-bytes": dict(type=int, help="how much of a backlog one micro-batch takes"),
+    "--partitions": dict(type=int, help="the partition count of a new topic folder; by default 1"),
+    "--batch": dict(type=int, required=True, help="a number for these rows, the same on a retry"),
+    "--withdraw": dict(required=True, help="a Parquet table with the seq of each bad rating"),
     "--movie-id": dict(type=int, required=True, help="the movie to look up"),
     "--save": dict(help="write the whole result to this new Parquet folder"),
     "--data": dict(required=True, help="the folder of the input tables"),
     "--name": dict(required=True, help="the query, as the 'list' command names it"),
 }
-_JOB = ("--topic", "--catalogue", "--output", "--state", "--view", "--strict", "--every")
+_PLACES = ("--topic", "--catalogue", "--output", "--state")
+_JOB = (*_PLACES, "--view", "--strict", "--every", "--batch-bytes", "--time-pattern", "--time-rule")
+_SEND = ("--ratings", "--batch", "--time-pattern")
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -63,13 +72,13 @@ def _totals(spark, args):
 
 def _updates(spark, args):
     """Keep the view, and append the new totals after every single rating."""
-    _run(_job(topic_jobs.UpdatesJob, spark, args), args)
+    _run(_job(topic_jobs.UpdatesJob, spark, args, logged=args.log), args)
 
 
 def _windows(spark, args):
     """Keep the view, and append each window's update count when it closes."""
     windows = Tumbling(args.window_seconds, args.grace_seconds)
-    _run(_job(topic_jobs.WindowsJob, spark, args, windows=windows), args)
+    _run(_job(topic_jobs.WindowsJob, spark, args, windows=windows, logged=args.log), args)
 
 
 def _backfill(spark, args):
@@ -81,25 +90,27 @@ def _backfill(spark, args):
 
 def _publish(spark, args):
     """Publish a table of ratings as keyed JSON records."""
-    pattern = args.time_pattern or None
-    publish.send_ratings(_ratings(spark, args), args.topic, pattern, args.partitions, args.batch)
+    options = (args.batch, args.time_pattern, args.partitions)
+    publish.send_ratings(_ratings(spark, args), args.topic, *options)
 
 
 def _publish_sorted(spark, args):
-    """Publish a table of ratings to a new topic, in movie order."""
-    pattern = args.time_pattern or None
-    publish.send_sorted_ratings(_ratings(spark, args), args.topic, pattern, args.partitions)
+    """Publish a table of ratings in movie order."""
+    options = (args.batch, args.time_pattern, args.partitions)
+    publish.send_sorted_ratings(_ratings(spark, args), args.topic, *options)
 
 
 def _publish_and_total(spark, args):
     """Publish ratings, total the written records and scan the view."""
     tables = (_ratings(spark, args), _catalogue(spark, args))
-    return topic_jobs.total_through_topic(*tables, args.topic, args.output, args.state)
+    options = (args.batch, args.time_pattern, args.batch_bytes)
+    return topic_jobs.total_through_topic(*tables, args.topic, args.output, args.state, *options)
 
 
 def _decode(spark, args):
     """Store the topic's new records as typed rows, and quarantine malformed ones."""
-    ingest.ingest_ratings(read_topic(spark, args.topic), args.output, args.strict)
+    records = read_topic(spark, args.topic)
+    ingest.ingest_ratings(records, args.output, args.strict, args.time_pattern)
 
 
 def _merge(spark, args):
@@ -109,12 +120,34 @@ def _merge(spark, args):
     maintain.merge_ratings(view, args.batch, *tables, args.strict)
 
 
+def _retract(spark, args):
+    """Take bad ratings back out of a view of typed ratings."""
+    named = spark.read.schema("seq BIGINT").parquet(args.withdraw)
+    repair.withdraw_ratings(_view(spark, args), _ratings(spark, args), named)
+
+
+def _reconcile(spark, args):
+    """Check a stopped job's view against its topic, repair it, and give the rows that differed."""
+    catalogue = _catalogue(spark, args)
+    job = topic_jobs.TotalsJob(catalogue, args.output, args.state, args.view, timed=True)
+    offsets = job.saved_offsets()
+    if offsets.isEmpty():
+        raise SystemExit(f"there are no saved offsets in {args.state}")
+    decoded = decode_ratings(read_topic(spark, args.topic), args.time_pattern)
+    report_path = f"{args.output}/reconciliation"
+    report = repair.reconcile_view(job.view, offsets, decoded, report_path, catalogue)
+    return report.where("status != 'ok'")
+
+
+def _superseded(spark, args):
+    """Print the folders of a view's old versions, which are safe to delete."""
+    for path in _view(spark, args).superseded():
+        print(path)
+
+
 def _scan(spark, args):
     """Give every movie in a view with its current totals."""
-    view = maintain.totals_view(spark, args.output, args.view)
-    if view.last_batch() is None:
-        raise SystemExit(f"there is no view {args.view} in {args.output}")
-    return view.read()
+    return _view(spark, args).read()
 
 
 def _lookup(spark, args):
@@ -132,14 +165,17 @@ def _query(spark, args):
 
 _COMMANDS = {
     "totals": (_totals, _JOB),
-    "updates": (_updates, _JOB),
-    "windows": (_windows, (*_JOB, "--window-seconds", "--grace-seconds")),
+    "updates": (_updates, (*_JOB, "--log")),
+    "windows": (_windows, (*_JOB, "--log", "--window-seconds", "--grace-seconds")),
     "backfill": (_backfill, _JOB),
-    "publish": (_publish, ("--ratings", "--topic", "--batch", "--time-pattern", "--partitions")),
-    "publish-sorted": (_publish_sorted, ("--ratings", "--topic", "--time-pattern", "--partitions")),
-    "publish-and-total": (_publish_and_total, ("--ratings", *_JOB[:4], "--save")),
-    "decode": (_decode, ("--topic", "--output", "--strict")),
+    "publish": (_publish, (*_SEND, "--topic", "--partitions")),
+    "publish-sorted": (_publish_sorted, (*_SEND, "--topic", "--partitions")),
+    "publish-and-total": (_publish_and_total, (*_SEND, *_PLACES, "--batch-bytes", "--save")),
+    "decode": (_decode, ("--topic", "--output", "--strict", "--time-pattern")),
     "merge": (_merge, ("--ratings", "--catalogue", "--output", "--batch", "--view", "--strict")),
+    "retract": (_retract, ("--ratings", "--withdraw", "--output", "--view")),
+    "reconcile": (_reconcile, (*_PLACES, "--view", "--time-pattern", "--save")),
+    "superseded": (_superseded, ("--output", "--view")),
     "scan": (_scan, ("--output", "--view", "--save")),
     "lookup": (_lookup, ("--output", "--movie-id", "--view", "--save")),
     "query": (_query, ("--name", "--data", "--save")),
@@ -147,7 +183,7 @@ _COMMANDS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A result is saved whole, or its first rows are printed as JSON lines."""
+    """Run one command. A result is saved, or all its rows are printed as JSON lines."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in ready_made_queries().items():
@@ -163,11 +199,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.save)
         return
     lines = result.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
-    first = lines.take(_PRINTED_ROWS + 1)
-    for (line,) in first[:_PRINTED_ROWS]:
+    for (line,) in lines.toLocalIterator():
         print(line)
-    if len(first) > _PRINTED_ROWS:
-        print(f"only the first {_PRINTED_ROWS} rows are shown; --save writes all", file=sys.stderr)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -189,10 +222,18 @@ def _catalogue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(schemas.CATALOGUE).parquet(args.catalogue)
 
 
+def _view(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:
+    view = maintain.totals_view(spark, args.output, args.view)
+    if view.last_batch() is None:
+        raise SystemExit(f"there is no view {args.view} in {args.output}")
+    return view
+
+
 def _job(kind: type, spark: SparkSession, args: argparse.Namespace, **options):
     locations = (_catalogue(spark, args), args.output, args.state)
+    options |= {"time_pattern": args.time_pattern, "time_rule": args.time_rule}
     return kind(*locations, strict=args.strict, view_name=args.view, **options)
 
 
 def _run(job: topic_jobs.TotalsJob, args: argparse.Namespace) -> None:
-    job.start(stream_topic(job.spark, args.topic), args.every).awaitTermination()
+    job.start(stream_topic(job.spark, args.topic, args.batch_bytes), args.every).awaitTermination()

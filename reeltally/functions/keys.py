@@ -1,5 +1,8 @@
 """Record keys: a 64-bit id as eight big-endian, two's-complement bytes."""
 
+# The constants of 32-bit MurmurHash2, with the seed that Kafka's producer uses.
+_MURMUR_SEED, _MURMUR_FACTOR = 0x9747B28C, 0x5BD1E995
+
 
 def key_bytes(number: str) -> str:
     """The key for an id, and null for a null id."""
@@ -9,3 +12,21 @@ def key_bytes(number: str) -> str:
 def key_id(key: str) -> str:
     """The id in a key, and null unless the key has exactly eight bytes."""
     return f"IF(length({key}) = 8, CAST(conv(hex({key}), 16, -10) AS BIGINT), NULL)"
+
+
+def key_hash(number: str) -> str:
+    """The MurmurHash2 of an id's key bytes without its sign bit, and null for a null id."""
+
+    def times(value: str) -> str:
+        return f"(({value}) * {_MURMUR_FACTOR}L & {0xFFFFFFFF}L)"
+
+    def folded(value: str, bits: int) -> str:
+        return f"({value} ^ shiftright({value}, {bits}))"
+
+    state = f"{_MURMUR_SEED ^ 8}L"
+    for top in (56, 24):
+        word = " + ".join(
+            f"(shiftright(BIGINT({number}), {top - 8 * i}) & 255) * {256**i}" for i in range(4)
+        )
+        state = f"({times(state)} ^ {times(folded(times(word), 24))})"
+    return f"({folded(times(folded(state, 13)), 15)} & {0x7FFFFFFF})"

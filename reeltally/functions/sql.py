@@ -1,6 +1,6 @@
 """Building blocks for SQL expressions, and aggregation by them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,12 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def number_for(key: str, numbers: Mapping[int | str, int | None]) -> str:
+    """The whole number that a short table of constants gives for a numeric key, or else null."""
+    pairs = (f"{name}L, {number}L" for name, number in numbers.items() if number is not None)
+    return f"try_element_at(CAST(map({', '.join(pairs)}) AS MAP<BIGINT, BIGINT>), {key})"
+
+
 def let(result: str, **bindings: str) -> str:
     """Evaluate each binding once, in order. Later ones and the ``result`` use it by its name."""
     for name, value in reversed(bindings.items()):

@@ -1,5 +1,7 @@
 """UTC calendar arithmetic and the time format of rating records."""
 
+from reeltally.functions.sql import text_literal
+
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -43,6 +45,11 @@ def plus_seconds(time: str, seconds: int | str) -> str:
     return f"timestamp_micros(unix_micros({time}) + ({seconds}) * {MICROS_PER_SECOND}L)"
 
 
+def time_literal(micros: int | None) -> str:
+    """The constant for a time in epoch microseconds, or for an unknown one."""
+    return "CAST(NULL AS TIMESTAMP)" if micros is None else f"timestamp_micros({micros}L)"
+
+
 def millis_between(start: str, end: str) -> str:
     """End minus start, rounded down to milliseconds."""
     return floor_div(f"unix_micros({end}) - unix_micros({start})", 1000)
@@ -55,13 +62,20 @@ def from_1970(time: str) -> str:
 
 def parse_wire_time(text: str) -> str:
     """Read date text or whole epoch milliseconds, and give null for anything else."""
+    is_date = rf"{text} RLIKE r'\A{WIRE_TIME_REGEX}\z'"
+    return f"IF({is_date}, {parse_date_text(text)}, {_parse_millis(text)})"
+
+
+def parse_time(text: str, pattern: str) -> str:
+    """Read UTC text in a Spark datetime pattern, or whole epoch milliseconds, or else give null."""
+    in_utc = f"try_to_timestamp(concat({text}, ' Z'), {text_literal(pattern + ' X')})"
+    return f"coalesce({in_utc}, {_parse_millis(text)})"
+
+
+def _parse_millis(text: str) -> str:
     millis = f"try_cast({text} AS BIGINT)"
-    return rf"""CASE
-        WHEN {text} RLIKE r'\A{WIRE_TIME_REGEX}\z' THEN {parse_date_text(text)}
-        WHEN {text} RLIKE r'{_WHOLE_NUMBER}'
-            AND {millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}
-            THEN timestamp_millis({millis})
-        END"""
+    in_range = f"{millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}"
+    return f"IF({text} RLIKE r'{_WHOLE_NUMBER}' AND {in_range}, timestamp_millis({millis}), NULL)"
 
 
 def parse_date_text(text: str) -> str:

@@ -1,15 +1,21 @@
-"""Turn a topic into a stored table, and set aside the records that cannot be decoded."""
+"""Turn a topic into a stored table, and set aside the records that cannot be decoded.
+
+Each position is stored once, however often and in whatever order records are offered. A repaired
+record is taken at the position of its reject, which stays in the rejects table as history.
+"""
 
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reeltally.functions.keys import key_id
 from reeltally.functions.sql import aggregate
+from reeltally.functions.times import WIRE_TIME_PATTERN
 from reeltally.operators.codec import decode_values
-from reeltally.operators.joins import with_partition_facts
+from reeltally.operators.joins import sized_join, with_partition_facts
 from reeltally.operators.records import (
     REJECTS,
     decode_ratings,
@@ -28,7 +34,12 @@ class Ingested(NamedTuple):
     rejects: AppendTable
 
 
-def ingest_ratings(records: DataFrame, output_dir: str, strict: bool = False) -> Ingested:
+def ingest_ratings(
+    records: DataFrame,
+    output_dir: str,
+    strict: bool = False,
+    time_pattern: str | None = WIRE_TIME_PATTERN,
+) -> Ingested:
     """Store well-formed records as typed rows in ``ratings``, and malformed ones in ``rejects``.
 
     If ``strict``, a malformed record fails the job and nothing is stored.
@@ -36,7 +47,7 @@ def ingest_ratings(records: DataFrame, output_dir: str, strict: bool = False) ->
     typed = ("key_id", "movie_id", "rating", "movie", "rated_at")
 
     def decode(fresh: DataFrame) -> DataFrame:
-        return without_good_bytes(decode_ratings(fresh), "well_formed", *typed)
+        return without_good_bytes(decode_ratings(fresh, time_pattern), "well_formed", *typed)
 
     return _ingest(records, decode, (*ARRIVAL_ORDER, *typed), output_dir, "ratings", strict)
 
@@ -47,7 +58,7 @@ def screen_records(records: DataFrame, output_dir: str) -> Ingested:
     def decode(fresh: DataFrame) -> DataFrame:
         return decode_ratings(fresh).select(*RECORD_COLUMNS, "problem", "well_formed")
 
-    return _ingest(records, decode, RECORD_COLUMNS, output_dir, "records", strict=False)
+    return _ingest(records, decode, RECORD_COLUMNS, output_dir, "records", is_topic=True)
 
 
 def ingest_typed(
@@ -69,24 +80,34 @@ def _ingest(
     columns: tuple[str, ...],
     output_dir: str,
     name: str,
-    strict: bool,
+    strict: bool = False,
+    is_topic: bool = False,
 ) -> Ingested:
-    """Decode, in a single pass, the records that no earlier run into this folder has stored.
-
-    Rejects are published first, so they are complete up to the table's highest offsets even after
-    a run that stopped between the two.
-    """
+    """Decode, in a single pass, the records that no earlier run into this folder has stored."""
     spark = records.sparkSession
-    decoded = decode(records)
-    table = AppendTable(spark, f"{output_dir}/{name}", decoded.select(*columns).schema)
+    schema = decode(records).select(*columns).schema
+    table = AppendTable(spark, f"{output_dir}/{name}", schema, is_topic)
     rejects = AppendTable(spark, f"{output_dir}/rejects", REJECTS)
     with Workspace(spark) as workspace:
-        if table.next_batch() or rejects.next_batch():
-            reached = aggregate(table.read(), ["partition_id"], "max(record_offset) AS reached")
-            marked = with_partition_facts(records, workspace.store(reached))
-            fresh = marked.where("reached IS NULL OR record_offset > reached").drop("reached")
-            decoded = decode(fresh.join(rejects.read(), list(POSITION), "left_anti"))
-        kept = decoded.where("well_formed OR problem IS NOT NULL").drop("well_formed")
-        route = "IF(problem IS NULL, 1, 0)"
-        append_routed(fail_on_problem(kept) if strict else kept, route, [rejects, table])
+        if table.next_batch():
+            records = _not_in(table.read(), records, workspace)
+        kept = decode(records).where("well_formed OR problem IS NOT NULL").drop("well_formed")
+        kept = kept.withColumn("rejected", F.expr("problem IS NOT NULL"))
+        if rejects.next_batch():
+            known = rejects.read().selectExpr(*POSITION, "true AS rejected")
+            kept = kept.join(known, known.columns, "left_anti")
+        if is_topic:
+            kept = workspace.store(kept).orderBy(*ARRIVAL_ORDER)
+        append_routed(fail_on_problem(kept) if strict else kept, "rejected", [table, rejects])
     return Ingested(table, rejects)
+
+
+def _not_in(stored: DataFrame, records: DataFrame, workspace: Workspace) -> DataFrame:
+    """The records at positions that a table lacks. Only those below its end are looked up."""
+    reached = aggregate(stored, ["partition_id"], "max(record_offset) AS reached")
+    marked = with_partition_facts(records, workspace.store(reached))
+    beyond = marked.where("reached IS NULL OR record_offset > reached").drop("reached")
+    below = marked.where("record_offset <= reached").drop("reached")
+    gaps = workspace.store(below.select(*POSITION).join(stored, list(POSITION), "left_anti"))
+    late = sized_join(below, gaps, POSITION, ["appended_at"], "left_semi")
+    return beyond.unionByName(late.distinct())

@@ -1,4 +1,8 @@
-"""Keep stored totals current: merge new ratings, apply change records and restore a lost store."""
+"""Keep stored totals current: merge new ratings, apply change records and restore a lost store.
+
+The caller numbers each portion, and the table keeps a receipt for it. A portion that comes again
+adds nothing, and other rows under a used number are refused.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,7 @@ from reeltally.operators.sketches import DAILY_SKETCHES, daily_sketches, merge_d
 from reeltally.operators.totals import merge_totals, movie_totals
 from reeltally.sources.folders import Workspace
 from reeltally.sources.outputs import SEED_BATCH, AppendTable, KeyedTable
+from reeltally.sources.receipts import Receipt
 from reeltally.sources.schemas import POSITION, TOTALS, TOTALS_COLUMNS
 
 DEFAULT_VIEW = "movie_totals"
@@ -25,21 +30,32 @@ def totals_view(
 def merge_ratings(
     view: KeyedTable, batch_id: int, ratings: DataFrame, catalogue: DataFrame, strict: bool = False
 ) -> None:
-    """Add a numbered batch of ratings to a view, writing only the movies that it changes."""
+    """Add a numbered portion of ratings to a view, writing only the movies that it changes."""
+    receipts = _unless_applied(view, batch_id, ratings)
+    if receipts is None:
+        return
     with Workspace(view.spark) as workspace:
         touched = Touched(ratings, workspace)
         added = movie_totals(ratings, touched(catalogue), strict)
-        earlier = view.read(before=batch_id, narrow=touched)
-        view.upsert(batch_id, merge_totals(earlier, added, changed_only=True))
+        merged = merge_totals(view.read(narrow=touched), added, changed_only=True)
+        view.revise(merged, receipts=receipts)
 
 
 def apply_change_records(
     view: KeyedTable, batch_id: int, records: DataFrame, rejects_dir: str
 ) -> None:
-    """Apply change records to a view as inserts, updates and deletes, and quarantine bad ones."""
+    """Apply change records to a view as inserts, updates and deletes, and quarantine bad ones.
+
+    Older versions would overwrite newer ones, so these portions must come in rising order.
+    """
+    receipts = _unless_applied(view, batch_id, records)
+    if receipts is None:
+        return
+    if any(int(applied) > batch_id for applied in view.receipts()):
+        raise ValueError(f"{view.folder.path} has had later changes than those of batch {batch_id}")
     with Workspace(view.spark) as workspace:
-        latest = _latest_changes(records, batch_id, rejects_dir, workspace)
-        view.replace(batch_id, changes.apply_changes(view.read(before=batch_id), latest))
+        latest = _latest_changes(records, rejects_dir, workspace)
+        view.revise(changes.apply_changes(view.read(), latest), whole=True, receipts=receipts)
 
 
 def restore_view(
@@ -49,24 +65,24 @@ def restore_view(
     if view.last_batch() is not None:
         return
     with Workspace(view.spark) as workspace:
-        latest = _latest_changes(records, SEED_BATCH, rejects_dir, workspace)
+        latest = _latest_changes(records, rejects_dir, workspace)
         restored = changes.apply_changes(snapshot, latest)
         view.replace(SEED_BATCH, changes.with_exact_average(restored))
 
 
 def compact_change_records(view: KeyedTable, records: DataFrame, rejects_dir: str) -> None:
     """Replace a view by the latest version of each movie that a change topic hasn't deleted."""
-    batch_id = view.next_batch()
     with Workspace(view.spark) as workspace:
-        latest = _latest_changes(records, batch_id, rejects_dir, workspace)
-        view.replace(batch_id, latest.where("NOT deleted"))
+        latest = _latest_changes(records, rejects_dir, workspace)
+        view.replace(view.next_batch(), latest.where("NOT deleted"))
 
 
-def add_daily_sketches(ratings: DataFrame, path: str, batch_id: int = 0) -> DataFrame:
-    """Add a numbered batch of ratings to the stored sketches, and return them: one per day."""
+def add_daily_sketches(ratings: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Add a numbered portion of ratings to the stored sketches, and return them: one per day."""
     table = KeyedTable(ratings.sparkSession, path, DAILY_SKETCHES, ["arrival_day"])
-    sketches = daily_sketches(ratings).unionByName(table.read(before=batch_id))
-    table.replace(batch_id, merge_daily_sketches(sketches))
+    if receipts := _unless_applied(table, batch_id, ratings):
+        sketches = daily_sketches(ratings).unionByName(table.read())
+        table.revise(merge_daily_sketches(sketches), whole=True, receipts=receipts)
     return table.read()
 
 
@@ -77,12 +93,19 @@ def save_report(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _latest_changes(
-    records: DataFrame, batch_id: int, rejects_dir: str, workspace: Workspace
-) -> DataFrame:
+def _unless_applied(table: KeyedTable, batch_id: int, portion: DataFrame) -> dict | None:
+    """The receipt to save with a new portion, or None for one that the table has had."""
+    receipt, saved = Receipt.of(portion), table.receipts().get(str(batch_id))
+    if saved is None:
+        return {str(batch_id): receipt}
+    receipt.confirm_retry(saved, table.folder.path, batch_id)
+    return None
+
+
+def _latest_changes(records: DataFrame, rejects_dir: str, workspace: Workspace) -> DataFrame:
     decoded = without_good_bytes(decode_totals(records), "deleted", *TOTALS_COLUMNS)
     decoded = workspace.cache(decoded)
     quarantine = AppendTable(workspace.spark, rejects_dir, REJECTS)
     new_rejects = rejects(decoded).distinct().join(quarantine.read(), list(POSITION), "left_anti")
-    quarantine.append(batch_id, new_rejects)
+    quarantine.append(quarantine.next_batch(), new_rejects)
     return changes.latest_versions(decoded)

@@ -1,91 +1,159 @@
 """Write tables to a topic as keyed JSON records.
 
-All records of a key go to one partition, where their offsets give their order. Rows are sorted by
-range before they are encoded, so a partition with a hot key is written by many tasks.
+Every send has a ``batch_id`` of the caller's choice. Repeating a send adds nothing, and other rows
+under a used number are refused. ``partitions`` is needed only to give a new topic more than one.
+
+All records of a key go to one partition, where their offsets give their order. Rows are cut into
+consecutive stretches before they are encoded, so a partition with a hot key is written by many
+tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltally.functions.keys import key_bytes
+from reeltally.functions.sql import number_for
 from reeltally.functions.times import WIRE_TIME_PATTERN
 from reeltally.operators import records as wire
 from reeltally.operators.codec import encode_value
+from reeltally.operators.pieces import MAX_PIECES, PIECE, Pieces, Sum, piece_count
 from reeltally.operators.salvage import salvage
 from reeltally.operators.selection import counted
 from reeltally.sources.folders import Workspace
+from reeltally.sources.outputs import STRETCH
+from reeltally.sources.receipts import Receipt
 from reeltally.sources.schemas import ARRIVAL_ORDER, POSITION, RECORD_COLUMNS, RECORDS
-from reeltally.sources.topics import write_topic
+from reeltally.sources.topics import end_offsets, open_topic, write_topic
 
 # A topic folder keeps, beside each record, where that record came from.
 PUBLISHED_RATINGS = f"{RECORDS}, seq BIGINT"
 REKEYED_RECORDS = f"{RECORDS}, source_partition_id BIGINT, source_offset BIGINT, source_key BINARY"
 SALVAGED_RECORDS = f"{RECORDS}, repair STRING"
 
+_SENT_COLUMNS = ("seq", "movie_id", "rating", "movie", "rated_at")
+
 
 def send_ratings(
     ratings: DataFrame,
     destination: str,
+    batch_id: int,
     time_pattern: str | None = WIRE_TIME_PATTERN,
-    partitions: int = wire.DEFAULT_PARTITIONS,
-    batch_id: int = 0,
+    partitions: int | None = None,
+    seq_as_offset: bool = False,
 ) -> None:
-    """Publish every row, with its ``seq`` as its offset. Later rows need a new ``batch_id``."""
-    placed = _placed(ratings, "seq", partitions).orderBy(*POSITION)
-    records = wire.encode_ratings(placed, time_pattern)
-    write_topic(records.select(*RECORD_COLUMNS, "seq"), destination, batch_id)
+    """Publish every row in ``seq`` order. Each partition's offsets run on from its end.
+
+    With ``seq_as_offset``, a row's offset is its ``seq``, raised only if the topic is past that.
+    """
+    ratings = ratings.select(*_SENT_COLUMNS)
+    receipt, placed = Receipt.of(ratings), _placed(ratings, destination, partitions)
+    if seq_as_offset:
+        ends = end_offsets(ratings.sparkSession, destination).values()
+        first = ratings.selectExpr("min(seq)").first()[0] if ends else None
+        numbered = _at_seq(placed, 0 if first is None else max(0, max(ends) - first))
+    else:
+        numbered = _numbered(placed, ["seq"], destination, receipt.rows)
+    _write(wire.encode_ratings(numbered, time_pattern), destination, batch_id, receipt)
 
 
 def send_sorted_ratings(
     ratings: DataFrame,
     destination: str,
+    batch_id: int,
     time_pattern: str | None = WIRE_TIME_PATTERN,
-    partitions: int = wire.DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> None:
-    """Publish every row in movie order. Offsets count up across partitions, so they keep it."""
-    placed = _placed(wire.with_send_position(ratings), "send_position", partitions)
-    records = wire.encode_ratings(placed, time_pattern)
-    write_topic(records.select(*RECORD_COLUMNS, "seq"), destination)
+    """Publish every row by ascending movie id, with null ids last and ties in ``seq`` order."""
+    ratings = ratings.selectExpr(*_SENT_COLUMNS, "movie_id IS NULL AS no_id")
+    receipt, placed = Receipt.of(ratings), _placed(ratings, destination, partitions)
+    numbered = _numbered(placed, ["no_id", "movie_id", "seq"], destination, receipt.rows)
+    _write(wire.encode_ratings(numbered, time_pattern), destination, batch_id, receipt)
 
 
 def send_totals(
-    totals: DataFrame,
-    destination: str,
-    offset: str = "movie_id",
-    partitions: int = wire.DEFAULT_PARTITIONS,
-    batch_id: int = 0,
+    totals: DataFrame, destination: str, batch_id: int, partitions: int | None = None
 ) -> None:
-    """Publish rows of totals. The column ``offset`` is unique, and orders a movie's versions."""
-    records = wire.encode_totals(_placed(totals, offset, partitions))
-    write_topic(records.select(*RECORD_COLUMNS), destination, batch_id)
+    """Publish one record for each movie's totals."""
+    with Workspace(totals.sparkSession) as workspace:
+        totals = workspace.store(totals)
+        # A retry may have added up the same ratings in another order, which changes the last bits.
+        rounded = totals.selectExpr("movie_id", "rating_count", "FLOAT(rating_sum) s", "movie_name")
+        receipt, placed = Receipt.of(rounded), _placed(totals, destination, partitions)
+        numbered = _numbered(placed, ["movie_id"], destination, receipt.rows)
+        _write(wire.encode_totals(numbered), destination, batch_id, receipt)
 
 
-def send_typed(typed: DataFrame, destination: str, time_pattern: str | None = None) -> None:
+def send_updates(updates: DataFrame, destination: str, batch_id: int) -> None:
+    """Publish a stream's next versions of totals, each with its rating's ``seq`` as its offset."""
+    receipt = Receipt.of(updates.select("seq", "movie_id", "rating"))
+    numbered = _at_seq(_placed(updates, destination, None), 0)
+    _write(wire.encode_totals(numbered), destination, batch_id, receipt)
+
+
+def send_typed(
+    typed: DataFrame, destination: str, batch_id: int, time_pattern: str | None = None
+) -> None:
     """Publish ingested rows of any schema at their old positions, with times as milliseconds."""
     value = encode_value("payload", typed.schema["payload"].dataType, time_pattern)
     records = typed.selectExpr(
         *ARRIVAL_ORDER, f"{key_bytes('key_id')} AS record_key", f"{value} AS record_value"
     )
-    write_topic(records, destination)
+    _mirror(records, destination, batch_id)
 
 
 def send_rekeyed(
-    records: DataFrame, destination: str, partitions: int = wire.DEFAULT_PARTITIONS
+    records: DataFrame, destination: str, batch_id: int, partitions: int | None = None
 ) -> None:
     """Copy the records that have a movie id and a rating, keyed and partitioned by that id."""
-    kept = counted(wire.decode_ratings(records)).select(*RECORD_COLUMNS, "movie_id")
-    with Workspace(records.sparkSession) as workspace:
-        write_topic(wire.rekey(workspace.store(kept), partitions), destination)
+    spark = records.sparkSession
+    with Workspace(spark) as workspace:
+        kept = counted(wire.decode_ratings(records)).select(*RECORD_COLUMNS, "movie_id")
+        kept = workspace.store(kept)
+        moved = wire.rekey(kept, open_topic(spark, destination, partitions))
+        moved = _from_end(moved, destination).orderBy(*ARRIVAL_ORDER)
+        write_topic(moved, destination, batch_id, Receipt.of(kept))
+
 
+def send_salvaged(rejects: DataFrame, destination: str, batch_id: int) -> None:
+    """Publish the rejects that can be repaired, at their old positions, for an ingest to replay."""
+    _mirror(salvage(rejects), destination, batch_id)
 
-def send_salvaged(rejects: DataFrame, destination: str) -> None:
-    """Publish the rejects that can be repaired, at their old positions, for a job to replay."""
-    write_topic(salvage(rejects), destination)
 
+def _placed(rows: DataFrame, destination: str, partitions: int | None) -> DataFrame:
+    count = open_topic(rows.sparkSession, destination, partitions)
+    partition = wire.partition_for("movie_id", count) if count > 1 else "0L"
+    return rows.selectExpr("*", f"{partition} AS partition_id", "now() AS appended_at")
 
-def _placed(rows: DataFrame, offset: str, partitions: int) -> DataFrame:
-    return rows.selectExpr(
-        "*",
-        f"{wire.partition_for('movie_id', partitions)} AS partition_id",
-        f"{offset} AS record_offset",
-        "current_timestamp() AS appended_at",
+
+def _at_seq(placed: DataFrame, shift: int) -> DataFrame:
+    return placed.withColumn("record_offset", F.col("seq") + shift).orderBy(*POSITION)
+
+
+def _numbered(placed: DataFrame, order: Sequence[str], destination: str, size: int) -> DataFrame:
+    """Give the rows of each partition its next offsets, and the stretch that they lie in."""
+    count = piece_count(placed.sparkSession, size)
+    pieces = Pieces.plan(placed, ["partition_id"], order, count, size)
+    numbered = pieces.running(pieces.label(placed), place=Sum("1L")).selectExpr(
+        *placed.columns,
+        "place - 1 AS record_offset",
+        f"partition_id * {MAX_PIECES} + {PIECE} AS {STRETCH}",
     )
+    return _from_end(numbered, destination).sortWithinPartitions(STRETCH, "record_offset")
+
+
+def _from_end(records: DataFrame, destination: str) -> DataFrame:
+    end = number_for("partition_id", end_offsets(records.sparkSession, destination))
+    return records.withColumn("record_offset", F.expr(f"record_offset + coalesce({end}, 0)"))
+
+
+def _write(encoded: DataFrame, destination: str, batch_id: int, receipt: Receipt) -> None:
+    beside = (name for name in ("seq", STRETCH) if name in encoded.columns)
+    write_topic(encoded.select(*RECORD_COLUMNS, *beside), destination, batch_id, receipt)
+
+
+def _mirror(records: DataFrame, destination: str, batch_id: int) -> None:
+    with Workspace(records.sparkSession) as workspace:
+        records = workspace.store(records)
+        write_topic(records.orderBy(*ARRIVAL_ORDER), destination, batch_id, Receipt.of(records))

@@ -1,6 +1,6 @@
 """Event time: a row's own time or, without one, the highest time its source has shown so far."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,9 @@ from reeltally.functions.times import (
     utc_day,
 )
 from reeltally.operators.joins import with_partition_facts
-from reeltally.operators.pieces import Max, Pieces, running
+from reeltally.operators.pieces import PIECE, Max, Pieces, running
 from reeltally.operators.selection import counted
-from reeltally.sources.folders import store
-
-CLOCKS = (
-    "partition_id BIGINT, first_timed_offset BIGINT, first_valid_offset BIGINT,"
-    " source_time TIMESTAMP"
-)
+from reeltally.sources.folders import Keeper, store
 
 
 def with_event_time(
@@ -30,13 +25,14 @@ def with_event_time(
     source: Sequence[str],
     order: Sequence[str],
     time: str = "rated_at",
-    clocks: DataFrame | None = None,
-    keep: Callable[[DataFrame], DataFrame] = store,
+    reached: str = "NULL",
+    keep: Keeper = store,
+    size: int | None = None,
 ) -> DataFrame:
     """Add ``event_time``, and drop the rows that are left without one or lie before 1970.
 
-    ``time`` is a SQL expression for a row's own time. ``clocks`` holds the ``source_time`` that
-    each source had reached before these rows. Only the few rows that borrow a time come out of the
+    ``time`` is a SQL expression for a row's own time, and ``reached`` one for the time that its
+    source had reached before these rows. Only the few rows that borrow a time come out of the
     ordered scan. They go to ``keep``, which makes the result as cheap to reread as ``rows``.
     """
     stamped = rows.withColumn("event_time", F.expr(time))
@@ -44,38 +40,43 @@ def with_event_time(
     narrow = stamped.selectExpr(
         *source, *order, "event_time", "IF(event_time IS NULL, struct(*), NULL) AS untimed"
     )
-    pieces = Pieces.plan(narrow, source, order)
+    pieces = Pieces.plan(narrow, source, order, size=size)
     scanned = pieces.running(pieces.label(narrow), highest=Max("event_time"))
     borrowers = scanned.where("untimed IS NOT NULL")
-    highest = F.col("highest")
-    if clocks is not None:
-        borrowers = pieces.join(borrowers, clocks.select(*source, "source_time"))
-        highest = F.greatest("source_time", "highest")
+    highest = F.expr(f"greatest(highest, {reached})")
     filled = borrowers.select(F.col("untimed").withField("event_time", highest).alias("filled"))
     borrowed = keep(filled.select("filled.*"))
     return stamped.unionByName(borrowed).where(from_1970("event_time"))
 
 
+def with_partition_time(
+    records: DataFrame, time: str, reached: str = "NULL", size: int | None = None
+) -> DataFrame:
+    """Add ``partition_time``: the highest ``time`` at lower offsets, or that ``reached``."""
+    pieces = Pieces.plan(records, ["partition_id"], ["record_offset"], size=size)
+    scanned = pieces.running(pieces.label(records), partition_time=Max(time, exclusive=True))
+    continued = F.expr(f"greatest(partition_time, {reached})")
+    return scanned.withColumn("partition_time", continued).drop(PIECE)
+
+
 def accepted_ratings(ratings: DataFrame) -> DataFrame:
     """The counted typed ratings that have an event time. Skipped rows still lend theirs."""
     rows = ratings.select("seq", "movie_id", "rating", "rated_at")
     return counted(with_event_time(rows, [], ["seq"])).drop("rated_at")
 
 
-def partition_clocks(decoded: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Per partition, where its first time and first valid time stand, and its highest time."""
+def partition_clocks(decoded: DataFrame) -> DataFrame:
+    """Per partition, where its first time and its first valid time stand."""
     timed = decoded.where("rated_at IS NOT NULL").selectExpr(
         "partition_id",
         "record_offset AS first_timed_offset",
         f"IF({from_1970('rated_at')}, record_offset, NULL) AS first_valid_offset",
-        "rated_at AS source_time",
     )
     return aggregate(
-        timed if earlier is None else timed.unionByName(earlier),
+        timed,
         ["partition_id"],
         "min(first_timed_offset) AS first_timed_offset",
         "min(first_valid_offset) AS first_valid_offset",
-        "max(source_time) AS source_time",
     )
 
 
@@ -97,10 +98,12 @@ def with_outcome(decoded: DataFrame, clocks: DataFrame) -> DataFrame:
     return with_partition_facts(decoded, clocks).selectExpr(*decoded.columns, outcome)
 
 
-def plausible_sender_time(max_delay_seconds: int = SECONDS_PER_DAY) -> str:
+def plausible_sender_time(
+    max_delay_seconds: int = SECONDS_PER_DAY, arrival: str = "received_at"
+) -> str:
     """A time rule: the sender's clock unless it is ahead of the arrival or too far behind it."""
-    earliest = plus_seconds("received_at", -max_delay_seconds)
-    return f"IF(rated_at >= {earliest} AND rated_at <= received_at, rated_at, NULL)"
+    earliest = plus_seconds(arrival, -max_delay_seconds)
+    return f"IF(rated_at >= {earliest} AND rated_at <= {arrival}, rated_at, NULL)"
 
 
 def with_processing_time(rows: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ class Pieces:
         positions = rows.selectExpr(*map(identifier, (*keys, *order)))
         spark = rows.sparkSession
         size = positions.count() if size is None else size
-        count = min(count or _piece_count(spark, size, bool(keys)), size, MAX_PIECES)
+        count = min(count or piece_count(spark, size, bool(keys)), size, MAX_PIECES)
         cuts = _sample_cuts(positions, size, count) if count > 1 else []
         if keys:
             # A key that is cut only once just happens to lie on a boundary. It isn't hot.
@@ -190,7 +190,7 @@ class Pieces:
             for name, measure in measures.items()
         }
         carries = self._carries(labelled if origin is None else self.label(origin), measures)
-        joined = self._gather(labelled).withColumns(local).join(F.broadcast(carries), group, "left")
+        joined = self.gather(labelled).withColumns(local).join(F.broadcast(carries), group, "left")
         return joined.withColumns(combined).drop(*(f"_before_{name}" for name in measures))
 
     def join(self, labelled: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
@@ -211,7 +211,7 @@ class Pieces:
         """The rows whose key has a single piece."""
         return rows.join(F.broadcast(self._cut_rows()), list(self.keys), "left_anti")
 
-    def _gather(self, labelled: DataFrame) -> DataFrame:
+    def gather(self, labelled: DataFrame) -> DataFrame:
         """Shuffle labelled rows so that each piece lies within one task, ready for a window."""
         group = [*self.keys, PIECE]
         configured = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -265,7 +265,8 @@ def running(
     return pieces.running(pieces.label(rows), **measures).drop(PIECE)
 
 
-def _piece_count(spark: SparkSession, size: int, keyed: bool) -> int:
+def piece_count(spark: SparkSession, size: int, keyed: bool = False) -> int:
+    """The number of pieces that suits so many rows. Few rows need none if keys spread them."""
     worthwhile = math.ceil(size / int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS))))
     if keyed and worthwhile <= _KEYED_BREAK_EVEN:
         return 1

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from reeltally.functions.keys import key_bytes, key_id
+from reeltally.functions.keys import key_bytes, key_hash, key_id
 from reeltally.functions.sql import identifier
-from reeltally.functions.times import WIRE_TIME_PATTERN
+from reeltally.functions.times import WIRE_TIME_PATTERN, parse_time
 from reeltally.operators.codec import decode_values, encode_value
 from reeltally.operators.pieces import Sum, running
 from reeltally.sources import schemas
 
 REJECTS = f"{schemas.RECORDS}, problem STRING"
-DEFAULT_PARTITIONS = 8
 
 # JSON members, in the order in which they are written, and the columns that hold them.
 _RATING_MEMBERS = {"movieId": "movie_id", "rating": "rating", "movie": "movie", "time": "rated_at"}
@@ -23,9 +22,16 @@ _TOTALS_MEMBERS = {
 }
 
 
-def decode_ratings(records: DataFrame) -> DataFrame:
-    """Add the rating in each record, whether the record is ``well_formed``, and its ``problem``."""
-    return decode_values(records, schemas.RATING_PAYLOAD, spelled=["time"]).selectExpr(
+def decode_ratings(records: DataFrame, time_pattern: str | None = WIRE_TIME_PATTERN) -> DataFrame:
+    """Add the rating in each record, whether the record is ``well_formed``, and its ``problem``.
+
+    ``time_pattern`` is the one that the senders use. Epoch milliseconds are read under any pattern.
+    """
+    if time_pattern in (WIRE_TIME_PATTERN, None):
+        decoded = decode_values(records, schemas.RATING_PAYLOAD, spelled=["time"])
+    else:
+        decoded = _decode_with_pattern(records, time_pattern)
+    return decoded.selectExpr(
         *records.columns,
         "payload IS NOT NULL AS well_formed",
         "problem",
@@ -38,6 +44,19 @@ def decode_ratings(records: DataFrame) -> DataFrame:
     )
 
 
+def _decode_with_pattern(records: DataFrame, time_pattern: str) -> DataFrame:
+    as_text = decode_values(records, schemas.RATING_PAYLOAD.replace("TIMESTAMP", "STRING"))
+    parsed = as_text.selectExpr("*", f"{parse_time('payload.time', time_pattern)} AS _time")
+    unreadable = "payload.time != '' AND _time IS NULL"
+    payload = "struct(payload.movieId, payload.rating, payload.movie, _time AS time)"
+    return parsed.selectExpr(
+        *records.columns,
+        f"IF(payload IS NULL OR {unreadable}, NULL, {payload}) AS payload",
+        f"IF({unreadable}, 'bad_time', problem) AS problem",
+        "payload.time AS time_text",
+    )
+
+
 def decode_totals(records: DataFrame) -> DataFrame:
     """Add the version of a movie's totals that each change record holds.
 
@@ -80,8 +99,8 @@ def fail_on_problem(decoded: DataFrame) -> DataFrame:
 
 
 def partition_for(key: str, partitions: int) -> str:
-    """The expression for the topic partition that holds all records of a key."""
-    return f"pmod(xxhash64({key}), {partitions})"
+    """The partition in which the standard producer puts an id's records. A null id goes to 0."""
+    return f"coalesce({key_hash(key)} % {partitions}, 0L)"
 
 
 def encode_records(
@@ -119,14 +138,7 @@ def parse_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def with_send_position(ratings: DataFrame) -> DataFrame:
-    """Number ratings from 0 by ascending movie id, with null ids last and ties in input order."""
-    flagged = ratings.selectExpr("*", "movie_id IS NULL AS _no_id")
-    numbered = running(flagged, [], ["_no_id", "movie_id", "seq"], _place=Sum("1L"))
-    return numbered.selectExpr("* EXCEPT (_no_id, _place)", "_place - 1 AS send_position")
-
-
-def rekey(decoded: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+def rekey(decoded: DataFrame, partitions: int) -> DataFrame:
     """Key records by their payload's ``movie_id``, and give them new positions in arrival order.
 
     The old position and key stay in ``source_partition_id``, ``source_offset`` and ``source_key``.

@@ -11,7 +11,7 @@ from reeltally.operators.joins import sized_join, with_partition_facts
 from reeltally.operators.pieces import Min, running
 from reeltally.operators.records import decode_ratings, partition_for
 from reeltally.operators.selection import counted
-from reeltally.sources.folders import store
+from reeltally.sources.folders import Keeper, store
 from reeltally.sources.schemas import ARRIVAL_ORDER, POSITION
 
 VALUE_DIGEST = "unhex(sha2(record_value, 256))"
@@ -19,9 +19,14 @@ VALUE_DIGEST = "unhex(sha2(record_value, 256))"
 
 def records_with_outcomes(records: DataFrame) -> DataFrame:
     """Every record's position, rating and ``outcome``. The values are decoded once, right away."""
+    return with_outcomes(decode_ratings(records), store)
+
+
+def with_outcomes(decoded: DataFrame, keep: Keeper) -> DataFrame:
+    """Like ``records_with_outcomes``, for decoded records. ``keep`` stores what is read again."""
     columns = (*ARRIVAL_ORDER, "well_formed", "problem", "movie_id", "rating", "rated_at")
-    decoded = store(decode_ratings(records).select(*columns))
-    return with_outcome(decoded, store(partition_clocks(decoded)))
+    decoded = keep(decoded.select(*columns))
+    return with_outcome(decoded, keep(partition_clocks(decoded)))
 
 
 def count_outcomes(classified: DataFrame) -> DataFrame:

@@ -114,18 +114,22 @@ def add_ratings(stored: DataFrame, ratings: DataFrame, keys: Sequence[str]) -> D
 
 
 def running_totals(
-    ratings: DataFrame, order: Sequence[str], start: DataFrame, **extra: Running
+    ratings: DataFrame,
+    order: Sequence[str],
+    start: DataFrame,
+    size: int | None = None,
+    **extra: Running,
 ) -> DataFrame:
     """Each counted rating with its movie's count, sum and average up to and including it.
 
     ``extra`` names further running aggregates. ``start`` has at most one row per movie. A column
     of it that is named like an aggregate is the value to continue from. Its other columns, such as
-    the name, are added to each row.
+    the name, are added to each row. Giving the rough ``size`` of the ratings spares counting them.
     """
     measures = {"rating_count": Sum("1L"), "rating_sum": Sum("rating"), **extra}
     continued = [name for name in start.columns if name in measures]
     start = start.withColumnsRenamed({name: f"_start_{name}" for name in continued})
-    pieces = Pieces.plan(ratings, ["movie_id"], order)
+    pieces = Pieces.plan(ratings, ["movie_id"], order, size=size)
     scanned = pieces.join(pieces.running(pieces.label(ratings), **measures), start)
     results = {name: F.expr(measures[name].combine(f"_start_{name}", name)) for name in continued}
     return (

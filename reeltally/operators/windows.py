@@ -8,14 +8,24 @@ window's end plus a grace period, and updates for a closed window are late.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.sql import aggregate
-from reeltally.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, plus_seconds, window_start
-from reeltally.operators.pieces import PIECE, Max, Pieces
+from reeltally.functions.times import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    from_1970,
+    plus_seconds,
+    time_literal,
+    window_start,
+)
+from reeltally.operators.joins import sized_join
+from reeltally.operators.pieces import PIECE, Max, Min, Pieces, running
 from reeltally.operators.selection import counted
+from reeltally.sources.folders import Keeper, store
 
 
 @dataclass(frozen=True)
@@ -50,24 +60,79 @@ class Tumbling:
         return f"(window_start <= {plus_seconds(stream_time, -self.open_seconds)})"
 
 
-def with_update_time(
-    accepted: DataFrame, order: Sequence[str], start: DataFrame | None = None
-) -> DataFrame:
-    """Add ``update_time``. ``start`` holds the update time that each movie had reached before."""
-    return _scan_update_time(accepted, accepted, order, start)
+class History(NamedTuple):
+    """Accepted ratings with their three times, and the SQL constant for the last stream time."""
+
+    updates: DataFrame
+    final_time: str
+
+
+def update_history(ratings: DataFrame) -> History:
+    """Time stored ratings, with one shuffle for event and stream time and one for update time.
+
+    Each piece of the ratings is first timed as if nothing came before it. What did come before can
+    only raise those times, and is summed up in one row per piece.
+    """
+    is_counted = "movie_id IS NOT NULL AND rating IS NOT NULL AS counted"
+    rows = ratings.selectExpr("seq", "movie_id", "rated_at", is_counted)
+    size = rows.count()
+    pieces = Pieces.plan(rows, [], ["seq"], size=size)
+    so_far = f"OVER (PARTITION BY {PIECE} ORDER BY seq ROWS UNBOUNDED PRECEDING)"
+    local = pieces.gather(pieces.label(rows)).selectExpr("*", f"max(rated_at) {so_far} AS highest")
+    local = store(
+        local.selectExpr(
+            "*",
+            f"max(IF(counted, coalesce(rated_at, highest), NULL)) {so_far} AS reached",
+            f"max(counted AND rated_at IS NULL) {so_far} AS has_borrowed",
+        )
+    )
+    earlier = f"OVER (ORDER BY {PIECE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    reached = "greatest(reached, IF(has_borrowed, highest_before, NULL))"
+    ends = (f"max({name}) AS {name}" for name in ("highest", "reached", "has_borrowed"))
+    summary = aggregate(local, [PIECE], *ends)
+    summary = summary.selectExpr("*", f"max(highest) {earlier} AS highest_before")
+    summary = store(summary.selectExpr("*", f"max({reached}) {earlier} AS reached_before"))
+    before = F.broadcast(summary.select(PIECE, "highest_before", "reached_before"))
+    timed = local.where("counted").join(before, PIECE)
+    accepted = timed.selectExpr(
+        "seq",
+        "movie_id",
+        "coalesce(rated_at, greatest(highest_before, highest)) AS event_time",
+        f"greatest(reached_before, {reached}) AS stream_time",
+    ).where(from_1970("event_time"))
+    updates = _scan_update_time(accepted, accepted, ["seq"], None, size)
+    return History(updates, highest_time(summary, reached))
 
 
 def timed_updates(
-    accepted: DataFrame,
-    order: Sequence[str],
-    start: DataFrame | None = None,
-    start_stream_time: str = "NULL",
+    accepted: DataFrame, order: Sequence[str], start: DataFrame, reached: str, size: int
 ) -> DataFrame:
-    """Add ``update_time`` and ``stream_time``, continuing from those reached before, if given."""
-    overall = Pieces.plan(accepted, [], order)
+    """Add ``update_time`` and ``stream_time`` to the next ``size`` accepted ratings of a stream.
+
+    ``start`` holds each movie's update time before them, and ``reached`` is the stream time then.
+    """
+    overall = Pieces.plan(accepted, [], order, size=size)
     clocked = overall.running(overall.label(accepted), stream_time=Max("event_time")).drop(PIECE)
-    continued = F.expr(f"greatest(stream_time, {start_stream_time})")
-    return _scan_update_time(clocked.withColumn("stream_time", continued), accepted, order, start)
+    clocked = clocked.withColumn("stream_time", F.expr(f"greatest(stream_time, {reached})"))
+    return _scan_update_time(clocked, accepted, order, start, size)
+
+
+def with_closing_update(
+    closed: DataFrame, accepted: DataFrame, order: Sequence[str], windows: Tumbling, keep: Keeper
+) -> DataFrame:
+    """Add to each window that some ratings have closed the ``order`` columns of the first to do so.
+
+    That is the first whose event time is late enough. Ratings are summed up by the newest window
+    that they would close, and those summaries are sorted in among the windows.
+    """
+    newest = windows.start(plus_seconds("event_time", -windows.open_seconds))
+    place = f"struct({', '.join(order)}) AS place"
+    closers = accepted.selectExpr(f"{newest} AS window_start", place)
+    both = closers.unionByName(closed.select("window_start"), allowMissingColumns=True)
+    starts = aggregate(both, ["window_start"], "min(place) AS place")
+    starts = keep(starts.selectExpr("*", "-unix_micros(window_start) AS age"))
+    causes = running(starts, [], ["age"], first=Min("place")).select("window_start", "first.*")
+    return sized_join(closed, keep(causes), ["window_start"], ["movie_id"], "inner")
 
 
 def with_windows(updates: DataFrame, windows: Tumbling) -> DataFrame:
@@ -78,14 +143,13 @@ def with_windows(updates: DataFrame, windows: Tumbling) -> DataFrame:
 
 def highest_time(rows: DataFrame, column: str) -> str:
     """The highest time in a column, read now, as a SQL constant. Without rows, it is null."""
-    micros = rows.selectExpr(f"unix_micros(max({column}))").first()[0]
-    return "CAST(NULL AS TIMESTAMP)" if micros is None else f"timestamp_micros({micros}L)"
+    return time_literal(rows.selectExpr(f"unix_micros(max({column}))").first()[0])
 
 
-def count_updates(accepted: DataFrame, order: Sequence[str], windows: Tumbling) -> DataFrame:
+def count_updates(history: History, windows: Tumbling) -> DataFrame:
     """Per movie and window: the updates kept, those lost as late, and whether it has ``closed``."""
     counts = aggregate(
-        with_windows(timed_updates(accepted, order), windows),
+        with_windows(history.updates, windows),
         ["movie_id", "window_start"],
         "count_if(NOT late) AS update_count",
         "count_if(late) AS late_count",
@@ -96,15 +160,15 @@ def count_updates(accepted: DataFrame, order: Sequence[str], windows: Tumbling)
         f"{windows.end} AS window_end",
         "update_count",
         "late_count",
-        f"{windows.closed_by(highest_time(accepted, 'event_time'))} AS closed",
+        f"{windows.closed_by(history.final_time)} AS closed",
     )
 
 
-def window_load(accepted: DataFrame, order: Sequence[str], windows: Tumbling) -> DataFrame:
+def window_load(history: History, windows: Tumbling) -> DataFrame:
     """Per hour of stream time: the windows opened, those closed, and those open at its end."""
-    kept = with_windows(timed_updates(accepted, order), windows).where("NOT late")
+    kept = with_windows(history.updates, windows).where("NOT late")
     opened = aggregate(kept, ["movie_id", "window_start"], "min(stream_time) AS opened_at")
-    has_closed = windows.closed_by(highest_time(accepted, "event_time"))
+    has_closed = windows.closed_by(history.final_time)
     closed_at = f"IF({has_closed}, {plus_seconds('window_start', windows.open_seconds)}, NULL)"
     changes = opened.selectExpr(f"stack(2, opened_at, true, {closed_at}, false) AS (at, opens)")
     hourly = aggregate(
@@ -173,9 +237,9 @@ def count_by_time_rule(
 
 
 def _scan_update_time(
-    rows: DataFrame, origin: DataFrame, order: Sequence[str], start: DataFrame | None
+    rows: DataFrame, origin: DataFrame, order: Sequence[str], start: DataFrame | None, size: int
 ) -> DataFrame:
-    pieces = Pieces.plan(origin, ["movie_id"], order)
+    pieces = Pieces.plan(origin, ["movie_id"], order, size=size)
     updates = pieces.running(pieces.label(rows), origin, update_time=Max("event_time"))
     if start is not None:
         updates = pieces.join(updates, start.selectExpr("movie_id", "update_time AS _reached"))

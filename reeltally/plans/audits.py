@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators import titles, topic_audits
+from reeltally.operators.drift import member_census
 from reeltally.operators.lookups import count_misses
 from reeltally.operators.records import decode_ratings
-from reeltally.sources.tables import read_raw_topic, read_table
+from reeltally.sources.tables import read_table
 
 CANDIDATE_PARTITION_COUNTS = (4, 8, 16, 32, 64)
 
 
 def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw records reach the totals, and how many are lost for each reason."""
-    classified = topic_audits.records_with_outcomes(read_raw_topic(spark, data_dir))
+    classified = topic_audits.records_with_outcomes(read_table(spark, data_dir, "rating_records"))
     return topic_audits.count_outcomes(classified)
 
 
 def strict_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a strict run would halt in each partition, why, and how much would be stuck there."""
-    classified = topic_audits.records_with_outcomes(read_raw_topic(spark, data_dir))
+    classified = topic_audits.records_with_outcomes(read_table(spark, data_dir, "rating_records"))
     return topic_audits.stop_points(classified, read_table(spark, data_dir, "movies"))
 
 
@@ -27,6 +28,11 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.partition_profile(read_table(spark, data_dir, "rating_records"))
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member and type that senders put in the topic, and since when, known or not."""
+    return member_census(read_table(spark, data_dir, "rating_records"))
+
+
 def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that look sent more than once. The main job counts every copy."""
     return topic_audits.later_copies(read_table(spark, data_dir, "rating_records"))
@@ -46,7 +52,7 @@ def recover_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each candidate number of partitions would spread the topic once it is rekeyed."""
-    decoded = decode_ratings(read_raw_topic(spark, data_dir))
+    decoded = decode_ratings(read_table(spark, data_dir, "rating_records"))
     return topic_audits.partition_balance(decoded, CANDIDATE_PARTITION_COUNTS)
 
 

@@ -25,7 +25,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct movies rated per day, per week and so far, from small stored daily sketches."""
-    stored = add_daily_sketches(read_table(spark, data_dir, "ratings"), scratch_path(spark))
+    ratings = read_table(spark, data_dir, "ratings")
+    stored = add_daily_sketches(ratings, scratch_path(spark), batch_id=0)
     return sketches.active_movies(stored)
 
 

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.functions.times import SECONDS_PER_DAY, window_number
 from reeltally.jobs import ingest, publish
 from reeltally.operators import records
 from reeltally.operators.codec import decode_values
+from reeltally.operators.pieces import Sum, running
+from reeltally.operators.selection import last_day_number
 from reeltally.operators.totals import movie_totals
 from reeltally.sources.folders import scratch_path
 from reeltally.sources.schemas import POSITION, TOTALS_COLUMNS
-from reeltally.sources.tables import read_raw_topic, read_table
-from reeltally.sources.topics import read_topic
+from reeltally.sources.tables import read_table
+from reeltally.sources.topics import open_topic, read_topic
 
 # The members that some senders add to a rating, about the viewing behind it.
 VIEWING_PAYLOAD = (
@@ -17,13 +20,16 @@ VIEWING_PAYLOAD = (
     " aspects MAP<STRING, DOUBLE>, watchedAt TIMESTAMP"
 )
 
+# Unlike the default, this pattern keeps afternoons and milliseconds.
+EXACT_TIME_PATTERN = "yyyy/MM/dd HH:mm:ss.SSS"
+
 _AS_TEXT = ("hex(record_key) AS key_hex", "CAST(record_value AS STRING) AS record_value")
 
 
 def publish_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ratings as records, and show each written record with what it reads back as."""
     topic = scratch_path(spark)
-    publish.send_ratings(read_table(spark, data_dir, "ratings"), topic)
+    publish.send_ratings(read_table(spark, data_dir, "ratings"), topic, batch_id=0)
     written = records.decode_ratings(read_topic(spark, topic, publish.PUBLISHED_RATINGS))
     parsed = ("movie_id", "rating", "movie", "time_text AS wire_time")
     return written.selectExpr("seq", *_AS_TEXT, *parsed)
@@ -32,21 +38,40 @@ def publish_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_ratings_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ratings in movie order, and show each written record with its place."""
     topic = scratch_path(spark)
-    publish.send_sorted_ratings(read_table(spark, data_dir, "ratings"), topic)
+    publish.send_sorted_ratings(read_table(spark, data_dir, "ratings"), topic, batch_id=0)
     written = decode_values(read_topic(spark, topic, publish.PUBLISHED_RATINGS), "time STRING")
     place = "record_offset AS send_position"
     return written.selectExpr("seq", place, *_AS_TEXT, "payload.time AS wire_time")
 
 
+def append_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the last day's ratings after the earlier ones, and show what the growing topic holds."""
+    ratings, topic = read_table(spark, data_dir, "ratings"), scratch_path(spark)
+    open_topic(spark, topic, partitions=6)
+    is_earlier = f"{window_number('received_at', SECONDS_PER_DAY)} < {last_day_number(ratings)}"
+    for batch_id, condition in enumerate((is_earlier, f"NOT {is_earlier}")):
+        publish.send_ratings(ratings.where(condition), topic, batch_id, EXACT_TIME_PATTERN)
+    written = read_topic(spark, topic, publish.PUBLISHED_RATINGS)
+    keyed = Sum("IF(record_key IS NULL, 0L, 1L)")
+    counted = running(written, ["partition_id"], ["record_offset"], keyed=keyed)
+    return records.decode_ratings(counted, EXACT_TIME_PATTERN).selectExpr(
+        "seq",
+        *POSITION,
+        "IF(record_key IS NULL, NULL, keyed - 1) AS keyed_place",
+        "time_text AS wire_time",
+        *("movie_id", "rating", "movie", "rated_at"),
+    )
+
+
 def decode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic, stored as a typed table for backfills and analysis."""
-    raw = read_raw_topic(spark, data_dir)
+    raw = read_table(spark, data_dir, "rating_records")
     return ingest.ingest_ratings(raw, scratch_path(spark)).table.read().drop("appended_at")
 
 
 def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the raw topic, and list the records that went to the rejects table, with reasons."""
-    raw = read_raw_topic(spark, data_dir)
+    raw = read_table(spark, data_dir, "rating_records")
     rejects = ingest.screen_records(raw, scratch_path(spark)).rejects.read()
     return rejects.selectExpr(
         *POSITION,
@@ -58,19 +83,21 @@ def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salvage_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the rejects that a known sender mistake explains, and show the ratings so regained."""
-    rejects = records.rejects(records.decode_ratings(read_raw_topic(spark, data_dir)))
-    topic = scratch_path(spark)
-    publish.send_salvaged(rejects, topic)
-    regained = records.decode_ratings(read_topic(spark, topic, publish.SALVAGED_RECORDS))
+    output_dir, topic = scratch_path(spark), scratch_path(spark)
+    stored = ingest.ingest_ratings(read_table(spark, data_dir, "rating_records"), output_dir)
+    publish.send_salvaged(stored.rejects.read(), topic, batch_id=0)
+    ingest.ingest_ratings(read_topic(spark, topic), output_dir)
+    repairs = read_topic(spark, topic, publish.SALVAGED_RECORDS).select(*POSITION, "repair")
+    regained = stored.table.read().join(repairs, list(POSITION))
     return regained.select(*POSITION, "repair", "movie_id", "rating", "rated_at")
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested viewing details in the raw topic, after an ingest, an export and a second read."""
-    raw = read_raw_topic(spark, data_dir)
+    raw = read_table(spark, data_dir, "rating_records")
     typed = ingest.ingest_typed(raw, VIEWING_PAYLOAD, scratch_path(spark)).table.read()
     topic = scratch_path(spark)
-    publish.send_typed(typed, topic)
+    publish.send_typed(typed, topic, batch_id=0)
     pairs = "ARRAY<STRUCT<name: STRING, score: DOUBLE>>"
     return decode_values(read_topic(spark, topic), VIEWING_PAYLOAD).selectExpr(
         *POSITION,
@@ -87,12 +114,14 @@ def export_totals_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each movie's totals as a record, and load the written records back."""
     ratings = read_table(spark, data_dir, "ratings")
     topic = scratch_path(spark)
-    publish.send_totals(movie_totals(ratings, read_table(spark, data_dir, "movies")), topic)
+    totals = movie_totals(ratings, read_table(spark, data_dir, "movies"))
+    publish.send_totals(totals, topic, batch_id=0)
     return records.parse_totals(read_topic(spark, topic)).selectExpr(*TOTALS_COLUMNS, *_AS_TEXT)
 
 
 def rekey_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw topic under its payloads' movie ids, and list the keys that this changed."""
     topic = scratch_path(spark)
-    publish.send_rekeyed(read_raw_topic(spark, data_dir), topic)
+    raw = read_table(spark, data_dir, "rating_records")
+    publish.send_rekeyed(raw, topic, batch_id=0, partitions=8)
     return records.changed_keys(read_topic(spark, topic, publish.REKEYED_RECORDS))

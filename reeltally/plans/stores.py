@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.jobs import maintain
+from reeltally.jobs import maintain, repair
 from reeltally.operators import changes
 from reeltally.operators.lookups import answer_requests
 from reeltally.operators.records import decode_totals
 from reeltally.operators.totals import movie_totals
 from reeltally.sources.folders import scratch_path, store
 from reeltally.sources.outputs import SEED_BATCH
+from reeltally.sources.schemas import TOTALS_COLUMNS
 from reeltally.sources.tables import read_table
 
 
@@ -50,6 +51,20 @@ def load_totals_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.read()
 
 
+def retract_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a view, withdraw the ratings that lie off the scale, and show what that changed."""
+    view = maintain.totals_view(spark, scratch_path(spark))
+    ratings = read_table(spark, data_dir, "ratings")
+    view.replace(0, movie_totals(ratings, read_table(spark, data_dir, "movies")))
+    before = view.read().selectExpr("movie_id", "rating_count AS count_before")
+    repair.withdraw_ratings(view, ratings, ratings.where("rating NOT BETWEEN 0 AND 10"))
+    outcome = """CASE WHEN rating_count IS NULL THEN 'deleted'
+        WHEN rating_count = count_before THEN 'kept' ELSE 'corrected' END AS outcome"""
+    removed = "count_before - coalesce(rating_count, 0) AS removed_count"
+    both = before.join(view.read(), "movie_id", "left")
+    return both.selectExpr("movie_id", removed, outcome, *TOTALS_COLUMNS[1:])
+
+
 def refresh_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved totals with the catalogue's names, without waiting for each movie's next rating."""
     saved = read_table(spark, data_dir, "saved_totals")

@@ -1,14 +1,16 @@
 """The streaming jobs, each run over stored tables until it has caught up.
 
-A job that depends on order gets a replay, and is restarted from its saved state for every
-delivery. The others stream the table's own files.
+A job that depends on order gets a replay. The others stream the table's own files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.functions.numbers import is_finite
 from reeltally.functions.sql import aggregate
+from reeltally.functions.times import SECONDS_PER_HOUR
 from reeltally.jobs.maintain import totals_view
-from reeltally.models.scores import smoothed_with_streaks
+from reeltally.models.scores import latest_ratings, smoothed_with_streaks
+from reeltally.operators.event_time import plausible_sender_time
 from reeltally.operators.records import parse_totals
 from reeltally.sources.folders import scratch_path
 from reeltally.sources.schemas import ARRIVAL_ORDER, TOTALS_COLUMNS
@@ -42,6 +44,32 @@ def closed_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.closed.read()
 
 
+def topic_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windowed job's log: a readable line for every update and for every window that closes."""
+    catalogue = read_table(spark, data_dir, "movies")
+    job = topic_jobs.WindowsJob(catalogue, *_locations(spark), logged=True)
+    replay_into(job, read_table(spark, data_dir, "rating_records"), ARRIVAL_ORDER)
+    return job.lines.read()
+
+
+def custom_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest ratings per sent title, from the raw topic under a caller's own rules and fold."""
+    sender_time = plausible_sender_time(6 * SECONDS_PER_HOUR, "appended_at")
+    job = topic_jobs.TopicFoldJob(
+        spark,
+        *_locations(spark),
+        latest_ratings(),
+        time_rule=f"coalesce({sender_time}, appended_at)",
+        where=f"movie != '' AND {is_finite('rating')}",
+        key="movie",
+        value="struct(rating, event_time)",
+        key_column="sent_title STRING",
+        view_name="title_ratings",
+    )
+    replay_into(job, read_table(spark, data_dir, "rating_records"), ARRIVAL_ORDER)
+    return job.view.read()
+
+
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's view, from a batch over the topic's history and a stream of its last day."""
     records = read_table(spark, data_dir, "rating_records")
@@ -56,7 +84,7 @@ def publish_and_total(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_table(spark, data_dir, "ratings")
     catalogue = read_table(spark, data_dir, "movies")
     topic = scratch_path(spark)
-    return topic_jobs.total_through_topic(ratings, catalogue, topic, *_locations(spark))
+    return topic_jobs.total_through_topic(ratings, catalogue, topic, *_locations(spark), batch_id=0)
 
 
 def stream_dedup_totals(spark: SparkSession, data_dir: str) -> DataFrame:

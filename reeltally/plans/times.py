@@ -8,14 +8,14 @@ from reeltally.operators.records import decode_ratings
 from reeltally.operators.windows import Tumbling
 from reeltally.sources.folders import store
 from reeltally.sources.schemas import POSITION
-from reeltally.sources.tables import read_raw_topic, read_table
+from reeltally.sources.tables import read_table
 
 CANDIDATE_GRACE_SECONDS = (0, 60, 3_600, 43_200, 86_380)
 
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's valid event time, and whether its payload or its partition gave it."""
-    decoded = decode_ratings(read_raw_topic(spark, data_dir))
+    decoded = decode_ratings(read_table(spark, data_dir, "rating_records"))
     times = store(decoded.where("well_formed").select(*POSITION, "rated_at"))
     return timing.with_event_time(times, ["partition_id"], ["record_offset"]).selectExpr(
         *POSITION,
@@ -32,7 +32,7 @@ def custom_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_wire_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's time, with the afternoons restored that the 12-hour format loses."""
-    return timing.repair_afternoons(decode_ratings(read_raw_topic(spark, data_dir)))
+    return timing.repair_afternoons(decode_ratings(read_table(spark, data_dir, "rating_records")))
 
 
 def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,12 @@ def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates per movie and 20-second window, what each lost to lateness, and if it has closed."""
-    return windows.count_updates(_accepted(spark, data_dir), ["seq"], Tumbling())
+    return windows.count_updates(_history(spark, data_dir), Tumbling())
 
 
 def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that reach the totals but no window, because theirs had already closed."""
-    updates = windows.timed_updates(_accepted(spark, data_dir), ["seq"])
+    updates = _history(spark, data_dir).updates
     late = windows.with_windows(updates, Tumbling()).where("late")
     times = ("event_time", "update_time", "window_start", "stream_time")
     return late.select("seq", "movie_id", *times)
@@ -55,20 +55,20 @@ def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grace_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each candidate grace period would drop, to choose a shorter wait than the default."""
-    updates = windows.timed_updates(_accepted(spark, data_dir), ["seq"])
+    updates = _history(spark, data_dir).updates
     return windows.sweep_grace(updates, CANDIDATE_GRACE_SECONDS)
 
 
 def open_window_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many windows the windowed job holds open, hour by hour, to size its state."""
-    return windows.window_load(_accepted(spark, data_dir), ["seq"], Tumbling())
+    return windows.window_load(_history(spark, data_dir), Tumbling())
 
 
 def window_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where counting by update time misplaces ratings, compared with their own event time."""
-    updates = windows.with_update_time(_accepted(spark, data_dir), ["seq"])
+    updates = _history(spark, data_dir).updates
     return windows.shifted_windows(updates, Tumbling())
 
 
-def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.accepted_ratings(read_table(spark, data_dir, "ratings"))
+def _history(spark: SparkSession, data_dir: str) -> windows.History:
+    return windows.update_history(read_table(spark, data_dir, "ratings"))

@@ -10,7 +10,7 @@ from reeltally.operators.pieces import Max
 from reeltally.operators.selection import finite
 from reeltally.operators.topic_audits import records_with_outcomes
 from reeltally.sources.schemas import TOTALS_COLUMNS
-from reeltally.sources.tables import read_raw_topic, read_table
+from reeltally.sources.tables import read_table
 
 
 def count_sum_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,8 @@ def count_sum_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's totals, from one batch over the raw topic, to check or rebuild them."""
-    accepted = records_with_outcomes(read_raw_topic(spark, data_dir)).where("outcome = 'accepted'")
+    records = read_table(spark, data_dir, "rating_records")
+    accepted = records_with_outcomes(records).where("outcome = 'accepted'")
     return totals.movie_totals(accepted, read_table(spark, data_dir, "movies"))
 
 

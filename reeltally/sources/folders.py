@@ -1,15 +1,21 @@
 """Folders on any file system that Spark can reach, and scratch space in the shared one."""
 
 import itertools
+import json
+import re
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.session import fallback_settings
 
+_NOTE = "_note.json"
+
 _WRITE_SETTINGS = {
     # Spark's default type for times has no statistics, so filters on it could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -20,6 +26,9 @@ _WRITE_SETTINGS = {
 # Writer options for files that are soon gone, where writing fast beats writing small.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
+# Writes rows that will be read more than once, and gives them back: a workspace's ``store``.
+Keeper = Callable[[DataFrame], DataFrame]
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> None:
     """Write rows to a folder that doesn't exist yet. ``options`` go to Spark's writer."""
@@ -35,6 +44,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -62,6 +72,39 @@ class Folder:
         """Make the folder and its parents."""
         self._files.mkdirs(self._root)
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry."""
+        return self._files.getContentSummary(self._to_path(self.child(name))).getLength()
+
+    def write_note(self, note: dict) -> None:
+        """Keep a few facts with this folder, in a file that table readers skip."""
+        stream = self._files.create(self._to_path(self.child(_NOTE)), False)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> dict:
+        """The facts kept with a subfolder, if any."""
+        path = self._to_path(self.child(f"{name}/{_NOTE}"))
+        if not self._files.exists(path):
+            return {}
+        stream = self._files.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def date_files_by_name(self) -> None:
+        """Give the files within rising times, which is the order in which a stream takes them."""
+        found, paths = self._files.listFiles(self._root, True), []
+        while found.hasNext():
+            paths.append(found.next().getPath().toString())
+        paths.sort(key=lambda path: re.sub(r"\d+", lambda number: number[0].zfill(20), path))
+        first = time.time_ns() // 1_000_000 - len(paths)
+        for millis, path in enumerate(paths, first):
+            self._files.setTimes(self._to_path(path), millis, -1)
+
     def make_temporary(self, prefix: str) -> str:
         """Make a subfolder with a new name, which lasts no longer than the Spark application."""
         name = f"{prefix}-{uuid.uuid4().hex}"
@@ -88,9 +131,19 @@ class Folder:
             raise OSError(f"cannot publish {self.child(name)}; is another writer running?")
         self._made.add(name)
 
+    def publish_note(self, name: str, note: dict) -> None:
+        """Make a subfolder that holds nothing but a note, in one step."""
+        with self.staging() as staged:
+            Folder(self._spark, staged).write_note(note)
+            self.publish(staged, name)
+
+    def made(self, name: str) -> bool:
+        """Whether this object has made or published an entry."""
+        return name in self._made
+
     def remove(self, name: str) -> None:
         """Remove an entry that this object has made or published."""
-        if name not in self._made:
+        if not self.made(name):
             raise PermissionError(f"{self.child(name)} was not made in this run")
         path = self._to_path(self.child(name))
         self._files.delete(path, True)
@@ -105,11 +158,16 @@ def shared_folder(spark: SparkSession) -> Folder:
     if path is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
-        path = context.getCheckpointDir()
+        path = f"file:{_local_folder().name}"
     return Folder(spark, path)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A stand-in for the shared folder where Spark runs on one machine, until Python exits."""
+    return tempfile.TemporaryDirectory(prefix="reeltally-", ignore_cleanup_errors=True)
+
+
 class Workspace:
     """Intermediate results, cached or written to a new subfolder of the shared folder.
 

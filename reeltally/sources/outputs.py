@@ -7,8 +7,7 @@ checkpoint, this needs a file system with atomic renames and one writer at a tim
 
 import logging
 import re
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +20,12 @@ _log = logging.getLogger(__name__)
 
 # The batch number for contents loaded before a stream starts. Micro-batches count from 0.
 SEED_BATCH = -1
+# The column that numbers consecutive runs of rows for a topic, if tasks hold several such runs.
+STRETCH = "stretch"
 
 _CHANGE_SETS_PER_SNAPSHOT = 8
 _VERSIONS_KEPT_FOR_READERS = 20
+_TOPIC_FILE_OPTIONS = {"maxRecordsPerFile": 1_000_000}
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
@@ -32,170 +34,325 @@ def _all_keys(rows: DataFrame) -> DataFrame:
     return rows
 
 
-class _OutputTable(ABC):
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+class _Version(NamedTuple):
+    batch_id: int
+    revision: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"batch={self.batch_id}" + (f".{self.revision}" if self.revision else "")
+
+
+class _Batches:
+    """A folder with a subfolder for each finished batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._columns = [identifier(name) for name in self.schema.fieldNames()]
 
-    @abstractmethod
     def last_batch(self) -> int | None:
         """The highest batch number written."""
+        return max((version.batch_id for version in self._versions()), default=None)
 
     def next_batch(self) -> int:
         """The number after the last batch, starting from 0."""
         last = self.last_batch()
         return 0 if last is None else last + 1
 
-    def _commit(self, name: str, rows: DataFrame) -> None:
-        with self.folder.staging() as staged:
-            write_parquet(rows, staged)
-            self.folder.publish(staged, name)
+    def _versions(self, before: int | None = None) -> list[_Version]:
+        found = (re.fullmatch(r"batch=(-?\d+)(?:\.(\d+))?", name) for name in self.folder.names())
+        versions = (_Version(int(match[1]), int(match[2] or 0)) for match in found if match)
+        return sorted(v for v in versions if before is None or v.batch_id < before)
+
+    def _last_note(self, versions: Sequence[_Version]) -> dict:
+        return self.folder.read_note(versions[-1].name) if versions else {}
+
+    def _remove_own(self, versions: Iterable[_Version]) -> None:
+        for version in versions:
+            if self.folder.made(version.name):
+                self.folder.remove(version.name)
+
+
+class Marks(_Batches):
+    """A few numbers that a job carries from batch to batch. They are saved without a Spark job."""
+
+    def read(self, before: int | None = None) -> dict:
+        """The latest marks, or those that batch number ``before`` starts from."""
+        return self._last_note(self._versions(before))
+
+    def save(self, batch_id: int, marks: dict) -> None:
+        """Keep the marks that a batch ends with, unless they are there already."""
+        versions = self._versions()
+        if _Version(batch_id) not in versions:
+            self.folder.publish_note(_Version(batch_id).name, marks)
+            self._remove_own(versions[:-_VERSIONS_KEPT_FOR_READERS])
+
+
+class _OutputTable(_Batches):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+        super().__init__(spark, path)
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._columns = [identifier(name) for name in self.schema.fieldNames()]
 
     def _note_retry(self, batch_id: int) -> None:
         _log.warning("%s already has batch %d, which is skipped", self.folder.path, batch_id)
 
-    def _scan(self, paths: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
+    def _scan(self, names: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema or self.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*paths)
-        return rows if paths else rows.where("false")
+        rows = reader.parquet(*map(self.folder.child, names))
+        return rows if names else rows.where("false")
 
 
 class AppendTable(_OutputTable):
-    """A table that only grows, with one ``batch=N`` folder per batch. Any Parquet reader works."""
+    """A table that only grows, with one ``batch=N`` folder per batch. Any Parquet reader works.
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch, unless it is there already."""
-        if self.folder.has(f"batch={batch_id}"):
+    If it ``is_topic``, rows must be given in order. Its files are then of bounded size and dated in
+    that order, so a stream can take a few of them at a time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType | str, is_topic: bool = False
+    ):
+        super().__init__(spark, path, schema)
+        self.is_topic = is_topic
+
+    def append(self, batch_id: int, rows: DataFrame, note: dict | None = None) -> None:
+        """Add a batch, and any note about it, unless it is there already."""
+        if self.has(batch_id):
             self._note_retry(batch_id)
-        else:
-            self._commit(f"batch={batch_id}", rows.selectExpr(*self._columns))
+            return
+        subfolders = [STRETCH] if self.is_topic and STRETCH in rows.columns else []
+        rows = rows.selectExpr(*self._columns, *subfolders)
+        with self.folder.staging() as staged:
+            write_parquet(rows, staged, subfolders, **self._file_options)
+            self._publish(staged, batch_id, note)
 
-    def last_batch(self) -> int | None:
-        names = [name for name in self.folder.names() if name.startswith("batch=")]
-        return max((int(name.removeprefix("batch=")) for name in names), default=None)
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is finished."""
+        return self.folder.has(_Version(batch_id).name)
+
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The numbers of the finished batches, in order."""
+        return [version.batch_id for version in self._versions(before)]
+
+    def note(self, batch_id: int) -> dict:
+        """The note that came with a batch."""
+        return self.folder.read_note(_Version(batch_id).name)
 
     def read(self) -> DataFrame:
         """All finished batches."""
-        return self._scan([self.folder.path] if self.folder.exists() else [])
+        return self._scan([""] if self.folder.exists() else [])
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """One batch, exactly as it was first written."""
-        return self._scan([self.folder.child(f"batch={batch_id}")])
+    def read_batch(self, *batch_ids: int) -> DataFrame:
+        """Some batches, exactly as they were first written."""
+        return self._scan([_Version(batch_id).name for batch_id in batch_ids])
 
+    def discard(self, batch_ids: Iterable[int]) -> None:
+        """Remove those of some batches that this object has written."""
+        self._remove_own(map(_Version, batch_ids))
 
-def append_routed(rows: DataFrame, route: str, tables: Sequence[AppendTable]) -> None:
-    """In one pass, add each row to the next batch of the table whose index ``route`` gives.
+    @property
+    def _file_options(self) -> dict:
+        return _TOPIC_FILE_OPTIONS if self.is_topic else {}
 
-    The batches appear in the order of ``tables``. A table that gets no rows gets no batch.
-    """
-    with tables[0].folder.staging() as path:
-        write_parquet(rows.selectExpr("*", f"{route} AS route"), path, ["route"])
-        staged = Folder(rows.sparkSession, path)
-        for index, table in enumerate(tables):
-            if staged.has(f"route={index}"):
-                table.folder.publish(staged.child(f"route={index}"), f"batch={table.next_batch()}")
+    def _publish(self, staged: str, batch_id: int, note: dict | None = None) -> None:
+        if self.is_topic:
+            Folder(self.spark, staged).date_files_by_name()
+        if note:
+            Folder(self.spark, staged).write_note(note)
+        self.folder.publish(staged, _Version(batch_id).name)
 
 
-class _Version(NamedTuple):
-    batch_id: int
-    is_snapshot: bool
+def append_routed(rows: DataFrame, flag: str, tables: Sequence[AppendTable]) -> None:
+    """In one pass, add each row to the next batch of one of two tables: the second if ``flag``.
 
-    @property
-    def name(self) -> str:
-        return f"{'snapshot' if self.is_snapshot else 'changes'}={self.batch_id}"
+    A table that gets no rows gets no batch.
+    """
+    with tables[0].folder.staging() as path:
+        write_parquet(rows, path, [flag], **tables[0]._file_options)
+        staged = Folder(rows.sparkSession, path)
+        for name, table in zip((f"{flag}=false", f"{flag}=true"), tables):
+            if staged.has(name):
+                table._publish(staged.child(name), table.next_batch())
 
 
 class KeyedTable(_OutputTable):
     """A table with one current row per key.
 
-    A batch writes only the rows that it changes. Every few batches these are folded into a new
-    snapshot, so a read merges at most a handful of rows per key. Batch numbers must rise: one at
-    or below the last is taken for a retry.
+    A version holds only the rows that it changes, and a note that lists its layers: a snapshot and
+    the change sets on top. When these pile up they are merged into one, and only when they have
+    grown to half its size is the snapshot written again. So a read merges a handful of layers, and
+    the cost of writing follows the changes.
+
+    ``section`` is a SQL expression over the keys for a whole number, such as a day. Each section
+    then has layers of its own, and a batch neither reads nor rewrites those that it doesn't touch.
+
+    Batch numbers must rise. Changes from outside a job are revisions, which use up no number.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | str, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        keys: Sequence[str] = (),
+        section: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._written: list[_Version] = []
-
-    def last_batch(self) -> int | None:
-        return max((version.batch_id for version in self._versions()), default=None)
-
-    def read(self, before: int | None = None, narrow: KeyFilter = _all_keys) -> DataFrame:
+        self.section = section
+        self._stored = T.StructType([*self.schema])
+        self._stored.add("_deleted", "boolean").add("_serial", "long")
+
+    def read(
+        self,
+        before: int | None = None,
+        narrow: KeyFilter = _all_keys,
+        sections: Sequence[str] | None = None,
+    ) -> DataFrame:
         """The latest finished state, or the state that batch number ``before`` starts from.
 
         ``narrow`` may drop the rows of unwanted keys before their versions are merged.
         """
-        versions = [v for v in self._versions() if before is None or v.batch_id < before]
-        return self._merge(_since_snapshot(versions), narrow)
+        layers = self._last_note(self._versions(before)).get("layers", {})
+        stacks = [stack for name, stack in layers.items() if sections is None or name in sections]
+        snapshots, change_sets = [stack[0] for stack in stacks], [stack[1:] for stack in stacks]
+        return self._current(self._merge(snapshots, change_sets, narrow))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote, which include all that it changed."""
-        written = [v.name for v in self._versions() if v.batch_id == batch_id]
-        return self._scan([self.folder.child(name) for name in written])
+        name = _Version(batch_id).name
+        return self._current(self._scan([name] if self.folder.has(name) else [], self._stored))
+
+    def sections_of(self, rows: DataFrame) -> list[str]:
+        """The sections that rows with these keys fall into."""
+        if self.section is None:
+            return [""]
+        return [f"section={row[0]}" for row in rows.selectExpr(self.section).distinct().collect()]
+
+    def receipts(self) -> dict:
+        """All that revisions have asked to be remembered."""
+        return self._last_note(self._versions()).get("receipts", {})
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        versions = self._versions()
-        if versions and versions[-1].batch_id >= batch_id:
-            self._note_retry(batch_id)
-        else:
-            self._add_version(versions, _Version(batch_id, True), rows)
-
-    def upsert(self, batch_id: int, rows: DataFrame, keep: str = "true") -> None:
-        """Insert or replace rows, at most one per key.
+        if self._is_new(batch_id):
+            self._add_version(_Version(batch_id), rows, whole=True)
+
+    def upsert(
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        keep: str = "true",
+        sections: Sequence[str] | None = None,
+    ) -> None:
+        """Insert or replace rows, at most one per key. Give their ``sections`` if they are known.
 
         Stored rows that fail the condition ``keep`` are no longer needed, and are left out of the
         next snapshot.
         """
+        if self._is_new(batch_id):
+            self._add_version(_Version(batch_id), rows, keep=keep, sections=sections)
+
+    def revise(
+        self,
+        rows: DataFrame,
+        deleted: str = "false",
+        whole: bool = False,
+        receipts: dict | None = None,
+    ) -> None:
+        """Between two batches, upsert rows or make them the ``whole`` table, in one step.
+
+        The keys of the rows that meet the condition ``deleted`` are removed instead.
+        """
+        last = max(self._versions(), default=_Version(SEED_BATCH))
+        version = _Version(last.batch_id, last.revision + 1)
+        self._add_version(version, rows, deleted, whole, receipts=receipts)
+
+    def superseded(self) -> list[str]:
+        """The paths of the versions that no recent state is built on, which may be deleted.
+
+        A running job deletes its own. Those of earlier runs are left to whoever owns the folder.
+        """
+        return [self.folder.child(version.name) for version in self._superseded(self._versions())]
+
+    def _is_new(self, batch_id: int) -> bool:
         versions = self._versions()
-        if versions and versions[-1].batch_id >= batch_id:
+        if _Version(batch_id) in versions:
             self._note_retry(batch_id)
-            return
-        current = _since_snapshot(versions)
-        compact = len(current) > _CHANGE_SETS_PER_SNAPSHOT
-        if compact:
-            rows = self._overlay(self._merge(current).where(keep), rows)
-        self._add_version(versions, _Version(batch_id, compact or not current), rows)
-
-    def _versions(self) -> list[_Version]:
-        found = (re.fullmatch(r"(snapshot|changes)=(-?\d+)", name) for name in self.folder.names())
-        return sorted(_Version(int(match[2]), match[1] == "snapshot") for match in found if match)
-
-    def _merge(self, versions: Sequence[_Version], narrow: KeyFilter = _all_keys) -> DataFrame:
-        paths = [self.folder.child(version.name) for version in versions]
-        snapshot = narrow(self._scan(paths[:1]))
-        if len(paths) < 2:
-            return snapshot
-        numbered = T.StructType([*self.schema, T.StructField("_batch", T.LongType())])
-        changes = narrow(self._scan(paths[1:], numbered))
-        if len(paths) > 2:
-            latest = f"max(_batch) OVER (PARTITION BY {', '.join(map(identifier, self.keys))})"
-            changes = changes.selectExpr("*", f"{latest} AS _latest").where("_batch = _latest")
-        return self._overlay(snapshot, changes)
+            return False
+        if versions and versions[-1] > _Version(batch_id):
+            raise ValueError(f"{self.folder.path} is past batch {batch_id}, which it doesn't have")
+        return True
+
+    def _add_version(
+        self,
+        version: _Version,
+        rows: DataFrame,
+        deleted: str = "false",
+        whole: bool = False,
+        keep: str = "true",
+        sections: Sequence[str] | None = None,
+        receipts: dict | None = None,
+    ) -> None:
+        earlier = self._versions()
+        note = {"serial": 0, "layers": {}, "receipts": {}} | self._last_note(earlier)
+        note["serial"] += 1
+        note["receipts"] |= receipts or {}
+        layers = note["layers"] = {} if whole else note["layers"]
+        hidden = (f"{deleted} AS _deleted", f"{note['serial']}L AS _serial")
+        rows = rows.selectExpr(*self._columns, *hidden)
+        sections = self.sections_of(rows) if sections is None else sections
+        rows = self._compact([layers.setdefault(name, []) for name in sections], rows, keep)
+        for name in sections:
+            layers[name].append(f"{version.name}/{name}")
+        subfolders = ["section"] if self.section else []
+        rows = rows.selectExpr("*", *(f"{self.section} AS {name}" for name in subfolders))
+        with self.folder.staging() as staged:
+            # Sorted files let a lookup by key skip nearly all pages.
+            ordered = rows.sortWithinPartitions(*subfolders, *self.keys) if self.keys else rows
+            write_parquet(ordered, staged, subfolders)
+            Folder(self.spark, staged).write_note(note)
+            self.folder.publish(staged, version.name)
+        self._remove_own(self._superseded([*earlier, version]))
+
+    def _compact(self, stacks: Sequence[list[str]], rows: DataFrame, keep: str) -> DataFrame:
+        """Take layers off the stacks that are too high, and put their rows beneath the new ones."""
+        snapshots, change_sets = [], []
+        for stack in stacks:
+            if len(stack) > _CHANGE_SETS_PER_SNAPSHOT:
+                change_sets.append(stack[1:])
+                del stack[1:]
+                if 2 * sum(map(self.folder.size, change_sets[-1])) >= self.folder.size(stack[0]):
+                    snapshots.append(stack.pop())
+        if not change_sets:
+            return rows
+        old = self._merge(snapshots, change_sets)
+        if len(snapshots) == len(change_sets):
+            # With no layer left below, nothing shows through where a row is dropped.
+            old = old.where(f"NOT _deleted AND ({keep})")
+        return self._overlay(old, rows)
+
+    def _merge(
+        self, snapshots: list[str], change_sets: list[list[str]], narrow: KeyFilter = _all_keys
+    ) -> DataFrame:
+        base = narrow(self._scan(snapshots, self._stored))
+        if not any(change_sets):
+            return base
+        changes = narrow(self._scan([name for each in change_sets for name in each], self._stored))
+        if max(map(len, change_sets)) > 1:
+            latest = f"max(_serial) OVER (PARTITION BY {', '.join(map(identifier, self.keys))})"
+            changes = changes.selectExpr("*", f"{latest} AS _latest").where("_serial = _latest")
+        return self._overlay(base, changes.drop("_latest"))
 
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        untouched = old.join(new, self.keys, "left_anti")
-        return new.selectExpr(*self._columns).unionByName(untouched)
-
-    def _add_version(self, earlier: list[_Version], version: _Version, rows: DataFrame) -> None:
-        rows = rows.selectExpr(*self._columns, f"{version.batch_id}L AS _batch")
-        # Sorted files let a lookup by key skip nearly all pages.
-        self._commit(version.name, rows.sortWithinPartitions(*self.keys) if self.keys else rows)
-        if version.batch_id != SEED_BATCH:
-            self._written.append(version)
-        self._retire(_since_snapshot(earlier[:-_VERSIONS_KEPT_FOR_READERS]))
-
-    def _retire(self, oldest_readable: Sequence[_Version]) -> None:
-        """Remove the versions that this object wrote and that no recent state is built on."""
-        while oldest_readable and self._written and self._written[0] < oldest_readable[0]:
-            self.folder.remove(self._written.pop(0).name)
-
-
-def _since_snapshot(versions: list[_Version]) -> list[_Version]:
-    snapshots = [index for index, version in enumerate(versions) if version.is_snapshot]
-    return versions[snapshots[-1] :] if snapshots else []
+        return new.unionByName(old.join(new, self.keys, "left_anti"))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored.where("NOT _deleted").selectExpr(*self._columns)
+
+    def _superseded(self, versions: Sequence[_Version]) -> list[_Version]:
+        old = versions[: -_VERSIONS_KEPT_FOR_READERS - 1]
+        stacks = self._last_note(old).get("layers", {}).values()
+        in_use = {layer.partition("/")[0] for stack in stacks for layer in stack}
+        return [v for v in old[:-1] if v.name not in in_use and v != _Version(SEED_BATCH)]

@@ -15,8 +15,7 @@ TABLE_SCHEMAS = {
     "customer": "c_custkey BIGINT, c_name STRING",
 }
 
-_MEGABYTE = 1024 * 1024
-_BATCH_BYTES_PER_CORE = 256 * _MEGABYTE
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,30 +23,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan ``rating_records`` for decoding, which costs far more than reading.
-
-    Spark reads a table of a few megabytes in so few tasks that most cores would sit idle. Such a
-    table is spread over all of them. For smaller and larger ones that isn't worth a shuffle.
-    """
-    records = read_table(spark, data_dir, "rating_records")
-    cores = spark.sparkContext.defaultParallelism
-    if _MEGABYTE <= estimated_bytes(records) < 2 * _MEGABYTE * cores:
-        return records.repartition(cores, *schemas.POSITION)
-    return records
-
-
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of a table's size, which for a plain scan is the size of its files."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def default_batch_bytes(spark: SparkSession) -> int:
+    """The size of the files that make one micro-batch, which is a fixed share for every core."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files where they lie, in no particular order.
 
     Jobs that depend on order take a ``Replay`` of the table instead.
     """
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = default_batch_bytes(spark)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -4,13 +4,23 @@ A location is a folder of Parquet record files, or ``kafka://host:port[,host:por
 latter needs Spark's Kafka connector on the class path.
 """
 
+from hashlib import sha256
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.functions.sql import aggregate
+from reeltally.operators.pieces import Sum, running
 from reeltally.sources import schemas
-from reeltally.sources.folders import Folder
-from reeltally.sources.outputs import AppendTable
+from reeltally.sources.folders import Folder, Workspace, shared_folder
+from reeltally.sources.outputs import STRETCH, AppendTable, Marks
+from reeltally.sources.receipts import Receipt
+from reeltally.sources.tables import default_batch_bytes
+
+_SETTINGS = "_topic"
+# A broker limits a batch by its records. This is about what one takes up in a folder.
+_BYTES_PER_RECORD = 32
+_RECORDS_PER_BROKER_SEND = 10_000_000
 
 
 def read_topic(spark: SparkSession, location: str, schema: str = schemas.RECORDS) -> DataFrame:
@@ -18,36 +28,60 @@ def read_topic(spark: SparkSession, location: str, schema: str = schemas.RECORDS
     return _load(spark.read, location, schema)
 
 
-def stream_topic(spark: SparkSession, location: str, **options: str) -> DataFrame:
+def stream_topic(spark: SparkSession, location: str, batch_bytes: int | None = None) -> DataFrame:
     """A topic as a stream, from its earliest record unless the job has saved progress.
 
-    ``options`` go to Spark's source. Limit the files per trigger only if each file holds a run of
-    consecutive records, because jobs rely on micro-batches following the topic's order.
+    A backlog is taken about ``batch_bytes`` at a time. A folder's files are taken whole and oldest
+    first, so each must continue where the one before it ends, as those of ``write_topic`` do. A
+    table whose rows lie in any order needs a ``Replay`` instead.
     """
-    return _load(spark.readStream.options(**options), location, schemas.RECORDS)
-
-
-def create_topic(spark: SparkSession, location: str) -> None:
-    """Let readers open a topic folder before its first record. A broker manages its own topics."""
+    batch_bytes = batch_bytes or default_batch_bytes(spark)
     if kafka_address(location) is None:
-        Folder(spark, location).create()
+        limit = {"maxBytesPerTrigger": batch_bytes}
+    else:
+        limit = {"maxOffsetsPerTrigger": max(1, batch_bytes // _BYTES_PER_RECORD)}
+    return _load(spark.readStream.options(**limit), location, schemas.RECORDS)
 
 
-def write_topic(records: DataFrame, location: str, batch_id: int = 0) -> None:
-    """Append records in the order of their offsets.
+def open_topic(spark: SparkSession, location: str, partitions: int | None = None) -> int:
+    """The number of a topic's partitions. A new folder gets ``partitions``, by default one.
 
-    A folder takes each ``batch_id`` once, keeps any further columns, and spreads a large partition
-    over many files. A broker gets each partition from a single producer, as only that keeps its
-    order, and may get a record twice if a task is retried.
+    A broker counts as one partition here, because its producer places the records.
     """
-    broker = kafka_address(location)
-    if broker is None:
-        table = AppendTable(records.sparkSession, location, records.schema)
-        table.append(batch_id, records.sortWithinPartitions(*schemas.POSITION))
+    if kafka_address(location) is not None:
+        return 1
+    folder = Folder(spark, location)
+    if not folder.has(_SETTINGS):
+        folder.publish_note(_SETTINGS, {"partitions": partitions or 1})
+    actual = folder.read_note(_SETTINGS)["partitions"]
+    if partitions not in (None, actual):
+        raise ValueError(f"{location} has {actual} partitions, not {partitions}")
+    return actual
+
+
+def end_offsets(spark: SparkSession, location: str) -> dict[int, int]:
+    """The next free offset of each partition that has records. A broker numbers its own."""
+    if kafka_address(location) or all(n[0] in "_." for n in Folder(spark, location).names()):
+        return {}
+    ends = aggregate(read_topic(spark, location), ["partition_id"], "max(record_offset) + 1")
+    return dict(ends.collect())
+
+
+def write_topic(records: DataFrame, location: str, batch_id: int, receipt: Receipt) -> None:
+    """Append records, which are sorted by arrival throughout or within each ``STRETCH``.
+
+    A ``batch_id`` that the topic has had adds nothing if the receipts agree, and fails otherwise.
+    A folder keeps any further columns, and spreads a large partition over many files. A broker may
+    get a record twice if a send is interrupted.
+    """
+    if kafka_address(location) is not None:
+        _write_broker(records, location, batch_id, receipt)
         return
-    servers, topic = broker
-    writer = to_kafka_rows(records).write.format("kafka")
-    writer.option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    table = AppendTable(records.sparkSession, location, records.drop(STRETCH).schema, is_topic=True)
+    if table.has(batch_id):
+        receipt.confirm_retry(table.note(batch_id).get("receipt"), location, batch_id)
+    else:
+        table.append(batch_id, records, {"receipt": receipt})
 
 
 def kafka_address(location: str) -> tuple[str, str] | None:
@@ -68,13 +102,42 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """The columns of Spark's Kafka sink, with each topic partition in order within one task."""
-    ordered = records.repartition("partition_id").sortWithinPartitions(*schemas.POSITION)
-    return ordered.selectExpr(
-        "CAST(partition_id AS INT) AS `partition`", "record_key AS key", "record_value AS value"
+    """The columns of Spark's Kafka sink, with each key's records in order within one task.
+
+    They name no partition, which leaves the choice to the producer.
+    """
+    sender = "IF(record_key IS NULL, record_offset, xxhash64(record_key)) AS sender"
+    ordered = records.selectExpr("*", sender).repartition("sender")
+    return ordered.sortWithinPartitions(*schemas.POSITION).selectExpr(
+        "record_key AS key", "record_value AS value"
     )
 
 
+def _write_broker(records: DataFrame, location: str, batch_id: int, receipt: Receipt) -> None:
+    """Send one bounded stretch after the other, and resume after the last that was finished.
+
+    A key's order allows it only one sender at a time, so this bounds what a hot key asks of a task.
+    """
+    spark = records.sparkSession
+    name = f"sends/{sha256(location.encode()).hexdigest()}/{batch_id}"
+    progress = Marks(spark, shared_folder(spark).child(name))
+    if saved := progress.read():
+        receipt.confirm_retry(saved["receipt"], location, batch_id)
+    with Workspace(spark) as workspace:
+        stored = workspace.store(records.select(*schemas.RECORD_COLUMNS))
+        numbered = running(stored, [], schemas.POSITION, place=Sum("1L"))
+        stretch = f"(place - 1) DIV {_RECORDS_PER_BROKER_SEND} AS {STRETCH}"
+        laid_out = workspace.store(numbered.selectExpr("*", stretch), [STRETCH])
+        for number in range(progress.next_batch(), -(-stored.count() // _RECORDS_PER_BROKER_SEND)):
+            _produce(to_kafka_rows(laid_out.where(f"{STRETCH} = {number}")), location)
+            progress.save(number, {"receipt": receipt})
+
+
+def _produce(rows: DataFrame, location: str) -> None:
+    servers, topic = kafka_address(location)
+    rows.write.format("kafka").option("kafka.bootstrap.servers", servers).save(topic=topic)
+
+
 def _load(reader, location: str, schema: str) -> DataFrame:
     broker = kafka_address(location)
     if broker is None:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: locations, triggers, saved progress and restarts."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,6 +45,10 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The streaming plan and its sink."""
 
+    def for_any_offset_order(self, rows: DataFrame, workspace: Workspace) -> DataFrame:
+        """Stored records, with what the job needs if their offsets won't reach it in order."""
+        return rows
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input ``every`` interval, such as "10 seconds", or just what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -55,6 +60,17 @@ class StreamJob(ABC):
         """Process all input that is there now, and return."""
         self.start(stream).awaitTermination()
 
+    def follow(self, stream: DataFrame, deliveries: Iterable) -> None:
+        """Run one query, and let it catch up after each step of an iterator that adds input."""
+        query = None
+        try:
+            for _ in deliveries:
+                query = query or self.start(stream, every="0 seconds")
+                query.processAllAvailable()
+        finally:
+            if query is not None:
+                query.stop()
+
 
 class BatchwiseJob(StreamJob):
     """A job that writes each micro-batch to output tables, under the batch's number.

@@ -1,12 +1,17 @@
 """Answer a stream of requests from totals that a stream of ratings keeps changing."""
 
+import bisect
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reeltally.functions.times import time_literal
 from reeltally.operators.joins import Touched
 from reeltally.operators.lookups import totals_as_of
 from reeltally.operators.pieces import Pieces
+from reeltally.operators.selection import counted
+from reeltally.operators.totals import add_ratings
 from reeltally.sources.folders import Folder, Workspace
 from reeltally.sources.outputs import AppendTable, KeyedTable
 from reeltally.sources.schemas import TOTALS
@@ -14,7 +19,8 @@ from reeltally.streaming.job import BatchwiseJob
 from reeltally.streaming.replay import Replay
 from reeltally.streaming.state import LiveTotals
 
-_EVENTS = "at TIMESTAMP, movie_id BIGINT, seq BIGINT, rating DOUBLE, request_id BIGINT"
+# Epoch microseconds before and after every event.
+_NOT_STARTED, _ENDED = -(2**62), 2**62
 
 
 def interleave(ratings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -24,20 +30,60 @@ def interleave(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     return rated.unionByName(asked, allowMissingColumns=True)
 
 
+class _Backlog:
+    """The recent events of a stream in time order. Each is written once, and found by its time."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        self.table = AppendTable(spark, path, f"at TIMESTAMP, movie_id BIGINT, {columns}")
+
+    def add(self, batch_id: int, events: DataFrame, latest: int | None) -> None:
+        """Append a batch. An event from before the stream's time is moved up to it."""
+        if latest is not None:
+            reached = self.reached(before=batch_id)
+            in_order = events.withColumn("at", F.expr(f"greatest(at, {time_literal(reached)})"))
+            self.table.append(batch_id, in_order, {"until": max(reached, latest)})
+
+    def reached(self, before: int) -> int:
+        """The time of the latest event in the batches below a number."""
+        batch_ids = self.table.batch_ids(before)
+        return self._until(batch_ids[-1]) if batch_ids else _NOT_STARTED
+
+    def between(self, start: int, end: int, before: int) -> DataFrame:
+        """The events from one time up to and including another. No other batch is opened."""
+        batch_ids = self.table.batch_ids(before)
+        first = bisect.bisect_left(batch_ids, start, key=self._until)
+        last = bisect.bisect_right(batch_ids, end, key=self._until)
+        events = self.table.read_batch(*batch_ids[first : last + 1])
+        return events.where(f"at BETWEEN {time_literal(start)} AND {time_literal(end)}")
+
+    def discard(self, until: int) -> None:
+        """Let go of the batches that end before a time."""
+        batch_ids = self.table.batch_ids()
+        self.table.discard(batch_ids[: bisect.bisect_left(batch_ids, until, key=self._until)])
+
+    def _until(self, batch_id: int) -> int:
+        return self.table.note(batch_id)["until"]
+
+
 class LookupJob(BatchwiseJob):
     """Append to ``answers`` the totals that each request sees at the moment it is made.
 
-    Each stream must be in time order, but either may run ahead of the other. An event waits until
-    both have moved past its time. A request thus sees every rating up to its own instant and none
-    after, and its repeats are all settled together with it.
+    Each stream must be in time order, but either may run ahead of the other. Ratings reach the
+    ``view`` at once, and a request is answered as soon as the ratings have passed its time. It sees
+    every rating up to its own instant and none after. For that, the job also keeps the totals as
+    of the slower stream's time, and a backlog of the events since.
     """
 
     def __init__(self, catalogue: DataFrame, output_dir: str, state_dir: str):
         super().__init__(catalogue.sparkSession, output_dir, state_dir)
         self.totals = LiveTotals(catalogue, output_dir)
-        self.waiting = KeyedTable(self.spark, f"{state_dir}/waiting", _EVENTS)
+        self.view = self.totals.view
         answer = f"request_id BIGINT, {TOTALS}"
         self.answers = AppendTable(self.spark, f"{output_dir}/answers", answer)
+        sums = "movie_id BIGINT, rating_count BIGINT, rating_sum DOUBLE"
+        self._settled = KeyedTable(self.spark, f"{state_dir}/settled", sums, ["movie_id"])
+        self._ratings = _Backlog(self.spark, f"{state_dir}/ratings", "seq BIGINT, rating DOUBLE")
+        self._requests = _Backlog(self.spark, f"{state_dir}/requests", "request_id BIGINT")
         self._finished = Folder(self.spark, f"{state_dir}/finished")
 
     def prepare(self, stream):
@@ -46,40 +92,54 @@ class LookupJob(BatchwiseJob):
         return stream
 
     def process(self, batch, batch_id, workspace):
-        events = batch.unionByName(self.waiting.read(before=batch_id))
-        # Each stream's newest event is always still waiting, and tells how far it has come.
-        reached = events.selectExpr(
-            "unix_micros(max(at) FILTER (WHERE request_id IS NULL))",
-            "unix_micros(max(at) FILTER (WHERE request_id IS NOT NULL))",
+        is_rating = "request_id IS NULL"
+        rated, asked = batch.selectExpr(
+            f"unix_micros(max(at) FILTER (WHERE {is_rating}))",
+            f"unix_micros(max(at) FILTER (WHERE NOT {is_rating}))",
         ).first()
-        passed = "false" if None in tuple(reached) else f"at < timestamp_micros({min(reached)}L)"
-        self._settle(events.where(passed), batch_id, workspace)
-        self.waiting.replace(batch_id, events.where(f"NOT {passed}"))
+        self.totals.add(batch.where(is_rating), batch_id, workspace)
+        self._ratings.add(batch_id, batch.where(is_rating), rated)
+        self._requests.add(batch_id, batch.where(f"NOT {is_rating}"), asked)
+        self._answer(self._ratings.reached(before=batch_id + 1), batch_id, workspace)
 
     def finish(self) -> None:
-        """Declare both streams ended, once the job has caught up, and settle all that waits."""
+        """Declare both streams ended, once the job has caught up, and answer all that waits."""
         self._finished.create()
         with Workspace(self.spark) as workspace:
-            self._settle(self.waiting.read(), self.waiting.next_batch(), workspace)
-
-    def _settle(self, events: DataFrame, batch_id: int, workspace: Workspace) -> None:
-        ratings = events.where("request_id IS NULL").withColumnRenamed("at", "received_at")
-        requests = events.where("request_id IS NOT NULL AND movie_id IS NOT NULL")
-        requests = requests.withColumnRenamed("at", "requested_at")
-        self.totals.add(ratings, batch_id, workspace)
-        asked_for = Touched(requests, workspace)
-        earlier = self.totals.view.read(before=batch_id, narrow=asked_for)
-        seen = totals_as_of(requests, ratings, start=earlier)
-        pieces = Pieces.plan(requests, ["movie_id"], ["request_id"])
+            self._answer(_ENDED, self.view.next_batch(), workspace)
+
+    def _answer(self, rated: int, batch_id: int, workspace: Workspace) -> None:
+        """Answer the new requests from before ``rated``, and move the settled totals on."""
+        rated_before = self._ratings.reached(before=batch_id)
+        start = min(rated_before, self._requests.reached(before=batch_id))
+        end = min(rated, self._requests.reached(before=batch_id + 1))
+        answered = self._requests.between(start, min(end, rated_before - 1), before=batch_id)
+        due = self._requests.between(start, min(end, rated - 1), before=batch_id + 1)
+        due = due.join(answered, "request_id", "left_anti").withColumnRenamed("at", "requested_at")
+        due = workspace.store(due)
+        ratings = counted(self._ratings.between(start, end, before=batch_id + 1))
+
+        asked_for = Touched(due, workspace)
+        earlier = self._settled.read(before=batch_id, narrow=asked_for)
+        seen = totals_as_of(due, ratings.withColumnRenamed("at", "received_at"), start=earlier)
+        pieces = Pieces.plan(due, ["movie_id"], ["request_id"])
         hits = pieces.label(seen.where("rating_count > 0"))
         self.answers.append(batch_id, pieces.join(hits, asked_for(self.totals.catalogue)))
 
+        if start < end:
+            passed = ratings.where(f"at < {time_literal(end)}")
+            earlier = self._settled.read(before=batch_id, narrow=Touched(passed, workspace))
+            self._settled.upsert(batch_id, add_ratings(earlier, passed, ["movie_id"]))
+        self._ratings.discard(until=start)
+        self._requests.discard(until=start)
+
 
 def replay_lookups(job: LookupJob, ratings: DataFrame, requests: DataFrame) -> None:
     """Run the job to its end over two stored tables, replayed as two streams side by side."""
     with Workspace(job.spark) as workspace:
         rated = Replay(ratings, ["received_at", "seq"], workspace)
         asked = Replay(requests, ["requested_at", "request_id"], workspace, rated.count)
+        # A running query could start a batch between the two deliveries, and so need twice as many.
         for _ in itertools.zip_longest(rated.deliveries(), asked.deliveries()):
             job.catch_up(interleave(rated.stream, asked.stream))
     job.finish()

@@ -1,7 +1,7 @@
 """Play a stored table, whose rows lie in any order, as a stream that arrives in order."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,10 +20,18 @@ class Replay:
 
     The table is copied once into the workspace, without a shuffle. A stretch is sized to make one
     micro-batch that all cores share.
+
+    If a partition's clock stepped back, a record may arrive a stretch before one with a lower
+    offset, which never happens on a live topic. The table then goes through ``if_overtaken`` first.
     """
 
     def __init__(
-        self, rows: DataFrame, order: Sequence[str], workspace: Workspace, min_deliveries: int = 2
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        workspace: Workspace,
+        min_deliveries: int = 2,
+        if_overtaken: Callable[[DataFrame, Workspace], DataFrame] | None = None,
     ):
         spark = rows.sparkSession
         size = rows.count()
@@ -31,11 +39,12 @@ class Replay:
         by_size = max(min_deliveries, math.ceil(rows_per_core / _MAX_TASK_ROWS))
         count = int(spark.conf.get(DELIVERIES_SETTING, str(by_size)))
         stretches = Pieces.plan(rows, [], order, count, size)
+        if if_overtaken and "record_offset" in order and _is_overtaken(stretches.label(rows)):
+            rows = if_overtaken(rows, workspace)
         numbered = stretches.label(rows).withColumnRenamed(PIECE, "stretch")
         self._waiting = Folder(spark, workspace.new_path("waiting"))
         self._inbox = Folder(spark, workspace.new_path("inbox"))
         self.count = len(stretches.cuts) + 1
-        self._overtaken = _overtaken_stretches(numbered) if "record_offset" in order else set()
         options = {"maxRecordsPerFile": max(_MIN_TASK_ROWS, math.ceil(rows_per_core / count))}
         write_parquet(numbered, self._waiting.path, ["stretch"], **options, **SHORT_LIVED)
         self._inbox.create()
@@ -48,36 +57,23 @@ class Replay:
             name = f"stretch={number}"
             if self._waiting.has(name):
                 self._inbox.publish(self._waiting.child(name), name)
-            if number not in self._overtaken:
-                yield number
+            yield number
 
 
 def replay_into(job: StreamJob, rows: DataFrame, order: Sequence[str]) -> None:
     """Run a streaming job over a stored table, in order and to its end."""
     with Workspace(rows.sparkSession) as workspace:
-        replay = Replay(rows, order, workspace)
-        for _ in replay.deliveries():
-            job.catch_up(replay.stream)
-
+        replay = Replay(rows, order, workspace, if_overtaken=job.for_any_offset_order)
+        job.follow(replay.stream, replay.deliveries())
 
-def _overtaken_stretches(records: DataFrame) -> set[int]:
-    """The stretches after which a partition still has a lower offset to come.
 
-    That happens only if a partition's clock stepped back. A topic never delivers offsets out of
-    order, so such a stretch goes together with the next one.
-    """
+def _is_overtaken(records: DataFrame) -> bool:
+    """Whether some partition has an offset in a later stretch than a higher one."""
     spans = aggregate(
         records,
-        ["partition_id", "stretch"],
+        ["partition_id", PIECE],
         "min(record_offset) AS lowest",
         "max(record_offset) AS highest",
     )
-    by_stretch = "PARTITION BY partition_id ORDER BY stretch"
-    ends = spans.selectExpr(
-        "stretch",
-        f"lead(stretch) OVER ({by_stretch}) AS following",
-        f"max(highest) OVER ({by_stretch}) AS delivered",
-        f"min(lowest) OVER ({by_stretch} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS owed",
-    )
-    held = ends.where("owed < delivered").selectExpr("explode(sequence(stretch, following - 1))")
-    return {row[0] for row in held.distinct().collect()}
+    delivered = f"lag(highest) OVER (PARTITION BY partition_id ORDER BY {PIECE}) AS delivered"
+    return not spans.selectExpr("lowest", delivered).where("lowest < delivered").isEmpty()

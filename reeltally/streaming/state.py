@@ -3,41 +3,84 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from reeltally.functions.sql import aggregate, let, number_for
+from reeltally.functions.times import from_1970
 from reeltally.jobs.maintain import DEFAULT_VIEW, totals_view
-from reeltally.operators.event_time import CLOCKS, partition_clocks, with_event_time, with_outcome
+from reeltally.operators.event_time import with_event_time, with_partition_time
+from reeltally.operators.fold import Fold, fold_by_key
 from reeltally.operators.joins import Touched
 from reeltally.operators.pieces import Max
-from reeltally.operators.selection import counted
 from reeltally.operators.totals import attach_names, merge_totals, running_totals, totals_by_key
 from reeltally.sources.folders import Workspace
-from reeltally.sources.outputs import KeyedTable
+from reeltally.sources.outputs import KeyedTable, Marks
+
+_DEFAULT_TIME_RULE = "coalesce(rated_at, partition_time)"
+_NO_CLOCKS = {"last_offset": {}, "first_valid_offset": {}, "micros": {}}
 
 
 class PartitionClocks:
-    """The time that each source partition has reached, which its untimed records borrow."""
+    """The offset and the time that each source partition has reached.
+
+    ``rule`` is SQL for a record's event time, and may use ``partition_time``. A record's own time
+    is what the rule gives without that, and a partition's time is the highest own time so far. Like
+    a stream's offsets, these are a few numbers per partition, and are kept beside its progress.
+    """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.table = KeyedTable(spark, f"{state_dir}/clocks", CLOCKS)
+    def __init__(self, spark: SparkSession, state_dir: str, rule: str | None = None):
+        self.marks = Marks(spark, f"{state_dir}/clocks")
+        self.rule = rule or _DEFAULT_TIME_RULE
+        self.own_time = let(rule, partition_time="CAST(NULL AS TIMESTAMP)") if rule else "rated_at"
 
-    def accept(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        """Advance the clocks, and pick the accepted records without shuffling them."""
-        self._advance(decoded, batch_id)
-        clocks = self.table.read(before=batch_id + 1)
-        return with_outcome(decoded, clocks).where("outcome = 'accepted'")
+    def advance(
+        self, decoded: DataFrame, batch_id: int, workspace: Workspace, timed: bool = True
+    ) -> tuple[DataFrame, int]:
+        """The well-formed records with a valid ``event_time``, and the size of the whole batch.
 
-    def accept_timed(self, ratings: DataFrame, batch_id: int, workspace: Workspace) -> DataFrame:
-        """Advance the clocks, and give the accepted ratings with their ``event_time``."""
-        earlier = self._advance(ratings, batch_id)
-        timed = with_event_time(
-            ratings, ["partition_id"], ["record_offset"], clocks=earlier, keep=workspace.store
-        )
-        return counted(timed)
+        Unless ``timed``, that column may be left out, which spares sorting the records.
+        """
+        before = _NO_CLOCKS | self.marks.read(before=batch_id)
+        clocks, size = self._moved_on(before, decoded)
+        self.marks.save(batch_id, clocks)
+        rows = decoded.where("well_formed").drop("record_key", "record_value", "problem")
+        reached = f"timestamp_micros({number_for('partition_id', before['micros'])})"
+        if "partition_time" in self.rule.lower() and "partition_time" not in rows.columns:
+            if self.rule != _DEFAULT_TIME_RULE:
+                rows = workspace.store(with_partition_time(rows, self.own_time, reached, size))
+            elif timed:
+                by_offset = (["partition_id"], ["record_offset"], self.own_time)
+                return with_event_time(rows, *by_offset, reached, workspace.store, size), size
+            else:
+                lender = number_for("partition_id", clocks["first_valid_offset"])
+                is_valid = f"coalesce({from_1970('rated_at')}, {lender} < record_offset)"
+                return rows.where(is_valid), size
+        ruled = rows.selectExpr("*", f"{self.rule} AS event_time")
+        return ruled.where(from_1970("event_time")), size
 
-    def _advance(self, ratings: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self.table.read(before=batch_id)
-        self.table.replace(batch_id, partition_clocks(ratings, earlier))
-        return earlier
+    def offsets(self, before: int) -> DataFrame:
+        """The last offset of each partition that the batches below a number have read."""
+        last = (_NO_CLOCKS | self.marks.read(before))["last_offset"]
+        pairs = [(int(partition), offset) for partition, offset in last.items()]
+        return self.marks.spark.createDataFrame(pairs, "partition_id BIGINT, saved_offset BIGINT")
+
+    def _moved_on(self, before: dict, decoded: DataFrame) -> tuple[dict, int]:
+        was = {name: number_for("partition_id", numbers) for name, numbers in before.items()}
+        own = f"IF(well_formed, {self.own_time}, NULL)"
+        first_valid = f"min(IF({from_1970(own)}, record_offset, NULL))"
+        partitions = aggregate(
+            decoded,
+            ["partition_id"],
+            "count(*) AS size",
+            f"greatest(max(record_offset), {was['last_offset']}) AS last_offset",
+            f"least({first_valid}, {was['first_valid_offset']}) AS first_valid_offset",
+            f"greatest(unix_micros(max({own})), {was['micros']}) AS micros",
+        ).collect()
+        clocks = {
+            name: numbers | {str(row["partition_id"]): row[name] for row in partitions}
+            for name, numbers in before.items()
+        }
+        return clocks, sum(row["size"] for row in partitions)
 
 
 class LiveTotals:
@@ -61,22 +104,62 @@ class LiveTotals:
         self.strict = strict
         self.timed = timed
 
-    def add(self, ratings: DataFrame, batch_id: int, workspace: Workspace) -> DataFrame:
-        """Upsert the movies that a batch rates, and return the totals that they had before it."""
+    def add(self, ratings: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        """Upsert the movies that a batch rates."""
+        self.view.upsert(batch_id, self._merged(ratings, batch_id, workspace))
+
+    def add_and_recall(self, ratings: DataFrame, batch_id: int, workspace: Workspace) -> DataFrame:
+        """Upsert as ``add`` does, and return those movies' names and the totals they had before."""
+        measures = ["rating_count", "rating_sum", *(["update_time"] if self.timed else [])]
+        earlier = (f"old.{name} AS earlier_{name}" for name in measures)
+        changed = workspace.store(self._merged(ratings, batch_id, workspace, *earlier))
+        self.view.upsert(batch_id, changed)
+        recalled = (f"earlier_{name} AS {name}" for name in measures)
+        return changed.selectExpr("movie_id", "movie_name", *recalled)
+
+    def add_one_by_one(
+        self,
+        ratings: DataFrame,
+        order: Sequence[str],
+        batch_id: int,
+        workspace: Workspace,
+        size: int | None = None,
+    ) -> DataFrame:
+        """Upsert as ``add`` does, and return the ``versions`` that the totals went through."""
+        start = self.add_and_recall(ratings, batch_id, workspace)
+        return self.versions(ratings, order, start, size)
+
+    def versions(
+        self, ratings: DataFrame, order: Sequence[str], start: DataFrame, size: int | None
+    ) -> DataFrame:
+        """Each rating with its movie's totals just after it, going on from those recalled."""
+        extra = {"update_time": Max("event_time")} if self.timed else {}
+        return running_totals(ratings, order, start, size, **extra)
+
+    def _merged(
+        self, ratings: DataFrame, batch_id: int, workspace: Workspace, *extra: str
+    ) -> DataFrame:
         touched = Touched(ratings, workspace)
         in_batch = ["max(event_time) AS update_time"] if self.timed else []
         so_far = ["greatest(old.update_time, new.update_time) AS update_time"] if self.timed else []
         added = totals_by_key(ratings, extra=in_batch)
         named = attach_names(added, touched(self.catalogue), strict=self.strict)
         earlier = self.view.read(before=batch_id, narrow=touched)
-        self.view.upsert(batch_id, merge_totals(earlier, named, changed_only=True, extra=so_far))
-        return earlier
+        return merge_totals(earlier, named, changed_only=True, extra=[*so_far, *extra])
 
-    def add_one_by_one(
-        self, ratings: DataFrame, order: Sequence[str], batch_id: int, workspace: Workspace
-    ) -> DataFrame:
-        """Upsert as ``add`` does, and return each rating with its movie's totals just after it."""
-        earlier = self.add(ratings, batch_id, workspace).drop("rating_average", "movie_name")
-        names = self.view.read_batch(batch_id).select("movie_id", "movie_name")
-        extra = {"update_time": Max("event_time")} if self.timed else {}
-        return running_totals(ratings, order, names.join(earlier, "movie_id", "left"), **extra)
+
+class FoldedView:
+    """A ``view`` of a fold's state per key. ``key_column`` declares the key's name and type."""
+
+    def __init__(self, spark: SparkSession, path: str, key_column: str, fold: Fold):
+        (self.key,) = T.StructType.fromDDL(key_column).fieldNames()
+        self.view = KeyedTable(spark, path, f"{key_column}, {fold.schema}", [self.key])
+        self.fold = fold
+
+    def add(
+        self, rows: DataFrame, order: Sequence[str], value: str, batch_id: int, workspace: Workspace
+    ) -> None:
+        """Fold a batch's values into the states of their keys."""
+        earlier = self.view.read(before=batch_id, narrow=Touched(rows, workspace, [self.key]))
+        folded = fold_by_key(rows, self.key, order, value, self.fold, earlier, workspace)
+        self.view.upsert(batch_id, folded)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.text import update_message
-from reeltally.jobs.publish import send_totals
+from reeltally.jobs.publish import send_updates
 from reeltally.operators.joins import Touched
 from reeltally.operators.pieces import Sum
 from reeltally.operators.selection import counted, finite
 from reeltally.operators.totals import add_ratings, running_totals
 from reeltally.sources.outputs import AppendTable, KeyedTable
 from reeltally.sources.schemas import TOTALS
-from reeltally.sources.topics import create_topic
+from reeltally.sources.topics import open_topic
 from reeltally.streaming.job import BatchwiseJob
 from reeltally.streaming.state import LiveTotals
 
@@ -56,10 +56,10 @@ class PublishedChangelogJob(ChangelogJob):
     def __init__(self, catalogue: DataFrame, output_dir: str, state_dir: str, topic: str):
         super().__init__(catalogue, output_dir, state_dir)
         self.topic = topic
-        create_topic(self.spark, topic)
+        open_topic(self.spark, topic)
 
     def deliver(self, updates, batch_id):
-        send_totals(updates, self.topic, offset="seq", batch_id=batch_id)
+        send_updates(updates, self.topic, batch_id)
 
 
 class AlertsJob(BatchwiseJob):

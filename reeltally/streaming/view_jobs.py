@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.jobs.maintain import DEFAULT_VIEW, restore_view, totals_view
-from reeltally.operators.fold import Fold, fold_by_key
+from reeltally.operators.fold import Fold
 from reeltally.operators.joins import Touched
 from reeltally.operators.rankings import most_rated
 from reeltally.operators.selection import finite
@@ -11,6 +11,7 @@ from reeltally.operators.totals import attach_names, merge_totals, totals_by_key
 from reeltally.sources.outputs import SEED_BATCH, KeyedTable
 from reeltally.sources.schemas import TOTALS
 from reeltally.streaming.job import BatchwiseJob
+from reeltally.streaming.state import FoldedView
 
 
 class ViewJob(BatchwiseJob):
@@ -78,14 +79,11 @@ class FoldJob(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, state_dir: str, fold: Fold):
         super().__init__(spark, output_dir, state_dir)
-        self.fold = fold
-        schema = f"movie_id BIGINT, {fold.schema}"
-        self.states = KeyedTable(spark, f"{output_dir}/fold_states", schema, ["movie_id"])
+        self.folded = FoldedView(spark, f"{output_dir}/fold_states", "movie_id BIGINT", fold)
+        self.states = self.folded.view
 
     def prepare(self, stream):
         return finite(stream).select("seq", "movie_id", "rating")
 
     def process(self, batch, batch_id, workspace):
-        earlier = self.states.read(before=batch_id, narrow=Touched(batch, workspace))
-        folded = fold_by_key(batch, "movie_id", ["seq"], "rating", self.fold, earlier, workspace)
-        self.states.upsert(batch_id, folded)
+        self.folded.add(batch, ["seq"], "rating", batch_id, workspace)

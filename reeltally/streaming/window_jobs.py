@@ -1,25 +1,28 @@
 """Jobs that place typed ratings in time: tumbling, hopping and session windows, and wall clock."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.sql import aggregate
+from reeltally.functions.times import SECONDS_PER_DAY, plus_seconds, window_number
 from reeltally.operators.event_time import with_processing_time
 from reeltally.operators.joins import Touched
-from reeltally.operators.selection import finite
+from reeltally.operators.selection import counted, finite
 from reeltally.operators.totals import add_ratings
-from reeltally.operators.windows import Tumbling
-from reeltally.sources.outputs import KeyedTable
+from reeltally.operators.windows import Tumbling, highest_time
+from reeltally.sources.outputs import AppendTable, KeyedTable
 from reeltally.streaming.job import BatchwiseJob, FileSinkJob
 from reeltally.streaming.state import PartitionClocks
 
 _WINDOW = "movie_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, rating_count BIGINT"
-_COUNT_AND_AVERAGE = ("count(*) AS rating_count", "avg(rating) AS rating_average")
+# About 30,000 years.
+_SHIFT_SECONDS = 10**12
 
 
 class WindowAveragesJob(BatchwiseJob):
     """Keep each movie's ``averages`` per event-time window, from ratings in ``seq`` order.
 
-    No rating is too late, so windows never leave the state. The output table is that state.
+    No rating is too late, so windows never leave the state. The output table is that state. It is
+    kept by day, so a batch costs what the days that it touches hold, however long the history is.
     """
 
     def __init__(
@@ -33,19 +36,22 @@ class WindowAveragesJob(BatchwiseJob):
             f"{output_dir}/window_averages",
             f"{_WINDOW}, rating_sum DOUBLE, rating_average DOUBLE",
             ["window_start", "movie_id"],
+            section=window_number("window_start", SECONDS_PER_DAY),
         )
 
     def prepare(self, stream):
-        position = ("0L AS partition_id", "seq AS record_offset")
+        position = ("0L AS partition_id", "seq AS record_offset", "true AS well_formed")
         return stream.selectExpr(*position, "movie_id", "rating", "rated_at")
 
     def process(self, batch, batch_id, workspace):
-        accepted = self.clocks.accept_timed(batch, batch_id, workspace)
-        placed = accepted.selectExpr("*", f"{self.windows.start('event_time')} AS window_start")
-        keys = self.averages.keys
-        earlier = self.averages.read(before=batch_id, narrow=Touched(placed, workspace, keys))
+        timed, _ = self.clocks.advance(batch, batch_id, workspace)
+        start = f"{self.windows.start('event_time')} AS window_start"
+        placed = counted(timed).selectExpr("*", start)
+        keys, days = self.averages.keys, self.averages.sections_of(placed)
+        earlier = self.averages.read(batch_id, Touched(placed, workspace, keys), days)
         revised = add_ratings(earlier, placed, keys)
-        self.averages.upsert(batch_id, revised.selectExpr("*", f"{self.windows.end} AS window_end"))
+        revised = revised.selectExpr("*", f"{self.windows.end} AS window_end")
+        self.averages.upsert(batch_id, revised, sections=days)
 
 
 class HoppingAveragesJob(FileSinkJob):
@@ -63,47 +69,82 @@ class HoppingAveragesJob(FileSinkJob):
         hop_seconds: int = 900,
     ):
         super().__init__(spark, output_dir, state_dir)
-        self.window = f"window(received_at, '{size_seconds} seconds', '{hop_seconds} seconds')"
+        self.window = f"window(shifted, '{size_seconds} seconds', '{hop_seconds} seconds')"
+        # A watermark starts in 1970 and would drop all before that, so the clock is put forward.
+        self.shift_seconds = _SHIFT_SECONDS // hop_seconds * hop_seconds
 
     def prepare(self, stream):
-        used = finite(stream).select("movie_id", "rating", "received_at")
-        clocked = used.withWatermark("received_at", "0 seconds")
-        return aggregate(clocked, ["movie_id", self.window], *_COUNT_AND_AVERAGE).selectExpr(
+        shifted = f"{plus_seconds('received_at', self.shift_seconds)} AS shifted"
+        used = finite(stream).selectExpr("movie_id", "rating", shifted)
+        return aggregate(
+            used.withWatermark("shifted", "0 seconds"),
+            ["movie_id", self.window],
+            "count(*) AS rating_count",
+            "avg(rating) AS rating_average",
+        ).selectExpr(
             "movie_id",
-            "window.start AS window_start",
-            "window.end AS window_end",
+            f"{plus_seconds('window.start', -self.shift_seconds)} AS window_start",
+            f"{plus_seconds('window.end', -self.shift_seconds)} AS window_end",
             "rating_count",
             "rating_average",
         )
 
 
-class SessionsJob(FileSinkJob):
-    """Append each wave of a movie's ratings, once it is over ``gap_seconds`` in the past."""
+class SessionsJob(BatchwiseJob):
+    """Append each wave of a movie's ratings, once it is over ``gap_seconds`` in the past.
 
-    table_name = "sessions"
-    schema = (
-        "movie_id BIGINT, first_at TIMESTAMP, last_at TIMESTAMP,"
-        " rating_count BIGINT, rating_average DOUBLE"
-    )
+    A rating exactly one gap later still joins its session. A watermark counts only milliseconds, so
+    it can't draw that line. The job keeps the open sessions itself: one per movie rated lately.
+    """
 
     def __init__(
         self, spark: SparkSession, output_dir: str, state_dir: str, gap_seconds: int = 600
     ):
         super().__init__(spark, output_dir, state_dir)
         self.gap_seconds = gap_seconds
+        session = "movie_id BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, rating_count BIGINT"
+        self.open = KeyedTable(spark, f"{state_dir}/open", f"{session}, rating_sum DOUBLE")
+        finished = f"{session}, rating_average DOUBLE"
+        self.sessions = AppendTable(spark, f"{output_dir}/sessions", finished)
 
     def prepare(self, stream):
-        # A rating exactly one gap later still joins its session, so the watermark must trail by the
-        # smallest step of time. Watermarks count milliseconds, hence a clock that is 1000x faster.
-        tick = "timestamp_millis(unix_micros(received_at)) AS tick"
-        used = finite(stream).selectExpr("movie_id", "rating", "received_at", tick)
-        return aggregate(
-            used.withWatermark("tick", "1 millisecond"),
-            ["movie_id", f"session_window(tick, '{self.gap_seconds * 1000} seconds')"],
-            "min(received_at) AS first_at",
-            "max(received_at) AS last_at",
-            *_COUNT_AND_AVERAGE,
-        ).drop("session_window")
+        span = ("received_at AS first_at", "received_at AS last_at")
+        sums = ("1L AS rating_count", "rating AS rating_sum")
+        return finite(stream).selectExpr("movie_id", *span, *sums)
+
+    def process(self, batch, batch_id, workspace):
+        spans = batch.unionByName(self.open.read(before=batch_id))
+        sessions = workspace.store(self._join_up(spans))
+        is_over = f"last_at < {plus_seconds(highest_time(sessions, 'last_at'), -self.gap_seconds)}"
+        average = "rating_sum / rating_count AS rating_average"
+        self.sessions.append(batch_id, sessions.where(is_over).selectExpr("*", average))
+        self.open.replace(batch_id, sessions.where(f"NOT {is_over}"))
+
+    def read(self) -> DataFrame:
+        """The sessions appended so far."""
+        return self.sessions.read()
+
+    def _join_up(self, spans: DataFrame) -> DataFrame:
+        """Merge each movie's spans of time that are no more than a gap apart.
+
+        All that start within one stretch of that length belong together. They are merged before the
+        shuffle, which leaves even a hot movie one row per stretch.
+        """
+        merged = (
+            "min(first_at) AS first_at",
+            "max(last_at) AS last_at",
+            "sum(rating_count) AS rating_count",
+            "sum(rating_sum) AS rating_sum",
+        )
+        stretch = f"{window_number('first_at', self.gap_seconds)} AS stretch"
+        in_order = "OVER (PARTITION BY movie_id ORDER BY stretch)"
+        deadline = plus_seconds(f"lag(last_at) {in_order}", self.gap_seconds)
+        numbered = (
+            aggregate(spans, ["movie_id", stretch], *merged)
+            .selectExpr("*", f"first_at > {deadline} AS follows_pause")
+            .selectExpr("*", f"count_if(follows_pause) {in_order} AS session")
+        )
+        return aggregate(numbered, ["movie_id", "session"], *merged)
 
 
 class StampJob(FileSinkJob):

@@ -83,7 +83,7 @@ def test_exported_totals_load_back_without_loss(spark, awkward_dir):
 
 def test_a_key_stays_in_one_partition_and_files_are_in_order(spark, table, tmp_path):
     for _ in range(2):
-        publish.send_ratings(table("ratings"), tmp_path, "dd-MM-yyyy HH:mm:ss", partitions=3)
+        publish.send_ratings(table("ratings"), tmp_path, 0, "dd-MM-yyyy HH:mm:ss", partitions=3)
     written = read_topic(spark, tmp_path)
     assert written.count() == table("ratings").count()
     homes = written.groupBy("record_key").agg(F.count_distinct("partition_id").alias("homes"))
@@ -95,7 +95,7 @@ def test_a_key_stays_in_one_partition_and_files_are_in_order(spark, table, tmp_p
 
 
 def test_rekeyed_records_keep_their_arrival_order(spark, table, tmp_path, tiny_pieces):
-    publish.send_rekeyed(table("rating_records"), tmp_path, partitions=2)
+    publish.send_rekeyed(table("rating_records"), tmp_path, 0, partitions=2)
     written = read_topic(spark, tmp_path, publish.REKEYED_RECORDS)
     kept = counted(decode_ratings(table("rating_records")))
     assert tuples_of(written, "record_value") == tuples_of(kept, "record_value")
@@ -107,7 +107,7 @@ def test_rekeyed_records_keep_their_arrival_order(spark, table, tmp_path, tiny_p
 
 
 def test_the_partition_plan_foretells_what_rekeying_writes(spark, table, awkward_dir, tmp_path):
-    publish.send_rekeyed(table("rating_records"), tmp_path, partitions=4)
+    publish.send_rekeyed(table("rating_records"), tmp_path, 0, partitions=4)
     written = rows_of(read_topic(spark, tmp_path))
     loads = Counter(row["partition_id"] for row in written).values()
     hottest = max(Counter(row["record_key"] for row in written).values())
@@ -126,6 +126,20 @@ def test_an_ingest_stores_only_what_is_new(spark, tmp_path):
     assert tuples_of(stored.rejects.read()) == [(*row, "not_json_object") for row in broken]
 
 
+def test_repaired_and_belated_records_are_ingested_exactly_once(spark, tmp_path):
+    # Made up for the test: a record with the wrong quotes.
+    misquoted = (0, 1, at(1), None, b"{'movieId':1,'rating':3.0}")
+    first, belated, last = record(0, 1, 2.0, 0), record(2, 1, 4.0, 0), record(3, 1, 5.0, 0)
+    output, repairs = tmp_path / "output", tmp_path / "repairs"
+    topic = samples.frame(spark, schemas.RECORDS, [first, misquoted, belated, last])
+    stored = ingest.ingest_ratings(topic.where("record_offset != 2"), output)
+    publish.send_salvaged(stored.rejects.read(), repairs, 0)
+    for records in (read_topic(spark, repairs), topic, read_topic(spark, repairs)):
+        ingest.ingest_ratings(records, output)
+    assert tuples_of(stored.table.read(), "rating") == [(2.0,), (3.0,), (4.0,), (5.0,)]
+    assert stored.rejects.read().count() == 1
+
+
 def test_screening_loses_no_record_but_empty_ones(spark, awkward, table, tmp_path):
     screened = ingest.screen_records(table("rating_records"), tmp_path)
     passed = rows_of(read_topic(spark, tmp_path / "records"))
@@ -149,12 +163,14 @@ def test_strict_totals_name_an_unlisted_movie(table, operator):
         operator(ratings.where("movie_id BETWEEN -1 AND 7"), movies, strict=True).count()
 
 
-def test_merging_in_portions_with_retries_equals_one_pass(spark, table, awkward_dir, tmp_path):
+def test_portions_in_any_order_and_retried_equal_one_pass(spark, table, awkward_dir, tmp_path):
     view = maintain.totals_view(spark, tmp_path)
-    for batch_id in (0, 1, 1, 2, 0):
+    for batch_id in (2, 1, 1, 0, 2):
         portion = table("ratings").where(f"pmod(seq, 3) = {batch_id}")
         maintain.merge_ratings(view, batch_id, portion, table("movies"))
     assert_same_rows(rows_of(view.read()), rows_of(count_sum_average(spark, awkward_dir)))
+    with pytest.raises(ValueError, match="other rows as batch 1"):
+        maintain.merge_ratings(view, 1, portion, table("movies"))
 
 
 def test_applying_change_records_twice_changes_nothing(spark, table, tmp_path):
@@ -165,6 +181,8 @@ def test_applying_change_records_twice_changes_nothing(spark, table, tmp_path):
         maintain.apply_change_records(view, batch_id, table("store_records"), tmp_path / "rejects")
         states.append(rows_of(view.read()) + rows_of(read_topic(spark, tmp_path / "rejects")))
     assert_same_rows(*states)
+    with pytest.raises(ValueError, match="later changes"):
+        maintain.apply_change_records(view, 0, table("store_records"), tmp_path / "rejects")
 
 
 def test_a_saved_report_replaces_the_one_before(spark, tmp_path):
@@ -173,8 +191,8 @@ def test_a_saved_report_replaces_the_one_before(spark, tmp_path):
 
 
 def test_daily_sketches_can_be_added_in_portions(table, tmp_path):
-    at_once = maintain.add_daily_sketches(table("ratings"), tmp_path / "once")
-    for batch_id in (0, 1, 1):
+    at_once = maintain.add_daily_sketches(table("ratings"), tmp_path / "once", 0)
+    for batch_id in (1, 0, 1):
         portion = table("ratings").where(f"pmod(seq, 2) = {batch_id}")
         in_portions = maintain.add_daily_sketches(portion, tmp_path / "portions", batch_id)
     assert_same_rows(rows_of(active_movies(in_portions)), rows_of(active_movies(at_once)))

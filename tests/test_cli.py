@@ -3,6 +3,8 @@ import json
 import pytest
 
 from reeltally.cli import main
+from reeltally.jobs.maintain import totals_view
+from reeltally.sources.schemas import TOTALS
 from tests import samples
 from tests.samples import at
 
@@ -17,7 +19,9 @@ def test_publish_total_and_look_up(spark, tmp_path, capsys):
 
     topic, output = f"--topic {data}/topic", f"--output {data}/out"
     run(f"publish --ratings {data}/ratings.parquet {topic} --batch 0")
-    run(f"totals {topic} --catalogue {data}/movies.parquet {output} --state {data}/state")
+    places = f"{topic} --catalogue {data}/movies.parquet {output} --state {data}/state"
+    run(f"totals {places}")
+    assert run(f"reconcile {places}") == []
     totals = dict(movie_id=1, rating_count=2, rating_sum=11, rating_average=5.5, movie_name="One")
     assert run(f"scan {output}") == run(f"lookup {output} --movie-id 1") == [totals]
     assert run(f"lookup {output} --movie-id 2") == []
@@ -26,6 +30,13 @@ def test_publish_total_and_look_up(spark, tmp_path, capsys):
         run(f"scan {output} --view other")
 
 
+def test_a_scan_prints_every_movie(spark, tmp_path, capsys):
+    totals = samples.frame(spark, TOTALS, [(movie_id, 1) for movie_id in range(1_001)])
+    totals_view(spark, tmp_path).replace(0, totals)
+    main(["scan", "--output", str(tmp_path)])
+    assert len(capsys.readouterr().out.splitlines()) == 1_001
+
+
 def test_the_queries_are_listed_with_their_purposes(capsys):
     main(["list"])
     assert "Each movie's all-time count, sum, average and name." in capsys.readouterr().out

@@ -61,6 +61,27 @@ def test_compaction_keeps_the_latest_rows_and_removes_only_its_own_versions(
     assert numbers == [SEED_BATCH, 0, 5, 6, 7, 8, 9]
 
 
+def test_small_changes_pile_up_without_rewriting_a_large_snapshot(
+    spark, rows, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(outputs, "_CHANGE_SETS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(outputs, "_VERSIONS_KEPT_FOR_READERS", 0)
+
+    def reopened():
+        return KeyedTable(spark, tmp_path, SCHEMA, ["id"])
+
+    reopened().replace(0, spark.range(50_000).selectExpr("id", "xxhash64(id) AS n"))
+    reopened().revise(rows((0, 0)), deleted="true")
+    for batch_id in range(1, 5):
+        reopened().upsert(batch_id, rows((batch_id, batch_id)))
+    current = reopened().read()
+    assert _pairs(current.where("id < 5")) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    assert {Path(name).parent.name for name in current.inputFiles()} == {"batch=0", "batch=4"}
+    assert [Path(path).name for path in reopened().superseded()] == ["batch=0.1", "batch=1"]
+    with pytest.raises(ValueError, match="past batch -1"):
+        reopened().upsert(SEED_BATCH, rows((9, 9)))
+
+
 def test_a_workspace_lies_in_the_shared_folder_and_cleans_up_after_itself(spark, rows):
     shared = shared_folder(spark)
     with Workspace(spark) as workspace:
@@ -90,6 +111,6 @@ def test_kafka_locations_and_columns(spark):
     assert topics.kafka_address("hdfs://cluster/ratings") is None
     sent = [samples.record(offset, 1, float(offset), 0, partition=2) for offset in (5, 3, 4)]
     to_broker = topics.to_kafka_rows(samples.frame(spark, RECORDS, sent))
-    assert to_broker.collect() == [(2, row[3], row[4]) for row in sorted(sent)]
-    from_broker = to_broker.selectExpr("*", "0L AS offset", "now() AS timestamp", "'t' AS topic")
+    assert to_broker.collect() == [(row[3], row[4]) for row in sorted(sent)]
+    from_broker = to_broker.selectExpr("*", "0L AS offset", "now() AS timestamp", "2 AS partition")
     assert topics.from_kafka_rows(from_broker).dtypes == samples.frame(spark, RECORDS, []).dtypes

@@ -9,15 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from reeltally.operators.records import parse_totals
 from reeltally.plans.streams import processing_time, tap_updates
-from reeltally.sources import schemas
-from reeltally.sources.folders import Workspace
+from reeltally.sources import outputs, schemas
 from reeltally.sources.topics import read_topic
 from reeltally.streaming import update_jobs, view_jobs, window_jobs
 from reeltally.streaming.drill import run_recovery_drill
 from reeltally.streaming.lookup_job import LookupJob, interleave
-from reeltally.streaming.replay import DELIVERIES_SETTING, Replay
 from tests import samples
-from tests.samples import at, deliver
+from tests.samples import DAY, at, deliver
 from tests.support import assert_same_rows, rows_of, tuples_of
 
 
@@ -99,6 +97,34 @@ def test_a_hopping_window_is_emitted_when_time_reaches_its_end(spark, feed, loca
     assert tuples_of(feed(job, (1, 9.0, 900)).read()) == [(1, at(-2700), at(900), 2, 3.0)]
 
 
+def test_windows_and_sessions_cover_any_year(spark, feed, tmp_path):
+    starts = [datetime(year, 12, 31, tzinfo=UTC) for year in (1969, 2300, 2301)]
+    hopping = window_jobs.HoppingAveragesJob(spark, tmp_path / "hops", tmp_path / "hop_state")
+    feed(hopping, *[(1, 2.0, (start - at(0)).total_seconds()) for start in starts])
+    hops = [(start - timedelta(minutes=15 * n),) for start in starts[:2] for n in range(4)]
+    assert tuples_of(hopping.read(), "window_start") == sorted(hops)
+    sessions = feed(window_jobs.SessionsJob(spark, tmp_path / "waves", tmp_path / "wave_state"))
+    assert tuples_of(sessions.read()) == [(1, start, start, 1, 2.0) for start in starts[:2]]
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_windows_of_other_days(
+    spark, feed, locations, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(outputs, "_CHANGE_SETS_PER_SNAPSHOT", 1)
+    job = feed(window_jobs.WindowAveragesJob(spark, *locations), (1, 2.0, 0), (1, 4.0, DAY))
+    other_day, _ = sorted(tmp_path.glob("output/window_averages/*/section=*"))
+    (file,) = other_day.glob("*.parquet")
+    contents = file.read_bytes()
+    # Made up for the test: a damaged file, which fails whatever reads it.
+    file.write_bytes(bytes(len(contents)))
+    for rating in (5.0, 9.0):
+        feed(job, (1, rating, DAY + 19))
+    file.write_bytes(contents)
+    assert list(tmp_path.rglob(other_day.name)) == [other_day]
+    averages = tuples_of(job.averages.read(), "window_start", "rating_average")
+    assert averages == [(at(0), 2.0), (at(DAY), 6.0)]
+
+
 def test_stamps_come_from_the_wall_clock_and_stay(spark, feed, locations):
     started = datetime.now(UTC) - timedelta(milliseconds=1)
     first = tuples_of(feed(window_jobs.StampJob(spark, *locations), (None, None, 0)).read())
@@ -128,8 +154,11 @@ def test_the_drill_crashes_once_with_input_still_to_come(spark, catalogue, locat
     assert tuples_of(job.updates.read(), "seq", "rating_count") == [(i, i + 1) for i in range(9)]
 
 
-def test_lookups_are_exact_whichever_stream_runs_ahead(spark, catalogue, locations, tmp_path):
-    def feed_both(ratings, requests):
+@pytest.fixture
+def feed_both(spark, catalogue, locations, tmp_path):
+    """Deliver (seq, rating, seconds) ratings and (id, seconds) requests to a new lookup job."""
+
+    def run(ratings, requests):
         rated = [dict(seq=seq, movie_id=1, rating=r, received_at=at(t)) for seq, r, t in ratings]
         deliver(tmp_path / "ratings", rated, schemas.RATINGS)
         deliver(tmp_path / "requests", [(n, 1, at(t)) for n, t in requests], schemas.REQUESTS)
@@ -141,12 +170,26 @@ def test_lookups_are_exact_whichever_stream_runs_ahead(spark, catalogue, locatio
         job.catch_up(stream)
         return job
 
-    def answers(job):
-        return tuples_of(job.answers.read(), "request_id", "rating_sum", "movie_name")
+    return run
 
+
+def answers(job):
+    return tuples_of(job.answers.read(), "request_id", "rating_sum", "movie_name")
+
+
+def test_idle_requests_hold_up_neither_the_view_nor_their_answers(spark, feed_both, locations):
+    for first in (0, 100, 200):
+        job = feed_both([(seq, 1.0, seq) for seq in range(first, first + 100)], [(1, 4)])
+        assert tuples_of(job.view.read(), "rating_count") == [(first + 100,)]
+        assert answers(job) == [(1, 5.0, "One")]
+    written = spark.read.parquet(f"{locations[1]}/ratings").groupBy("batch").count()
+    assert tuples_of(written) == [(0, 100), (1, 100), (2, 100)]
+
+
+def test_lookups_are_exact_whichever_stream_runs_ahead(feed_both):
     assert answers(feed_both([(0, 1.0, 10)], [(1, 5), (2, 10), (3, 30)])) == []
     job = feed_both([(1, 2.0, 10), (2, 4.0, 30), (3, 8.0, 50), (4, 16.0, 70)], [])
-    assert answers(job) == [(2, 3.0, "One")]
+    assert answers(job) == [(2, 3.0, "One"), (3, 7.0, "One")]
     job = feed_both([], [(3, 30), (4, 60)])
     job.finish()
     job.finish()
@@ -173,12 +216,3 @@ def test_the_audit_log_has_a_readable_line_for_every_update(spark, awkward, awkw
         assert repr(float(average)) == repr(row["rating_average"])
         assert name == ("null" if row["movie_name"] is None else row["movie_name"])
     assert_same_rows(logged, expected)
-
-
-def test_a_replay_never_delivers_a_partitions_offsets_out_of_order(spark, setting):
-    setting(DELIVERIES_SETTING, 4)
-    appended = [0, 1, 2, 4, 3, 5, 6, 7]
-    records = [samples.record(i, 1, 1.0, 0, appended=time) for i, time in enumerate(appended)]
-    with Workspace(spark) as workspace:
-        table = samples.frame(spark, schemas.RECORDS, records)
-        assert list(Replay(table, schemas.ARRIVAL_ORDER, workspace).deliveries()) == [0, 2, 3]
