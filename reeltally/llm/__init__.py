@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this subpackage.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the helpers that they call, so executors don't need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
