@@ -81,17 +81,17 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def _chunks(text: str, sentences_per_chunk: int) -> str:
     """SQL for the chunks of a text, which joined together give the text again."""
-    ends_chunk = (
-        f"pmod(xxhash64(sentence), {sentences_per_chunk}) = 0"
-        f" OR (i + 1) % {_MAX_SENTENCES_PER_CHUNK} = 0 OR i + 1 = size(sentences)"
-    )
+    ends_chunk = f"pmod(xxhash64(sentence), {sentences_per_chunk}) = 0 OR i + 1 = size(sentences)"
+    longest = _MAX_SENTENCES_PER_CHUNK
+    forced = f"reverse(sequence(cut, coalesce(get(cuts, i - 1), 0) + 1, -{longest}))"
     start = "coalesce(get(stops, i - 1), 0)"
     chunk = f"array_join(slice(sentences, {start} + 1, stop - {start}), '')"
     marked = f"transform(sentences, (sentence, i) -> IF({ends_chunk}, i + 1, 0))"
     return let(
         f"transform(stops, (stop, i) -> {chunk})",
         sentences=f"regexp_extract_all({text}, {_SENTENCE}, 0)",
-        stops=f"filter({marked}, stop -> stop > 0)",
+        cuts=f"filter({marked}, cut -> cut > 0)",
+        stops=f"flatten(transform(cuts, (cut, i) -> {forced}))",
     )
 
 
