@@ -116,7 +116,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def minimise_risk(
     positive: Examples, unlabelled: Examples, prior: float, weights: np.ndarray
 ) -> np.ndarray:
-    """Descend the non-negative risk with Adam, under the sigmoid loss. No cue lowers a score."""
+    """Descend the non-negative risk with Adam, under the sigmoid loss.
+
+    No cue may lower a score. Length may only lower it, as long texts hold more cues by chance.
+    """
     is_cue = np.arange(len(weights)) < len(weights) - 2
     decay = is_cue * _WEIGHT_DECAY * prior / positive.size
     momentum, variance = np.zeros((2, len(weights)))
@@ -131,6 +134,7 @@ def minimise_risk(
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)
         weights = weights - _LEARNING_RATE * (1 - (step - 1) / _STEPS) * direction
         weights[is_cue] = weights[is_cue].clip(min=0)
+        weights[-2] = min(weights[-2], 0)
     return weights
 
 
