@@ -21,17 +21,15 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     with a null end or from a node to itself is ignored. The result lives in ``scratch``.
     """
     links = scratch.store(_distinct_links(links, "a", "b"))
-    renamings = []
+    steps = []
     while size := links.count():
-        renamings.append(scratch.store(_new_names(links, seed=len(renamings))))
-        links = scratch.store(_contract(links, renamings[-1], size))
-    if not renamings:
-        return links.toDF("node", "component")
-    components = renamings.pop()
-    for names in reversed(renamings):
-        later = components.toDF("name", "component")
-        traced = salted_join(names, later, ["name"], ["node"], "left")
-        components = scratch.store(traced.selectExpr("node", "coalesce(component, name) AS name"))
+        names = scratch.store_narrow(_new_names(links, seed=len(steps)), size)
+        links = scratch.store_narrow(_contract(links, names, size), size)
+        steps.append((names, size))
+    components, _ = steps.pop() if steps else (links, 0)
+    for names, size in reversed(steps):
+        traced = salted_join(names, components.toDF("name", "later"), ["name"], ["node"], "left")
+        components = scratch.store_narrow(traced.selectExpr("node", "nvl(later, name) name"), size)
     return components.toDF("node", "component")
 
 

@@ -26,6 +26,7 @@ IDENTITY = ("doc_id", f"xxhash64({TEXT}) AS text_hash")
 # Inside a struct, null equals null, so this key also joins the rows that have no id.
 ROW_KEY = f"struct({', '.join(IDENTITY)}) AS row_key"
 
+_NARROW_ROWS_PER_TASK = 1_000_000
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -36,6 +37,14 @@ class Scratch(Workspace):
         with fallback_settings(self.spark, _DROP_SHUFFLE_FILES):
             return super().store(rows, partition_by)
 
+    def store_narrow(self, rows: DataFrame, size: int) -> DataFrame:
+        """Store about ``size`` rows of a few numbers, in no more tasks and files than they need.
+
+        The session's shuffle partitions suit the texts, and are far too many for such tables.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.store(rows.coalesce(max(cores, size // _NARROW_ROWS_PER_TASK)))
+
 
 def store_result(rows: DataFrame) -> DataFrame:
     """Write rows that must outlast an operator's scratch space, and read them back."""

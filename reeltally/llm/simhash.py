@@ -62,18 +62,21 @@ def link_fingerprints(
         raise ValueError("no mask can split a bucket of 2 ** max_distance fingerprints")
     members = fingerprints.selectExpr("fingerprint", "0L AS mask")
     settled = []
+    unsettled = members.count()
     for level in count():
-        family = F.explode(F.lit(covering_masks(max_distance, level)).cast("array<bigint>"))
+        masks = covering_masks(max_distance, level)
+        keep = partial(scratch.store_narrow, size=unsettled * len(masks))
+        family = F.explode(F.lit(masks).cast("array<bigint>"))
         members = members.select("*", family.alias("more")).selectExpr(
             "fingerprint", "mask | more AS mask", "fingerprint & (mask | more) AS masked"
         )
         if level:
-            members = scratch.store(members.distinct())
-        sizes = scratch.store(aggregate(members, _BUCKET, "count(*) AS size").where("size > 1"))
-        members = scratch.store(salted_join(members, sizes, _BUCKET, ["fingerprint"], "inner"))
+            members = keep(members.distinct())
+        sizes = keep(aggregate(members, _BUCKET, "count(*) AS size").where("size > 1"))
+        members = keep(salted_join(members, sizes, _BUCKET, ["fingerprint"], "inner"))
         settled.append(members.where(f"size <= {max_bucket}"))
         members = members.where(f"size > {max_bucket}")
-        if members.isEmpty():
+        if not (unsettled := members.count()):
             break
     in_small_buckets = reduce(DataFrame.union, settled)
     buckets = aggregate(in_small_buckets, _BUCKET, "collect_list(fingerprint) AS held")
@@ -100,13 +103,14 @@ def find_near_duplicates(
     """
     with Scratch(documents.sparkSession) as scratch:
         rows = scratch.store(simhash_fingerprints(documents, shingle_words))
+        keep = partial(scratch.store_narrow, size=rows.count())
         rank = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
-        distinct = scratch.store(aggregate(rows, ["fingerprint"], f"min({rank}) AS leader"))
+        distinct = keep(aggregate(rows, ["fingerprint"], f"min({rank}) AS leader"))
         links = link_fingerprints(distinct, scratch, max_distance, max_bucket)
         components = connected_components(links, scratch).toDF("fingerprint", "component")
         grouped = distinct.join(components, "fingerprint", "left")
-        grouped = scratch.store(grouped.withColumn("component", F.nvl("component", "fingerprint")))
-        leaders = scratch.store(aggregate(grouped, ["component"], "min(leader) AS leader"))
+        grouped = keep(grouped.withColumn("component", F.nvl("component", "fingerprint")))
+        leaders = keep(aggregate(grouped, ["component"], "min(leader) AS leader"))
         led = salted_join(grouped.drop("leader"), leaders, ["component"], ["fingerprint"], "inner")
         judged = salted_join(rows, led, ["fingerprint"], ["doc_id"], "inner").selectExpr(
             "doc_id",
