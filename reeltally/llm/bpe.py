@@ -21,6 +21,7 @@ from reeltally.llm.batches import blocks, map_blocks
 from reeltally.llm.corpus import TEXT
 from reeltally.llm.vocabulary import NO_RANK, Vocabulary
 
+_VALID_TEXT = f"CAST(make_valid_utf8({TEXT}) AS BINARY)"
 _INDEXED_BYTES = 8 << 20
 _SPLIT_BYTES = 1 << 18
 
@@ -38,14 +39,8 @@ def encode(
     no ids, and bytes that aren't UTF-8 read as U+FFFD. Every row is encoded, repeated or not, and
     columns that aren't kept are ignored.
     """
-    return map_blocks(
-        documents,
-        list(map(identifier, keep)),
-        [f"CAST(make_valid_utf8({TEXT}) AS BINARY)"],
-        partial(_encode_block, vocabulary=vocabulary),
-        "token_ids ARRAY<INT>",
-        _INDEXED_BYTES,
-    )
+    kept, merge = list(map(identifier, keep)), partial(_encode_block, vocabulary=vocabulary)
+    return map_blocks(documents, kept, [_VALID_TEXT], merge, "token_ids ARRAY<INT>", _INDEXED_BYTES)
 
 
 def decode(
@@ -60,6 +55,21 @@ def decode(
     return map_blocks(encoded, list(map(identifier, keep)), ["token_ids"], spell, "text STRING")
 
 
+def round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """What ``encode`` gives, and as ``decoded`` what ``decode`` makes of it, in a single pass."""
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        (token_ids,) = _encode_block(texts, vocabulary)
+        parts = blocks([pa.record_batch({"token_ids": token_ids})], 0, _SPLIT_BYTES)
+        decoded = [text for part in parts for text in _decode_block(part[0], vocabulary.tokens)[0]]
+        return token_ids, decoded
+
+    kept, outputs = list(map(identifier, keep)), "token_ids ARRAY<INT>, decoded STRING"
+    return map_blocks(documents, kept, [_VALID_TEXT], there_and_back, outputs, _INDEXED_BYTES)
+
+
 class _PairIndex:
     """A linked list of symbols, with the positions of its pairs listed by their merge rank."""
 

@@ -64,6 +64,7 @@ def test_odd_rows_make_the_round_trip(odd_documents, no_documents, vocabulary, l
     found = sorted(row["token_ids"] for row in rows_of(encoded))
     assert found == sorted(library_ids(library, [text for _, text in rows]))
     assert bag(bpe.decode(encoded, vocabulary), "doc_id", "text") == Counter(rows)
+    assert bag(bpe.round_trip(odd_documents, vocabulary), "doc_id", "decoded") == Counter(rows)
     assert bpe.decode(bpe.encode(no_documents, vocabulary), vocabulary).isEmpty()
 
 

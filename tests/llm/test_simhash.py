@@ -52,7 +52,7 @@ def test_some_mask_leaves_out_any_bits_within_the_radius(radius, seed):
 
 def test_the_query_matches_comparing_all_pairs(spark, small_dir, tmp_path):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(small_dir, "documents")]
-    rows += [(-n, " ".join(samples.prose(0, 3_000).split()[6 * n :])) for n in range(1, 30)]
+    rows += [(-n, " ".join(samples.prose(0, 3_000).split()[12 * n :])) for n in range(1, 30)]
     samples.documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     prints = {doc_id: simhash(text) for doc_id, text in rows}
     near = [(a, b) for a, b in itertools.combinations(prints, 2) if is_near(prints[a], prints[b])]
