@@ -6,7 +6,7 @@ but the last return the columns that they were given.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.llm.bpe import encode
+from reeltally.llm.bpe import round_trip
 from reeltally.llm.corpus import Scratch, read_corpus_table, store_result
 from reeltally.llm.exact_dedup import drop_exact_duplicates
 from reeltally.llm.mixing import cycling_weights, mix_sources
@@ -36,9 +36,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``source``, ``token_ids`` and ``n_tokens``, 0 for a null text."""
-    encoded = encode(docs, default_vocabulary(), keep=["doc_id", "source"])
-    return encoded.selectExpr("*", "BIGINT(size(token_ids)) AS n_tokens")
+    """Each row's token ids, none for a null text, and a digest of the text that they decode to."""
+    return round_trip(docs, default_vocabulary(), keep=["doc_id", "source"]).selectExpr(
+        "* EXCEPT (decoded)",
+        "BIGINT(size(token_ids)) AS n_tokens",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
 
 
 STAGES = [
