@@ -267,7 +267,7 @@ def running(
 
 def piece_count(spark: SparkSession, size: int, keyed: bool = False) -> int:
     """The number of pieces that suits so many rows. Few rows need none if keys spread them."""
-    worthwhile = math.ceil(size / int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS))))
+    worthwhile = size // int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS)))
     if keyed and worthwhile <= _KEYED_BREAK_EVEN:
         return 1
     for_cores = _PIECES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -277,6 +277,8 @@ def piece_count(spark: SparkSession, size: int, keyed: bool = False) -> int:
 def _sample_cuts(positions: DataFrame, size: int, count: int) -> list[dict]:
     wanted = max(count * _SAMPLES_PER_PIECE, 1000)
     sample = positions.sample(min(1.0, wanted / size), seed=0)
+    # Chance never doubles a sample. The limit bounds it, and gathers it within the same Spark job.
+    sample = sample.orderBy(*map(identifier, positions.columns)).limit(2 * wanted)
     ordered = sample.selectExpr("sort_array(collect_list(struct(*))) AS sample")
     pick = f"get(sample, CAST(n * size(sample) DIV {count} AS INT))"
     evenly = F.expr(f"array_compact(transform(sequence(1L, {count - 1}L), n -> {pick}))")

@@ -1,5 +1,6 @@
 """Play a stored table, whose rows lie in any order, as a stream that arrives in order."""
 
+import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
 
@@ -69,11 +70,9 @@ def replay_into(job: StreamJob, rows: DataFrame, order: Sequence[str]) -> None:
 
 def _is_overtaken(records: DataFrame) -> bool:
     """Whether some partition has an offset in a later stretch than a higher one."""
-    spans = aggregate(
-        records,
-        ["partition_id", PIECE],
-        "min(record_offset) AS lowest",
-        "max(record_offset) AS highest",
+    ranges = ("min(record_offset) AS lowest", "max(record_offset) AS highest")
+    spans = sorted(aggregate(records, ["partition_id", PIECE], *ranges).collect())
+    return any(
+        earlier.partition_id == later.partition_id and earlier.highest > later.lowest
+        for earlier, later in itertools.pairwise(spans)
     )
-    delivered = f"lag(highest) OVER (PARTITION BY partition_id ORDER BY {PIECE}) AS delivered"
-    return not spans.selectExpr("lowest", delivered).where("lowest < delivered").isEmpty()
