@@ -130,12 +130,9 @@ def _reconcile(spark, args):
     """Check a stopped job's view against its topic, repair it, and give the rows that differed."""
     catalogue = _catalogue(spark, args)
     job = topic_jobs.TotalsJob(catalogue, args.output, args.state, args.view, timed=True)
-    offsets = job.saved_offsets()
-    if offsets.isEmpty():
-        raise SystemExit(f"there are no saved offsets in {args.state}")
     decoded = decode_ratings(read_topic(spark, args.topic), args.time_pattern)
     report_path = f"{args.output}/reconciliation"
-    report = repair.reconcile_view(job.view, offsets, decoded, report_path, catalogue)
+    report = repair.reconcile_view(job.view, job.saved_offsets(), decoded, report_path, catalogue)
     return report.where("status != 'ok'")
 
 

@@ -51,8 +51,9 @@ def reconcile_view(
 ) -> DataFrame:
     """Check a view against its decoded topic, repair it, and return the report from before.
 
-    ``offsets`` has the ``saved_offset`` up to which the view covers each ``partition_id``. Repaired
-    movies are named from ``catalogue``, if given. Any further columns of the view stay as they are.
+    The view must have been kept under the default time rule. ``offsets`` has the ``saved_offset``
+    up to which the view covers each ``partition_id``. Repaired movies are named from ``catalogue``,
+    if given. Any further columns of the view stay as they are.
     """
     with Workspace(view.spark) as workspace:
         true = workspace.store(totals_at_offsets(decoded, workspace.store(offsets), workspace))

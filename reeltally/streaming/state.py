@@ -40,9 +40,9 @@ class PartitionClocks:
 
         Unless ``timed``, that column may be left out, which spares sorting the records.
         """
-        before = _NO_CLOCKS | self.marks.read(before=batch_id)
+        before = self.marks.read(before=batch_id).get("clocks", _NO_CLOCKS)
         clocks, size = self._moved_on(before, decoded)
-        self.marks.save(batch_id, clocks)
+        self.marks.save(batch_id, {"rule": self.rule, "clocks": clocks})
         rows = decoded.where("well_formed").drop("record_key", "record_value", "problem")
         reached = f"timestamp_micros({number_for('partition_id', before['micros'])})"
         if "partition_time" in self.rule.lower() and "partition_time" not in rows.columns:
@@ -60,7 +60,10 @@ class PartitionClocks:
 
     def offsets(self, before: int) -> DataFrame:
         """The last offset of each partition that the batches below a number have read."""
-        last = (_NO_CLOCKS | self.marks.read(before))["last_offset"]
+        saved = self.marks.read(before)
+        if saved.get("rule") != self.rule:
+            raise ValueError(f"{self.marks.folder.path} has no offsets read under this time rule")
+        last = saved["clocks"]["last_offset"]
         pairs = [(int(partition), offset) for partition, offset in last.items()]
         return self.marks.spark.createDataFrame(pairs, "partition_id BIGINT, saved_offset BIGINT")
 
