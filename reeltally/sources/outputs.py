@@ -131,9 +131,9 @@ class AppendTable(_OutputTable):
         """Whether a batch is finished."""
         return self.folder.has(_Version(batch_id).name)
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
+    def batch_ids(self) -> list[int]:
         """The numbers of the finished batches, in order."""
-        return [version.batch_id for version in self._versions(before)]
+        return [version.batch_id for version in self._versions()]
 
     def note(self, batch_id: int) -> dict:
         """The note that came with a batch."""

@@ -2,6 +2,7 @@
 
 import bisect
 import itertools
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,31 +39,31 @@ class _Backlog:
 
     def add(self, batch_id: int, events: DataFrame, latest: int | None) -> None:
         """Append a batch. An event from before the stream's time is moved up to it."""
-        if latest is not None:
+        if latest is not None and not self.table.has(batch_id):
             reached = self.reached(before=batch_id)
             in_order = events.withColumn("at", F.expr(f"greatest(at, {time_literal(reached)})"))
             self.table.append(batch_id, in_order, {"until": max(reached, latest)})
+            self._ends[batch_id] = max(reached, latest)
 
     def reached(self, before: int) -> int:
         """The time of the latest event in the batches below a number."""
-        batch_ids = self.table.batch_ids(before)
-        return self._until(batch_ids[-1]) if batch_ids else _NOT_STARTED
+        return max((end for n, end in self._ends.items() if n < before), default=_NOT_STARTED)
 
     def between(self, start: int, end: int, before: int) -> DataFrame:
         """The events from one time up to and including another. No other batch is opened."""
-        batch_ids = self.table.batch_ids(before)
-        first = bisect.bisect_left(batch_ids, start, key=self._until)
-        last = bisect.bisect_right(batch_ids, end, key=self._until)
-        events = self.table.read_batch(*batch_ids[first : last + 1])
+        batch_ids = [n for n, until in self._ends.items() if n < before and until >= start]
+        last = bisect.bisect_right(batch_ids, end, key=self._ends.get)
+        events = self.table.read_batch(*batch_ids[: last + 1])
         return events.where(f"at BETWEEN {time_literal(start)} AND {time_literal(end)}")
 
     def discard(self, until: int) -> None:
         """Let go of the batches that end before a time."""
-        batch_ids = self.table.batch_ids()
-        self.table.discard(batch_ids[: bisect.bisect_left(batch_ids, until, key=self._until)])
+        self.table.discard(n for n, end in self._ends.items() if end < until)
+        self._ends = {n: end for n, end in self._ends.items() if end >= until}
 
-    def _until(self, batch_id: int) -> int:
-        return self.table.note(batch_id)["until"]
+    @cached_property
+    def _ends(self) -> dict[int, int]:
+        return {batch_id: self.table.note(batch_id)["until"] for batch_id in self.table.batch_ids()}
 
 
 class LookupJob(BatchwiseJob):
