@@ -16,7 +16,7 @@ from reeltally.sources.folders import Workspace
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 

@@ -88,12 +88,12 @@ def judge_quality(
 
     The labels are taken for a random sample of the documents. The share that is kept is their share
     of good ones plus two standard errors, because losing a good text is the worse mistake. Null
-    labels are ignored, and without any label everything is kept. See ``resample`` for the result.
+    labels are ignored, and without a good one everything is kept. See ``resample`` for the result.
     """
     known = labels.where("quality IS NOT NULL").join(documents.select("doc_id"), "doc_id", "semi")
     labelled, good = known.selectExpr("count(*)", "avg(INT(quality = 1))").first()
     share = 1.0
-    if labelled:
+    if good:
         unseen = max(0.0, 1 - labelled / documents.count())
         share = min(1.0, good + 2 * math.sqrt(good * (1 - good) * unseen / labelled))
     target = labelled_sample(documents, labels.where("quality = 1"), max_target_documents)

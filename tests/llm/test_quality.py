@@ -54,8 +54,10 @@ def test_repeated_rows_stay_or_go_together(spark):
     assert bag(verdicts, "doc_id", "kept") == {(1, True): 3, (2, False): 3}
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 1, 0), (7, 1, 0), (4, None, 0), (None, 0, 0)]])
-def test_odd_rows_all_stay_if_no_label_speaks_against_any(spark, odd_documents, labels):
+@pytest.mark.parametrize(
+    "labels", [[], [(4, 0, 0)], [(1, 1, 0), (7, 1, 0), (4, None, 0), (None, 0, 0)]]
+)
+def test_odd_rows_all_stay_unless_there_are_labels_of_both_kinds(spark, odd_documents, labels):
     labels = samples.with_clashing_columns(samples.labels_of(spark, labels))
     assert bag(drop_poor_documents(odd_documents, labels), "*") == bag(odd_documents, "*")
 
