@@ -75,15 +75,16 @@ def train_toxicity(
     """
     sizes = toxic.count(), unlabelled.count()
     odds = np.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
-    if not all(sizes):
-        return ToxicityModel(np.empty(0, np.int64), np.array([0, odds]))
-    cues = _find_cues(toxic, unlabelled, prior, sizes[0] / sizes[1])
-    positive, mixed = (
-        _sample_examples(documents, size, cues, max_examples)
-        for documents, size in zip((toxic, unlabelled), sizes)
-    )
-    start = np.append(np.zeros(len(cues) + 1), odds)
-    return ToxicityModel(cues, minimise_risk(positive, mixed, prior, start))
+    if all(sizes):
+        cues = _find_cues(toxic, unlabelled, prior, sizes[0] / sizes[1])
+        positive, mixed = (
+            _sample_examples(documents, size, cues, max_examples)
+            for documents, size in zip((toxic, unlabelled), sizes)
+        )
+        if positive.size and mixed.size:
+            start = np.append(np.zeros(len(cues) + 1), odds)
+            return ToxicityModel(cues, minimise_risk(positive, mixed, prior, start))
+    return ToxicityModel(np.empty(0, np.int64), np.array([0, odds]))
 
 
 def train_toxicity_on_labels(

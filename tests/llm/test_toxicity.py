@@ -68,6 +68,12 @@ def test_odd_rows_and_labels_give_scores_that_depend_on_the_text(spark, odd_docu
     assert scores[1] == scores[2] and scores[7] == scores[8]
 
 
+def test_a_sample_that_misses_every_repeat_of_a_row_leaves_the_prior(spark):
+    repeats = samples.documents_of(spark, [(1, "blorg")] * 500)
+    model = train_toxicity(repeats, repeats, prior=0.2, max_examples=1)
+    assert score_toxicity(repeats, model).first().score == pytest.approx(0.2)
+
+
 def test_an_empty_table(spark, no_documents):
     model = train_toxicity_on_labels(no_documents, samples.labels_of(spark, [(1, 1, 1)]))
     assert score_toxicity(no_documents, model).isEmpty()
