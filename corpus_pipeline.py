@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given.
+
+Run it as ``python corpus_pipeline.py --data FOLDER --save NEW_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.llm.bpe import round_trip
@@ -13,6 +17,7 @@ from reeltally.llm.mixing import cycling_weights, mix_sources
 from reeltally.llm.quality import drop_poor_documents
 from reeltally.llm.queries import SOURCE_WEIGHTS, default_vocabulary
 from reeltally.llm.simhash import drop_near_duplicates
+from reeltally.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return store_result(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized mix.")
+    parser.add_argument("--data", required=True, help="the folder of documents and labels")
+    parser.add_argument("--save", required=True, help="the new Parquet folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.save)
