@@ -9,6 +9,7 @@ The model is linear in a text's cues and in the logarithm of its length. Cues ar
 beginnings that toxic texts contain clearly more often than the whole corpus does.
 """
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -30,18 +31,22 @@ _BUCKET_BITS = 22
 
 # A cue is in this many toxic texts, with this log-likelihood ratio against the corpus, and this
 # share of the texts with it is estimated to be toxic. The strongest ones are used.
-_MIN_TEXTS, _MIN_EVIDENCE, _MIN_PRECISION = 3, 4.0, 0.25
+_MIN_TEXTS, _MIN_EVIDENCE, _MIN_PRECISION = 3, 3.0, 0.25
 _MAX_CUES = 4096
+_SURE_EVIDENCE = 10.0
 
-_TYPICAL_FEATURES = 256
+_TYPICAL_FEATURES = 400
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.3, 0.02
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted buckets of the ``cues``, and ``weights`` for them, the length and the bias."""
+    """A linear model, small enough to travel with each task."""
 
+    # The sorted buckets of the cues, and how sure each of them is, from 0 to 1.
     cues: np.ndarray
+    trust: np.ndarray
+    # A weight for each cue, for the length and for the bias.
     weights: np.ndarray
 
 
@@ -76,15 +81,15 @@ def train_toxicity(
     sizes = toxic.count(), unlabelled.count()
     odds = np.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
     if all(sizes):
-        cues = _find_cues(toxic, unlabelled, prior, sizes[0] / sizes[1])
+        cues, trust = _find_cues(toxic, unlabelled, prior, sizes[0] / sizes[1])
         positive, mixed = (
-            _sample_examples(documents, size, cues, max_examples)
+            _sample_examples(documents, size, cues, trust, max_examples)
             for documents, size in zip((toxic, unlabelled), sizes)
         )
         if positive.size and mixed.size:
             start = np.append(np.zeros(len(cues) + 1), odds)
-            return ToxicityModel(cues, minimise_risk(positive, mixed, prior, start))
-    return ToxicityModel(np.empty(0, np.int64), np.array([0, odds]))
+            return ToxicityModel(cues, trust, minimise_risk(positive, mixed, prior, start))
+    return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.array([0, odds]))
 
 
 def train_toxicity_on_labels(
@@ -92,9 +97,12 @@ def train_toxicity_on_labels(
 ) -> ToxicityModel:
     """Learn from up to ``max_examples`` documents whose label has ``toxic`` 1, and from the corpus.
 
-    The other labels serve only to estimate the prior. Null labels are ignored.
+    The other labels serve only to estimate the prior. It is put one standard error below the
+    labels' share, because too high a prior forces harmless texts to score as toxic. Null labels are
+    ignored.
     """
-    prior = labels.selectExpr("coalesce(avg(INT(toxic = 1)), 0D)").first()[0]
+    count, share = labels.selectExpr("count(toxic)", "avg(INT(toxic = 1))").first()
+    prior = share - math.sqrt(share * (1 - share) / count) if count else 0.0
     toxic = labelled_sample(documents, labels.where("toxic = 1"), max_examples)
     return train_toxicity(toxic, documents, prior, max_examples)
 
@@ -105,11 +113,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text is scored as an empty one. Repeated rows and null ids pass through, other columns
     are ignored, and an empty table gives no rows.
     """
-    cues, weights = model.cues, model.weights
+    cues, trust, weights = model.cues, model.trust, model.weights
 
     def score(text: bytes) -> tuple[float]:
         found, length = _describe(text, cues)
-        return (_sigmoid(weights[found].sum() + weights[-2] * length + weights[-1]),)
+        evidence = weights[found] @ _cue_values(trust[found], length)
+        return (_sigmoid(evidence + weights[-2] * length + weights[-1]),)
 
     return map_rows(documents, ["doc_id"], [TEXT_BYTES], score, "score DOUBLE")
 
@@ -139,7 +148,9 @@ def minimise_risk(
     return weights
 
 
-def _find_cues(toxic: DataFrame, corpus: DataFrame, prior: float, size_ratio: float) -> np.ndarray:
+def _find_cues(
+    toxic: DataFrame, corpus: DataFrame, prior: float, size_ratio: float
+) -> tuple[np.ndarray, np.ndarray]:
     in_toxic = count_features(toxic, _features, 1 << _BUCKET_BITS)
     is_candidate = in_toxic >= _MIN_TEXTS
 
@@ -152,10 +163,13 @@ def _find_cues(toxic: DataFrame, corpus: DataFrame, prior: float, size_ratio: fl
     evidence = np.where(seen > expected, seen * np.log(seen / expected) - seen + expected, 0)
     evidence[prior * seen / expected < _MIN_PRECISION] = 0
     strongest = np.argsort(-evidence, kind="stable")[:_MAX_CUES]
-    return np.sort(np.flatnonzero(is_candidate)[strongest[evidence[strongest] >= _MIN_EVIDENCE]])
+    chosen = np.sort(strongest[evidence[strongest] >= _MIN_EVIDENCE])
+    return np.flatnonzero(is_candidate)[chosen], np.minimum(evidence[chosen] / _SURE_EVIDENCE, 1)
 
 
-def _sample_examples(documents: DataFrame, size: int, cues: np.ndarray, limit: int) -> Examples:
+def _sample_examples(
+    documents: DataFrame, size: int, cues: np.ndarray, trust: np.ndarray, limit: int
+) -> Examples:
     draw = uniform_draw("toxicity", 0, "doc_id", TEXT)
     described = map_rows(
         documents.where(F.expr(draw) < limit / size),
@@ -166,12 +180,14 @@ def _sample_examples(documents: DataFrame, size: int, cues: np.ndarray, limit: i
     )
     sample = described.orderBy("draw").limit(limit).toArrow()
     found, each = sample["found"].combine_chunks(), np.arange(len(sample))
-    columns = found.flatten().to_numpy()
+    rows, columns = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
+    lengths = sample["length"].to_numpy()
+    values = _cue_values(trust[columns], lengths[rows])
     return Examples(
         size=len(sample),
-        rows=np.concatenate([pc.list_parent_indices(found).to_numpy(), each, each]),
+        rows=np.concatenate([rows, each, each]),
         columns=np.concatenate([columns, np.repeat([len(cues), len(cues) + 1], len(each))]),
-        values=np.concatenate([np.ones(len(columns)), sample["length"], np.ones(len(each))]),
+        values=np.concatenate([values, lengths, np.ones(len(each))]),
     )
 
 
@@ -193,5 +209,10 @@ def _describe(text: bytes, cues: np.ndarray) -> tuple[np.ndarray, float]:
     return found.astype(np.int16), np.log((1 + len(features)) / _TYPICAL_FEATURES)
 
 
+def _cue_values(trust: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A sure cue counts fully in any text. Others count less in a long one, which has many."""
+    return np.where(trust < 1, trust * np.exp(-length / 2), 1)
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margin / 2)) / 2
