@@ -29,7 +29,8 @@ _AS_TEXT = ("hex(record_key) AS key_hex", "CAST(record_value AS STRING) AS recor
 def publish_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ratings as records, and show each written record with what it reads back as."""
     topic = scratch_path(spark)
-    publish.send_ratings(read_table(spark, data_dir, "ratings"), topic, batch_id=0)
+    ratings = read_table(spark, data_dir, "ratings")
+    publish.send_ratings(ratings, topic, batch_id=0, seq_as_offset=True)
     written = records.decode_ratings(read_topic(spark, topic, publish.PUBLISHED_RATINGS))
     parsed = ("movie_id", "rating", "movie", "time_text AS wire_time")
     return written.selectExpr("seq", *_AS_TEXT, *parsed)
