@@ -52,12 +52,13 @@ def remove_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> D
     with Scratch(documents.sparkSession) as scratch:
         with Scratch(documents.sparkSession) as graph:
             paths = scratch.store(_repeated_paths(_walks(texts, window, graph), graph))
-        spans = store_result(_verified_spans(texts.join(paths, "row_key"), window, scratch))
+        refuted = _refuted_spans(texts.join(paths, "row_key"), window)
+        verified = store_result(paths.join(refuted, "row_key", "left"))
     cut = map_rows(
-        texts.join(spans, "row_key", "left"),
+        texts.join(verified, "row_key", "left"),
         ["row_key.doc_id AS doc_id"],
-        ["text", "spans.start", "spans.stop"],
-        _cut_out,
+        ["text", "firsts", "lasts", "refuted"],
+        partial(_cut_out, window=window),
         "text BINARY, n_words BIGINT, n_removed BIGINT, start ARRAY<INT>, stop ARRAY<INT>",
     )
     return cut.selectExpr(
@@ -114,21 +115,24 @@ def _repeated_paths(steps: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _verified_spans(texts_with_paths: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """Per document, the ``spans`` along its paths whose words really occur more than once."""
+def _refuted_spans(texts_with_paths: DataFrame, window: int) -> DataFrame:
+    """Per document, the numbers of the spans along its paths whose words occur only once.
+
+    Asking for these, and not for the confirmed ones, needs no join: a digest that is counted once
+    still has its only coordinates, and a frequent one is added up before the shuffle.
+    """
     digested = map_rows(
         texts_with_paths,
         ["row_key"],
         ["text", "firsts", "lasts"],
         partial(_digest_spans, window=window),
-        "start ARRAY<INT>, stop ARRAY<INT>, digest ARRAY<BINARY>",
+        "digests ARRAY<BINARY>",
     )
-    digested = scratch.store(digested)
-    claims = digested.selectExpr("row_key", "inline(arrays_zip(start, stop, digest))")
-    counted = aggregate(claims, ["digest"], "count(*) AS places")
-    confirmed = scratch.store(counted.where("places > 1").select("digest"))
-    verified = salted_join(claims, confirmed, ["digest"], ["row_key", "start"], "left_semi")
-    return aggregate(verified, ["row_key"], "collect_list(struct(start, stop)) AS spans")
+    spans = digested.selectExpr("row_key.*", "posexplode(digests) AS (span, digest)")
+    somewhere = (f"min({name}) AS {name}" for name in ("doc_id", "text_hash", "span"))
+    lone = aggregate(spans, ["digest"], "count(*) AS places", *somewhere).where("places = 1")
+    by_document = ["struct(doc_id, text_hash) AS row_key"]
+    return aggregate(lone, by_document, "collect_list(span) AS refuted")
 
 
 def _edge_words(window: int) -> int:
@@ -151,30 +155,34 @@ def _pick_edges(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(picked).astype(np.int32), kmers[picked]
 
 
-def _digest_spans(text: bytes, firsts: list[int], lasts: list[int], window: int) -> tuple:
-    """The starts, stops and digests of a text's long paths and of the windows across path ends."""
-    words, k = text.split(), _edge_words(window)
+def _spans(firsts: list[int], lasts: list[int], words: int, window: int) -> np.ndarray:
+    """The starts and the stops of a text's long paths, and of the windows across any path's end."""
+    k, windows = _edge_words(window), words - window + 1
     starts, stops = np.array(firsts), np.array(lasts) + k
     long = stops - starts >= window
-    windows = len(words) - window + 1
     touching = _covered(starts + k - window, stops - k + 1, windows)
     inside = _covered(starts[long], stops[long] - window + 1, windows)
     across = np.flatnonzero(touching & ~inside)
-    starts = np.concatenate([starts[long], across], dtype=np.int32)
-    stops = np.concatenate([stops[long], across + window], dtype=np.int32)
-    digests = [
-        sha256(b" ".join(words[start:stop])).digest()[:_DIGEST_BYTES]
-        for start, stop in zip(starts.tolist(), stops.tolist())
-    ]
-    return starts, stops, digests
+    return np.hstack([(starts[long], stops[long]), (across, across + window)])
+
+
+def _digest_spans(text: bytes, firsts: list[int], lasts: list[int], window: int) -> tuple[list]:
+    words = text.split()
+    spaced = b" ".join(words)
+    offsets = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
+    spans = offsets[_spans(firsts, lasts, len(words), window)].tolist()
+    return ([sha256(spaced[a : b - 1]).digest()[:_DIGEST_BYTES] for a, b in zip(*spans)],)
 
 
-def _cut_out(text: bytes, starts: list[int] | None, stops: list[int] | None) -> tuple:
-    """What is left of a text without the spans, its word counts, and the spans merged."""
+def _cut_out(
+    text: bytes, firsts: list | None, lasts: list | None, refuted: list | None, window: int
+) -> tuple:
+    """What is left of a text without its confirmed spans, its word counts, and the cuts."""
     words = text.split()
-    if not starts:
+    if firsts is None:
         return b" ".join(words), len(words), 0, [], []
-    removed = _covered(np.array(starts), np.array(stops), len(words))
+    confirmed = np.delete(_spans(firsts, lasts, len(words), window), refuted or [], axis=1)
+    removed = _covered(*confirmed, len(words))
     turns = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
     borders = [0, *turns, len(words)]
     kept = [word for start, stop in zip(borders[::2], borders[1::2]) for word in words[start:stop]]
