@@ -36,7 +36,7 @@ _MAX_CUES = 4096
 _SURE_EVIDENCE = 10.0
 
 _TYPICAL_FEATURES = 400
-_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.3, 0.02
+_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.3, 0.005
 
 
 @dataclass(frozen=True)
@@ -97,12 +97,9 @@ def train_toxicity_on_labels(
 ) -> ToxicityModel:
     """Learn from up to ``max_examples`` documents whose label has ``toxic`` 1, and from the corpus.
 
-    The other labels serve only to estimate the prior. It is put one standard error below the
-    labels' share, because too high a prior forces harmless texts to score as toxic. Null labels are
-    ignored.
+    The other labels serve only to estimate the prior. Null labels are ignored.
     """
-    count, share = labels.selectExpr("count(toxic)", "avg(INT(toxic = 1))").first()
-    prior = share - math.sqrt(share * (1 - share) / count) if count else 0.0
+    prior = labels.selectExpr("coalesce(avg(INT(toxic = 1)), 0D)").first()[0]
     toxic = labelled_sample(documents, labels.where("toxic = 1"), max_examples)
     return train_toxicity(toxic, documents, prior, max_examples)
 
@@ -131,7 +128,7 @@ def minimise_risk(
     No cue may lower a score. Length may only lower it, as long texts hold more cues by chance.
     """
     is_cue = np.arange(len(weights)) < len(weights) - 2
-    decay = is_cue * _WEIGHT_DECAY * prior / positive.size
+    decay = is_cue * _WEIGHT_DECAY * prior / math.sqrt(positive.size)
     momentum, variance = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
         toxic_score, toxic_slope = positive.mean_score(weights)
@@ -202,11 +199,11 @@ def _features(text: bytes) -> np.ndarray:
 
 
 def _describe(text: bytes, cues: np.ndarray) -> tuple[np.ndarray, float]:
-    """The numbers of the cues in a text, and its length on a scale on which 0 is typical."""
+    """The numbers of the cues in a text, and its length on a logarithmic scale from 0."""
     features = _features(text)
     places = np.searchsorted(cues, features)
     found = places[places != np.searchsorted(cues, features, side="right")]
-    return found.astype(np.int16), np.log((1 + len(features)) / _TYPICAL_FEATURES)
+    return found.astype(np.int16), math.log1p(len(features) / _TYPICAL_FEATURES)
 
 
 def _cue_values(trust: np.ndarray, length: np.ndarray) -> np.ndarray:
