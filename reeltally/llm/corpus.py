@@ -23,8 +23,9 @@ CORPUS_SCHEMAS = {
 TEXT = "coalesce(text, '')"
 TEXT_BYTES = f"CAST({TEXT} AS BINARY)"
 IDENTITY = ("doc_id", f"xxhash64({TEXT}) AS text_hash")
-# Inside a struct, null equals null, so this key also joins the rows that have no id.
-ROW_KEY = f"struct({', '.join(IDENTITY)}) AS row_key"
+# Inside a struct, null equals null, so this key also joins the rows that have no id. It has the
+# type of a stored key, because a cast within a join would hide how the join partitioned its rows.
+ROW_KEY = f"CAST(struct({', '.join(IDENTITY)}) AS STRUCT<doc_id: LONG, text_hash: LONG>) AS row_key"
 
 _NARROW_ROWS_PER_TASK = 1_000_000
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -6,7 +7,7 @@ import pytest
 from reeltally.llm import queries, queries_sql
 from reeltally.llm.exact_dedup import chunk_recipes, drop_exact_duplicates, find_exact_duplicates
 from tests.llm import samples
-from tests.llm.support import bag, sql_rows
+from tests.llm.support import bag, plan_of, sql_rows
 from tests.support import assert_same_rows, rows_of
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
@@ -53,6 +54,12 @@ def test_a_text_without_a_natural_cut_still_has_bounded_chunks(spark):
     assert len(row["recipe"]) == 3
 
 
+def test_dropping_shuffles_the_texts_and_the_verdicts_once_each(odd_documents, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(drop_exact_duplicates(odd_documents))
+    assert len(re.findall("Exchange .*row_key", plan)) == 2
+
+
 def test_dropping_leaves_one_whole_row_per_text(odd_documents):
     left = drop_exact_duplicates(odd_documents)
     assert left.columns == odd_documents.columns
