@@ -95,7 +95,11 @@ def write_shards(documents: DataFrame, path: str, max_bytes: int = SHARD_BYTES)
     Returns the directory. See ``plan_shards`` for what the limit means.
     """
     directory = plan_shards(documents, max_bytes)
-    write_parquet(assign_shards(documents, directory).repartition("shard"), path, ["shard"])
+    # Dealt out by their leading bits, shards get a task each. A hash would heap some of them up.
+    bits = directory.count().bit_length()
+    task = F.expr(f"INT(conv(rpad(substr(shard, 2), {bits}, '0'), 2, 10))")
+    dealt_out = assign_shards(documents, directory).repartitionById(2**bits, task)
+    write_parquet(dealt_out, path, ["shard"])
     return directory
 
 
