@@ -24,13 +24,14 @@ from reeltally.llm.corpus import (
     store_result,
     uniform_draw,
 )
-from reeltally.operators.pieces import Sum, running
+from reeltally.operators.pieces import Pieces, Sum
 
 BUCKETS = 10_000
 MAX_TARGET_DOCUMENTS = 100_000
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _DITTO = 1
+_PIECES_PER_TASK = 4
 _BIGRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,7 +69,9 @@ def resample(
         distinct = aggregate(weighed, weighed.columns, "count(*) AS repeats")
         keyed = scratch.store(distinct.selectExpr("*", f"-({key}) AS negated_key"))
         wanted = math.ceil(share * keyed.selectExpr("coalesce(sum(repeats), 0)").first()[0])
-        ranked = running(keyed, [], ["negated_key", "text_hash", "doc_id"], rank=Sum("repeats"))
+        count = _PIECES_PER_TASK * int(scratch.spark.conf.get("spark.sql.shuffle.partitions"))
+        pieces = Pieces.plan(keyed, [], ["negated_key", "text_hash", "doc_id"], count)
+        ranked = pieces.running(pieces.label(keyed), rank=Sum("repeats"))
         judged = ranked.selectExpr(
             *weighed.columns,
             "-negated_key AS gumbel_key",
