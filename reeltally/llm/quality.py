@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltally.functions.sql import aggregate
 from reeltally.llm.batches import count_features, hash_words, map_rows
@@ -24,11 +25,16 @@ from reeltally.llm.corpus import (
     store_result,
     uniform_draw,
 )
-from reeltally.operators.pieces import Pieces, Sum
+from reeltally.operators.pieces import Pieces, Sum, running
 
 BUCKETS = 10_000
 MAX_TARGET_DOCUMENTS = 100_000
 
+# The share of the good labels that is left out of the target, to tell where the cut may lie.
+_HELD_BACK = 0.25
+# Dropping a good text is as bad as keeping this many poor ones.
+_JUNK_PER_GOOD_TEXT = 10
+
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _DITTO = 1
 _PIECES_PER_TASK = 4
@@ -59,26 +65,9 @@ def resample(
     and ids may be null. Other columns are ignored, and an empty table gives no rows. The keys are
     ranked in parallel, so k may be of any size.
     """
-
-    def weigh(text: bytes) -> tuple[float]:
-        return (log_ratios[_ngrams(text, len(log_ratios))].sum(),)
-
-    key = f"log_weight - ln(-ln({uniform_draw('quality', seed, 'doc_id', 'text_hash')}))"
     with Scratch(documents.sparkSession) as scratch:
-        weighed = map_rows(documents, IDENTITY, [TEXT_BYTES], weigh, "log_weight DOUBLE")
-        distinct = aggregate(weighed, weighed.columns, "count(*) AS repeats")
-        keyed = scratch.store(distinct.selectExpr("*", f"-({key}) AS negated_key"))
-        wanted = math.ceil(share * keyed.selectExpr("coalesce(sum(repeats), 0)").first()[0])
-        count = _PIECES_PER_TASK * int(scratch.spark.conf.get("spark.sql.shuffle.partitions"))
-        pieces = Pieces.plan(keyed, [], ["negated_key", "text_hash", "doc_id"], count)
-        ranked = pieces.running(pieces.label(keyed), rank=Sum("repeats"))
-        judged = ranked.selectExpr(
-            *weighed.columns,
-            "-negated_key AS gumbel_key",
-            f"rank - repeats < {wanted} AS kept",
-            "explode(sequence(1, repeats)) AS repeat",
-        )
-        return store_result(judged.drop("repeat"))
+        keyed = scratch.store(_gumbel_keys(documents, log_ratios, seed))
+        return _top_k(keyed, math.ceil(share * _row_count(keyed)))
 
 
 def judge_quality(
@@ -89,18 +78,27 @@ def judge_quality(
 ) -> DataFrame:
     """Resample toward up to ``max_target_documents`` of those whose label has ``quality`` 1.
 
-    The labels are taken for a random sample of the documents. The share that is kept is their share
-    of good ones plus two standard errors, because losing a good text is the worse mistake. Null
-    labels are ignored, and without a good one everything is kept. See ``resample`` for the result.
+    Losing a good text is the worse mistake, so k is the larger of two estimates. One takes the
+    labels for a random sample, and keeps their share of good ones. The other also holds if they
+    aren't: it cuts where the keys of the labelled junk give way to those of good documents, a
+    quarter of which are held back from the target for this.
+
+    Null labels and labels of absent documents are ignored, and a repeated label counts each time.
+    Without junk, or without words in the target, everything is kept. See ``resample`` for the
+    result.
     """
     known = labels.where("quality IS NOT NULL").join(documents.select("doc_id"), "doc_id", "semi")
-    labelled, good = known.selectExpr("count(*)", "avg(INT(quality = 1))").first()
-    share = 1.0
-    if good:
-        unseen = max(0.0, 1 - labelled / documents.count())
-        share = min(1.0, good + 2 * math.sqrt(good * (1 - good) * unseen / labelled))
-    target = labelled_sample(documents, labels.where("quality = 1"), max_target_documents)
-    return resample(documents, fit_importance(target, documents), share, seed)
+    in_target = f"quality = 1 AND {uniform_draw('target', seed, 'doc_id')} > {_HELD_BACK}"
+    with Scratch(documents.sparkSession) as scratch:
+        known = known.selectExpr("doc_id", "quality = 1 AS good", f"{in_target} AS in_target")
+        known = scratch.store(known)
+        target = labelled_sample(documents, known.where("in_target"), max_target_documents)
+        log_ratios = fit_importance(target, documents)
+        keyed = scratch.store(_gumbel_keys(documents, log_ratios, seed))
+        k = size = _row_count(keyed)
+        if log_ratios.any():
+            k = max(_expected_good_rows(known, size), _rows_above_junk(keyed, known, scratch))
+        return _top_k(keyed, k)
 
 
 def drop_poor_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -108,6 +106,57 @@ def drop_poor_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return keep_documents(documents, judge_quality(documents, labels))
 
 
+def _gumbel_keys(documents: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
+    """Each distinct row's ``log_weight`` and ``gumbel_key``, and the number of its ``repeats``."""
+
+    def weigh(text: bytes) -> tuple[float]:
+        return (log_ratios[_ngrams(text, len(log_ratios))].sum(),)
+
+    weighed = map_rows(documents, IDENTITY, [TEXT_BYTES], weigh, "log_weight DOUBLE")
+    distinct = aggregate(weighed, weighed.columns, "count(*) AS repeats")
+    noise = f"-ln(-ln({uniform_draw('quality', seed, 'doc_id', 'text_hash')}))"
+    return distinct.selectExpr("*", f"log_weight + {noise} AS gumbel_key")
+
+
+def _top_k(keyed: DataFrame, k: int) -> DataFrame:
+    falling = keyed.selectExpr("*", "-gumbel_key AS negated_key")
+    count = _PIECES_PER_TASK * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = Pieces.plan(falling, [], ["negated_key", "text_hash", "doc_id"], count)
+    judged = pieces.running(pieces.label(falling), rank=Sum("repeats")).selectExpr(
+        "doc_id",
+        "text_hash",
+        "log_weight",
+        "gumbel_key",
+        f"rank - repeats < {k} AS kept",
+        "explode(sequence(1, repeats)) AS repeat",
+    )
+    return store_result(judged.drop("repeat"))
+
+
+def _row_count(keyed: DataFrame) -> int:
+    return keyed.selectExpr("coalesce(sum(repeats), 0)").first()[0]
+
+
+def _expected_good_rows(known: DataFrame, size: int) -> int:
+    """The labels' share of good ones, plus two standard errors, of ``size`` rows."""
+    labelled, good = known.selectExpr("count(*)", "avg(INT(good))").first()
+    unseen = max(0.0, 1 - labelled / size)
+    return math.ceil((good + 2 * math.sqrt(good * (1 - good) * unseen / labelled)) * size)
+
+
+def _rows_above_junk(keyed: DataFrame, known: DataFrame, scratch: Scratch) -> int:
+    """How many rows lie above the lowest cut that serves the labels outside the target best.
+
+    The target's own documents have no say, as the model was counted from them and overrates them.
+    """
+    vote = f"IF(good, -{round(_JUNK_PER_GOOD_TEXT / _HELD_BACK)}, 1)"
+    votes = aggregate(known.where("NOT in_target"), ["doc_id"], f"sum({vote}) AS votes")
+    by_key = aggregate(keyed.join(votes, "doc_id"), ["gumbel_key"], "sum(votes) AS votes")
+    cuts = running(scratch.store(by_key), [], ["gumbel_key"], gain=Sum("votes")).where("gain > 0")
+    best = cuts.orderBy(F.desc("gain"), "gumbel_key").first()
+    return _row_count(keyed.where(F.col("gumbel_key") > best.gumbel_key) if best else keyed)
+
+
 def _ngrams(text: bytes, buckets: int) -> np.ndarray:
     """The bucket of each lower-cased word or run of signs, and of each pair of neighbours."""
     tokens = _TOKEN.findall(text.decode(errors="replace").lower())

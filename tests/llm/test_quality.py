@@ -10,20 +10,31 @@ from tests.llm.support import bag, table_rows
 from tests.support import rows_of
 
 
-def test_good_documents_stay_and_junk_goes_though_their_labels_are_held_out(spark, test_data):
-    data_dir = str(test_data / "sf0.1")
+def held_out_shares_kept(spark, data_dir, known="true"):
+    """The shares of junk and of good documents that stay, among a third whose labels are hidden."""
     documents, labels = (
         spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels")
     )
-    kept = bag(drop_poor_documents(documents, labels.where("doc_id % 3 != 0")), "doc_id")
+    given = labels.where("doc_id % 3 != 0").where(known)
+    kept = bag(drop_poor_documents(documents, given), "doc_id")
     held_out = [row for row in table_rows(data_dir, "labels") if row["doc_id"] % 3 == 0]
-    junk, good = (
+    return (
         np.mean([(row["doc_id"],) in kept for row in held_out if row["quality"] == quality])
         for quality in (0, 1)
     )
+
+
+def test_good_documents_stay_and_junk_goes_though_their_labels_are_held_out(spark, test_data):
+    junk, good = held_out_shares_kept(spark, str(test_data / "sf0.1"))
     assert good > 0.99 and junk < 0.1
 
 
+def test_good_documents_stay_when_half_of_the_labels_are_of_junk(spark, test_data):
+    balanced = "quality = 0 OR pmod(xxhash64(doc_id), 6) = 0"
+    junk, good = held_out_shares_kept(spark, str(test_data / "sf0.1"), balanced)
+    assert good > 0.98 and junk < 0.1
+
+
 def test_the_query_keeps_the_largest_keys(spark, small_dir):
     rows = rows_of(queries.quality_verdicts(spark, small_dir))
     verdicts = [row["kept"] for row in sorted(rows, key=lambda row: row["gumbel_key"])]
@@ -62,5 +73,10 @@ def test_odd_rows_all_stay_unless_there_are_labels_of_both_kinds(spark, odd_docu
     assert bag(drop_poor_documents(odd_documents, labels), "*") == bag(odd_documents, "*")
 
 
+def test_everything_stays_if_the_good_documents_have_no_words(spark, odd_documents):
+    labels = samples.labels_of(spark, [(n, int(n < 4), 0) for n in range(1, 10)])
+    assert bag(drop_poor_documents(odd_documents, labels), "*") == bag(odd_documents, "*")
+
+
 def test_an_empty_table(spark, no_documents):
     assert drop_poor_documents(no_documents, samples.labels_of(spark, [(1, 1, 0)])).isEmpty()
