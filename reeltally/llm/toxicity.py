@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import count_features, hash_words, map_rows
-from reeltally.llm.corpus import TEXT, TEXT_BYTES, labelled_sample, uniform_draw
+from reeltally.llm.corpus import IDENTITY, TEXT, TEXT_BYTES, Scratch, labelled_sample, uniform_draw
 
 MAX_EXAMPLES = 50_000
 
@@ -28,11 +28,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 _SHORTEST_STEM, _LONGEST_STEM = 4, 7
 _LETTER_FACTORS = hash_words([b"%d" % place for place in range(_LONGEST_STEM)])
 _BUCKET_BITS = 22
+_TEXT_SLOTS = 1 << 22
 
 # A cue is in this many toxic texts, with this log-likelihood ratio against the corpus, and this
-# share of the texts with it is estimated to be toxic. The strongest ones are used.
+# share of the texts with it is estimated to be toxic.
 _MIN_TEXTS, _MIN_EVIDENCE, _MIN_PRECISION = 3, 3.0, 0.25
-_MAX_CUES = 4096
 _SURE_EVIDENCE = 10.0
 
 _TYPICAL_FEATURES = 400
@@ -75,32 +75,42 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``toxic`` documents and from a corpus of which the share ``prior`` is toxic.
 
-    Cues are counted in all documents of both. Their weights are then fitted on a sample of at most
-    ``max_examples`` of each. If either has no rows, every text scores the prior.
+    Copies are no new evidence: each distinct text counts once, and ``prior`` is a share of those.
+    Cues are counted in all texts of both. Their weights are then fitted on a sample of at most
+    ``max_examples`` of each. Without rows in either, or without cues, every text scores the prior.
     """
-    sizes = toxic.count(), unlabelled.count()
     odds = np.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
-    if all(sizes):
-        cues, trust = _find_cues(toxic, unlabelled, prior, sizes[0] / sizes[1])
-        positive, mixed = (
-            _sample_examples(documents, size, cues, trust, max_examples)
-            for documents, size in zip((toxic, unlabelled), sizes)
-        )
-        if positive.size and mixed.size:
-            start = np.append(np.zeros(len(cues) + 1), odds)
-            return ToxicityModel(cues, trust, minimise_risk(positive, mixed, prior, start))
+    with Scratch(unlabelled.sparkSession) as scratch:
+        toxic = scratch.store(toxic.selectExpr(f"{TEXT} AS text").distinct())
+        unlabelled = _distinct_texts(unlabelled, scratch)
+        sizes = toxic.count(), unlabelled.count()
+        if all(sizes):
+            cues, trust = _find_cues(toxic, unlabelled, prior, sizes[0] / sizes[1])
+            positive, mixed = (
+                _sample_examples(texts, size, cues, trust, max_examples)
+                for texts, size in zip((toxic, unlabelled), sizes)
+            )
+            if len(cues) and positive.size and mixed.size:
+                start = np.append(np.zeros(len(cues) + 1), odds)
+                return ToxicityModel(cues, trust, minimise_risk(positive, mixed, prior, start))
     return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.array([0, odds]))
 
 
 def train_toxicity_on_labels(
     documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn from up to ``max_examples`` documents whose label has ``toxic`` 1, and from the corpus.
+    """Learn from up to ``max_examples`` texts whose label has ``toxic`` 1, and from the corpus.
 
-    The other labels serve only to estimate the prior. Null labels are ignored.
+    The other labels serve only to estimate the prior, in which each distinct text counts once, with
+    the mean of its labels. Null labels and labels of absent documents are ignored.
     """
-    prior = labels.selectExpr("coalesce(avg(INT(toxic = 1)), 0D)").first()[0]
-    toxic = labelled_sample(documents, labels.where("toxic = 1"), max_examples)
+    known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    by_text = known.join(documents.selectExpr(*IDENTITY), "doc_id").groupBy("text_hash")
+    share, toxic_id = "avg(INT(toxic = 1)) AS share", "min(IF(toxic = 1, doc_id, NULL)) AS doc_id"
+    with Scratch(documents.sparkSession) as scratch:
+        texts = scratch.store(by_text.agg(F.expr(share), F.expr(toxic_id)))
+        prior = texts.selectExpr("coalesce(avg(share), 0D)").first()[0]
+        toxic = labelled_sample(documents, texts.where("share > 0"), max_examples)
     return train_toxicity(toxic, documents, prior, max_examples)
 
 
@@ -145,6 +155,20 @@ def minimise_risk(
     return weights
 
 
+def _distinct_texts(documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``text`` once. Only those that share a hash slot with a repeated text are shuffled.
+
+    The fixed number of slots lets them be broadcast. Texts in one slot are compared in full.
+    """
+    slot = f"pmod(text_hash, {_TEXT_SLOTS}) AS slot"
+    texts = documents.selectExpr(f"{TEXT} AS text", f"xxhash64({TEXT}) AS text_hash")
+    repeated = texts.groupBy("text_hash").count().where("count > 1")
+    slots = F.broadcast(scratch.store(repeated.selectExpr(slot).distinct()))
+    texts = texts.selectExpr("text", slot)
+    once = scratch.store(texts.join(slots, "slot", "left_semi").select("text").distinct())
+    return texts.join(slots, "slot", "left_anti").select("text").union(once)
+
+
 def _find_cues(
     toxic: DataFrame, corpus: DataFrame, prior: float, size_ratio: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -159,21 +183,20 @@ def _find_cues(
     seen, expected = in_toxic[is_candidate], in_corpus[is_candidate].clip(min=1) * size_ratio
     evidence = np.where(seen > expected, seen * np.log(seen / expected) - seen + expected, 0)
     evidence[prior * seen / expected < _MIN_PRECISION] = 0
-    strongest = np.argsort(-evidence, kind="stable")[:_MAX_CUES]
-    chosen = np.sort(strongest[evidence[strongest] >= _MIN_EVIDENCE])
+    chosen = evidence >= _MIN_EVIDENCE
     return np.flatnonzero(is_candidate)[chosen], np.minimum(evidence[chosen] / _SURE_EVIDENCE, 1)
 
 
 def _sample_examples(
-    documents: DataFrame, size: int, cues: np.ndarray, trust: np.ndarray, limit: int
+    texts: DataFrame, size: int, cues: np.ndarray, trust: np.ndarray, limit: int
 ) -> Examples:
-    draw = uniform_draw("toxicity", 0, "doc_id", TEXT)
+    draw = uniform_draw("toxicity", 0, TEXT)
     described = map_rows(
-        documents.where(F.expr(draw) < limit / size),
+        texts.where(F.expr(draw) < limit / size),
         [f"{draw} AS draw"],
         [TEXT_BYTES],
         lambda text: _describe(text, cues),
-        "found ARRAY<SMALLINT>, length DOUBLE",
+        "found ARRAY<INT>, length DOUBLE",
     )
     sample = described.orderBy("draw").limit(limit).toArrow()
     found, each = sample["found"].combine_chunks(), np.arange(len(sample))
@@ -203,7 +226,7 @@ def _describe(text: bytes, cues: np.ndarray) -> tuple[np.ndarray, float]:
     features = _features(text)
     places = np.searchsorted(cues, features)
     found = places[places != np.searchsorted(cues, features, side="right")]
-    return found.astype(np.int16), math.log1p(len(features) / _TYPICAL_FEATURES)
+    return found.astype(np.int32), math.log1p(len(features) / _TYPICAL_FEATURES)
 
 
 def _cue_values(trust: np.ndarray, length: np.ndarray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import numpy as np
@@ -20,6 +21,25 @@ from tests.support import rows_of
 INSULTS = ["grumbler", "snarkface", "blorg", "zwindle"]
 
 
+def rows_with_insults():
+    """Made-up texts, of which the first 120 of 600 are toxic."""
+    choice = random.Random(0)
+    rows = [(n, samples.prose(n, choice.randrange(20, 200))) for n in range(600)]
+    rows[:120] = [(n, f"{text} {' '.join(choice.sample(INSULTS, 2))}") for n, text in rows[:120]]
+    return rows
+
+
+def long_toxic_text(words):
+    """Made-up words that no other text has, and an insult."""
+    choice = random.Random(1)
+    rare = ("".join(choice.choices(string.ascii_lowercase, k=9)) for _ in range(words))
+    return " ".join([*rare, INSULTS[0]])
+
+
+def scores_by_id(documents, model):
+    return {row["doc_id"]: row["score"] for row in rows_of(score_toxicity(documents, model))}
+
+
 def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     choice = random.Random(0)
     rows = [(n, samples.prose(n, choice.randrange(20, 200))) for n in range(600)]
@@ -33,6 +53,33 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     assert len(flagged & set(range(40, 120))) / 80 > 0.8
 
 
+def test_labelled_copies_of_a_long_toxic_text_do_not_hide_the_other_toxic_texts(spark):
+    def scores_with(copies):
+        text, ids = long_toxic_text(1500), range(600, 600 + copies)
+        corpus = samples.documents_of(spark, [*rows_with_insults(), *((n, text) for n in ids)])
+        labels = [(n, 1, int(n < 120 or n in ids)) for n in (*range(0, 600, 3), *ids)]
+        model = train_toxicity_on_labels(corpus, samples.labels_of(spark, labels))
+        return scores_by_id(corpus.where("doc_id < 600 AND doc_id % 3 > 0"), model)
+
+    held_out = scores_with(copies=100)
+    flagged = {doc_id for doc_id, score in held_out.items() if score >= 0.5}
+    assert flagged <= set(range(120))
+    assert len(flagged) / 80 > 0.8
+    assert held_out == pytest.approx(scores_with(copies=1))
+
+
+def test_every_word_with_enough_evidence_is_a_cue(spark):
+    text = long_toxic_text(20_000)
+    versions = [(600 + n, f"{text} {samples.prose(n, 5)}") for n in range(3)]
+    corpus = samples.documents_of(spark, [*rows_with_insults(), *versions])
+    model = train_toxicity(corpus.where("doc_id < 40 OR doc_id >= 600"), corpus, prior=0.2)
+    assert len(model.cues) > 2**16
+    assert model.weights[2**16 : -2].any()
+    flagged = {doc_id for doc_id, score in scores_by_id(corpus, model).items() if score >= 0.5}
+    assert flagged.isdisjoint(range(120, 600))
+    assert len(flagged & set(range(40, 120))) / 80 > 0.8
+
+
 def test_the_estimated_risk_on_harmless_texts_is_not_driven_below_zero():
     def examples(cues):
         each = np.arange(len(cues))
