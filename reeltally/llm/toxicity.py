@@ -9,13 +9,16 @@ The model is linear in a text's cues and in the logarithm of its length. Cues ar
 beginnings that toxic texts contain clearly more often than the whole corpus does.
 """
 
+import itertools
 import math
 import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import count_features, hash_words, map_rows
@@ -37,6 +40,8 @@ _SURE_EVIDENCE = 10.0
 
 _TYPICAL_FEATURES = 400
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.3, 0.005
+# Examples are worked through in blocks of about this many matrix entries.
+_BLOCK_ENTRIES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -58,16 +63,30 @@ class Examples:
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    # How many texts each row stands for.
+    texts: np.ndarray | int = 1
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each text's score, from 0 to 1."""
         return _sigmoid(np.bincount(self.rows, weights[self.columns] * self.values, self.size))
 
-    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, which is the loss if all are harmless, and its gradient."""
-        scores = self.scores(weights)
-        slopes = (scores * (1 - scores))[self.rows] * self.values
-        return scores.mean(), np.bincount(self.columns, slopes, len(weights)) / self.size
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """The number of texts, the sum of their scores, and then the gradient of that sum."""
+        scores, texts = self.scores(weights), np.broadcast_to(self.texts, self.size)
+        slopes = (texts * scores * (1 - scores))[self.rows] * self.values
+        gradient = np.bincount(self.columns, slopes, len(weights))
+        return np.append([texts.sum(), (texts * scores).sum()], gradient)
+
+
+@dataclass(frozen=True)
+class SpreadExamples:
+    """Blocks of ``Examples`` that stay on the executors. A task returns only its sums."""
+
+    blocks: RDD
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """``Examples.sums`` over all blocks."""
+        return self.blocks.map(lambda block: Examples(*block).sums(weights)).reduce(np.add)
 
 
 def train_toxicity(
@@ -76,8 +95,9 @@ def train_toxicity(
     """Learn from ``toxic`` documents and from a corpus of which the share ``prior`` is toxic.
 
     Copies are no new evidence: each distinct text counts once, and ``prior`` is a share of those.
-    Cues are counted in all texts of both. Their weights are then fitted on a sample of at most
-    ``max_examples`` of each. Without rows in either, or without cues, every text scores the prior.
+    Cues are counted in all texts of both. Their weights are then fitted on all unlabelled texts and
+    at most ``max_examples`` toxic ones. Without rows in either, or without cues, every text scores
+    the prior.
     """
     odds = np.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
     with Scratch(unlabelled.sparkSession) as scratch:
@@ -86,13 +106,15 @@ def train_toxicity(
         sizes = toxic.count(), unlabelled.count()
         if all(sizes):
             cues, trust = _find_cues(toxic, unlabelled, prior, sizes[0] / sizes[1])
-            positive, mixed = (
-                _sample_examples(texts, size, cues, trust, max_examples)
-                for texts, size in zip((toxic, unlabelled), sizes)
-            )
-            if len(cues) and positive.size and mixed.size:
-                start = np.append(np.zeros(len(cues) + 1), odds)
-                return ToxicityModel(cues, trust, minimise_risk(positive, mixed, prior, start))
+            if len(cues) and max_examples:
+                draw = F.expr(uniform_draw("toxicity", 0, TEXT))
+                sample = _describe_texts(toxic.withColumn("draw", draw), cues, keep=["draw"])
+                with (
+                    _examples(sample.orderBy("draw").limit(max_examples), trust) as positive,
+                    _examples(_describe_texts(unlabelled, cues), trust) as mixed,
+                ):
+                    start = np.append(np.zeros(len(cues) + 1), odds)
+                    return ToxicityModel(cues, trust, minimise_risk(positive, mixed, prior, start))
     return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.array([0, odds]))
 
 
@@ -131,18 +153,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def minimise_risk(
-    positive: Examples, unlabelled: Examples, prior: float, weights: np.ndarray
+    positive: Examples | SpreadExamples,
+    unlabelled: Examples | SpreadExamples,
+    prior: float,
+    weights: np.ndarray,
 ) -> np.ndarray:
     """Descend the non-negative risk with Adam, under the sigmoid loss.
 
     No cue may lower a score. Length may only lower it, as long texts hold more cues by chance.
     """
     is_cue = np.arange(len(weights)) < len(weights) - 2
-    decay = is_cue * _WEIGHT_DECAY * prior / math.sqrt(positive.size)
+    decay = is_cue * _WEIGHT_DECAY * prior / math.sqrt(positive.sums(weights)[0])
     momentum, variance = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
-        toxic_score, toxic_slope = positive.mean_score(weights)
-        mixed_score, mixed_slope = unlabelled.mean_score(weights)
+        toxic_score, toxic_slope = _mean_score(positive, weights)
+        mixed_score, mixed_slope = _mean_score(unlabelled, weights)
         gradient = decay * weights - prior * toxic_slope
         if mixed_score - prior * toxic_score >= 0:
             gradient += mixed_slope - prior * toxic_slope
@@ -155,6 +180,14 @@ def minimise_risk(
     return weights
 
 
+def _mean_score(
+    examples: Examples | SpreadExamples, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The mean score, which is the loss if all are harmless, and its gradient."""
+    sums = examples.sums(weights)
+    return sums[1] / sums[0], sums[2:] / sums[0]
+
+
 def _distinct_texts(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``text`` once. Only those that share a hash slot with a repeated text are shuffled.
 
@@ -187,27 +220,58 @@ def _find_cues(
     return np.flatnonzero(is_candidate)[chosen], np.minimum(evidence[chosen] / _SURE_EVIDENCE, 1)
 
 
-def _sample_examples(
-    texts: DataFrame, size: int, cues: np.ndarray, trust: np.ndarray, limit: int
-) -> Examples:
-    draw = uniform_draw("toxicity", 0, TEXT)
-    described = map_rows(
-        texts.where(F.expr(draw) < limit / size),
-        [f"{draw} AS draw"],
-        [TEXT_BYTES],
-        lambda text: _describe(text, cues),
-        "found ARRAY<INT>, length DOUBLE",
-    )
-    sample = described.orderBy("draw").limit(limit).toArrow()
-    found, each = sample["found"].combine_chunks(), np.arange(len(sample))
-    rows, columns = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
-    lengths = sample["length"].to_numpy()
+def _describe_texts(texts: DataFrame, cues: np.ndarray, keep: Sequence[str] = ()) -> DataFrame:
+    outputs = "found ARRAY<INT>, length DOUBLE"
+    return map_rows(texts, keep, [TEXT_BYTES], lambda text: _describe(text, cues), outputs)
+
+
+@contextmanager
+def _examples(described: DataFrame, trust: np.ndarray) -> Iterator[Examples | SpreadExamples]:
+    """All described texts, with one row for those that agree in cues and length.
+
+    A single block is collected, which gives the same sums without a Spark job for every step.
+    """
+    spark = described.sparkSession
+    with Scratch(spark) as scratch:
+        merged = scratch.store(described.groupBy("found", "length").count())
+        entries = merged.selectExpr("sum(size(found) + 2)").first()[0]
+        if entries <= _BLOCK_ENTRIES:
+            yield Examples(*_block(sorted(merged.collect()), trust))
+            return
+        tasks = min(spark.sparkContext.defaultParallelism, math.ceil(entries / _BLOCK_ENTRIES))
+        dealt = merged.repartition(tasks, "found", "length").sortWithinPartitions("found", "length")
+        blocks = dealt.rdd.mapPartitions(lambda rows: _blocks(rows, trust))
+        try:
+            yield SpreadExamples(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        finally:
+            blocks.unpersist()
+
+
+def _blocks(merged: Iterable[Row], trust: np.ndarray) -> Iterator[tuple]:
+    waiting, entries = [], 0
+    for row in merged:
+        waiting.append(row)
+        entries += len(row.found) + 2
+        if entries >= _BLOCK_ENTRIES:
+            yield _block(waiting, trust)
+            waiting, entries = [], 0
+    if waiting:
+        yield _block(waiting, trust)
+
+
+def _block(merged: Sequence[Row], trust: np.ndarray) -> tuple:
+    """The fields of ``Examples``, from rows of cue numbers, a length and a number of texts."""
+    found, lengths, texts = zip(*merged)
+    each, lengths = np.arange(len(merged)), np.array(lengths)
+    rows = np.repeat(each, list(map(len, found)))
+    columns = np.fromiter(itertools.chain.from_iterable(found), np.int64, len(rows))
     values = _cue_values(trust[columns], lengths[rows])
-    return Examples(
-        size=len(sample),
-        rows=np.concatenate([rows, each, each]),
-        columns=np.concatenate([columns, np.repeat([len(cues), len(cues) + 1], len(each))]),
-        values=np.concatenate([values, lengths, np.ones(len(each))]),
+    return (
+        len(merged),
+        np.concatenate([rows, each, each]),
+        np.concatenate([columns, np.repeat([len(trust), len(trust) + 1], len(each))]),
+        np.concatenate([values, lengths, np.ones(len(each))]),
+        np.array(texts),
     )
 
 

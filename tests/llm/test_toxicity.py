@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from reeltally.llm import queries
+from reeltally.llm import queries, toxicity
 from reeltally.llm.toxicity import (
     Examples,
     minimise_risk,
@@ -80,6 +80,27 @@ def test_every_word_with_enough_evidence_is_a_cue(spark):
     assert len(flagged & set(range(40, 120))) / 80 > 0.8
 
 
+def test_every_unlabelled_text_counts_in_the_fit_in_one_block_or_many(spark, monkeypatch):
+    # With many blocks each step runs Spark jobs, and unequal sums show from the first steps on.
+    monkeypatch.setattr(toxicity, "_STEPS", 20)
+    corpus = samples.documents_of(spark, rows_with_insults())
+
+    def weights(max_examples):
+        return train_toxicity(corpus.where("doc_id < 40"), corpus, 0.2, max_examples).weights
+
+    whole = pytest.approx(weights(max_examples=600), abs=1e-6)
+    assert weights(max_examples=40) == whole
+    monkeypatch.setattr(toxicity, "_BLOCK_ENTRIES", 400)
+    assert weights(max_examples=40) == whole
+
+
+def test_a_merged_row_counts_for_each_of_its_texts():
+    merged = Examples(2, np.arange(2), np.arange(2), np.ones(2), texts=np.array([3, 1]))
+    apart = Examples(4, np.arange(4), np.array([0, 0, 0, 1]), np.ones(4))
+    weights = np.array([0.5, -1])
+    assert merged.sums(weights) == pytest.approx(apart.sums(weights))
+
+
 def test_the_estimated_risk_on_harmless_texts_is_not_driven_below_zero():
     def examples(cues):
         each = np.arange(len(cues))
