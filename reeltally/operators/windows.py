@@ -6,6 +6,7 @@ time* is the highest update time so far over all movies. It closes a window on r
 window's end plus a grace period, and updates for a closed window are late.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -100,39 +101,56 @@ def update_history(ratings: DataFrame) -> History:
         "coalesce(rated_at, greatest(highest_before, highest)) AS event_time",
         f"greatest(reached_before, {reached}) AS stream_time",
     ).where(from_1970("event_time"))
-    updates = _scan_update_time(accepted, accepted, ["seq"], None, size)
+    updates = _scan_update_time(accepted, ["seq"], size)
     return History(updates, highest_time(summary, reached))
 
 
-def timed_updates(
-    accepted: DataFrame, order: Sequence[str], start: DataFrame, reached: str, size: int
+def closing_updates(
+    accepted: DataFrame,
+    order: Sequence[str],
+    earlier: DataFrame,
+    reached: str,
+    windows: Tumbling,
+    keep: Keeper,
 ) -> DataFrame:
-    """Add ``update_time`` and ``stream_time`` to the next ``size`` accepted ratings of a stream.
+    """Each ``window_start`` that a stream's next ratings close, with its ``closer``.
 
-    ``start`` holds each movie's update time before them, and ``reached`` is the stream time then.
+    That is a struct of the ``order`` columns of the first rating whose event time is late enough.
+    The windows are those of the ratings and of the ``earlier`` rows, unless the stream time
+    ``reached`` has closed them already. Ratings are summed up by the newest window that they would
+    close, and only those summaries are sorted in among the windows.
     """
-    overall = Pieces.plan(accepted, [], order, size=size)
-    clocked = overall.running(overall.label(accepted), stream_time=Max("event_time")).drop(PIECE)
-    clocked = clocked.withColumn("stream_time", F.expr(f"greatest(stream_time, {reached})"))
-    return _scan_update_time(clocked, accepted, order, start, size)
+    # Times within one step lie in the same window, and close the same windows.
+    step = window_start("event_time", math.gcd(windows.size_seconds, windows.open_seconds))
+    firsts = aggregate(accepted, [f"{step} AS step"], f"min({_place(order)}) AS place")
+    own, newest = windows.start("step"), windows.start(plus_seconds("step", -windows.open_seconds))
+    rated = firsts.selectExpr(f"stack(2, {newest}, place, {own}, NULL) AS (window_start, place)")
+    both = rated.unionByName(earlier.select("window_start"), allowMissingColumns=True)
+    still_open = both.where(f"{windows.closed_by(reached)} IS NOT TRUE")
+    starts = aggregate(still_open, ["window_start"], "min(place) AS place")
+    starts = keep(starts.selectExpr("*", "-unix_micros(window_start) AS age"))
+    closers = running(starts, [], ["age"], closer=Min("place"))
+    return keep(closers.where("closer IS NOT NULL").select("window_start", "closer"))
 
 
-def with_closing_update(
-    closed: DataFrame, accepted: DataFrame, order: Sequence[str], windows: Tumbling, keep: Keeper
+def timed_updates(
+    updates: DataFrame, order: Sequence[str], closers: DataFrame, reached: str, windows: Tumbling
 ) -> DataFrame:
-    """Add to each window that some ratings have closed the ``order`` columns of the first to do so.
+    """Add to a stream's next updates their ``window_start``, and whether they came too ``late``.
 
-    That is the first whose event time is late enough. Ratings are summed up by the newest window
-    that they would close, and those summaries are sorted in among the windows.
+    An update is late if its window was closed by the stream time ``reached`` before these updates,
+    or by one of the ``closers`` ahead of it. So updates needn't be sorted across movies.
     """
-    newest = windows.start(plus_seconds("event_time", -windows.open_seconds))
-    place = f"struct({', '.join(order)}) AS place"
-    closers = accepted.selectExpr(f"{newest} AS window_start", place)
-    both = closers.unionByName(closed.select("window_start"), allowMissingColumns=True)
-    starts = aggregate(both, ["window_start"], "min(place) AS place")
-    starts = keep(starts.selectExpr("*", "-unix_micros(window_start) AS age"))
-    causes = running(starts, [], ["age"], first=Min("place")).select("window_start", "first.*")
-    return sized_join(closed, keep(causes), ["window_start"], ["movie_id"], "inner")
+    placed = updates.selectExpr("*", f"{windows.start('update_time')} AS window_start")
+    late = f"({windows.closed_by(reached)} OR closer <= {_place(order)}) IS TRUE AS late"
+    joined = sized_join(placed, closers, ["window_start"], order, "left")
+    return joined.selectExpr("* EXCEPT (closer)", late)
+
+
+def with_closing_update(closed: DataFrame, closers: DataFrame) -> DataFrame:
+    """Add to each closed window the columns of its closer, as ``closing_updates`` gives it."""
+    joined = sized_join(closed, closers, ["window_start"], ["movie_id"], "left")
+    return joined.selectExpr("* EXCEPT (closer)", "closer.*")
 
 
 def with_windows(updates: DataFrame, windows: Tumbling) -> DataFrame:
@@ -236,12 +254,10 @@ def count_by_time_rule(
     )
 
 
-def _scan_update_time(
-    rows: DataFrame, origin: DataFrame, order: Sequence[str], start: DataFrame | None, size: int
-) -> DataFrame:
-    pieces = Pieces.plan(origin, ["movie_id"], order, size=size)
-    updates = pieces.running(pieces.label(rows), origin, update_time=Max("event_time"))
-    if start is not None:
-        updates = pieces.join(updates, start.selectExpr("movie_id", "update_time AS _reached"))
-        updates = updates.withColumn("update_time", F.expr("greatest(_reached, update_time)"))
-    return updates.drop(PIECE, "_reached")
+def _scan_update_time(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    pieces = Pieces.plan(rows, ["movie_id"], order, size=size)
+    return pieces.running(pieces.label(rows), update_time=Max("event_time")).drop(PIECE)
+
+
+def _place(order: Sequence[str]) -> str:
+    return f"struct({', '.join(order)})"

@@ -17,7 +17,8 @@ def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's valid event time, and whether its payload or its partition gave it."""
     decoded = decode_ratings(read_table(spark, data_dir, "rating_records"))
     times = store(decoded.where("well_formed").select(*POSITION, "rated_at"))
-    return timing.with_event_time(times, ["partition_id"], ["record_offset"]).selectExpr(
+    timed = timing.with_event_time(times, ["partition_id"], ["record_offset"], dense=True)
+    return timed.selectExpr(
         *POSITION,
         "unix_millis(event_time) AS event_millis",
         "IF(rated_at IS NULL, 'partition', 'payload') AS time_source",
